@@ -29,7 +29,8 @@ class Graph:
         )
         self.edge_count = size["ends"] // 2
         self.total_weight = size["weight"] or 0
-        self._hubs = hot_keys(self.links, ["node"]) if self.edge_count > HOT_KEY_MIN_ROWS else []
+        may_have_hubs = self.edge_count >= HOT_KEY_MIN_ROWS
+        self._hubs = hot_keys(self.links, ["node"], HOT_KEY_MIN_ROWS) if may_have_hubs else []
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "Graph":

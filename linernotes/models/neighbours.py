@@ -28,10 +28,10 @@ from linernotes.sources.scratch import measured, stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REGION_POINTS = 65_536
+TREE_DEPTH = 9
 DEFAULT_REACH = 0.5
 
 _MIN_REGION_POINTS = 1024
-_MAX_TREE_DEPTH = 9
 _SAMPLES_PER_LEAF = 512
 _NUDGE = 1e-8
 
@@ -92,7 +92,9 @@ def _search(visits: pa.Table, k: int) -> pa.Table:
 class NeighbourIndex:
     """Points with a unique text ``id`` and a finite ``vector``, placed in regions for searching."""
 
-    def __init__(self, points: DataFrame, region_points: int = REGION_POINTS):
+    def __init__(
+        self, points: DataFrame, region_points: int = REGION_POINTS, tree_depth: int = TREE_DEPTH
+    ):
         nudge = F.xxhash64("id") / 2.0**63 * _NUDGE
         staged, size = measured(
             stage, points.select("id", "vector", nudge.alias("nudge")), count=F.count("*")
@@ -102,13 +104,13 @@ class NeighbourIndex:
         self._depth = math.ceil(math.log2(max(1, busy, self.size / region_points)))
         self._partitions = max(shuffle_partitions(points), 2**self._depth // 16)
         self._levels: list[tuple[int, Lookup]] = []
-        self._homes = staged.selectExpr("0L AS region", "*", "0d AS radius", "true AS is_home")
-        for above in range(0, self._depth, _MAX_TREE_DEPTH):
+        self.points = staged.selectExpr("0L AS region", "*", "0d AS radius", "true AS is_home")
+        for above in range(0, self._depth, tree_depth):
             if above:
-                self._homes = stage(self._homes)
-            depth = min(_MAX_TREE_DEPTH, self._depth - above)
+                self.points = stage(self.points)
+            depth = min(tree_depth, self._depth - above)
             self._levels.append((above, depth, self._grow_trees(above, depth)))
-            self._homes = self._descend(self._homes, *self._levels[-1])
+            self.points = self._descend(self.points, *self._levels[-1])
 
     def nearest(
         self, k: int, reach: float = DEFAULT_REACH, ids: DataFrame | None = None
@@ -118,7 +120,7 @@ class NeighbourIndex:
         ``distance`` is always the true Euclidean distance. A lower ``reach`` is faster, but may
         pass over a neighbour for one a little farther away.
         """
-        points = self._per_region(self._homes).applyInArrow(
+        points = self._per_region(self.points).applyInArrow(
             lambda region: _measure_radii(region, k), _POINT_SCHEMA
         )
         radius = F.col("radius") * reach
@@ -126,7 +128,7 @@ class NeighbourIndex:
             points = points.join(ids.selectExpr("id", "true AS asks"), "id", "left")
             radius = F.when(F.col("asks"), radius)
         visits = points.withColumns({"region": F.expr("0L"), "radius": radius}).select(
-            *self._homes.columns
+            *self.points.columns
         )
         for level in self._levels:
             visits = self._descend(visits, *level)
@@ -145,7 +147,7 @@ class NeighbourIndex:
 
     def _grow_trees(self, above: int, depth: int) -> Lookup:
         share = _SAMPLES_PER_LEAF * 2 ** (above + depth) / self.size
-        sample = self._homes.where(F.abs(F.xxhash64("id", F.lit(above)) / 2.0**63) < share)
+        sample = self.points.where(F.abs(F.xxhash64("id", F.lit(above)) / 2.0**63) < share)
 
         def grow(points: pa.Table) -> pa.Table:
             tree = grow_tree(_positions(points.sort_by("id")), depth)

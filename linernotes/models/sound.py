@@ -15,38 +15,38 @@ from linernotes.schemas import AUDIO_FEATURES
 from linernotes.sources.scratch import stage
 
 
-def standard_scores(df: DataFrame, features: Sequence[str]) -> Column:
-    """An array of the features less their mean in ``df``, over their population deviation.
-
-    A constant feature and a missing value score 0.
-    """
+def feature_scales(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """The mean and population deviation of the finite values of each feature that varies."""
     moments = (
         melt(df, features, value=finite)
         .groupBy("column_index")
         .agg(F.avg("value"), F.when(varies("value"), F.stddev_pop("value")))
     )
-    scores = ["0d"] * len(features)
-    for position, mean, deviation in moments.collect():
-        if deviation:
-            name = quoted(features[position])
-            scores[position] = f"coalesce(({name} - {mean!r}d) / {deviation!r}d, 0d)"
-    return F.expr(f"array({', '.join(scores)})")
+    return {features[at]: (mean, spread) for at, mean, spread in moments.collect() if spread}
+
+
+def standard_scores(scales: dict[str, tuple[float, float]], features: Sequence[str]) -> Column:
+    """An array of the features on their ``feature_scales``; constant and missing ones are 0."""
+    scores = {
+        name: f"coalesce(({quoted(name)} - {mean!r}d) / {spread!r}d, 0d)"
+        for name, (mean, spread) in scales.items()
+    }
+    return F.expr(f"array({', '.join(scores.get(name, '0d') for name in features)})")
 
 
 def cluster_by_sound(listings: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
     """Add each listing's k-means ``cluster_id``; null unless all its features are ``usable``."""
-    marked = listings.withColumn("usable", all_finite(AUDIO_FEATURES))
-    usable = marked.where("usable")
-    if usable.isEmpty():
-        return marked.withColumn("cluster_id", F.lit(None).cast("int"))
-    scores = standard_scores(usable, AUDIO_FEATURES)
+    marked, usable = listings.withColumn("usable", all_finite(AUDIO_FEATURES)), F.col("usable")
+    scales = feature_scales(marked.where(usable), AUDIO_FEATURES)
+    if not scales:
+        # All listings sound the same, which Spark's k-means cannot cope with.
+        return marked.withColumn("cluster_id", F.when(usable, 0))
+    scores = F.when(usable, standard_scores(scales, AUDIO_FEATURES))
     origin = F.array_repeat(F.lit(0.0), len(AUDIO_FEATURES))
-    located = marked.withColumn(
-        "features", array_to_vector(F.when(F.col("usable"), scores).otherwise(origin))
-    )
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(located.where("usable"))
+    located = marked.withColumn("features", array_to_vector(scores.otherwise(origin)))
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(located.where(usable))
     return model.transform(located).select(
-        *marked.columns, F.when(F.col("usable"), F.col("prediction")).alias("cluster_id")
+        *marked.columns, F.when(usable, F.col("prediction")).alias("cluster_id")
     )
 
 
@@ -56,7 +56,6 @@ def tracks_that_sound_alike(
     """For each track with all audio features, about the ``k`` closest other tracks."""
     usable = listings.where(F.isnotnull("track_id") & all_finite(AUDIO_FEATURES))
     tracks = stage(first_per_key(usable.select("track_id", "number", *AUDIO_FEATURES), ["track_id"]))
-    points = tracks.select(
-        F.col("track_id").alias("id"), standard_scores(tracks, AUDIO_FEATURES).alias("vector")
-    )
+    scores = standard_scores(feature_scales(tracks, AUDIO_FEATURES), AUDIO_FEATURES)
+    points = tracks.select(F.col("track_id").alias("id"), scores.alias("vector"))
     return NeighbourIndex(points).nearest(k, reach).withColumnRenamed("id", "track_id")

@@ -18,7 +18,8 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 # A key with fewer rows than this never holds a task up, whatever its share.
 HOT_KEY_MIN_ROWS = 10_000
 
-_HEAVIEST_KEYS = 4096
+_KEY_SHARDS = 8
+_KEYS_PER_SHARD = 512
 _MERGE_LANES = 128
 
 
@@ -52,21 +53,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_R
 
     They come from a frequent-items sketch of the key columns: one pass, a bounded answer.
     """
-    total, heaviest = (
+    tracked, reported = 4 * _KEYS_PER_SHARD, _KEYS_PER_SHARD
+    shards = (
         rows.select(F.xxhash64(*keys).alias("key_hash"), merge_lane())
-        .groupBy("lane")
+        .groupBy(F.pmod("key_hash", _KEY_SHARDS).alias("shard"), "lane")
         .agg(
             F.count("*").alias("row_count"),
-            F.expr(f"approx_top_k_accumulate(key_hash, {4 * _HEAVIEST_KEYS})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(key_hash, {tracked})").alias("sketch"),
         )
+        .groupBy("shard")
         .agg(
-            F.sum("row_count"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {_HEAVIEST_KEYS})"),
+            F.sum("row_count").alias("row_count"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported})").alias("top"),
         )
-        .first()
+        .collect()
     )
-    threshold = max(min_rows, (total or 0) / (2 * shuffle_partitions(rows)))
-    return [entry["item"] for entry in heaviest if entry["count"] >= threshold]
+    total = sum(shard.row_count for shard in shards)
+    threshold = max(min_rows, total / (2 * shuffle_partitions(rows)))
+    return [key for shard in shards for key, count in shard.top if count >= threshold]
 
 
 def salted_join(

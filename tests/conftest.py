@@ -5,7 +5,8 @@ import pytest
 
 from linernotes.operators.skew import BROADCAST_LIMIT_SETTING
 from linernotes.session import build_session
-from tests.helpers import settings
+from tests.awkward import awkward_tables
+from tests.helpers import settings, write_catalogue
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,29 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_root) -> str:
+    """A realistic catalogue of 10,000 listings."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A made-up catalogue full of ties, nulls and extreme values."""
+    return write_catalogue(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def sparse(tmp_path_factory) -> str:
+    """As awkward, but so small that many groups hold one row or none."""
+    return write_catalogue(tmp_path_factory.mktemp("sparse"), **awkward_tables(seed=2, size=25))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def catalogue(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Force the joins that very large inputs would get."""

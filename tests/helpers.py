@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with their plain SQL."""
 
+import json
 import math
 import sys
 from contextlib import contextmanager
@@ -74,6 +75,12 @@ def write_catalogue(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def json_lines(folder) -> list[dict]:
+    """The records of a JSON folder, file by file in order of name."""
+    files = sorted(Path(folder).glob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def tuples(df, *columns) -> list[tuple]:
     """The rows of a DataFrame, or of some of its columns, in a fixed order."""
     return in_order(df.select(*columns or df.columns).toArrow())
