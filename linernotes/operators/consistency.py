@@ -1,6 +1,6 @@
 """Credits whose popularity hardly varies, and whether that goes with keeping to few genres."""
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ def credit_spreads(
     )
     n, total = (F.sum(name).cast("decimal(19)") for name in ("n", "total"))
     scatter, pairs = n * F.sum("squares") - total * total, n * (n - 1)
+    max_variance = Fraction(str(max_deviation)) ** 2
+    is_consistent = scatter * max_variance.denominator < pairs * max_variance.numerator
     return (
         per_genre.groupBy("artists")
         .agg(
@@ -37,7 +39,7 @@ def credit_spreads(
             F.sum("n").alias("song_count"),
             F.sort_array(F.collect_list("track_genre")).alias("genres"),
             F.count("track_genre").cast("int").alias("num_genres"),
-            (scatter < pairs * Decimal(str(max_deviation)) ** 2).alias("is_consistent"),
+            is_consistent.alias("is_consistent"),
         )
         .where(F.col("song_count") >= min_listings)
     )

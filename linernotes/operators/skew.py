@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 # A key with fewer rows than this never holds a task up, whatever its share.
 HOT_KEY_MIN_ROWS = 10_000
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 8
+
 _KEY_SHARDS = 8
 _KEYS_PER_SHARD = 512
 _MERGE_LANES = 128
@@ -84,7 +87,7 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     is_hot = F.xxhash64(*keys).isin(list(hot))
-    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

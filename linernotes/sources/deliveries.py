@@ -20,7 +20,14 @@ from linernotes.sources.outputs import Output
 from linernotes.sources.scratch import measured
 
 # The delivery format: one header record, quotes escaped by doubling, line breaks inside quotes.
-CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    # Left at its default, this option makes the parser drop NUL characters from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 RECORDS_PER_PIECE = 500_000
 
