@@ -1,50 +1,117 @@
-"""The command line: list the jobs, run one, or turn CSV files into all profiles and reports."""
+"""Load, check, profile and analyse a music catalogue with Spark."""
 
 import argparse
 import inspect
+import json
+import logging
 from collections.abc import Sequence
 
 from linernotes.jobs import JOBS
 from linernotes.plans.reporting import report_on_csv
 from linernotes.session import build_session
+from linernotes.sources.catalogue import table_path
 from linernotes.sources.outputs import Table
+from linernotes.sources.records import read_records
+from linernotes.streaming.catalogue import land_csv_files
+
+
+class UsageError(Exception):
+    """The arguments are well formed, but do not fit the job they are given to."""
+
+
+def _list_jobs(args: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(args: argparse.Namespace) -> None:
+    job, options = JOBS[args.job], dict(args.set)
+    signature = inspect.signature(job)
+    if args.output:
+        if "output" not in signature.parameters:
+            raise UsageError(f"{args.job} keeps nothing of its own; use --save to store its rows")
+        options["output"] = args.output
+    try:
+        signature.bind(None, args.data_dir, **options)
+    except TypeError as error:
+        raise UsageError(f"{args.job} {error}") from error
+
+    spark = build_session()
+    rows = job(spark, args.data_dir, **options)
+    if args.save:
+        rows = Table(spark, args.save).replace(rows).read()
+    rows.show(args.show, truncate=40)
+
+
+def _report(args: argparse.Namespace) -> None:
+    summary = report_on_csv(build_session(), args.csv_path, args.output, args.expected_rows)
+    summary.show(truncate=False)
+
+
+def _import_records(args: argparse.Namespace) -> None:
+    records = read_records(build_session(), args.csv_path)
+    records.write.parquet(table_path(args.data_dir, "export_records"))
+
+
+def _land(args: argparse.Namespace) -> None:
+    land_csv_files(build_session(), args.csv_path, args.output)
+
+
+def _option(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE with a JSON value") from None
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linernotes", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show every job and what it is for")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
+    def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(action=action)
+        return subparser
+
+    command("list", _list_jobs, "show every job and what it is for")
+
+    run = command("run", _run_job, "run one job on a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
     run.add_argument("data_dir", help="the folder that holds tracks.parquet and the other tables")
     run.add_argument("--output", help="where the job keeps its own tables, JSON, model or state")
     run.add_argument("--save", help="also store the rows that the job returns as a table here")
     run.add_argument("--show", type=int, default=20, help="how many rows to print (default: 20)")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_option,
+        metavar="NAME=VALUE",
+        help="a keyword argument of the job, such as k=20; may be repeated",
+    )
 
-    report = commands.add_parser("report", help="write all profiles and reports for CSV files")
+    report = command("report", _report, "write all profiles and reports for CSV files")
     report.add_argument("csv_path", help="a CSV file of listings, or a folder of them")
     report.add_argument("output", help="the folder for listings, profiles and results")
     report.add_argument("--expected-rows", type=int, help="stop unless this many rows are loaded")
+
+    cut = command("import", _import_records, "cut CSV files of any size into raw records")
+    cut.add_argument("csv_path", help="a CSV file of listings, or a flat folder of them")
+    cut.add_argument("data_dir", help="a folder that does not yet hold export_records.parquet")
+
+    land = command("land", _land, "append the CSV files that are new in a folder to a table")
+    land.add_argument("csv_path", help="the folder in which CSV files arrive")
+    land.add_argument("output", help="the folder for the table and the record of landed files")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "report":
-        summary = report_on_csv(build_session(), args.csv_path, args.output, args.expected_rows)
-        summary.show(truncate=False)
-    else:
-        job = JOBS[args.job]
-        options = {"output": args.output} if args.output else {}
-        if options and "output" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} keeps nothing of its own; use --save to store its rows")
-        spark = build_session()
-        rows = job(spark, args.data_dir, **options)
-        if args.save:
-            rows = Table(spark, args.save).replace(rows).read()
-        rows.show(args.show, truncate=40)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("linernotes").setLevel(logging.INFO)
+    try:
+        args.action(args)
+    except UsageError as error:
+        parser.error(str(error))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 CORRELATION_DECIMALS = 9
 
+# The names of the partial sums that ``totals`` gives.
+TOTALS = ("row_count", "value_count", "value_sum")
+
 
 def varies(value: Column | str) -> Column:
     """Whether a group holds two different values.
@@ -45,7 +48,7 @@ def totals(metric: str) -> list[Column]:
 
 def merged_totals() -> list[Column]:
     """The ``totals`` of several groups added up, under the same names."""
-    return [F.sum(name).alias(name) for name in ("row_count", "value_count", "value_sum")]
+    return [F.sum(name).alias(name) for name in TOTALS]
 
 
 def mean_of_totals() -> Column:

@@ -26,12 +26,17 @@ def is_collaboration(credit: Column | str, separator: str = SEPARATOR) -> Column
 
 def lineup_key(credit: Column | str, separator: str = SEPARATOR) -> Column:
     """The credit with its members sorted, equal for the same people in any order."""
-    return F.array_join(F.sort_array(members(credit, separator)), separator)
+    reordered = F.array_join(F.sort_array(members(credit, separator)), separator)
+    return F.coalesce(F.when(is_collaboration(credit, separator), reordered), credit)
 
 
 def credited_artists(credit: Column | str, separator: str = SEPARATOR) -> Column:
-    """The different people a credit names, sorted."""
-    return F.sort_array(F.array_distinct(F.array_remove(members(credit, separator), "")))
+    """The different people a credit names, in the order in which it names them."""
+    named = F.array_distinct(F.array_remove(members(credit, separator), ""))
+    # Most credits are solo, and splitting is the costliest part of a scan by artist.
+    return F.when(is_collaboration(credit, separator), named).when(
+        F.octet_length(credit) > 0, F.array(credit)
+    )
 
 
 def lead_artist(credit: Column | str, separator: str = SEPARATOR) -> Column:

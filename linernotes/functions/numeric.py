@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 BANDS = ("low", "mid", "high")
 MID_TEMPO = (100, 120)
 
-# The sizes from which a correlation is called weak and strong.
+# The names of a correlation, ascending, and the sizes from which it is called weak and strong.
+EFFECTS = ("strong_negative", "weak_negative", "neutral", "weak_positive", "strong_positive")
 WEAK_CORRELATION = 0.05
 STRONG_CORRELATION = 0.25
 
@@ -57,7 +58,6 @@ def effect_label(
 
     It is ``neutral`` from ``-weak`` up to, but not including, ``weak``, and when it is unknown.
     """
-    matters = ((correlation < -weak) | (correlation >= weak)) & ~F.isnan(correlation)
-    strength = F.when(F.abs(correlation) >= strong, "strong").otherwise("weak")
-    direction = F.when(correlation > 0, "positive").otherwise("negative")
-    return F.when(matters, F.concat_ws("_", strength, direction)).otherwise("neutral")
+    passed = [correlation > -strong, *(correlation >= limit for limit in (-weak, weak, strong))]
+    label = F.get(F.lit(list(EFFECTS)), sum(step.cast("int") for step in passed))
+    return F.coalesce(F.when(~F.isnan(correlation), label), F.lit("neutral"))

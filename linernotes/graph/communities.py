@@ -1,11 +1,15 @@
 """Communities by greedy, level-by-level merging for modularity."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.graph.core import Graph, is_loop, name_groups
 from linernotes.sources.scratch import checkpoint, measured
 
+log = logging.getLogger(__name__)
+
 
 def _nodes_and_modularity(graph: Graph) -> tuple[DataFrame, float]:
     """The graph's nodes, and its modularity when every node is a community."""
@@ -37,7 +41,7 @@ def _merges(graph: Graph, nodes: DataFrame) -> DataFrame:
     )
     roots = picks.selectExpr("node", "if(node = pick, node, null) AS root")
     for _ in range(2):
-        roots = graph.join(picks, roots.selectExpr("node AS pick", "root"), "pick")
+        roots = graph.join(picks, roots.selectExpr("node AS pick", "root"), "pick", row_key=["node"])
     return checkpoint(roots.selectExpr("node", "coalesce(root, node) AS label"))
 
 
@@ -54,6 +58,7 @@ def communities(graph: Graph, min_gain: float = 0.005) -> DataFrame:
         graph = Graph(graph.relabelled(labels))
         nodes, reached = _nodes_and_modularity(graph)
         gain, modularity = reached - modularity, reached
+        log.info("communities: modularity %.4f with %d edges left", reached, graph.edge_count)
         if gain > 0:
             levels.append(labels)
     return name_groups(members, levels)

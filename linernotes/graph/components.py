@@ -1,11 +1,15 @@
 """Connected components by repeatedly merging neighbourhoods."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.graph.core import Graph, name_groups
 from linernotes.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_LEVEL = 4
 
 
@@ -18,6 +22,7 @@ def connected_components(graph: Graph, nodes: DataFrame) -> DataFrame:
     """
     levels = []
     while graph.edge_count:
+        log.info("components: %d edges left on level %d", graph.edge_count, len(levels))
         priority = F.struct(F.xxhash64("neighbour", F.lit(len(levels))), "neighbour")
         state = graph.links.groupBy("node").agg(F.min(priority).alias("lowest"))
         for _ in range(_STEPS_PER_LEVEL - 1):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from linernotes.operators.skew import HOT_KEY_MIN_ROWS, attach, hot_keys, salted_join
 from linernotes.sources.scratch import measured, stage
 
+_ENDS = ("node", "neighbour")
+
 
 def is_loop() -> Column:
     """Whether a link leads from a node to itself."""
@@ -23,7 +25,7 @@ class Graph:
     """
 
     def __init__(self, links: DataFrame):
-        merged = links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        merged = links.groupBy(*_ENDS).agg(F.sum("weight").alias("weight"))
         self.links, size = measured(
             stage, merged, ends=F.count_if(~is_loop()), weight=F.sum("weight")
         )
@@ -46,21 +48,23 @@ class Graph:
             F.sum(F.when(is_loop(), F.col("weight"))).alias("loop_weight"),
         )
 
-    def join(self, rows: DataFrame, values: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, values: DataFrame, on: str, row_key: Sequence[str] = _ENDS
+    ) -> DataFrame:
         """Join one row of ``values`` per node to ``rows`` that name a node at most once a link."""
-        return salted_join(rows, values, [on], how, self._hubs)
+        return salted_join(rows, values, [on], "inner", self._hubs, row_key)
 
     def step(self, state: DataFrame, *gather: Column, sends: Column | None = None) -> DataFrame:
-        """Send each node's ``state`` along the links that pass ``sends``, and aggregate arrivals."""
+        """Send each node's ``state`` along the links that pass ``sends``; aggregate arrivals."""
         messages = self.join(self.links, state, "node")
         if sends is not None:
             messages = messages.where(sends)
         return messages.groupBy("neighbour").agg(*gather).withColumnRenamed("neighbour", "node")
 
     def at_both_ends(self, values: DataFrame, column: str) -> DataFrame:
-        """The links with a value of their nodes, as ``node_<column>`` and ``neighbour_<column>``."""
+        """The links with a value of each end, as ``node_<column>`` and ``neighbour_<column>``."""
         links = self.links
-        for end in ("node", "neighbour"):
+        for end in _ENDS:
             named = values.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}"))
             links = self.join(links, named, end)
         return links

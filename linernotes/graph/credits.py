@@ -13,20 +13,25 @@ def all_artists(listings: DataFrame) -> DataFrame:
     return listings.select(F.explode(credited_artists("artists")).alias("node")).distinct()
 
 
-def _lineups(listings: DataFrame) -> DataFrame:
+def _shared_credits(listings: DataFrame) -> DataFrame:
+    """Each distinct shared credit as the ``lineup`` it names, weighted by its listings."""
     return (
         listings.where(is_collaboration("artists"))
-        .groupBy(credited_artists("artists").alias("lineup"))
+        .groupBy("artists")
         .agg(F.count("*").alias("weight"))
+        .select(credited_artists("artists").alias("lineup"), "weight")
     )
 
 
 def partner_graph(listings: DataFrame) -> Graph:
     """Artists linked to everyone they share a listing with, weighted by how many they share."""
-    return Graph.from_edges(pairs_within(_lineups(listings), "lineup", "a", "b"))
+    edges = pairs_within(_shared_credits(listings), "lineup", ("a", "b"), ["weight"])
+    return Graph.from_edges(edges)
 
 
 def spanning_graph(listings: DataFrame) -> Graph:
-    """Artists linked only to the first of each line-up: connected alike, without any pairs."""
-    edges = _lineups(listings).selectExpr("get(lineup, 0) AS a", "explode(lineup) AS b", "weight")
+    """Artists linked only to the first of each credit: connected alike, without any pairs."""
+    edges = _shared_credits(listings).select(
+        F.get("lineup", 0).alias("a"), F.explode("lineup").alias("b"), "weight"
+    )
     return Graph.from_edges(edges.where("a != b"))

@@ -1,5 +1,6 @@
 """Breadth-first search from one node."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from linernotes.graph.core import Graph, is_loop
 from linernotes.sources.scratch import measured, stage
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_STAGE = 6
 
 
@@ -31,6 +34,7 @@ def distances_from(graph: Graph, source: str) -> DataFrame:
             arrivals = graph.step(state, shortest, sends=is_loop() | (distance == level))
             state = arrivals.select("node", "route.*")
         state, farthest = measured(stage, state, distance=F.max(distance))
+        log.info("distances: reached %s links from the source", farthest["distance"])
         found.append(state.where(distance > reached))
         reached += _STEPS_PER_STAGE
         if farthest["distance"] != reached:

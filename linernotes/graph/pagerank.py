@@ -1,5 +1,6 @@
 """Weighted PageRank of an undirected graph, to a guaranteed relative error."""
 
+import logging
 from collections.abc import Iterator
 from itertools import islice
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from linernotes.graph.core import Graph, is_loop
 from linernotes.sources.scratch import measured, stage
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_STAGE = 7
 
 
@@ -39,10 +42,14 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.01) -> Da
     while True:
         for weight in islice(weights, _STEPS_PER_STAGE):
             state = graph.step(state, *gather).selectExpr(
-                *("node", "degree", "strength", "stepped"),
+                "node",
+                "degree",
+                "strength",
+                "stepped",
                 f"previous + {weight}d * (stepped - previous) AS score",
                 "score AS previous",
             )
         state, largest = measured(stage, state, move=F.expr("max(abs(stepped - previous))"))
+        log.info("pagerank: scores still move by up to %s", largest["move"])
         if (largest["move"] or 0) <= tolerance * (1 - damping):
             return state.selectExpr("node", "degree", "strength", "stepped AS score")

@@ -6,9 +6,9 @@ members of one circle together without ever listing friends of friends, of whom
 have too many. Each axis is then weighted by how closely existing partners agree on it.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.numeric import finite
@@ -18,7 +18,7 @@ from linernotes.models.neighbours import NeighbourIndex
 from linernotes.models.sound import feature_scales, standard_scores
 from linernotes.operators.artists import per_artist
 from linernotes.schemas import AUDIO_FEATURES
-from linernotes.sources.scratch import checkpoint, measured, stage
+from linernotes.sources.scratch import stage
 
 _GENRE_AXES = 4
 _SIGNATURE_AXES = 7
@@ -26,77 +26,63 @@ _AXES = len(AUDIO_FEATURES) + _GENRE_AXES + _SIGNATURE_AXES
 _SMOOTHING_STEPS = 6
 _REACH = 0.3
 
-# Each search looks at this many times more neighbours than were needed, or looked at, before.
-_WIDENING = 4
+# Caps the weight of an axis on which all partners agree.
+_MIN_DISAGREEMENT = 0.001
 
 
-def _projection(column: str, axis: int) -> str:
-    """SQL for a number from -2 to 2 that is random across values and axes, but fixed for each."""
-    return f"xxhash64({column}, {axis}) / pow(2, 62)"
+def _projection(column: str, axis: int) -> Column:
+    """A number from -2 to 2 that is random across values and axes, but fixed for each."""
+    return F.xxhash64(column, F.lit(axis)) / 2.0**62
 
 
-def _per_axis(template: str) -> Column:
-    return F.expr(f"array({', '.join(template.format(axis) for axis in range(_AXES))})")
+def _vector(coordinate: Callable[[int], Column], axes: int = _AXES) -> Column:
+    return F.array(*map(coordinate, range(axes)))
+
+
+def _tastes(listings: DataFrame) -> DataFrame:
+    """Each artist as a ``node`` with a ``taste``: their standardised sound, then their genres."""
+    genres = _vector(lambda axis: F.avg(_projection("track_genre", axis)), _GENRE_AXES)
+    sound = [F.avg(finite(name)).alias(name) for name in AUDIO_FEATURES]
+    means = stage(per_artist(listings).groupBy("artist").agg(*sound, genres.alias("genres")))
+    scores = standard_scores(feature_scales(means, AUDIO_FEATURES), AUDIO_FEATURES)
+    return means.select(F.col("artist").alias("node"), F.concat(scores, "genres").alias("taste"))
+
+
+def _smoothed(tastes: DataFrame, graph: Graph) -> DataFrame:
+    """The ``vector`` of each linked artist, averaged with those of their partners."""
+    signature = _vector(lambda axis: _projection("node", axis), _SIGNATURE_AXES)
+    average = _vector(lambda axis: F.avg(F.get("vector", axis))).alias("vector")
+    vectors = tastes.select("node", F.concat("taste", signature).alias("vector"))
+    for _ in range(_SMOOTHING_STEPS):
+        vectors = graph.step(vectors, average)
+    return stage(vectors)
+
+
+def _axis_weights(vectors: DataFrame, graph: Graph) -> list[float]:
+    """The less existing partners differ on an axis, the more a difference on it counts."""
+
+    def disagreement(axis: int) -> Column:
+        return F.sqrt(F.avg((F.get("node_vector", axis) - F.get("neighbour_vector", axis)) ** 2))
+
+    partners = graph.at_both_ends(vectors, "vector").where(~is_loop())
+    (spreads,) = partners.agg(_vector(disagreement)).first()
+    return [1 / max(spread or 0.0, _MIN_DISAGREEMENT) for spread in spreads]
 
 
 def embed_artists(listings: DataFrame, graph: Graph) -> DataFrame:
     """Each artist as an ``id`` and a ``vector``; likely partners lie close together."""
-    genre_axes = ", ".join(f"avg({_projection('track_genre', axis)})" for axis in range(_GENRE_AXES))
-    profiles = stage(
-        per_artist(listings)
-        .groupBy(F.col("artist").alias("node"))
-        .agg(
-            *[F.avg(finite(name)).alias(name) for name in AUDIO_FEATURES],
-            F.expr(f"array({genre_axes})").alias("genres"),
-        )
-    )
-    scales = feature_scales(profiles, AUDIO_FEATURES)
-    taste = F.concat(standard_scores(scales, AUDIO_FEATURES), "genres")
-    signature = F.array(*[F.expr(_projection("node", axis)) for axis in range(_SIGNATURE_AXES)])
-    linked = profiles.select("node", F.concat(taste, signature).alias("vector"))
-    for _ in range(_SMOOTHING_STEPS):
-        linked = graph.step(linked, _per_axis("avg(vector[{0}])").alias("vector"))
-    linked = stage(linked)
-
-    disagreement = _per_axis("sqrt(avg(pow(node_vector[{0}] - neighbour_vector[{0}], 2)))")
-    (spreads,) = graph.at_both_ends(linked, "vector").where(~is_loop()).agg(disagreement).first()
-    weights = F.lit([1 / max(spread or 0.0, 0.001) for spread in spreads])
-    vector = F.coalesce("vector", F.concat(taste, F.array_repeat(F.lit(0.0), _SIGNATURE_AXES)))
-    return profiles.join(linked, "node", "left").select(
-        F.col("node").alias("id"), F.zip_with(vector, weights, lambda v, w: v * w).alias("vector")
+    tastes = _tastes(listings)
+    linked = _smoothed(tastes, graph)
+    vector = F.coalesce("vector", F.concat("taste", F.array_repeat(F.lit(0.0), _SIGNATURE_AXES)))
+    weighted = F.zip_with(vector, F.lit(_axis_weights(linked, graph)), lambda v, w: v * w)
+    return tastes.join(linked, "node", "left").select(
+        F.col("node").alias("id"), weighted.alias("vector")
     )
 
 
 def suggest_partners(listings: DataFrame, k: int = 5) -> DataFrame:
-    """For every ``artist``, about the ``k`` closest artists they have not yet worked with.
-
-    The search widens for those whose nearest neighbours are partners already, until each has
-    ``k`` suggestions or nobody is left to suggest.
-    """
+    """For every ``artist``, about the ``k`` closest artists they have not yet worked with."""
     graph = partner_graph(listings)
-    index = NeighbourIndex(embed_artists(listings, graph))
-    partners = graph.links.selectExpr("node AS id", "neighbour AS neighbour_id", "true AS is_partner")
-    of_artist = Window.partitionBy("id")
-    strangers = F.count_if(F.isnull("is_partner"))
-    suggestions, waiting, width = [], None, k
-    while True:
-        width = min(width * _WIDENING, max(index.size - 1, 1))
-        is_served = (strangers.over(of_artist) >= k) | F.lit(width >= index.size - 1)
-        candidates, left = measured(
-            checkpoint,
-            index.nearest(width, _REACH, waiting)
-            .join(partners, ["id", "neighbour_id"], "left")
-            .withColumn("suggestion_rank", strangers.over(of_artist.orderBy("neighbour_rank")))
-            .withColumn("is_served", is_served)
-            .where(F.col("suggestion_rank") <= k),
-            unserved=F.count_if(~F.col("is_served")),
-        )
-        suggestions.append(candidates.where("is_served AND is_partner IS NULL"))
-        if not left["unserved"]:
-            return reduce(DataFrame.unionByName, suggestions).selectExpr(
-                "id AS artist",
-                "int(suggestion_rank) AS suggestion_rank",
-                "neighbour_id AS suggested_artist",
-                "distance",
-            )
-        waiting = candidates.where("NOT is_served").select("id").distinct()
+    partners = graph.links.where(~is_loop()).selectExpr("node AS id", "neighbour AS neighbour_id")
+    strangers = NeighbourIndex(embed_artists(listings, graph)).nearest(k, _REACH, partners)
+    return strangers.toDF("artist", "suggestion_rank", "suggested_artist", "distance")

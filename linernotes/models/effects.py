@@ -4,8 +4,13 @@ Given the effects of the *narrow* factor (genres), those of the *wide* one (arti
 closed form, so only the narrow ones are solved for and the wide ones never leave the cluster.
 The largest narrow levels, which are strongly coupled, are solved jointly and exactly. Any beyond
 them are corrected one by one, and the two alternate until the error is provably small.
+
+The rows are reduced once to *cells*, one per wide and narrow level that occur together. A cell
+has its row count ``n``, its ``total``, the ``excess`` of that over the overall mean, and the
+``inertia`` of its wide level: that level's row count plus the penalty.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +21,8 @@ from pyspark.sql import functions as F
 from linernotes.operators.skew import attach
 from linernotes.sources.scratch import measured, stage
 
+log = logging.getLogger(__name__)
+
 JOINT_LEVELS = 512
 _MAX_SWEEPS = 500
 
@@ -75,6 +82,31 @@ def _misfit(cells: DataFrame, penalty: float) -> tuple[DataFrame, float]:
     return levels, largest["error"] or 0.0
 
 
+def _solve_narrow(
+    cells: DataFrame, penalty: float, tolerance: float, joint_levels: int
+) -> tuple[DataFrame, DataFrame]:
+    """The narrow levels with their final ``effect``, and the cells with that effect added."""
+    fitted, equations = cells.withColumn("effect", F.lit(0.0)), None
+    for _ in range(_MAX_SWEEPS):
+        levels, error = _misfit(fitted, penalty)
+        log.info("effects: off by at most %.3g", error)
+        if error <= tolerance:
+            return levels, fitted
+        largest = levels.orderBy(F.desc("rows"), "narrow").limit(joint_levels).toArrow()
+        if equations is None:
+            coupling = _coupling(cells, largest["narrow"].to_pylist())
+            equations = np.diag(largest["rows"].to_numpy() + penalty) - coupling
+        steps = np.linalg.solve(equations, largest["residual"].to_numpy())
+        joint = cells.sparkSession.createDataFrame(
+            pa.table({"narrow": largest["narrow"], "step": steps})
+        )
+        effects = levels.join(F.broadcast(joint), "narrow", "left").selectExpr(
+            "narrow", "effect + coalesce(step, residual / stiffness) AS effect"
+        )
+        fitted = attach(cells, effects, ["narrow"], "inner")
+    raise RuntimeError(f"effects are still off by up to {error} after {_MAX_SWEEPS} sweeps")
+
+
 def crossed_effects(
     df: DataFrame,
     wide: str,
@@ -98,25 +130,7 @@ def crossed_effects(
         mean=F.expr("try_divide(sum(total), sum(n))"),
     )
     cells = cells.withColumn("excess", F.col("total") - F.col("n") * (overall["mean"] or 0.0))
-    fitted = cells.withColumn("effect", F.lit(0.0))
-    equations = None
-    for _ in range(_MAX_SWEEPS):
-        levels, error = _misfit(fitted, penalty)
-        if error <= tolerance:
-            break
-        largest = levels.orderBy(F.desc("rows"), "narrow").limit(joint_levels).toArrow()
-        if equations is None:
-            coupling = _coupling(cells, largest["narrow"].to_pylist())
-            equations = np.diag(largest["rows"].to_numpy() + penalty) - coupling
-        steps = np.linalg.solve(equations, largest["residual"].to_numpy())
-        joint = df.sparkSession.createDataFrame(pa.table({"narrow": largest["narrow"], "step": steps}))
-        effects = levels.join(F.broadcast(joint), "narrow", "left").selectExpr(
-            "narrow", "effect + coalesce(step, residual / stiffness) AS effect"
-        )
-        fitted = attach(cells, effects, ["narrow"], "inner")
-    else:
-        raise RuntimeError(f"effects are still off by up to {error} after {_MAX_SWEEPS} sweeps")
-
+    narrow_levels, fitted = _solve_narrow(cells, penalty, tolerance, joint_levels)
     wide_levels = fitted.groupBy("wide", "inertia").agg(
         F.sum("n").alias("rows"),
         F.sum("total").alias("total"),
@@ -127,6 +141,5 @@ def crossed_effects(
         (F.col("total") / F.col("rows")).alias(f"avg_{metric}"),
         "effect",
     ]
-    return wide_levels.select(F.lit(wide).alias("kind"), F.col("wide").alias("name"), *figures).union(
-        levels.select(F.lit(narrow), "narrow", *figures)
-    )
+    wide_rows = wide_levels.select(F.lit(wide).alias("kind"), F.col("wide").alias("name"), *figures)
+    return wide_rows.union(narrow_levels.select(F.lit(narrow), "narrow", *figures))

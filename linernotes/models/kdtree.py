@@ -60,11 +60,8 @@ def _by_leaf(rows: np.ndarray, leaves: np.ndarray, leaf_count: int) -> list[np.n
     return np.split(rows[order], np.searchsorted(leaves[order], np.arange(1, leaf_count)))
 
 
-def closest(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, count: int):
-    """Up to ``count`` closest points to each query, among the leaves that its radius reaches.
-
-    Returns a matrix of point positions with a row per query, padded with -1.
-    """
+def _closest_matrix(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, count: int):
+    """A row per query: its ``count`` closest points, padded with -1, and squared distances."""
     depth = max(0, (len(points) // max(_LEAF_POINTS, 2 * count)).bit_length() - 1)
     tree = grow_tree(points, depth)
     residents = _by_leaf(*visited_leaves(tree, points, np.zeros(len(points)))[:2], 2**depth)
@@ -80,4 +77,20 @@ def closest(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, count: i
         kept = np.argpartition(squares, count - 1, axis=1)[:, :count]
         best[asking] = np.take_along_axis(names, kept, axis=1)
         best_squares[asking] = np.take_along_axis(squares, kept, axis=1)
-    return best
+    return best, best_squares
+
+
+def closest(points: np.ndarray, queries: np.ndarray, radii: np.ndarray, counts: np.ndarray):
+    """The closest points to each query, among the leaves that its radius reaches.
+
+    Queries whose ``counts`` lie within a factor of two are answered together, so one may get more
+    points than it asks for. Returns three arrays with an entry per find: query, point, distance.
+    """
+    finds, classes = [], np.ceil(np.log2(counts))
+    for each in np.unique(classes):
+        asking = np.flatnonzero(classes == each)
+        count = max(1, min(int(counts[asking].max()), len(points)))
+        best, squares = _closest_matrix(points, queries[asking], radii[asking], count)
+        row, column = np.nonzero(best >= 0)
+        finds.append((asking[row], best[row, column], np.sqrt(squares[row, column].clip(0))))
+    return tuple(map(np.concatenate, zip(*finds)))

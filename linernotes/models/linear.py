@@ -29,7 +29,12 @@ def least_squares(df: DataFrame, terms: Sequence[str], target: str) -> DataFrame
         }
         for term, coefficient in zip(["intercept", *terms], coefficients)
     ]
-    schema = {"term": "string", "coefficient": "double", "row_count": "int64", "r_squared": "double"}
+    schema = {
+        "term": "string",
+        "coefficient": "double",
+        "row_count": "int64",
+        "r_squared": "double",
+    }
     return df.sparkSession.createDataFrame(pa.Table.from_pylist(rows, pa.schema(schema)))
 
 

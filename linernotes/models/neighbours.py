@@ -12,6 +12,8 @@ a crowd of identical points is cut into regions like any other.
 
 import math
 import sys
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,64 +33,83 @@ REGION_POINTS = 65_536
 TREE_DEPTH = 9
 DEFAULT_REACH = 0.5
 
+# Few points are still cut into a region per core, but into none smaller than this.
 _MIN_REGION_POINTS = 1024
+_REGIONS_PER_TASK = 16
 _SAMPLES_PER_LEAF = 512
 _NUDGE = 1e-8
 
-_POINT_SCHEMA = "region bigint, id string, vector array<double>, nudge double, radius double, is_home boolean"
+# A point asks for ``wanted`` others, expects them within ``radius``, and lives in one region.
+_POINT_SCHEMA = (
+    "region int, id string, vector array<double>, nudge double, "
+    "wanted bigint, radius double, is_home boolean"
+)
+_FIND_SCHEMA = "id string, neighbour_id string, distance double"
 
 
-def _vectors(table: pa.Table) -> np.ndarray:
-    return pc.list_flatten(table["vector"]).to_numpy().reshape(len(table), -1)
+def _vectors(points: pa.Table) -> np.ndarray:
+    return pc.list_flatten(points["vector"]).to_numpy().reshape(len(points), -1)
 
 
-def _positions(table: pa.Table) -> np.ndarray:
-    return _vectors(table) + table["nudge"].to_numpy()[:, None]
+def _positions(points: pa.Table) -> np.ndarray:
+    return _vectors(points) + points["nudge"].to_numpy()[:, None]
 
 
-def _with(table: pa.Table, **columns: np.ndarray) -> pa.Table:
-    return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
+def _with(points: pa.Table, **columns: np.ndarray) -> pa.Table:
+    values = [columns.get(name, points[name]) for name in points.column_names]
+    return pa.table(values, schema=points.schema)
 
 
-def _descend(points: pa.Table, trees: pa.Table, depth: int) -> pa.Table:
-    """Move points of one region into its subregions: their own, and those within their radius."""
-    region = points["region"].to_numpy() << depth
+def _enter_subregions(points: pa.Table, trees: pa.Table, depth: int, reach: float) -> pa.Table:
+    """Move points of one region into its subregions: their own, and those within their reach."""
+    first = points["region"].to_numpy() << depth
     if len(points) == 0 or len(trees) == 0:
-        return _with(points.drop_columns("task"), region=region)
+        return _with(points, region=first)
     tree = np.frombuffer(trees["tree"][0].as_py()).reshape(2 ** (depth + 1) - 1, -1)
-    radii = points["radius"].fill_null(0).to_numpy()
+    radii = reach * points["radius"].to_numpy()
     row, leaf, is_own = visited_leaves(tree, _positions(points), radii)
     is_home = is_own & points["is_home"].to_numpy()[row]
-    return _with(points.drop_columns("task").take(row), region=region[row] + leaf, is_home=is_home)
+    return _with(points.take(row), region=first[row] + leaf, is_home=is_home)
 
 
-def _measure_radii(points: pa.Table, k: int) -> pa.Table:
-    """Give each point of a region a radius that holds ``k`` others; infinite if it has too few."""
+def _measure_radii(points: pa.Table) -> pa.Table:
+    """Give each point a radius that holds the others it wants; infinite if its region cannot."""
     points = points.sort_by("id")
-    vectors, positions = _vectors(points), _positions(points)
-    found = closest(positions, positions, np.zeros(len(points)), k + 1)
-    farthest = np.max([np.linalg.norm(vectors[each] - vectors, axis=1) for each in found.T], axis=0)
-    return _with(points, radius=np.where((found < 0).any(axis=1), np.inf, farthest))
+    positions, wanted = _positions(points), points["wanted"].to_numpy()
+    radii = np.zeros(len(points))
+    asker, _, distance = closest(positions, positions, radii, wanted + 1)
+    np.maximum.at(radii, asker, distance)
+    has_enough = np.bincount(asker, minlength=len(points)) > wanted
+    return _with(points, radius=np.where(has_enough, radii, np.inf))
 
 
-def _search(visits: pa.Table, k: int) -> pa.Table:
-    """For each visitor with a radius, the closest other points that are at home in the region."""
+def _search(visits: pa.Table, reach: float) -> pa.Table:
+    """For each visitor of a region, the closest other points that are at home there."""
     visits = visits.sort_by("id")
     vectors, positions = _vectors(visits), _positions(visits)
-    radii = visits["radius"].to_numpy()
-    homes, askers = np.flatnonzero(visits["is_home"].to_numpy()), np.flatnonzero(~np.isnan(radii))
-    found = closest(positions[homes], positions[askers], radii[askers], k + 1)
-    asker, other = askers[np.nonzero(found >= 0)[0]], homes[found[found >= 0]]
-    asker, other = asker[asker != other], other[asker != other]
+    wanted, radii, is_home = (visits[name].to_numpy() for name in ("wanted", "radius", "is_home"))
+    asker, resident, distance = closest(positions[is_home], positions, reach * radii, wanted + 1)
+    other = np.flatnonzero(is_home)[resident]
+    # A guest has enough finds within its radius at home, so farther ones need not be shuffled.
+    kept = (asker != other) & (is_home[asker] | (distance <= radii[asker]))
+    asker, other = asker[kept], other[kept]
     return pa.table(
         {
             "id": visits["id"].take(asker),
             "neighbour_id": visits["id"].take(other),
-            "distance": np.linalg.norm(vectors[asker] - vectors[other], axis=1),
+            "distance": np.sqrt(sum((axis[asker] - axis[other]) ** 2 for axis in vectors.T)),
         }
     )
 
 
+class _Level(NamedTuple):
+    """One tree per region that ``above`` halvings have made; each halves it ``depth`` times."""
+
+    above: int
+    depth: int
+    trees: Lookup
+
+
 class NeighbourIndex:
     """Points with a unique text ``id`` and a finite ``vector``, placed in regions for searching."""
 
@@ -102,50 +123,55 @@ class NeighbourIndex:
         self.size = size["count"]
         busy = min(shuffle_partitions(points), self.size // _MIN_REGION_POINTS)
         self._depth = math.ceil(math.log2(max(1, busy, self.size / region_points)))
-        self._partitions = max(shuffle_partitions(points), 2**self._depth // 16)
-        self._levels: list[tuple[int, Lookup]] = []
-        self.points = staged.selectExpr("0L AS region", "*", "0d AS radius", "true AS is_home")
+        self._partitions = max(shuffle_partitions(points), 2**self._depth // _REGIONS_PER_TASK)
+        self._levels: list[_Level] = []
+        self.points = staged.selectExpr(
+            "0 AS region", "*", "0L AS wanted", "0d AS radius", "true AS is_home"
+        )
         for above in range(0, self._depth, tree_depth):
             if above:
                 self.points = stage(self.points)
-            depth = min(tree_depth, self._depth - above)
-            self._levels.append((above, depth, self._grow_trees(above, depth)))
-            self.points = self._descend(self.points, *self._levels[-1])
+            level = self._grow_level(above, min(tree_depth, self._depth - above))
+            self._levels.append(level)
+            self.points = self._descend(self.points, level, reach=0)
 
     def nearest(
-        self, k: int, reach: float = DEFAULT_REACH, ids: DataFrame | None = None
+        self, k: int, reach: float = DEFAULT_REACH, excluded: DataFrame | None = None
     ) -> DataFrame:
-        """For every point, or those in ``ids``: ``k`` others by ``neighbour_rank``.
+        """For every point, ``k`` others by ``neighbour_rank``, or as many as there are.
 
         ``distance`` is always the true Euclidean distance. A lower ``reach`` is faster, but may
         pass over a neighbour for one a little farther away.
+
+        ``excluded`` holds pairs of ``id`` and ``neighbour_id`` that must not be returned. A point
+        looks for one more neighbour per such pair, so only points with many have to look far.
         """
-        points = self._per_region(self.points).applyInArrow(
-            lambda region: _measure_radii(region, k), _POINT_SCHEMA
-        )
-        radius = F.col("radius") * reach
-        if ids is not None:
-            points = points.join(ids.selectExpr("id", "true AS asks"), "id", "left")
-            radius = F.when(F.col("asks"), radius)
-        visits = points.withColumns({"region": F.expr("0L"), "radius": radius}).select(
-            *self.points.columns
-        )
+        points = self.points.withColumn("wanted", F.lit(k).cast("bigint"))
+        if excluded is not None:
+            points = (
+                points.join(excluded.groupBy("id").count(), "id", "left")
+                .withColumn("wanted", k + F.zeroifnull("count"))
+                .select(*points.columns)
+            )
+        visits = self._per_region(points, _measure_radii, _POINT_SCHEMA)
+        visits = visits.withColumn("region", F.lit(0))
         for level in self._levels:
-            visits = self._descend(visits, *level)
-        found = self._per_region(visits).applyInArrow(
-            lambda region: _search(region, k), "id string, neighbour_id string, distance double"
-        )
+            visits = self._descend(visits, level, reach)
+        found = self._per_region(visits, lambda region: _search(region, reach), _FIND_SCHEMA)
+        if excluded is not None:
+            found = found.join(excluded, ["id", "neighbour_id"], "anti")
         rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-        return found.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance").where(
-            F.col("neighbour_rank") <= k
-        )
+        ranked = found.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
+        return ranked.where(F.col("neighbour_rank") <= k)
 
-    def _per_region(self, points: DataFrame, key: str = "region"):
-        """Group evenly over all tasks. The work is heavy for its bytes, so none are coalesced."""
-        task = (F.col(key) % self._partitions).cast("int")
-        return points.repartition(self._partitions, key).groupBy(key)
+    def _per_region(
+        self, points: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Deal regions out evenly. The work is heavy for its bytes, so no tasks are coalesced."""
+        dealt = points.repartitionById(self._partitions, "region")
+        return dealt.groupBy("region").applyInArrow(work, schema)
 
-    def _grow_trees(self, above: int, depth: int) -> Lookup:
+    def _grow_level(self, above: int, depth: int) -> _Level:
         share = _SAMPLES_PER_LEAF * 2 ** (above + depth) / self.size
         sample = self.points.where(F.abs(F.xxhash64("id", F.lit(above)) / 2.0**63) < share)
 
@@ -153,18 +179,37 @@ class NeighbourIndex:
             tree = grow_tree(_positions(points.sort_by("id")), depth)
             return pa.table({"region": points["region"][:1], "tree": [tree.tobytes()]})
 
-        trees = sample.groupBy("region").applyInArrow(grow, "region bigint, tree binary")
-        return Lookup(trees, ["region"])
+        trees = sample.groupBy("region").applyInArrow(grow, "region int, tree binary")
+        return _Level(above, depth, Lookup(trees, ["region"]))
+
+    def _descend(self, points: DataFrame, level: _Level, reach: float) -> DataFrame:
+        """Take points one level down."""
+        depth = level.depth
+        if level.above == 0:
+            # The top level is one tree of fixed size, which every task can hold.
+            tree = level.trees.df.toArrow()
+
+            def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from _enter_subregions(pa.table(batch), tree, depth, reach).to_batches()
 
-    def _descend(self, points: DataFrame, above: int, depth: int, trees: Lookup) -> DataFrame:
-        """Take points one level down. Each region is shared out, with a copy of its tree each."""
-        below = self._depth - above
-        task = F.shiftleft("region", below) + F.pmod(F.xxhash64("id"), 2**below)
-        tasks = points.sparkSession.range(2**self._depth).selectExpr(
-            "id AS task", f"shiftright(id, {below}) AS region"
+            return points.mapInArrow(enter, _POINT_SCHEMA)
+
+        # Further down, a region is cut into shares of bounded size, each with a copy of its tree.
+        below = self._depth - level.above
+        share = F.shiftleft("region", below) + F.pmod(F.xxhash64("id"), 2**below)
+        shares = points.sparkSession.range(2**self._depth).selectExpr(
+            "id AS share", f"int(shiftright(id, {below})) AS region"
         )
+
+        def by_share(rows: DataFrame):
+            return rows.repartition(self._partitions, "share").groupBy("share")
+
+        def enter_with_tree(rows: pa.Table, tree: pa.Table) -> pa.Table:
+            return _enter_subregions(rows.drop_columns("share"), tree, depth, reach)
+
         return (
-            self._per_region(points.withColumn("task", task), "task")
-            .cogroup(self._per_region(trees.attach_to(tasks, "inner"), "task"))
-            .applyInArrow(lambda share, tree: _descend(share, tree, depth), _POINT_SCHEMA)
+            by_share(points.withColumn("share", share))
+            .cogroup(by_share(level.trees.attach_to(shares, "inner")))
+            .applyInArrow(enter_with_tree, _POINT_SCHEMA)
         )

@@ -6,104 +6,65 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.credits import lead_artist
+from linernotes.models import encoding
 from linernotes.models.features import settled, sound_inputs, typical_sound
-from linernotes.operators.skew import attach
 from linernotes.sources.outputs import Output
-from linernotes.sources.scratch import measured
+from linernotes.sources.scratch import checkpoint, measured, stage
 
-_FOLDS = 5
+# Keeps the log-odds of a group finite when all or none of its listings have the flag.
+_ODDS_MARGIN = 0.001
 
-# A group's own mean counts as much as that of the wider group once it has this many listings.
-_PRIOR_LISTINGS = 5.0
 
+def _inputs(model: dict) -> list[Column]:
+    """What the weights of an estimator apply to: the label's group means, then the sound."""
+    means = [F.col(name) for name in encoding.LABEL_MEANS]
+    if model["is_flag"]:
+        means = [F.log((mean + _ODDS_MARGIN) / (1 + _ODDS_MARGIN - mean)) for mean in means]
+    return [*means, *sound_inputs(model["typical_sound"])]
 
-def _group_keys() -> list[Column]:
-    """A listing's genre, lead artist and release, from the widest group to the narrowest."""
-    artist = lead_artist("artists")
-    return [F.xxhash64("track_genre"), F.xxhash64(artist), F.xxhash64(artist, "album_name")]
 
+def _fit_weights(training: DataFrame, fold_totals: DataFrame, model: dict) -> dict:
+    """The ``intercept`` and ``weights`` of a linear model, or a logistic one for a flag."""
+    known = checkpoint(encoding.over_other_folds(fold_totals))
+    encoded = encoding.with_label_means(training, known, model["mean"])
+    examples = stage(encoded.select("label", F.array(*_inputs(model)).alias("inputs")))
+    learner = LogisticRegression(tol=1e-4) if model["is_flag"] else LinearRegression()
+    fit = learner.setRegParam(1e-3).fit(examples.withColumn("features", array_to_vector("inputs")))
+    return {"intercept": settled(fit.intercept), "weights": [*map(settled, fit.coefficients)]}
 
-def _fold() -> Column:
-    """Copies of a recording share a title and so a fold, which keeps them from vouching for it."""
-    return F.pmod(F.xxhash64("track_name"), _FOLDS).cast("int")
 
-
-def _group_totals(training: DataFrame) -> DataFrame:
-    """Per ``level`` and ``group``, the sum and count of ``label`` in each fold."""
-    in_folds = [F.when(F.col("fold") == fold, F.col("label")) for fold in range(_FOLDS)]
-    groups = F.posexplode(F.array(*_group_keys())).alias("level", "group")
-    return (
-        training.select("label", _fold().alias("fold"), groups)
-        .groupBy("level", "group")
-        .agg(
-            *[F.sum(label).alias(f"sum_{fold}") for fold, label in enumerate(in_folds)],
-            *[F.count(label).alias(f"count_{fold}") for fold, label in enumerate(in_folds)],
-        )
+def train_estimator(listings: DataFrame, target: str, path: str) -> None:
+    """Learn a numeric or boolean column from sound, genre, artist and release; save to ``path``."""
+    training = listings.where(F.isnotnull(target)).withColumns(
+        {"label": F.col(target).cast("double"), "fold": encoding.fold()}
     )
-
-
-def _with_inputs(listings: DataFrame, totals: DataFrame, model: dict, fold: Column) -> DataFrame:
-    """Add ``inputs``: the sound, and the target's mean in each group, leaving out ``fold``.
-
-    Each mean is shrunk toward that of the next wider group, which also stands in for it when the
-    group is unknown.
-    """
-    total, count = (
-        F.expr(" + ".join(f"if(_fold = {each}, 0, nvl({name}_{each}, 0))" for each in range(_FOLDS)))
-        for name in ("sum", "count")
+    totals, overall = measured(
+        checkpoint,
+        encoding.fold_totals(training),
+        mean=F.try_divide(F.sum("label_sum"), F.sum("label_count")),
     )
-    rows, means, prior = listings.withColumn("_fold", fold), [], F.lit(model["mean"])
-    for level, key in enumerate(_group_keys()):
-        groups = totals.where(F.col("level") == level).drop("level")
-        mean = (total + _PRIOR_LISTINGS * prior) / (count + _PRIOR_LISTINGS)
-        rows = attach(rows.withColumn("group", key), groups, ["group"]).select(
-            *rows.columns, mean.alias(f"_mean_{level}")
-        )
-        prior = F.col(f"_mean_{level}")
-        means.append(F.log((prior + 0.001) / (1.001 - prior)) if model["is_flag"] else prior)
-    inputs = F.array(*means, *sound_inputs(model["typical_sound"]))
-    return rows.select(*listings.columns, inputs.alias("inputs"))
-
-
-def train_estimator(listings: DataFrame, target: str, path: str) -> None:
-    """Learn a numeric or boolean column from sound, genre, artist and release; save to ``path``.
-
-    Names enter as the target's mean in their group. These means stay a table, so any number of
-    names fits. While the weights are fitted, a listing sees only means from other folds.
-    """
-    spark = listings.sparkSession
-    training = listings.where(F.isnotnull(target)).withColumn("label", F.col(target).cast("double"))
     model = {
         "is_flag": dict(listings.dtypes)[target] == "boolean",
         "typical_sound": typical_sound(training),
+        "mean": settled(overall["mean"]),
+        "intercept": 0.0,
+        "weights": [],
     }
-    with Output(spark, path).new_version(model) as folder:
-        sums, counts = (" + ".join(f"nvl({n}_{f}, 0)" for f in range(_FOLDS)) for n in ("sum", "count"))
-        _, overall = measured(
-            lambda totals: totals.write.parquet(f"{folder}/groups"),
-            _group_totals(training),
-            mean=F.expr(f"try_divide(sum({sums}), sum({counts}))"),
-        )
-        model.update(mean=settled(overall["mean"]), intercept=0.0, weights=[])
-        if overall["mean"] is not None:
-            examples = _with_inputs(training, spark.read.parquet(f"{folder}/groups"), model, _fold())
-            learner = LogisticRegression(tol=1e-4) if model["is_flag"] else LinearRegression()
-            fit = learner.setRegParam(1e-3).fit(
-                examples.select("label", array_to_vector("inputs").alias("features"))
-            )
-            model.update(intercept=settled(fit.intercept), weights=[*map(settled, fit.coefficients)])
+    if overall["mean"] is not None:
+        model.update(_fit_weights(training, totals, model))
+    with Output(listings.sparkSession, path).new_version(model) as folder:
+        encoding.over_all_folds(totals).write.parquet(f"{folder}/groups")
 
 
 def estimate(listings: DataFrame, path: str) -> DataFrame:
     """Add the saved model's ``estimate``, never null: a value, or the probability of a flag."""
     saved = Output(listings.sparkSession, path)
     totals, model = listings.sparkSession.read.parquet(f"{saved.current}/groups"), saved.facts
-    terms = [f"{weight!r}d * inputs[{position}]" for position, weight in enumerate(model["weights"])]
-    score = model["intercept"] + F.expr(" + ".join(terms) or "0d")
-    return _with_inputs(listings, totals, model, F.lit(-1)).select(
-        *listings.columns, (1 / (1 + F.exp(-score)) if model["is_flag"] else score).alias("estimate")
-    )
+    terms = [weight * value for weight, value in zip(model["weights"], _inputs(model))]
+    score = sum(terms, F.lit(model["intercept"]))
+    value = 1 / (1 + F.exp(-score)) if model["is_flag"] else score
+    encoded = encoding.with_label_means(listings, totals, model["mean"])
+    return encoded.select(*listings.columns, value.alias("estimate"))
 
 
 def _sound_vector(model: dict) -> Column:

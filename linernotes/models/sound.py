@@ -55,7 +55,8 @@ def tracks_that_sound_alike(
 ) -> DataFrame:
     """For each track with all audio features, about the ``k`` closest other tracks."""
     usable = listings.where(F.isnotnull("track_id") & all_finite(AUDIO_FEATURES))
-    tracks = stage(first_per_key(usable.select("track_id", "number", *AUDIO_FEATURES), ["track_id"]))
+    sounds = usable.select("track_id", "number", *AUDIO_FEATURES)
+    tracks = stage(first_per_key(sounds, ["track_id"]))
     scores = standard_scores(feature_scales(tracks, AUDIO_FEATURES), AUDIO_FEATURES)
     points = tracks.select(F.col("track_id").alias("id"), scores.alias("vector"))
     return NeighbourIndex(points).nearest(k, reach).withColumnRenamed("id", "track_id")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.aggregates import mean_of_totals, merged_totals, totals
-from linernotes.functions.credits import credited_artists, is_collaboration, name_key
+from linernotes.functions.aggregates import TOTALS, mean_of_totals, merged_totals, totals
+from linernotes.functions.credits import credited_artists, is_collaboration, lineup_key, name_key
 from linernotes.operators.pairs import pairs_within
 from linernotes.operators.skew import attach
 from linernotes.sources.scratch import checkpoint
@@ -46,8 +46,9 @@ def scorecards(listings: DataFrame) -> DataFrame:
         ranked = F.struct(-F.col(score).cast("bigint"), "value")
         return F.min(F.when(candidate & F.isnotnull(score), ranked)).value
 
+    facet_values = F.posexplode(F.array(*facets)).alias("facet", "value")
     breadth = (
-        credited.select("artist", "popularity", F.posexplode(F.array(*facets)).alias("facet", "value"))
+        credited.select("artist", "popularity", facet_values)
         .where(F.isnotnull("value"))
         .groupBy("artist", "facet", "value")
         .agg(F.count("*").alias("listings"), F.max("popularity").alias("peak"))
@@ -71,8 +72,13 @@ def scorecards(listings: DataFrame) -> DataFrame:
         .join(breadth, "artist", "left")
         .fillna(0, counts)
         .select(
-            *("artist", "listing_count", *counts),
-            *("avg_popularity", "stddev_popularity", "top_genre", "top_track_id"),
+            "artist",
+            "listing_count",
+            *counts,
+            "avg_popularity",
+            "stddev_popularity",
+            "top_genre",
+            "top_track_id",
         )
     )
 
@@ -103,9 +109,9 @@ def credited_pairs(listings: DataFrame) -> DataFrame:
     Nearly every track has one line-up, so its pairs can be counted once per line-up. Only a
     track that is credited to several keeps its id, lest a pair common to them count it twice.
     """
-    credits = (
+    credits = checkpoint(
         listings.where(is_collaboration("artists"))
-        .groupBy(credited_artists("artists").alias("lineup"), "track_id")
+        .groupBy(lineup_key("artists").alias("lineup"), "track_id")
         .agg(*totals("popularity"))
     )
     disputed = (
@@ -119,9 +125,10 @@ def credited_pairs(listings: DataFrame) -> DataFrame:
         attach(credits, disputed, ["track_id"])
         .groupBy("lineup", "disputed_id")
         .agg(*merged_totals(), (F.count("track_id") - F.count("disputed_id")).alias("own_tracks"))
+        .withColumn("lineup", credited_artists("lineup"))
     )
     return (
-        pairs_within(lineups, "lineup", "artist_a", "artist_b")
+        pairs_within(lineups, "lineup", ("artist_a", "artist_b"), [*TOTALS, "own_tracks"])
         .groupBy("artist_a", "artist_b")
         .agg(
             *merged_totals(),

@@ -1,8 +1,9 @@
 """Sweet spots: a metric across the low, middle and high range of another column, per group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linernotes.functions.aggregates import variance
 from linernotes.functions.numeric import BANDS, MID_TEMPO, band
 
 
@@ -11,7 +12,7 @@ def _bands_per_group(
 ) -> DataFrame:
     """One row per group with its size, its mean and the figures of its three ``bands``."""
 
-    def figures(name: str):
+    def figures(name: str) -> Column:
         inside = F.col("band") == name
         return F.struct(
             F.lit(name).alias("band"),
@@ -74,3 +75,34 @@ def best_bands(
             F.col("band").eqNullSafe(F.col("best")).alias("is_best"),
         )
     )
+
+
+def band_significance(
+    df: DataFrame, group: str, banded: str, metric: str, middle: tuple[float, float] = MID_TEMPO
+) -> DataFrame:
+    """Per group: a one-way analysis of variance of a non-null metric across the bands.
+
+    ``f_statistic`` is near 1 where bands differ only by chance, and null without two bands or
+    any variation within them. ``explained_share`` is the part of the variation due to the bands.
+    """
+    count, in_group = F.col("band_count"), Window.partitionBy(group)
+    group_mean = F.sum("band_sum").over(in_group) / F.sum(count).over(in_group)
+    bands = (
+        df.groupBy(group, band(F.col(banded), middle).alias("band"))
+        .agg(
+            F.count("*").alias("band_count"),
+            F.sum(metric).alias("band_sum"),
+            F.avg(metric).alias("band_mean"),
+            ((F.count("*") - 1) * F.zeroifnull(variance(metric))).alias("within"),
+        )
+        .withColumn("between", count * (F.col("band_mean") - group_mean) ** 2)
+    )
+    between, within, band_total = F.sum("between"), F.sum("within"), F.count("*")
+    f_statistic = F.try_divide(between * (F.sum(count) - band_total), within * (band_total - 1))
+    merit = F.struct("band_mean", -F.array_position(F.lit(list(BANDS)), F.col("band")))
+    return bands.groupBy(group).agg(
+        F.sum(count).alias("group_count"),
+        F.max_by("band", merit).alias("best_band"),
+        f_statistic.alias("f_statistic"),
+        F.try_divide(between, between + within).alias("explained_share"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.credits import lead_artist
 from linernotes.functions.numeric import finite
 from linernotes.operators.reshape import as_double, first_per_key, melt, one_row_per_column
-from linernotes.operators.skew import attach
+from linernotes.operators.skew import Lookup, attach
 from linernotes.schemas import AUDIO_FEATURES
 from linernotes.sources.scratch import checkpoint
 
@@ -45,26 +45,18 @@ def weak_albums(listings: DataFrame, rule: HitRule = DEFAULT_RULE) -> DataFrame:
     )
 
 
-def hit_listings(listings: DataFrame, rule: HitRule = DEFAULT_RULE) -> DataFrame:
-    """Every listing that is a breakthrough, with its ``avg_album_popularity``."""
-    albums = weak_albums(listings, rule).where("has_hit").drop("has_hit")
-    return attach(listings.where(rule.is_popular), albums, ["album_name"], "inner")
+def _hit_albums(listings: DataFrame, rule: HitRule) -> Lookup:
+    """The weak albums that hold a breakthrough, with their ``avg_album_popularity``."""
+    return Lookup(weak_albums(listings, rule).where("has_hit").drop("has_hit"), ["album_name"])
 
 
-def album_baselines(
-    listings: DataFrame,
-    hits: DataFrame,
-    features: Sequence[str] = SOUND_FEATURES,
-    value: Callable[[str], Column] = as_double,
+def _baselines(
+    listings: DataFrame, hits: Lookup, features: Sequence[str], value: Callable[[str], Column]
 ) -> DataFrame:
-    """Each album's mean features, leaving out the tracks of ``hits`` wherever they are listed.
-
-    A listing without a ``track_id`` is nobody's copy, so it is always kept.
-    """
-    hit_ids = hits.select("track_id", F.lit(True).alias("excluded")).distinct()
+    """Each album's mean features without the tracks in ``hits``, which has one row per track."""
     kept = F.isnull("excluded")
     return (
-        attach(listings.where(F.isnotnull("album_name")), hit_ids, ["track_id"])
+        hits.attach_to(listings, values=[F.lit(True).alias("excluded")])
         .groupBy("album_name")
         .agg(
             F.count_if(kept).alias("kept_count"),
@@ -74,6 +66,18 @@ def album_baselines(
     )
 
 
+def album_baselines(
+    listings: DataFrame, rule: HitRule = DEFAULT_RULE, features: Sequence[str] = SOUND_FEATURES
+) -> DataFrame:
+    """Each album's mean features, leaving out breakthrough tracks wherever they are listed.
+
+    A listing without a ``track_id`` is nobody's copy, so it is always kept.
+    """
+    hits = _hit_albums(listings, rule).attach_to(listings.where(rule.is_popular), "semi")
+    hit_ids = Lookup(hits.select("track_id").distinct(), ["track_id"])
+    return _baselines(listings.where(F.isnotnull("album_name")), hit_ids, features, as_double)
+
+
 def breakthroughs(
     listings: DataFrame,
     rule: HitRule = DEFAULT_RULE,
@@ -86,21 +90,21 @@ def breakthroughs(
     pass ``finite`` to skip NaN instead of carrying it through.
     """
     shown = ("track_id", "album_name", "track_name", "popularity", "avg_album_popularity")
-    hits = checkpoint(
-        first_per_key(
-            hit_listings(listings, rule).select("number", *shown, *features),
-            ["track_id"],
-            F.struct(F.isnull("number"), "number", *shown, *features),
-        )
+    albums = _hit_albums(listings, rule)
+    hit_listings = albums.attach_to(listings.where(rule.is_popular), "inner")
+    # A delivery may repeat or omit numbers, so the shown values settle any tie that is left.
+    earliest = F.struct(F.isnull("number"), "number", *shown, *features)
+    hits = Lookup(
+        first_per_key(hit_listings.select("number", *shown, *features), ["track_id"], earliest),
+        ["track_id"],
     )
-    on_hit_albums = attach(listings, hits.select("album_name").distinct(), ["album_name"], "semi")
-    baselines = album_baselines(on_hit_albums, hits, features, value)
+    baselines = _baselines(albums.attach_to(listings, "semi"), hits, features, value)
     comparisons = []
     for name in features:
         baseline = F.col(f"avg_{name}")
         difference = (value(name) - baseline).alias(f"{name}_diff")
         comparisons += [name, baseline.alias(f"avg_album_{name}"), difference]
-    return attach(hits, baselines, ["album_name"]).select(*shown, *comparisons)
+    return attach(hits.df, baselines, ["album_name"]).select(*shown, *comparisons)
 
 
 def summarise_breakthrough_sound(
@@ -135,7 +139,12 @@ def release_breakthroughs(
     release = ["lead_artist", "album_name"]
     named = listings.dropna(subset=["track_id", "artists", "album_name"]).select(
         lead_artist("artists").alias("lead_artist"),
-        *("album_name", "track_id", "number", "track_name", "popularity", *features),
+        "album_name",
+        "track_id",
+        "number",
+        "track_name",
+        "popularity",
+        *features,
     )
     promising = named.where(rule.is_popular).select(*release).distinct()
     tracks = checkpoint(
@@ -153,6 +162,10 @@ def release_breakthroughs(
     )
     return attach(tracks.where(rule.is_popular), weak_releases, release, "inner").select(
         *release,
-        *("track_id", "track_name", "popularity", "release_tracks", "avg_release_popularity"),
+        "track_id",
+        "track_name",
+        "popularity",
+        "release_tracks",
+        "avg_release_popularity",
         *[(finite(name) - F.col(f"avg_{name}")).alias(f"{name}_diff") for name in features],
     )

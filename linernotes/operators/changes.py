@@ -10,15 +10,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.functions.aggregates import mean_of_totals
+from linernotes.functions.aggregates import TOTALS, mean_of_totals
 from linernotes.operators.reshape import first_per_key, last_per_key
 from linernotes.schemas import LISTING_COLUMNS, LISTING_KEY
 from linernotes.sources.scratch import stage
 
+# An update counts as late when it is published more than this long after it was fetched.
+LATE_AFTER = "INTERVAL 1 HOUR"
+
+
+def is_placeable() -> Column:
+    """Whether an update says which listing it is about and when that was seen."""
+    return F.isnotnull("track_id") & F.isnotnull("track_genre") & F.isnotnull("fetched_at")
+
 
 def placeable(updates: DataFrame) -> DataFrame:
-    """The updates that say which listing they are about and when it was seen."""
-    return updates.dropna(subset=[*LISTING_KEY, "fetched_at"])
+    """The updates that can be applied to a listing."""
+    return updates.where(is_placeable())
 
 
 def recency() -> Column:
@@ -26,6 +34,11 @@ def recency() -> Column:
     return F.struct("fetched_at", "update_id")
 
 
+def is_late() -> Column:
+    """Whether an update was published late; null if it does not say when it was fetched."""
+    return F.col("published_at") > F.col("fetched_at") + F.expr(LATE_AFTER)
+
+
 def starting_catalogue(listings: DataFrame) -> DataFrame:
     """The first row of each listing, in the form that ``apply_updates`` maintains."""
     first = first_per_key(listings.dropna(subset=list(LISTING_KEY)), LISTING_KEY)
@@ -106,7 +119,8 @@ def value_history(updates: DataFrame, column: str = "popularity") -> DataFrame:
             "*",
             "cast(null AS timestamp_ntz) AS valid_to",
             "1 AS fetch_count",
-            "timestampdiff(MINUTE, timestamp_ntz'1970-01-01', valid_from) AS minute",
+            # Date functions go through the session's time zone, which may skip an hour.
+            "cast(valid_from - timestamp_ntz'1970-01-01' AS interval minute) AS minute",
         )
     )
     in_minutes = _join_periods(fetches, [*LISTING_KEY, "minute"]).drop("minute")
@@ -165,7 +179,7 @@ def daily_genre_stats(listings: DataFrame, updates: DataFrame, days: Sequence[da
         )
     )
     by_day = Window.partitionBy("track_genre").orderBy(day.asc_nulls_first())
-    running = {name: F.sum(name).over(by_day) for name in ("row_count", "value_count", "value_sum")}
+    running = {name: F.sum(name).over(by_day) for name in TOTALS}
     covered = F.filter(
         F.lit(sorted({each.isoformat() for each in days})).cast("array<date>"),
         lambda each: (day.isNull() | (each >= day))

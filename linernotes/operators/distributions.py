@@ -45,7 +45,7 @@ def _accumulate_buckets(buckets: DataFrame, keys: Sequence[str], counts: Sequenc
 def _accumulate_values(
     values: DataFrame, buckets: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]
 ) -> DataFrame:
-    """Per distinct value in ``buckets``: each count, its ``_upto`` that value and its ``_total``."""
+    """Per distinct value in ``buckets``: each count, ``<count>_upto`` it and ``<count>_total``."""
     context = [f"{name}_{part}" for name in counts for part in ("before", "total")]
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
     return (
@@ -70,10 +70,13 @@ def exact_quantiles(
     smallest value that has at least its share of the values at or below it.
     """
     total = F.col("n_total")
-    positions = {
-        name: share * (total - 1) if interpolate else F.greatest(F.ceil(share * total), F.lit(1)) - 1
-        for name, share in shares.items()
-    }
+
+    def position(share: float) -> Column:
+        if interpolate:
+            return share * (total - 1)
+        return F.greatest(F.ceil(share * total), F.lit(1)) - 1
+
+    positions = {name: position(share) for name, share in shares.items()}
     first, end = F.col("n_before"), F.col("n_before") + F.col("n")
     holds_position = reduce(or_, [(at > first - 1) & (at < end) for at in positions.values()])
 
@@ -82,9 +85,8 @@ def exact_quantiles(
     needed = _accumulate_buckets(buckets, keys, ["n"]).where(holds_position)
 
     def quantile(at: Column) -> Column:
-        below, above = (
-            F.min(F.when(F.col("n_upto") > whole(at), F.col("value"))) for whole in (F.floor, F.ceil)
-        )
+        below = F.min(F.when(F.col("n_upto") > F.floor(at), F.col("value")))
+        above = F.min(F.when(F.col("n_upto") > F.ceil(at), F.col("value")))
         return below + (above - below) * (at - F.floor(at))
 
     return (

@@ -80,7 +80,9 @@ def rereleases(listings: DataFrame, tolerance_ms: int = 2000) -> DataFrame:
     )
     tracks = stage(
         first.dropna(subset=needed).select(
-            *("track_id", "popularity", "duration_ms"),
+            "track_id",
+            "popularity",
+            "duration_ms",
             lineup_key("artists").alias("lineup"),
             base_title("track_name").alias("title"),
             F.floor(F.col("duration_ms") / (tolerance_ms + 1)).alias("slot"),

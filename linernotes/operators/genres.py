@@ -1,15 +1,20 @@
 """Genres in relation to each other: contrasting kinds of genre, overlap and family totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.pairs import pairs_within
+from linernotes.operators.skew import attach
 from linernotes.sources.scratch import checkpoint
 
 # The mean scores above which a genre counts as acoustic or instrumental, and as speech-heavy.
 INSTRUMENTAL_CUT = 0.8
 SPEECH_CUT = 0.66
 
+# The names of the two families of genres that those cuts define.
+INSTRUMENTAL_FAMILY = "instrumental_genres"
+VOCAL_FAMILY = "vocal_heavy_genres"
+
 
 def contrast_instrumental_and_vocal(
     listings: DataFrame,
@@ -24,29 +29,30 @@ def contrast_instrumental_and_vocal(
     """
     acoustic = F.avg("acousticness") > instrumental_cut
     wordless = F.avg("instrumentalness") > instrumental_cut
+    instrumental = acoustic & wordless if require_both else acoustic | wordless
     genres = (
         listings.dropna(subset=["popularity", "track_genre"])
         .groupBy("track_genre")
         .agg(
             F.avg("popularity").alias("popularity"),
-            (acoustic & wordless if require_both else acoustic | wordless).alias("instrumental"),
-            (F.avg("speechiness") > speech_cut).alias("vocal_heavy"),
+            instrumental.alias(INSTRUMENTAL_FAMILY),
+            (F.avg("speechiness") > speech_cut).alias(VOCAL_FAMILY),
         )
     )
 
-    def average(family: str):
+    def average(family: str) -> Column:
         return F.avg(F.when(F.col(family), F.col("popularity")))
 
-    def summary(family: str):
+    def summary(family: str) -> Column:
         member = F.when(F.col(family), F.col("track_genre"))
         return F.struct(
-            F.lit(f"{family}_genres").alias("family"),
+            F.lit(family).alias("family"),
             F.count(member).alias("genre_count"),
             F.sort_array(F.collect_list(member)).alias("genres"),
             F.round(average(family), 3).alias("average_popularity"),
         )
 
-    lead = average("instrumental") - average("vocal_heavy")
+    lead = average(INSTRUMENTAL_FAMILY) - average(VOCAL_FAMILY)
     conclusion = (
         F.when(lead > 0, "instrumental_higher")
         .when(lead < 0, "vocal_higher")
@@ -54,7 +60,7 @@ def contrast_instrumental_and_vocal(
         .otherwise("not_enough_data")
     )
     return genres.agg(
-        F.array(summary("instrumental"), summary("vocal_heavy")).alias("families"),
+        F.array(summary(INSTRUMENTAL_FAMILY), summary(VOCAL_FAMILY)).alias("families"),
         conclusion.alias("conclusion"),
     ).select(F.inline("families"), "conclusion")
 
@@ -77,24 +83,25 @@ def overlapping_genres(listings: DataFrame) -> DataFrame:
         )
 
     return (
-        pairs_within(combinations, "genres", "genre_a", "genre_b")
+        pairs_within(combinations, "genres", ("genre_a", "genre_b"), ["tracks"])
         .groupBy("genre_a", "genre_b")
         .agg(F.sum("tracks").alias("shared_tracks"))
         .join(sizes("a"), "genre_a")
         .join(sizes("b"), "genre_b")
         .selectExpr(
-            *("genre_a", "genre_b", "tracks_a", "tracks_b", "shared_tracks"),
+            "genre_a",
+            "genre_b",
+            "tracks_a",
+            "tracks_b",
+            "shared_tracks",
             "shared_tracks / (tracks_a + tracks_b - shared_tracks) AS jaccard",
         )
     )
 
 
 def with_genre_family(listings: DataFrame, genres: DataFrame) -> DataFrame:
-    """Add each listing's ``genre_family``, null for a genre that is unknown or not filed.
-
-    The genre table is a fixed vocabulary, which Spark broadcasts after checking its file size.
-    """
-    return listings.join(genres.select("track_genre", "genre_family"), "track_genre", "left")
+    """Add each listing's ``genre_family``, null for a genre that is unknown or not filed."""
+    return attach(listings, genres.select("track_genre", "genre_family"), ["track_genre"])
 
 
 def roll_up_families(listings: DataFrame, genres: DataFrame) -> DataFrame:

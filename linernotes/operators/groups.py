@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.functions.aggregates import correlation
+from linernotes.functions.aggregates import correlation, variance
 from linernotes.functions.numeric import effect_label, finite
 from linernotes.operators.reshape import first_per_key, melt, name_columns, numbered
 from linernotes.operators.skew import attach
@@ -31,6 +31,28 @@ def with_group_means(df: DataFrame, groups: Mapping[str, str], metric: str) -> D
     return result
 
 
+def gaps_to_group(
+    df: DataFrame, qualifies: Column, by: Column, group: str, metric: str
+) -> DataFrame:
+    """Per value of ``by``: how far qualifying rows lie above their group's mean, on average.
+
+    Unlike a plain mean, ``avg_gap`` does not depend on which groups the rows come from. Rows
+    without a group or a metric are left out.
+    """
+    gap = F.col(metric) - F.col("group_mean")
+    rows = df.where(qualifies & F.isnotnull(metric))
+    return (
+        attach(rows, group_means(df, group, metric, "group_mean"), [group], "inner")
+        .groupBy(by)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(metric).alias(f"avg_{metric}"),
+            F.avg(gap).alias("avg_gap"),
+            F.sqrt(variance(gap) / F.count("*")).alias("standard_error"),
+        )
+    )
+
+
 def rank_groups(df: DataFrame, group: str, metric: str) -> DataFrame:
     """All groups with their ``row_count``, mean and ``group_rank``, from the highest mean."""
     mean = f"avg_{metric}"
@@ -59,7 +81,8 @@ def top_items_per_group(
     Spark applies the limit before the window's shuffle, so a task forwards ``k`` rows of a group.
     """
     position = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    return first_per_key(df, [group, item], order).withColumn(rank, position).where(F.col(rank) <= k)
+    items = first_per_key(df, [group, item], order)
+    return items.withColumn(rank, position).where(F.col(rank) <= k)
 
 
 def feature_effects(df: DataFrame, group: str, features: Sequence[str], metric: str) -> DataFrame:

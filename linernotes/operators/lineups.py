@@ -35,11 +35,10 @@ def lineup_totals(
     df: DataFrame, credit: str = "artists", metric: str = "popularity", separator: str = SEPARATOR
 ) -> DataFrame:
     """The metric's ``totals`` per ``lineup_key``, one-member line-ups included."""
-    key = F.when(is_collaboration(credit, separator), lineup_key(credit, separator))
     return (
         df.where(F.isnotnull(credit))
         .groupBy(
-            F.coalesce(key, credit).alias("lineup_key"),
+            lineup_key(credit, separator).alias("lineup_key"),
             is_collaboration(credit, separator).alias("is_collaboration"),
         )
         .agg(*totals(metric))

@@ -62,8 +62,8 @@ def _reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = n + both * len(rows)
     if np.ndim(n):
         a, b = np.triu_indices(len(n))
-        values = [a, b, n[a, b], mean[a, b], mean[b, a], squares[a, b], squares[b, a], products[a, b]]
-        yield pa.record_batch(values, names=list(_TASK_FIELDS))
+        moments = [mean[a, b], mean[b, a], squares[a, b], squares[b, a], products[a, b]]
+        yield pa.record_batch([a, b, n[a, b], *moments], names=list(_TASK_FIELDS))
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:

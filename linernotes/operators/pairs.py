@@ -1,18 +1,35 @@
 """Co-occurrence: the pairs inside short lists, such as a credit's artists or a track's genres."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# One task pairs at most this many members of a set with the members that follow them.
+_MEMBERS_PER_BLOCK = 64
+
 
-def pairs_within(sets: DataFrame, members: str, first: str, second: str) -> DataFrame:
-    """Replace a sorted array column by one row per pair of its elements, smaller one first.
+def pairs_within(
+    rows: DataFrame, members: str, pair: tuple[str, str], sums: Sequence[str]
+) -> DataFrame:
+    """Replace the array of distinct ``members`` by one row per ``pair`` of them, smaller first.
 
-    Aggregate equal arrays beforehand. The work then follows the number of different sets, and a
-    set that occurs in a third of all rows is expanded once.
+    Rows are never paired with each other. Those that hold the same set, and agree in their other
+    columns, are merged first by adding up ``sums``: a set that occurs in a third of all rows is
+    expanded once. The same shuffle shares an unusually long set out over tasks, block by block.
     """
-    later = F.slice(members, F.col("_position") + 2, F.size(members))
+    size = F.size(members)
+    blocks = (
+        rows.where(size > 1)
+        .withColumn(members, F.sort_array(members))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), size, F.lit(_MEMBERS_PER_BLOCK))))
+    )
+    block = F.slice(members, "_start", _MEMBERS_PER_BLOCK)
+    following = F.slice(members, F.col("_start") + F.col("_offset") + 1, size)
     return (
-        sets.select("*", F.posexplode(members).alias("_position", first))
-        .withColumn(second, F.explode(later))
-        .drop(members, "_position")
+        blocks.groupBy(*[name for name in blocks.columns if name not in sums])
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .select("*", F.posexplode(block).alias("_offset", pair[0]))
+        .withColumn(pair[1], F.explode(following))
+        .drop(members, "_start", "_offset")
     )

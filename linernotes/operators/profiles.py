@@ -1,16 +1,21 @@
-"""Column profiles. The number of scans does not depend on the number of columns."""
+"""Column profiles. However many columns are profiled, each is read only once."""
 
 import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import BooleanType, FractionalType, NumericType, StringType
 
 from linernotes.functions.numeric import finite
 from linernotes.operators.reshape import as_double, as_text, melt, name_columns, one_row_per_column
-from linernotes.operators.sketches import approximate_quartiles
+from linernotes.operators.sketches import (
+    lane_summaries,
+    merged_quantile_sketch,
+    quantile_sketch,
+    sketch_to_quartiles,
+)
 from linernotes.sources.scratch import checkpoint
 
 TOP_VALUES = 5
@@ -30,29 +35,46 @@ _NUMERIC_FIELDS = (
 _CATEGORY_FIELDS = ("null_count", "distinct_count", "top_values", "top_counts")
 
 
-def _moments(value):
-    return [
+def _partial_profile(name: str) -> Column:
+    """Aggregate: the figures of a numeric column that can be pooled with those of other rows."""
+    value = as_double(name)
+    return F.struct(
+        F.count("*").alias("row_count"),
         F.count(value).alias("value_count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("stddev"),
+        F.sum(value).alias("value_sum"),
+        F.var_pop(value).alias("variance"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-    ]
+        quantile_sketch(value).alias("sketch"),
+    )
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: nulls, count, mean, sample deviation, range and quartiles within 1% in rank.
 
     NaN counts as the largest value and carries into mean and deviation; quartiles leave it out.
+    The window sees one row per column and merge lane, whatever the size of the table.
     """
-    moments = (
-        melt(df, columns)
+    count, column = F.col("value_count"), Window.partitionBy("column_index")
+    overall_mean = F.try_divide(F.sum("value_sum").over(column), F.sum(count).over(column))
+    squares = count * (F.col("variance") + (F.try_divide("value_sum", count) - overall_mean) ** 2)
+    profile = (
+        lane_summaries(df, columns, (), _partial_profile)
+        .select("column_index", "summary.*")
+        .withColumn("squares", squares)
         .groupBy("column_index")
-        .agg(F.count_if(F.isnull("value")).alias("null_count"), *_moments("value"))
+        .agg(
+            (F.sum("row_count") - F.sum(count)).alias("null_count"),
+            F.sum(count).alias("value_count"),
+            F.try_divide(F.sum("value_sum"), F.sum(count)).alias("mean"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum(count) - 1)).alias("stddev"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            merged_quantile_sketch("sketch").alias("sketch"),
+        )
+        .transform(sketch_to_quartiles)
     )
-    complete = one_row_per_column(moments, columns, ["null_count", "value_count"])
-    quartiles = approximate_quartiles(df, columns, value=as_double).drop("value_count")
-    return complete.join(F.broadcast(quartiles), "column_name", "left")
+    return one_row_per_column(profile, columns, ["null_count", "value_count"])
 
 
 def finite_profile(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +89,11 @@ def finite_profile(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
         .agg(
             F.count_if(F.isnull("value")).alias("null_count"),
             (F.count("value") - F.count(usable)).alias("non_finite_count"),
-            *_moments(usable),
+            F.count(usable).alias("value_count"),
+            F.avg(usable).alias("mean"),
+            F.stddev_samp(usable).alias("stddev"),
+            F.min(usable).alias("min_value"),
+            F.max(usable).alias("max_value"),
         )
     )
 
@@ -145,6 +171,26 @@ def ranked_values(profile: DataFrame) -> DataFrame:
     )
 
 
+def missing_patterns(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+    """Each set of ``missing_columns`` that occurs, with its ``row_count`` and first row.
+
+    Null and NaN count as missing; complete rows have the empty set.
+    """
+
+    def is_missing(name: str) -> Column:
+        if isinstance(df.schema[name].dataType, FractionalType):
+            return F.isnull(name) | F.isnan(name)
+        return F.isnull(name)
+
+    flags = [is_missing(name).alias(f"lacks_{name}") for name in columns]
+    names = F.array_compact(F.array(*[F.when(F.col(f"lacks_{name}"), name) for name in columns]))
+    return (
+        df.groupBy(*flags)
+        .agg(F.count("*").alias("row_count"), F.min(row_id).alias(f"first_{row_id}"))
+        .select(names.alias("missing_columns"), "row_count", f"first_{row_id}")
+    )
+
+
 def profile_columns(
     df: DataFrame,
     numeric: Sequence[str] | None = None,
@@ -155,20 +201,25 @@ def profile_columns(
 
     A list that is not given stands for all columns of that type.
     """
-    profiles = []
-    for kind, columns, data_type, profile in (
-        ("numeric", numeric, NumericType, numeric_profile),
-        ("string", string, StringType, category_profile),
-        ("boolean", boolean, BooleanType, category_profile),
-    ):
+
+    def chosen(columns: Sequence[str] | None, data_type: type) -> list[str]:
         if columns is None:
-            columns = [field.name for field in df.schema if isinstance(field.dataType, data_type)]
-        if columns:
-            rows = profile(df, columns)
-            profiles.append(rows.select("column_name", F.lit(kind).alias("kind"), *rows.columns[1:]))
+            return [field.name for field in df.schema if isinstance(field.dataType, data_type)]
+        return list(columns)
+
+    numeric, boolean = chosen(numeric, NumericType), chosen(boolean, BooleanType)
+    categories = chosen(string, StringType) + boolean
+    profiles = []
+    if numeric:
+        profiles.append(numeric_profile(df, numeric))
+    if categories:
+        profiles.append(category_profile(df, categories))
     if not profiles:
         raise ValueError("there are no columns to profile")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), profiles)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), profiles)
+    name = F.col("column_name")
+    kind = F.when(name.isin(numeric), "numeric").when(name.isin(boolean), "boolean")
+    return rows.select(name, kind.otherwise("string").alias("kind"), *rows.columns[1:])
 
 
 def profile_documents(profile: DataFrame) -> dict[str, dict]:

@@ -21,8 +21,10 @@ HOT_KEY_MIN_ROWS = 10_000
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
+# Keys are sketched in this many separate shards, each of which reports this many of its heaviest.
 _KEY_SHARDS = 8
 _KEYS_PER_SHARD = 512
+
 _MERGE_LANES = 128
 
 
@@ -35,15 +37,18 @@ class Lookup:
         limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = (size["bytes"] or 0) <= int(limit)
 
-    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach_to(
+        self, rows: DataFrame, how: str = "left", values: Sequence[Column | str] | None = None
+    ) -> DataFrame:
         """Join ``rows``, where any key may be hot, as ``left``, ``inner``, ``semi`` or ``anti``.
 
         Under the size limit the lookup is broadcast and ``rows`` is not shuffled at all. Beyond
-        it, hot keys are salted over all partitions.
+        it, hot keys are salted over all partitions. ``values`` narrows what the lookup adds.
         """
+        lookup = self.df if values is None else self.df.select(*self.keys, *values)
         if self.is_small:
-            return rows.join(F.broadcast(self.df), self.keys, how)
-        return salted_join(rows, self.df.hint("merge"), self.keys, how, hot_keys(rows, self.keys))
+            return rows.join(F.broadcast(lookup), self.keys, how)
+        return salted_join(rows, lookup.hint("merge"), self.keys, how, hot_keys(rows, self.keys))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -77,18 +82,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_R
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: Sequence[int],
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     """Join with the rows of the ``hot_keys`` spread out, and only their lookup rows copied.
 
-    The salt is the input partition, so even identical rows are spread, and a task that runs
-    again after a failure sends every row where it went the first time.
+    The salt is a hash of ``row_key``, if the rows have columns that tell them apart. Otherwise it
+    is the input partition, which spreads even identical rows. Neither is random, so a task that
+    runs again after a failure sends every row where it went the first time.
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
     is_hot = F.xxhash64(*keys).isin(list(hot))
     salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    origin = F.hash(*row_key) if row_key else F.spark_partition_id()
+    spread = rows.withColumn("_salt", F.pmod(origin, salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 

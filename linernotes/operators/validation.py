@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +20,6 @@ def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumn("cells", split_record(F.col("raw_text"))).select("*", *typed)
 
 
-def _is_null_by_position(schema: StructType) -> Column:
-    return F.array(*map(F.isnull, schema.names))
-
-
 def count_cell_outcomes(records: DataFrame, schema: StructType = LISTING_SCHEMA) -> DataFrame:
     """Per column, how many records' cells are loaded, empty, missing or unreadable."""
     cell, is_null = F.get("cells", "column_index"), F.col("is_null")
@@ -33,9 +29,10 @@ def count_cell_outcomes(records: DataFrame, schema: StructType = LISTING_SCHEMA)
         "missing_count": cell.isNull(),
         "bad_count": is_null & (cell != ""),
     }
+    null_flags = F.array(*map(F.isnull, schema.names))
     counts = (
         _parsed(records.select("raw_text"), schema)
-        .select("cells", F.posexplode(_is_null_by_position(schema)).alias("column_index", "is_null"))
+        .select("cells", F.posexplode(null_flags).alias("column_index", "is_null"))
         .groupBy("column_index")
         .agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
     )
@@ -47,11 +44,11 @@ def judge_records(records: DataFrame, schema: StructType = LISTING_SCHEMA) -> Da
 
     ``reason`` says why the record is malformed, and is null for a sound one.
     """
-    is_bad = F.transform(
-        _is_null_by_position(schema),
-        lambda is_null, position: is_null & (F.get("cells", position) != ""),
-    )
-    first_bad = F.get(F.lit(schema.names), F.array_position(is_bad, True).cast("int") - 1)
+    bad_columns = [
+        F.when(F.isnull(name) & (F.get("cells", position) != ""), name)
+        for position, name in enumerate(schema.names)
+    ]
+    first_bad = F.get(F.array_compact(F.array(*bad_columns)), 0)
     reason = (
         F.when(F.col("cell_count") < len(schema), "too_few_cells")
         .when(F.col("cell_count") > len(schema), "too_many_cells")
@@ -65,6 +62,16 @@ def judge_records(records: DataFrame, schema: StructType = LISTING_SCHEMA) -> Da
     )
 
 
+def range_limits(rules: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rules`` for ``columns``, so at most a row each, with null for a bound that is unset.
+
+    ``rules`` has one row per ``column_name`` with inclusive ``min_value`` and ``max_value``; a
+    null or NaN bound sets no limit.
+    """
+    bounds = [F.nanvl(bound, F.lit(None)).alias(bound) for bound in ("min_value", "max_value")]
+    return rules.where(F.col("column_name").isin(*columns)).select("column_name", *bounds)
+
+
 def check_ranges(
     df: DataFrame,
     rules: DataFrame,
@@ -73,16 +80,10 @@ def check_ranges(
 ) -> DataFrame:
     """Per rule, count the values that are null, NaN, below, above and within its range.
 
-    ``rules`` has one row per ``column_name`` with inclusive ``min_value`` and ``max_value``; a
-    null or NaN bound sets no limit. Only rules for ``columns`` are kept, which bounds the
-    broadcast. ``first_bad_number`` points at the first offending row.
+    ``first_bad_number`` points at the first offending row.
     """
-    limits = rules.where(F.col("column_name").isin(*columns)).select(
-        (F.array_position(F.lit(list(columns)), F.col("column_name")) - 1)
-        .cast("int")
-        .alias("column_index"),
-        *[F.nanvl(bound, F.lit(None)).alias(bound) for bound in ("min_value", "max_value")],
-    )
+    position = F.array_position(F.lit(list(columns)), F.col("column_name")) - 1
+    limits = range_limits(rules, columns).withColumn("column_index", position.cast("int"))
     value, verdict = F.col("value"), F.col("verdict")
     verdicts = ("null", "nan", "below", "above", "valid")
     counts = (

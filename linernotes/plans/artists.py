@@ -1,8 +1,10 @@
 """Jobs about artists and the line-ups they appear in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linernotes.operators import artists, flags, lineups
+from linernotes.functions.credits import credited_artists
+from linernotes.operators import artists, flags, groups, lineups
 from linernotes.sources.catalogue import read_tracks
 from linernotes.sources.outputs import Table
 from linernotes.sources.scratch import output_folder
@@ -40,6 +42,18 @@ def collaboration_lift_by_artist(spark: SparkSession, data_dir: str) -> DataFram
     return artists.collaboration_lift(read_tracks(spark, data_dir))
 
 
+def popularity_by_lineup_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether listings fare better against their genre the more artists they credit."""
+    artist_count = F.array_size(credited_artists("artists"))
+    return groups.gaps_to_group(
+        read_tracks(spark, data_dir),
+        qualifies=artist_count > 0,
+        by=artist_count.alias("artist_count"),
+        group="track_genre",
+        metric="popularity",
+    ).withColumnsRenamed({"row_count": "listing_count", "avg_gap": "avg_genre_diff"})
+
+
 def artist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of artists credited together, with how often and how popular."""
     return artists.credited_pairs(read_tracks(spark, data_dir))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.numeric import finite
 from linernotes.operators import bands, consistency, distributions, genres, groups, profiles
+from linernotes.operators.reshape import first_per_key
 from linernotes.reports import DANCEABLE
-from linernotes.schemas import AUDIO_FEATURES, NUMERIC_COLUMNS
+from linernotes.schemas import AUDIO_FEATURES, LISTING_KEY, NUMERIC_COLUMNS
 from linernotes.sources.catalogue import read_genres, read_tracks
 
 OUTLIER_COLUMNS = ("popularity", "duration_ms", "loudness", "tempo")
@@ -35,6 +36,23 @@ def best_tempo_band_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tempo_effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test in every genre whether its best range of tempo stands out by more than chance.
+
+    A track counts once per genre, and only if its popularity and tempo are known.
+    """
+    usable = (
+        read_tracks(spark, data_dir)
+        .select(*LISTING_KEY, "number", "tempo", "popularity")
+        .dropna()
+        .where(finite("tempo") > 0)
+    )
+    tracks = first_per_key(usable, LISTING_KEY)
+    return bands.band_significance(tracks, "track_genre", "tempo", "popularity").withColumnsRenamed(
+        {"group_count": "track_count", "best_band": "best_tempo_range"}
+    )
+
+
 def feature_effect_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate length and each audio feature with popularity in every genre, and label it."""
     tracks, features = read_tracks(spark, data_dir), ("duration_ms", *AUDIO_FEATURES)
@@ -92,6 +110,9 @@ def longest_danceable_by_genre(spark: SparkSession, data_dir: str, k: int = 10)
     )
     means = groups.group_means(tracks, "track_genre", "popularity", "avg_genre_popularity")
     return longest.join(means, "track_genre").selectExpr(
-        *("track_genre", "length_rank", *shown, "avg_genre_popularity"),
+        "track_genre",
+        "length_rank",
+        *shown,
+        "avg_genre_popularity",
         "popularity - avg_genre_popularity AS popularity_diff",
     )

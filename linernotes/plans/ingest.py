@@ -1,12 +1,17 @@
-"""Getting listings in and out: loading and checking CSV deliveries, and exporting JSON."""
+"""Getting listings in and out: loading CSV deliveries, checking, cleaning and exporting."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators import validation
+from linernotes.operators import cleaning, validation
 from linernotes.schemas import LISTING_SCHEMA
 from linernotes.sources import deliveries
-from linernotes.sources.catalogue import read_column_rules, read_export_records, read_tracks
+from linernotes.sources.catalogue import (
+    read_column_rules,
+    read_export_records,
+    read_genres,
+    read_tracks,
+)
 from linernotes.sources.outputs import JsonRecords, Table
 from linernotes.sources.scratch import output_folder, stage
 
@@ -45,8 +50,9 @@ def quarantine_bad_records(
             "raw_text", F.when(is_rejected, F.col("raw_text"))
         )
     )
+    verdict = ("cell_count", "reason", "first_bad_column")
     quarantine = Table(spark, f"{output}/quarantine").replace(
-        judged.where(is_rejected).select(*records.columns, "cell_count", "reason", "first_bad_column")
+        judged.where(is_rejected).select(*records.columns, *verdict)
     )
     Table(spark, f"{output}/accepted").replace(
         judged.where(~is_rejected).select(*LISTING_SCHEMA.names),
@@ -60,6 +66,21 @@ def validate_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.check_ranges(read_tracks(spark, data_dir), read_column_rules(spark, data_dir))
 
 
+def misspelt_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the genre labels that the genre table lacks, and the genre each probably means."""
+    return cleaning.genre_corrections(read_tracks(spark, data_dir), read_genres(spark, data_dir))
+
+
+def clean_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the catalogue without repeated rows, misspelt names and impossible values."""
+    cleaned = cleaning.clean_listings(
+        read_tracks(spark, data_dir),
+        read_genres(spark, data_dir),
+        read_column_rules(spark, data_dir),
+    )
+    return Table(spark, output_folder(spark, output, "clean")).replace(cleaned).read()
+
+
 def export_tracks_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the catalogue as JSON records, replacing any earlier export, and read it back."""
     export = JsonRecords(spark, output_folder(spark, output, "export"))

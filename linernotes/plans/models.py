@@ -33,20 +33,20 @@ def artist_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.withColumnRenamed("row_count", "listing_count")
 
 
-def audio_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def audio_principal_components(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Reduce the nine audio features to three main axes and show what each is made of."""
-    return linear.principal_components(read_tracks(spark, data_dir), AUDIO_FEATURES)
+    return linear.principal_components(read_tracks(spark, data_dir), AUDIO_FEATURES, count)
 
 
-def sound_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def sound_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Group listings into twelve profiles of sound, regardless of their genre labels."""
-    clustered = sound.cluster_by_sound(read_tracks(spark, data_dir))
+    clustered = sound.cluster_by_sound(read_tracks(spark, data_dir), k)
     return clustered.select("number", "usable", "cluster_id")
 
 
-def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_tracks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find, for every track, about the five others that sound most alike."""
-    return sound.tracks_that_sound_alike(read_tracks(spark, data_dir))
+    return sound.tracks_that_sound_alike(read_tracks(spark, data_dir), k)
 
 
 def _split_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,9 @@ def predict_popularity(spark: SparkSession, data_dir: str, output: str | None =
     listings, path = _split_tracks(spark, data_dir), output_folder(spark, output, "model")
     predictors.train_estimator(listings.where("NOT held_out"), "popularity", path)
     return predictors.estimate(listings, path).selectExpr(
-        *("number", "held_out", "popularity"),
+        "number",
+        "held_out",
+        "popularity",
         "least(greatest(estimate, 0), 100) AS predicted_popularity",
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators import distributions, moments, profiles, sketches
-from linernotes.schemas import BOOLEAN_COLUMNS, NUMERIC_COLUMNS, STRING_COLUMNS
+from linernotes.schemas import BOOLEAN_COLUMNS, LISTING_COLUMNS, NUMERIC_COLUMNS, STRING_COLUMNS
 from linernotes.sources.catalogue import read_tracks
 from linernotes.sources.outputs import JsonDocuments
 from linernotes.sources.scratch import checkpoint, output_folder
@@ -76,6 +76,12 @@ def profile_boolean_column(
     return frequencies.withColumn("value", F.col("value").cast("boolean"))
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns go missing together, to tell a broken source from scattered gaps."""
+    patterns = profiles.missing_patterns(read_tracks(spark, data_dir), LISTING_COLUMNS, "number")
+    return patterns.withColumnRenamed("row_count", "listing_count")
+
+
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a fixed-width histogram of every numeric column, with mean popularity per bin."""
     bins = distributions.histograms(read_tracks(spark, data_dir), BIN_WIDTHS, "popularity")

@@ -1,11 +1,16 @@
-"""The eight standard reports as jobs that write JSON, one by one or all from a CSV delivery."""
+"""The eight standard reports as jobs that write JSON, one by one or all from a CSV delivery.
 
+A job hands its ``thresholds`` on to the function of the same name in ``linernotes.reports``.
+"""
+
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.operators.breakthroughs import HitRule
 from linernotes.plans.profiles import write_profiles
 from linernotes.reports import REPORTS
 from linernotes.sources import deliveries
@@ -14,19 +19,19 @@ from linernotes.sources.files import fingerprint
 from linernotes.sources.outputs import JsonDocuments, JsonRecords, Output, Table
 from linernotes.sources.scratch import checkpoint, output_folder
 
+log = logging.getLogger(__name__)
+
 _PROFILE_JOB = "profile_all_columns"
 _DOCUMENT_REPORT = "instrumental_vs_vocal_genres"
 
 
-def write_report(name: str, listings: DataFrame, output: str | None, **facts) -> DataFrame:
-    """Compute the named report, write it as JSON and return its rows.
+def write_report(name: str, report: DataFrame, output: str, **facts) -> DataFrame:
+    """Write the named report as JSON and return the rows that were written.
 
     Executors write the records, so a report may be of any size. The exception is the comparison
     of the two genre families, whose two rows make a single document.
     """
-    spark = listings.sparkSession
-    output = output_folder(spark, output, name)
-    report = REPORTS[name](listings)
+    spark = report.sparkSession
     if name != _DOCUMENT_REPORT:
         return JsonRecords(spark, output).replace(report, **facts).read()
     report = checkpoint(report)
@@ -38,52 +43,68 @@ def write_report(name: str, listings: DataFrame, output: str | None, **facts) ->
     return report
 
 
-def top_collaborations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _report_on_catalogue(
+    name: str, spark: SparkSession, data_dir: str, output: str | None, thresholds: dict
+) -> DataFrame:
+    report = REPORTS[name](read_tracks(spark, data_dir), **thresholds)
+    return write_report(name, report, output_folder(spark, output, name))
+
+
+def top_collaborations(
+    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
+) -> DataFrame:
     """Report the ten most frequent collaborations against their least popular member."""
-    return write_report("top_collaborations", read_tracks(spark, data_dir), output)
+    return _report_on_catalogue("top_collaborations", spark, data_dir, output, thresholds)
 
 
-def breakthrough_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def breakthrough_tracks(
+    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
+) -> DataFrame:
     """Report the hits on weak albums and how their sound differs from the rest of the album."""
-    return write_report("breakthrough_tracks", read_tracks(spark, data_dir), output)
+    rule = HitRule(**thresholds)
+    return _report_on_catalogue("breakthrough_tracks", spark, data_dir, output, {"rule": rule})
 
 
-def tempo_sweet_spot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tempo_sweet_spot(
+    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
+) -> DataFrame:
     """Report popularity by range of tempo for the five most popular genres."""
-    return write_report("tempo_sweet_spot", read_tracks(spark, data_dir), output)
+    return _report_on_catalogue("tempo_sweet_spot", spark, data_dir, output, thresholds)
 
 
 def explicit_effect_by_genre(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
     """Report per genre whether explicit content goes with higher or lower popularity."""
-    return write_report("explicit_effect_by_genre", read_tracks(spark, data_dir), output)
+    return _report_on_catalogue("explicit_effect_by_genre", spark, data_dir, output, thresholds)
 
 
 def longest_danceable_tracks(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
     """Report the ten longest highly danceable listings against their genre's popularity."""
-    return write_report("longest_danceable_tracks", read_tracks(spark, data_dir), output)
+    return _report_on_catalogue("longest_danceable_tracks", spark, data_dir, output, thresholds)
 
 
 def valence_by_popularity_bin(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
     """Report the valence of explicit and non-explicit listings at each level of popularity."""
-    return write_report("valence_by_popularity_bin", read_tracks(spark, data_dir), output)
+    return _report_on_catalogue("valence_by_popularity_bin", spark, data_dir, output, thresholds)
 
 
-def consistent_artists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def consistent_artists(
+    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
+) -> DataFrame:
     """Report the artists whose popularity hardly varies, with the genres they cover."""
-    return write_report("consistent_artists", read_tracks(spark, data_dir), output)
+    return _report_on_catalogue("consistent_artists", spark, data_dir, output, thresholds)
 
 
 def instrumental_vs_vocal_genres(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
     """Report whether acoustic or instrumental genres are more popular than speech-heavy ones."""
-    return write_report("instrumental_vs_vocal_genres", read_tracks(spark, data_dir), output)
+    return _report_on_catalogue("instrumental_vs_vocal_genres", spark, data_dir, output, thresholds)
 
 
 def report_on_csv(
@@ -106,11 +127,12 @@ def report_on_csv(
 
     def run(job: str) -> int:
         folder = f"{output}/profiles" if job == _PROFILE_JOB else f"{output}/results/{job}"
-        if Output(spark, folder).facts.get("source") != source:
-            if job == _PROFILE_JOB:
-                write_profiles(listings, folder, source=source)
-            else:
-                write_report(job, listings, folder, source=source)
+        if Output(spark, folder).facts.get("source") == source:
+            log.info("%s is up to date", folder)
+        elif job == _PROFILE_JOB:
+            write_profiles(listings, folder, source=source)
+        else:
+            write_report(job, REPORTS[job](listings), folder, source=source)
         return Output(spark, folder).facts["rows_written"]
 
     # The jobs are independent, so their small final stages overlap instead of idling the cluster.

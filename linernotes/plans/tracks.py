@@ -1,11 +1,12 @@
 """Jobs about single tracks: their listings, their copies and their place on an album."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linernotes.functions.numeric import finite
 from linernotes.operators import breakthroughs, duplicates, flags, groups
 from linernotes.operators.reshape import first_per_key
-from linernotes.reports import popularity_bin
+from linernotes.reports import DANCEABLE, MS_PER_MINUTE, popularity_bin
 from linernotes.sources.catalogue import read_tracks
 from linernotes.sources.outputs import Table
 from linernotes.sources.scratch import output_folder
@@ -35,10 +36,20 @@ def listing_vs_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.with_group_means(listings, labels, "popularity")
 
 
+def danceable_popularity_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, minute by minute of length, how highly danceable listings fare against their genre."""
+    return groups.gaps_to_group(
+        read_tracks(spark, data_dir),
+        qualifies=(finite("danceability") > DANCEABLE) & (F.col("duration_ms") > 0),
+        by=F.floor(F.col("duration_ms") / MS_PER_MINUTE).alias("whole_minutes"),
+        group="track_genre",
+        metric="popularity",
+    ).withColumnsRenamed({"row_count": "listing_count", "avg_gap": "avg_genre_diff"})
+
+
 def album_baseline_without_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every album's typical sound with breakthrough tracks left out."""
-    tracks = read_tracks(spark, data_dir)
-    return breakthroughs.album_baselines(tracks, breakthroughs.hit_listings(tracks))
+    return breakthroughs.album_baselines(read_tracks(spark, data_dir))
 
 
 def breakthroughs_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +69,8 @@ def valence_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     usable = (
         read_tracks(spark, data_dir)
-        .select("track_id", "number", "explicit", popularity_bin(), finite("valence").alias("valence"))
+        .withColumn("valence", finite("valence"))
+        .select("track_id", "number", "explicit", popularity_bin(), "valence")
         .dropna()
     )
     tracks = first_per_key(usable, ["track_id"])

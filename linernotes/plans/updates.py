@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.operators import changes, distributions, summaries
+from linernotes.operators import changes, distributions, monitoring, summaries
 from linernotes.schemas import NUMERIC_COLUMNS
 from linernotes.sources.catalogue import read_tracks, read_updates
 from linernotes.sources.outputs import Table
@@ -35,14 +35,17 @@ def refresh_genre_stats(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    days: Sequence[date] | None = None,
+    days: Sequence[date | str] | None = None,
 ) -> DataFrame:
     """Keep a table of each genre's size and mean popularity, partitioned by report day.
 
     Only the given ``days`` are replaced; by default, every day on which the feed published.
     """
     updates = read_updates(spark, data_dir)
-    days = changes.publication_days(updates) if days is None else days
+    if days is None:
+        days = changes.publication_days(updates)
+    else:
+        days = [date.fromisoformat(str(day)) for day in days]
     stats = changes.daily_genre_stats(read_tracks(spark, data_dir), updates, days)
     table = Table(spark, output_folder(spark, output, "genre-stats"))
     return table.replace_partitions(stats.repartition("report_day"), "report_day", days).read()
@@ -54,6 +57,16 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.compare_distributions(read_tracks(spark, data_dir), feed, NUMERIC_COLUMNS)
 
 
+def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's messages that were repeated, late or unusable, and measure their delay."""
+    return monitoring.daily_health(read_updates(spark, data_dir))
+
+
+def biggest_risers_by_genre(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Chart the ten listings of every genre that gained most popularity over the feed."""
+    return monitoring.biggest_risers(read_updates(spark, data_dir), k)
+
+
 def approx_weekly_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

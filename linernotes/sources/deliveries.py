@@ -5,7 +5,8 @@ laid-out delivery therefore stores each file as a folder of pieces of bounded si
 
     delivery/source=listings.csv~/piece=0/part-00000.txt
 
-The readers take this layout as well as a plain folder of CSV files.
+The readers take this layout as well as a plain folder of CSV files. A single file that is too
+large for one task goes through ``records.read_records`` first.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -109,12 +110,16 @@ def _typed(schema: StructType) -> list[Column]:
     return [typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in schema]
 
 
+def own_file_name() -> Column:
+    """The name of the file that a row is read from, without the escapes of its URI."""
+    escaped = F.substring_index("_metadata.file_path", "/", -1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def _delivered_name() -> Column:
     """The name of the delivered file that a row comes from, be it whole or laid out in pieces."""
     pattern = rf"/source=([^/]*){_NAME_END}/piece=[^/]+/[^/]+$"
     path = F.col("_metadata.file_path")
     # A name is escaped once by lay_out_files, once as a partition value and once as part of a URI.
     name = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, pattern, 1))))
-    return F.when(path.rlike(pattern), name).otherwise(
-        F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    )
+    return F.when(path.rlike(pattern), name).otherwise(own_file_name())

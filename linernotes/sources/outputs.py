@@ -12,6 +12,7 @@ ever removed.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from linernotes.sources.files import FileSystem
 from linernotes.sources.scratch import measured
 
+log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
 _COMMIT = "_COMMIT"
 _PARTITION = "part"
@@ -70,6 +73,7 @@ class Output:
             raise
         self.files.rename(f"{folder}/{_COMMIT}.pending", f"{folder}/{_COMMIT}")
         self.facts = facts
+        log.info("committed %s", folder)
 
     def _fact(self, name: str):
         if not self.exists:

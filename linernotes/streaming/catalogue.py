@@ -83,6 +83,9 @@ def stream_top_collaborations(
     drain(top_collaborations_writer(replay_tracks(spark, data_dir, output), output))
     ranking = result_table(spark, output).read()
     return ranking.select(
-        *("artists", "listing_count", "avg_collab_popularity"),
-        *("least_popular_artist", "avg_solo_popularity"),
+        "artists",
+        "listing_count",
+        "avg_collab_popularity",
+        "least_popular_artist",
+        "avg_solo_popularity",
     )

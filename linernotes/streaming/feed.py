@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linernotes.operators import breakthroughs, flags
-from linernotes.operators.changes import placeable, recency
+from linernotes.operators.changes import is_late, placeable, recency
 from linernotes.operators.reshape import last_per_key
 from linernotes.operators.skew import Lookup, attach
 from linernotes.schemas import LISTING_KEY
@@ -22,9 +22,6 @@ from linernotes.streaming.delivery import (
 )
 from linernotes.streaming.replay import replay_updates
 
-# An update counts as late when it is published more than this long after it was fetched.
-LATE_AFTER = "INTERVAL 1 HOUR"
-
 _NEWEST_COLUMNS = ("update_id", "fetched_at", "removed", "track_name", "popularity")
 
 
@@ -86,10 +83,12 @@ def daily_popularity_writer(updates: DataFrame, output: str) -> DataStreamWriter
     fetches = (
         updates.where("NOT removed")
         .dropna(subset=["fetched_at", "track_genre"])
-        .selectExpr(
-            *("update_id", "track_genre", "popularity"),
-            "date(fetched_at) AS fetch_day",
-            f"published_at > fetched_at + {LATE_AFTER} AS is_late",
+        .select(
+            "update_id",
+            "track_genre",
+            "popularity",
+            F.col("fetched_at").cast("date").alias("fetch_day"),
+            is_late().alias("is_late"),
         )
     )
     days = (
@@ -189,12 +188,15 @@ def explicit_effect_writer(updates: DataFrame, output: str) -> DataStreamWriter:
     """
 
     def publish(figures: Table, known: Table, news: DataFrame, batch_id: int) -> None:
-        moves = _replacements(known.read(), news) if known.exists else news.selectExpr("*", "1 sign")
-        sums = flags.signed_sums(moves.where("NOT removed"), "track_genre", "explicit", "popularity")
+        roles = {"group": "track_genre", "flag": "explicit", "metric": "popularity"}
+        if known.exists:
+            moves = _replacements(known.read(), news)
+        else:
+            moves = news.withColumn("sign", F.lit(1))
+        sums = flags.signed_sums(moves.where("NOT removed"), **roles)
         if figures.exists:
             sums = sums.unionByName(figures.read().select(*sums.columns))
-        current = flags.effect_from_sums(sums, "track_genre", "explicit", "popularity")
-        figures.replace(current, batch_id=batch_id)
+        figures.replace(flags.effect_from_sums(sums, **roles), batch_id=batch_id)
 
     def commit(known: Table, batch: DataFrame, batch_id: int) -> None:
         news = checkpoint(_newest(batch))

@@ -26,6 +26,30 @@ def test_a_job_that_keeps_nothing_refuses_an_output_folder(tmp_path):
         main(["run", "genre_overlap", str(tmp_path), "--output", str(tmp_path)])
 
 
+def test_options_reach_the_job(spark, sample, tmp_path):
+    main(["run", "top_collaborations", sample, "--output", str(tmp_path), "--set", "k=3"])
+    assert JsonRecords(spark, tmp_path).read().count() == 3
+
+
+@pytest.mark.parametrize("option", ["unknown=1", "k", "k=three"])
+def test_an_unfit_option_is_refused(tmp_path, option):
+    with pytest.raises(SystemExit):
+        main(["run", "similar_tracks", str(tmp_path), "--set", option])
+
+
+def test_imported_files_can_be_checked_and_landed(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "short.csv").write_text('header\n1,"two\nlines"\n')
+    main(["import", str(inbox), str(tmp_path / "data")])
+    rejected = JOBS["quarantine_bad_records"](spark, str(tmp_path / "data"))
+    assert tuples(rejected, "file_name", "cell_count") == [("short.csv", 2)]
+
+    main(["land", str(inbox), str(tmp_path / "landed")])
+    landed = spark.read.parquet(str(tmp_path / "landed" / "table"))
+    assert tuples(landed, "number", "track_id") == [(1, "two\nlines")]
+
+
 def test_reports_follow_a_changed_csv_file(spark, tmp_path):
     file, output = tmp_path / "listings.csv", tmp_path / "out"
 

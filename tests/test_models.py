@@ -175,6 +175,20 @@ def test_a_crowd_of_identical_points_is_split_over_regions(spark):
     assert neighbour_recall(index.nearest(5).toPandas(), ids, points) >= 0.93
 
 
+def test_a_point_that_excludes_nearly_all_others_finds_the_rest(spark):
+    points = np.random.default_rng(0).normal(size=(3000, 3))
+    ids, index = index_of(spark, points, region_points=400)
+    pairs = [("p0", other) for other in ids[4:]] + [("p1", other) for other in ids[2::2]]
+    excluded = spark.createDataFrame(pairs, "id string, neighbour_id string")
+    found = index.nearest(5, reach=1, excluded=excluded).toPandas().groupby("id").neighbour_id
+
+    allowed = [0, *range(3, 3000, 2)]
+    nearest = sorted(allowed, key=lambda n: np.linalg.norm(points[n] - points[1]))[:5]
+    assert set(found.get_group("p0")) == {"p1", "p2", "p3"}
+    assert set(found.get_group("p1")) == {ids[n] for n in nearest}
+    assert found.size().value_counts().to_dict() == {5: 2999, 3: 1}
+
+
 def scored(job, spark, data_dir) -> pd.DataFrame:
     tracks, found = tracks_of(data_dir), job(spark, data_dir).orderBy("number").toArrow().to_pandas()
     assert list(found.number) == list(tracks.number)

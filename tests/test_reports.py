@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes import reports
 from linernotes.functions.numeric import effect_label
-from linernotes.operators import lineups
+from linernotes.operators import bands, groups, lineups
 from linernotes.operators.breakthroughs import HitRule
 from tests.helpers import listings, records, settings, tuples
 
@@ -172,3 +172,25 @@ def test_genre_families_weigh_each_genre_equally(table, talk_popularity, conclus
     assert instrumental == ("instrumental_genres", 2, ["drone", "folk"], 20.0, conclusion)
     assert vocal[3:] == (talk_popularity, conclusion)
     assert reports.instrumental_vs_vocal_genres(rows, require_both=True).first().genres == ["drone"]
+
+
+def test_analysis_of_variance_needs_two_bands_that_vary_within(table):
+    rows = table(
+        "track_genre tempo popularity",
+        *[("real", 90.0, 1), ("real", 90.0, 3), ("real", 130.0, 7), ("real", 130.0, 9)],
+        *[("one band", 90.0, 1), ("one band", 90.0, 3), ("tied", 110.0, 5), ("tied", 130.0, 5)],
+    )
+    assert tuples(bands.band_significance(rows, "track_genre", "tempo", "popularity")) == [
+        ("one band", 2, "low", None, 0.0),
+        ("real", 4, "high", 18.0, 0.9),
+        ("tied", 2, "mid", None, None),
+    ]
+
+
+def test_gaps_to_the_group_do_not_depend_on_the_mix_of_groups(table):
+    rows = table(
+        "track_genre mode popularity",
+        *[("pop", 1, 80), ("pop", 1, 80), ("pop", 0, 80), ("folk", 0, 10), (None, 0, 99)],
+    )
+    gaps = groups.gaps_to_group(rows, F.lit(True), F.col("mode"), "track_genre", "popularity")
+    assert tuples(gaps) == [(0, 2, 45.0, 0.0, 0.0), (1, 2, 80.0, 0.0, 0.0)]

@@ -1,5 +1,6 @@
 """The properties that large inputs depend on: balanced joins, narrow scans, few shuffles."""
 
+import itertools
 import re
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes import reports
-from linernotes.operators import distributions, moments
+from linernotes.operators import distributions, moments, profiles
+from linernotes.operators.pairs import pairs_within
 from linernotes.operators.reshape import numbered
 from linernotes.operators.skew import attach, hot_keys
 from linernotes.plans import genres
@@ -68,6 +70,25 @@ def test_a_small_lookup_spares_the_rows_a_shuffle(skewed, plan_of):
     assert (steps(plan, "BroadcastHashJoin"), steps(plan, "Exchange")) == (1, 0)
 
 
+def test_a_long_set_is_expanded_once_and_by_several_tasks(spark, uncoalesced):
+    sets = spark.range(0, 100, 1, 4).selectExpr("shuffle(sequence(1, 640)) AS members", "1 AS n")
+    pairs = pairs_within(sets, "members", ("a", "b"), ["n"])
+    expected = [(*pair, 100) for pair in itertools.combinations(range(1, 641), 2)]
+    assert sorted(zip(*pairs.select("a", "b", "n").toArrow().to_pydict().values())) == expected
+    sizes = tuples(pairs.groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in sizes) < len(expected) / 2
+
+
+def test_a_numeric_profile_pools_its_tasks_in_one_scan(spark, plan_of):
+    table = spark.range(0, 3001, 1, 13).selectExpr("1e6 + id AS a", "if(id = 7, 1d, null) AS b")
+    profile = profiles.numeric_profile(table, table.columns)
+    assert plan_of(profile).count("Arguments: Range (0, 3001") == 1
+    assert tuples(profile, "column_name", "null_count", "mean", "stddev") == [
+        ("a", 0, 1_001_500, pytest.approx(np.arange(3001).std(ddof=1), rel=1e-12)),
+        ("b", 3000, 1, None),
+    ]
+
+
 def test_rows_are_numbered_across_partitions(spark, uncoalesced):
     ranked = numbered(spark.range(5000), [F.desc("id")], "position")
     assert tuples(ranked) == [(n, 5000 - n) for n in range(5000)]
@@ -106,7 +127,9 @@ def test_order_statistics_are_exact_when_all_values_share_a_bucket(spark):
         (reports.valence_by_popularity_bin, {"valence", "explicit", "popularity"}),
     ],
 )
-def test_a_grouped_report_scans_once_and_only_what_it_needs(spark, sample, plan_of, report, columns):
+def test_a_grouped_report_scans_once_and_only_what_it_needs(
+    spark, sample, plan_of, report, columns
+):
     plan = plan_of(report(read_tracks(spark, sample)))
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", read)) == columns

@@ -4,10 +4,20 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from linernotes.operators import monitoring
 from linernotes.operators.changes import value_history
 from linernotes.plans import updates as jobs
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, at, expected_rows, tuples, updates, write_catalogue
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    expected_rows,
+    records,
+    settings,
+    tuples,
+    updates,
+    write_catalogue,
+)
 
 
 def test_parts_of_a_feed_can_be_merged_in_any_order_and_again(spark, tmp_path):
@@ -24,7 +34,7 @@ def test_refreshing_one_day_leaves_the_other_days_alone(spark, awkward, sparse,
     day = date(2025, 3, 4)
     is_that_day = F.col("report_day") == day
     before = jobs.refresh_genre_stats(spark, awkward, tmp_path)
-    after = jobs.refresh_genre_stats(spark, sparse, tmp_path, days=[day])
+    after = jobs.refresh_genre_stats(spark, sparse, tmp_path, days=[day.isoformat()])
     other_data = jobs.refresh_genre_stats(spark, sparse)
     assert tuples(after.where(~is_that_day)) == tuples(before.where(~is_that_day))
     assert tuples(after.where(is_that_day)) == tuples(other_data.where(is_that_day)) != []
@@ -45,3 +55,48 @@ def test_periods_run_across_minutes_and_end_at_a_withdrawal(spark):
         (at(seconds=100), at(seconds=200), None, 2),
         (at(seconds=260), None, None, 1),
     ]
+
+
+def test_periods_ignore_an_hour_that_the_session_time_zone_skips(spark):
+    moments = [at(days=6, hours=hours) for hours in (2.5, 3, 3.5)]
+    feed = records(
+        "track_id track_genre fetched_at popularity",
+        *[("t", "pop", moment, value) for moment, value in zip(moments, (5, 6, 5))],
+    )
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        periods = tuples(value_history(updates(spark, feed)), "valid_from", "valid_to")
+    assert periods == list(zip(moments, [*moments[1:], None]))
+
+
+def test_feed_health_counts_a_message_once(spark):
+    feed = records(
+        "update_id track_id track_genre fetched_at published_at removed",
+        *[(1, "t", "pop", at(hours=0), at(hours=1), False)] * 3,
+        (2, "t", "pop", at(hours=0), at(hours=2), True),
+        (3, "t", "pop", None, at(hours=3), False),
+    )
+    assert tuples(monitoring.daily_health(updates(spark, feed))) == [
+        (at().date(), 3, 2, 1, 1, 1, 5400.0, 7200)
+    ]
+
+
+def test_risers_skip_unrated_readings_and_withdrawn_listings(spark):
+    readings = {
+        "up": [0, 10, 30, 127],
+        "back": [10, None, 15],
+        "gone": [1, 99, None],
+        "flat": [9, 9],
+    }
+    feed = records(
+        "track_id track_genre fetched_at popularity removed",
+        *[
+            (track, "pop", at(days=day), value, value is None)
+            for track, values in readings.items()
+            for day, value in enumerate(values)
+        ],
+    )
+    chart = monitoring.biggest_risers(updates(spark, feed))
+    assert tuples(chart, "rise_rank", "track_id", "popularity_gain") == [
+        (1, "up", 20),
+        (2, "back", 5),
+    ]
