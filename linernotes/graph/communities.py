@@ -41,7 +41,8 @@ def _merges(graph: Graph, nodes: DataFrame) -> DataFrame:
     )
     roots = picks.selectExpr("node", "if(node = pick, node, null) AS root")
     for _ in range(2):
-        roots = graph.join(picks, roots.selectExpr("node AS pick", "root"), "pick", row_key=["node"])
+        roots_of_picks = roots.selectExpr("node AS pick", "root")
+        roots = graph.join(picks, roots_of_picks, "pick", row_key=["node"])
     return checkpoint(roots.selectExpr("node", "coalesce(root, node) AS label"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.skew import HOT_KEY_MIN_ROWS, attach, hot_keys, salted_join
-from linernotes.sources.scratch import measured, stage
+from linernotes.sources.scratch import checkpoint, measured, stage
 
 _ENDS = ("node", "neighbour")
 
@@ -88,6 +88,7 @@ def name_groups(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
         later = members.selectExpr("node AS label", "label AS later")
         members = attach(labelled.pop(), later, ["label"])
         members = members.withColumn("label", F.coalesce("later", "label")).drop("later")
+    members = checkpoint(members)
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

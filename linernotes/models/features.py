@@ -9,22 +9,22 @@ from linernotes.schemas import AUDIO_FEATURES
 _SIGNIFICANT_DIGITS = 6
 
 
-def _clamped(name: str, low: float, high: float) -> str:
-    """SQL for a column held within its plausible range, null where it is null or NaN."""
-    return f"if(isnan({name}) OR isnull({name}), null, least(greatest({name}, {low}d), {high}d))"
+def _clamped(name: str, low: float, high: float) -> Column:
+    """The named column held within its plausible range, null where it is null or NaN."""
+    value = F.col(name).cast("double")
+    within = F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return F.when(value.isNotNull() & ~F.isnan(value), within)
 
 
-def _log_odds(name: str) -> str:
-    return f"-ln(1 / {_clamped(name, 0.001, 0.999)} - 1)"
-
-
-# Scores from 0 to 1 pile up at the ends and lengths have a long tail; logarithms even both out.
-SOUND_INPUTS = {name: _log_odds(name) for name in AUDIO_FEATURES} | {
-    "loudness": _clamped("loudness", -60, 5),
-    "tempo": _clamped("tempo", 30, 250),
-    "duration_ms": f"ln({_clamped('duration_ms', 10_000, 10_000_000)})",
-    "mode": _clamped("mode", 0, 1),
-}
+def _sound() -> dict[str, Column]:
+    """Scores from 0 to 1 pile up at the ends and lengths have a long tail; logs even both out."""
+    log_odds = {name: -F.log(1 / _clamped(name, 0.001, 0.999) - 1) for name in AUDIO_FEATURES}
+    return log_odds | {
+        "loudness": _clamped("loudness", -60, 5),
+        "tempo": _clamped("tempo", 30, 250),
+        "duration_ms": F.log(_clamped("duration_ms", 10_000, 10_000_000)),
+        "mode": _clamped("mode", 0, 1),
+    }
 
 
 def settled(value: float | None) -> float:
@@ -34,13 +34,13 @@ def settled(value: float | None) -> float:
 
 def typical_sound(listings: DataFrame) -> dict[str, float]:
     """The mean of each sound input, which stands in for missing values."""
-    means = listings.agg(*[F.expr(f"avg({sql})") for sql in SOUND_INPUTS.values()]).first()
-    return dict(zip(SOUND_INPUTS, map(settled, means)))
+    means = listings.agg(*[F.avg(value).alias(name) for name, value in _sound().items()]).first()
+    return {name: settled(mean) for name, mean in means.asDict().items()}
 
 
 def sound_inputs(typical: dict[str, float]) -> list[Column]:
     """The sound inputs of a listing, never null."""
-    return [F.expr(f"coalesce({SOUND_INPUTS[name]}, {mean!r}d)") for name, mean in typical.items()]
+    return [F.coalesce(value, F.lit(typical[name])) for name, value in _sound().items()]
 
 
 def is_held_out() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import varies
-from linernotes.functions.numeric import all_finite, finite, quoted
+from linernotes.functions.numeric import all_finite, finite
 from linernotes.models.neighbours import DEFAULT_REACH, NeighbourIndex
 from linernotes.operators.reshape import first_per_key, melt
 from linernotes.schemas import AUDIO_FEATURES
@@ -28,10 +28,9 @@ def feature_scales(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[fl
 def standard_scores(scales: dict[str, tuple[float, float]], features: Sequence[str]) -> Column:
     """An array of the features on their ``feature_scales``; constant and missing ones are 0."""
     scores = {
-        name: f"coalesce(({quoted(name)} - {mean!r}d) / {spread!r}d, 0d)"
-        for name, (mean, spread) in scales.items()
+        name: F.zeroifnull((F.col(name) - mean) / spread) for name, (mean, spread) in scales.items()
     }
-    return F.expr(f"array({', '.join(scores.get(name, '0d') for name in features)})")
+    return F.array(*[scores.get(name, F.lit(0.0)) for name in features])
 
 
 def cluster_by_sound(listings: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:

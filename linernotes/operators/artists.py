@@ -1,6 +1,6 @@
 """Figures per artist and per pair of artists, over solo and shared credits alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import TOTALS, mean_of_totals, merged_totals, totals
@@ -42,7 +42,7 @@ def scorecards(listings: DataFrame) -> DataFrame:
     facets = ("track_id", "album_name", "track_genre")
     is_track, is_album, is_genre = (F.col("facet") == index for index in range(len(facets)))
 
-    def best(candidate, score: str):
+    def best(candidate: Column, score: str) -> Column:
         ranked = F.struct(-F.col(score).cast("bigint"), "value")
         return F.min(F.when(candidate & F.isnotnull(score), ranked)).value
 

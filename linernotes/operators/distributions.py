@@ -32,7 +32,9 @@ def _with_bucket(values: DataFrame) -> DataFrame:
     return values.where(F.isnotnull("value")).withColumn("bucket", bucket)
 
 
-def _accumulate_buckets(buckets: DataFrame, keys: Sequence[str], counts: Sequence[str]):
+def _accumulate_buckets(
+    buckets: DataFrame, keys: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     """Add ``<count>_before`` (in lower buckets) and ``<count>_total`` for each count column."""
     group = Window.partitionBy(*keys)
     added = {}

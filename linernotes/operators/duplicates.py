@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -11,7 +11,7 @@ from linernotes.functions.credits import base_title, lineup_key
 from linernotes.operators.reshape import as_double, as_text, first_per_key, melt, name_columns
 from linernotes.operators.skew import attach
 from linernotes.schemas import LISTING_COLUMNS, LISTING_KEY
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import checkpoint, stage
 
 TRACK_COLUMNS = ("artists", "album_name", "track_name", "popularity", "duration_ms", "explicit")
 COMPARED_COLUMNS = tuple(name for name in LISTING_COLUMNS if name not in LISTING_KEY)
@@ -44,7 +44,7 @@ def conflicts(
     digest = F.xxhash64(*columns, *map(F.isnull, columns))
     suspects = rows.groupBy(key).agg(varies(digest).alias("differs")).where("differs").select(key)
 
-    def comparable(name: str):
+    def comparable(name: str) -> Column:
         if isinstance(df.schema[name].dataType, FractionalType):
             # Adding zero turns a negative zero into the ordinary one.
             return (as_double(name) + 0.0).cast("string")
@@ -66,12 +66,10 @@ def conflicts(
     return name_columns(disagreements, columns)
 
 
-def rereleases(listings: DataFrame, tolerance_ms: int = 2000) -> DataFrame:
-    """Group tracks of one line-up and base title whose lengths chain within ``tolerance_ms``.
+def _namesakes(listings: DataFrame) -> DataFrame:
+    """The tracks that may share their ``lineup`` and base ``title`` with another.
 
-    No two tracks are ever compared. Lengths are cut into slots so narrow that all tracks of a
-    slot match, and neighbouring slots join when the gap between them is small enough. The window
-    sees one row per slot, however many copies of a recording there are.
+    Most tracks do not, which a count by 64-bit digest shows without shuffling their text.
     """
     needed = ["artists", "track_name", "duration_ms"]
     first = first_per_key(
@@ -79,14 +77,24 @@ def rereleases(listings: DataFrame, tolerance_ms: int = 2000) -> DataFrame:
         ["track_id"],
     )
     tracks = stage(
-        first.dropna(subset=needed).select(
-            "track_id",
-            "popularity",
-            "duration_ms",
-            lineup_key("artists").alias("lineup"),
-            base_title("track_name").alias("title"),
-            F.floor(F.col("duration_ms") / (tolerance_ms + 1)).alias("slot"),
-        )
+        first.dropna(subset=needed)
+        .withColumns({"lineup": lineup_key("artists"), "title": base_title("track_name")})
+        .withColumn("digest", F.xxhash64("lineup", "title"))
+        .drop("number", "artists", "track_name")
+    )
+    shared = tracks.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    return attach(tracks, shared, ["digest"], "semi")
+
+
+def rereleases(listings: DataFrame, tolerance_ms: int = 2000) -> DataFrame:
+    """Group tracks of one line-up and base title whose lengths chain within ``tolerance_ms``.
+
+    No two tracks are ever compared. Lengths are cut into slots so narrow that all tracks of a
+    slot match, and neighbouring slots join when the gap between them is small enough. The window
+    sees one row per slot, however many copies of a recording there are.
+    """
+    tracks = checkpoint(
+        _namesakes(listings).withColumn("slot", F.floor(F.col("duration_ms") / (tolerance_ms + 1)))
     )
     by_length = Window.partitionBy("lineup", "title").orderBy("slot")
     gap = F.col("shortest").cast("bigint") - F.lag("longest").over(by_length)

@@ -4,6 +4,8 @@ Sides are conditional aggregates, not a pivot, so every comparison takes one shu
 columns are named after the flag: ``explicit_count``, ``non_explicit_avg`` and so on.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def flag_significance(df: DataFrame, group: str, flag: str, metric: str) -> Data
         figures.append(F.try_divide(variance(value), F.count(value)).alias(f"{side}_error"))
     groups = checkpoint(df.groupBy(group).agg(*figures))
 
-    def gap(total) -> Column:
+    def gap(total: Callable[[str], Column]) -> Column:
         off, on = (F.try_divide(total(f"{s}_sum"), total(f"{s}_count")) for s in _sides(flag))
         return on - off
 

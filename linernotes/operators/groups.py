@@ -9,6 +9,7 @@ from linernotes.functions.aggregates import correlation, variance
 from linernotes.functions.numeric import effect_label, finite
 from linernotes.operators.reshape import first_per_key, melt, name_columns, numbered
 from linernotes.operators.skew import attach
+from linernotes.sources.scratch import checkpoint
 
 
 def group_means(df: DataFrame, group: str, metric: str, name: str) -> DataFrame:
@@ -67,7 +68,7 @@ def top_rows_against_group(
 
     Only the groups of those rows are averaged, so both broadcasts hold at most ``k`` rows.
     """
-    top = df.where(qualifies).orderBy(*order).limit(k)
+    top = checkpoint(df.where(qualifies).orderBy(*order).limit(k))
     peers = df.join(F.broadcast(top.select(group)), group, "semi")
     means = group_means(peers, group, metric, "group_mean")
     return top.join(F.broadcast(means), group, "left").orderBy(*order).limit(k)

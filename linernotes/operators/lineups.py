@@ -1,11 +1,12 @@
 """Line-ups, the order-free member lists of credits, measured against their members' solo work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import mean_of_totals, totals
 from linernotes.functions.credits import SEPARATOR, is_collaboration, lineup_key, members
 from linernotes.operators.skew import attach
+from linernotes.sources.scratch import checkpoint
 
 
 def credit_lineups(df: DataFrame, credit: str = "artists", separator: str = SEPARATOR) -> DataFrame:
@@ -61,7 +62,7 @@ def member_extremes(lineups: DataFrame, separator: str = SEPARATOR) -> DataFrame
     Members without a solo mean are passed over, and ties go to the smaller name. Line-ups are
     expanded to members after aggregation, so once each however often they are listed.
     """
-    solo_mean = F.col("avg_solo_popularity")
+    lineups, solo_mean = checkpoint(lineups), F.col("avg_solo_popularity")
     baselines = solo_baselines(lineups).where(solo_mean.isNotNull()).select("artist", solo_mean)
     lineup_members = lineups.where("is_collaboration").select(
         "lineup_key",
@@ -70,7 +71,7 @@ def member_extremes(lineups: DataFrame, separator: str = SEPARATOR) -> DataFrame
         F.explode(F.array_distinct(members("lineup_key", separator))).alias("artist"),
     )
 
-    def first_member_by(order):
+    def first_member_by(order: Column) -> Column:
         return F.min(F.when(solo_mean.isNotNull(), F.struct(order, "artist", solo_mean)))
 
     return (

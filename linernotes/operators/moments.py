@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import CORRELATION_DECIMALS
@@ -82,7 +82,7 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     offset = {s: F.col(f"mean_{s}") - F.col(f"origin_{s}") for s in "ab"}
     drift = {s: F.try_divide(F.sum(n * offset[s]), F.sum(n)) for s in "ab"}
 
-    def pooled(within: str, x: str, y: str):
+    def pooled(within: str, x: str, y: str) -> Column:
         between = F.sum(n * offset[x] * offset[y]) - F.sum(n) * drift[x] * drift[y]
         return (F.sum(within) + between).alias(within)
 

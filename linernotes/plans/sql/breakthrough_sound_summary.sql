@@ -14,7 +14,9 @@ WITH listed AS (
             'liveness', 'valence', 'tempo'
         ])::DOUBLE
         FROM marked
-    ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (number, album_name, excluded))))
+    ) UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (COLUMNS(* EXCLUDE (number, album_name, excluded)))
+    )
 ), compared AS (
     SELECT column_name, CASE
         WHEN isfinite(value) AND number IN (SELECT min(number) FROM hits GROUP BY track_id)

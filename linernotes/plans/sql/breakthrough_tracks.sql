@@ -20,7 +20,8 @@ WITH listed AS (
 SELECT
     track_id, album_name, track_name, popularity, avg_album_popularity,
     energy, avg_album_energy, energy - avg_album_energy AS energy_diff,
-    danceability, avg_album_danceability, danceability - avg_album_danceability AS danceability_diff,
+    danceability, avg_album_danceability,
+    danceability - avg_album_danceability AS danceability_diff,
     valence, avg_album_valence, valence - avg_album_valence AS valence_diff
 FROM hits LEFT JOIN rest USING (album_name)
 QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY number NULLS LAST) = 1

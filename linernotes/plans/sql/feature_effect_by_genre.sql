@@ -6,7 +6,9 @@ WITH melted AS (
             'instrumentalness', 'liveness', 'valence', 'tempo'
         ])::DOUBLE
         FROM tracks
-    ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (track_genre, popularity))))
+    ) UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (COLUMNS(* EXCLUDE (track_genre, popularity)))
+    )
 ), correlated AS (
     SELECT
         track_genre,

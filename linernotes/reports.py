@@ -61,8 +61,9 @@ def longest_danceable_tracks(
     listings: DataFrame, k: int = 10, danceable: float = DANCEABLE
 ) -> DataFrame:
     """Are the longest highly danceable listings more or less popular than their genre?"""
+    used = ("number", "track_name", "track_genre", "duration_ms", "danceability", "popularity")
     longest = groups.top_rows_against_group(
-        listings,
+        listings.select(*used),
         qualifies=F.col("danceability") > danceable,
         order=[F.desc_nulls_last("duration_ms"), F.asc_nulls_last("number"), F.asc("track_genre")],
         group="track_genre",

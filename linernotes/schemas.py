@@ -5,66 +5,66 @@ A *listing* is one track under one genre, so a ``track_id`` can occur in many ro
 
 from pyspark.sql.types import (
     BooleanType,
-    DoubleType,
+    DataType,
     FloatType,
     IntegerType,
-    LongType,
     StringType,
-    StructField,
     StructType,
-    TimestampNTZType,
 )
 
 
-def _schema(**types) -> StructType:
-    return StructType([StructField(name, kind()) for name, kind in types.items()])
+def _schema(**type_names: str) -> StructType:
+    schema = StructType()
+    for name, type_name in type_names.items():
+        schema.add(name, type_name)
+    return schema
 
 
-# The columns of a listing after its row number, in the order in which CSV deliveries hold them.
-_LISTING_TYPES = {
-    "track_id": StringType,
-    "artists": StringType,
-    "album_name": StringType,
-    "track_name": StringType,
-    "popularity": IntegerType,
-    "duration_ms": IntegerType,
-    "explicit": BooleanType,
-    "danceability": FloatType,
-    "energy": FloatType,
-    "key": IntegerType,
-    "loudness": FloatType,
-    "mode": IntegerType,
-    "speechiness": FloatType,
-    "acousticness": FloatType,
-    "instrumentalness": FloatType,
-    "liveness": FloatType,
-    "valence": FloatType,
-    "tempo": FloatType,
-    "time_signature": IntegerType,
-    "track_genre": StringType,
-}
+# The columns of a listing and their types, in the order in which CSV deliveries hold them.
+LISTING_SCHEMA = _schema(
+    number="long",
+    track_id="string",
+    artists="string",
+    album_name="string",
+    track_name="string",
+    popularity="integer",
+    duration_ms="integer",
+    explicit="boolean",
+    danceability="float",
+    energy="float",
+    key="integer",
+    loudness="float",
+    mode="integer",
+    speechiness="float",
+    acousticness="float",
+    instrumentalness="float",
+    liveness="float",
+    valence="float",
+    tempo="float",
+    time_signature="integer",
+    track_genre="string",
+)
+
+# The row number says where a listing is stored; everything after it describes the listing.
+_DESCRIPTION = LISTING_SCHEMA.fields[1:]
 
-LISTING_SCHEMA = _schema(number=LongType, **_LISTING_TYPES)
-UPDATE_SCHEMA = _schema(
-    update_id=LongType,
-    fetched_at=TimestampNTZType,
-    published_at=TimestampNTZType,
-    removed=BooleanType,
-    **_LISTING_TYPES,
+MESSAGE_SCHEMA = _schema(
+    update_id="long", fetched_at="timestamp_ntz", published_at="timestamp_ntz", removed="boolean"
 )
+UPDATE_SCHEMA = StructType(MESSAGE_SCHEMA.fields + _DESCRIPTION)
 EXPORT_RECORD_SCHEMA = _schema(
-    record_id=LongType, file_name=StringType, record_no=LongType, raw_text=StringType
+    record_id="long", file_name="string", record_no="long", raw_text="string"
 )
-GENRE_SCHEMA = _schema(track_genre=StringType, genre_family=StringType)
-COLUMN_RULE_SCHEMA = _schema(column_name=StringType, min_value=DoubleType, max_value=DoubleType)
+GENRE_SCHEMA = _schema(track_genre="string", genre_family="string")
+COLUMN_RULE_SCHEMA = _schema(column_name="string", min_value="double", max_value="double")
 
 
-def _listing_columns(*kinds) -> tuple[str, ...]:
-    return tuple(name for name, kind in _LISTING_TYPES.items() if kind in kinds)
+def _listing_columns(*kinds: type[DataType]) -> tuple[str, ...]:
+    return tuple(field.name for field in _DESCRIPTION if isinstance(field.dataType, kinds))
 
 
-LISTING_COLUMNS = tuple(_LISTING_TYPES)
 LISTING_KEY = ("track_id", "track_genre")
+LISTING_COLUMNS = _listing_columns(DataType)
 NUMERIC_COLUMNS = _listing_columns(IntegerType, FloatType)
 AUDIO_FEATURES = _listing_columns(FloatType)
 STRING_COLUMNS = _listing_columns(StringType)

@@ -5,7 +5,7 @@ read as plain lines, block by block. A line starts a record if an even number of
 before it, and to know that, a block needs only the totals of the blocks before it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linernotes.sources.deliveries import own_file_name
@@ -14,7 +14,7 @@ from linernotes.sources.deliveries import own_file_name
 MAX_QUOTED_LINES = 10_000
 
 
-def _in_block():
+def _in_block() -> WindowSpec:
     return Window.partitionBy("file_name", "block").orderBy("line")
 
 

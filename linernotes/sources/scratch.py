@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+Kept = TypeVar("Kept")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's own folder beneath ``spark.checkpoint.dir``.
@@ -49,7 +53,9 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def measured(keep, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def measured(
+    keep: Callable[[DataFrame], Kept], df: DataFrame, **measures: Column
+) -> tuple[Kept, dict]:
     """Run ``keep`` (such as ``checkpoint`` or ``stage``) on ``df`` and aggregate in the same pass.
 
     Returns what ``keep`` returned and the value of each named aggregate.

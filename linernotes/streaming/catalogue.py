@@ -9,7 +9,7 @@ from linernotes.operators.reshape import one_row_per_column
 from linernotes.schemas import NUMERIC_COLUMNS
 from linernotes.sources import deliveries
 from linernotes.sources.outputs import Table
-from linernotes.sources.scratch import checkpoint, output_folder
+from linernotes.sources.scratch import output_folder
 from linernotes.streaming.delivery import append_to_files, commit_batches, drain, result_table
 from linernotes.streaming.replay import files_per_batch, replay_tracks
 
@@ -58,7 +58,8 @@ def stream_numeric_profile(
 ) -> DataFrame:
     """Keep the profile of the numeric columns current while the catalogue streams in."""
     output = output_folder(spark, output, "numeric-profile")
-    drain(numeric_profile_writer(replay_tracks(spark, data_dir, output), output))
+    listings = replay_tracks(spark, data_dir, NUMERIC_COLUMNS, output)
+    drain(numeric_profile_writer(listings, output))
     return result_table(spark, output).read()
 
 
@@ -70,7 +71,7 @@ def top_collaborations_writer(listings: DataFrame, output: str, k: int = 10) ->
     """
 
     def publish(table: Table, totals: DataFrame, batch_id: int) -> None:
-        table.replace(lineups.rank_collaborations(checkpoint(totals), k), batch_id=batch_id)
+        table.replace(lineups.rank_collaborations(totals, k), batch_id=batch_id)
 
     return commit_batches(lineups.lineup_totals(listings), output, publish).outputMode("complete")
 
@@ -80,7 +81,8 @@ def stream_top_collaborations(
 ) -> DataFrame:
     """Keep the ten most frequent collaborations current while the catalogue streams in."""
     output = output_folder(spark, output, "top-collaborations")
-    drain(top_collaborations_writer(replay_tracks(spark, data_dir, output), output))
+    listings = replay_tracks(spark, data_dir, ["artists", "popularity"], output)
+    drain(top_collaborations_writer(listings, output))
     ranking = result_table(spark, output).read()
     return ranking.select(
         "artists",

@@ -66,7 +66,8 @@ def stream_latest_listings(
 ) -> DataFrame:
     """Keep each listing's newest state, first sighting and peak popularity from the feed."""
     output = output_folder(spark, output, "latest-listings")
-    drain(latest_listings_writer(replay_updates(spark, data_dir, output), output))
+    updates = replay_updates(spark, data_dir, ["track_name", "popularity"], output)
+    drain(latest_listings_writer(updates, output))
     return read_latest_listings(spark, output)
 
 
@@ -118,7 +119,8 @@ def stream_daily_genre_popularity(
 ) -> DataFrame:
     """Track the fetched popularity of each genre by day, and how many updates came late."""
     output = output_folder(spark, output, "daily-popularity")
-    drain(daily_popularity_writer(replay_updates(spark, data_dir, output), output))
+    updates = replay_updates(spark, data_dir, ["popularity"], output)
+    drain(daily_popularity_writer(updates, output))
     return read_daily_popularity(spark, output)
 
 
@@ -154,7 +156,7 @@ def stream_breakthrough_alerts(
 ) -> DataFrame:
     """Raise an alert, exactly once, whenever the feed shows a hit on a weak album."""
     output = output_folder(spark, output, "alerts")
-    updates = replay_updates(spark, data_dir, output)
+    updates = replay_updates(spark, data_dir, ["album_name", "popularity"], output)
     drain(breakthrough_alerts_writer(updates, read_tracks(spark, data_dir), output))
     return result_table(spark, output).read()
 
@@ -221,5 +223,6 @@ def stream_explicit_effect(
 ) -> DataFrame:
     """Keep the comparison of explicit content current as the feed replaces listings."""
     output = output_folder(spark, output, "explicit-effect")
-    drain(explicit_effect_writer(replay_updates(spark, data_dir, output), output))
+    updates = replay_updates(spark, data_dir, ["explicit", "popularity"], output)
+    drain(explicit_effect_writer(updates, output))
     return read_explicit_effect(spark, output)

@@ -1,11 +1,12 @@
 """Reading a stored table as a stream, to backfill or catch up in batches."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linernotes.schemas import LISTING_SCHEMA, UPDATE_SCHEMA
+from linernotes.schemas import LISTING_KEY, LISTING_SCHEMA, MESSAGE_SCHEMA, UPDATE_SCHEMA
 from linernotes.sources.catalogue import table_path
 from linernotes.sources.files import FileSystem, fingerprint
 from linernotes.sources.outputs import Output
@@ -19,19 +20,24 @@ def files_per_batch(files: DataFrame, batches: int = BATCHES) -> int:
 
 
 def replay(
-    spark: SparkSession, path: str, schema: StructType, output: str, batches: int = BATCHES
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    columns: Sequence[str],
+    output: str,
+    batches: int = BATCHES,
 ) -> DataFrame:
-    """Stream a Parquet table in about ``batches`` batches.
+    """Stream ``columns`` of all rows of a Parquet table, in about ``batches`` batches.
 
     A folder is read where it lies, and files added later are picked up by the next run. A single
     file would arrive as one batch, so it is first cut into pieces beneath ``output``.
     """
-    table = spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path).select(*columns)
     if not FileSystem(spark, path).is_folder(path):
         path = _cut_into_pieces(table, fingerprint(spark, path), f"{output}/input", batches)
         table = spark.read.schema(schema).parquet(path)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(table, batches))
-    return reader.schema(schema).parquet(path)
+    return reader.schema(schema).parquet(path).select(*columns)
 
 
 def _cut_into_pieces(table: DataFrame, source: str, path: str, batches: int) -> str:
@@ -46,11 +52,16 @@ def _cut_into_pieces(table: DataFrame, source: str, path: str, batches: int) ->
     return pieces.current
 
 
-def replay_tracks(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def replay_tracks(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], output: str
+) -> DataFrame:
     """The catalogue's listings as a stream."""
-    return replay(spark, table_path(data_dir, "tracks"), LISTING_SCHEMA, output)
+    return replay(spark, table_path(data_dir, "tracks"), LISTING_SCHEMA, columns, output)
 
 
-def replay_updates(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """The update feed as a stream."""
-    return replay(spark, table_path(data_dir, "track_updates"), UPDATE_SCHEMA, output)
+def replay_updates(
+    spark: SparkSession, data_dir: str, values: Sequence[str], output: str
+) -> DataFrame:
+    """The update feed as a stream: each message, the listing it is about, and those ``values``."""
+    columns = (*MESSAGE_SCHEMA.names, *LISTING_KEY, *values)
+    return replay(spark, table_path(data_dir, "track_updates"), UPDATE_SCHEMA, columns, output)

@@ -9,7 +9,8 @@ WITH records AS (
 ), landed AS (
     SELECT
         file_name,
-        if(regexp_full_match(cells[6], '[+-]?[0-9]+'), try_cast(cells[6] AS INT), NULL) AS popularity,
+        if(regexp_full_match(cells[6], '[+-]?[0-9]+'), try_cast(cells[6] AS INT), NULL)
+            AS popularity,
         lower(cells[8]) = 'true' AS explicit
     FROM records
 )

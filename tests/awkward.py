@@ -10,11 +10,13 @@ NAMES = ["Ana", "ana", " Ana", "Bo", "Zoë", "Zoë", "Ёж", "🎸", "ｚ", "",
 TITLES = ["Song", "song ", "Song - Live", "Song - A - B", " - x", "", 'Say "hi", \\', "Two\nlines"]
 GENRES = ["pop", "Pop", "folk", "talk", "drone", "", "é", "rare"]
 SCORES = [0.0, -0.0, 0.1, 0.25, 0.5, 0.7, 0.8, 0.81, 0.95, 1.0, 1e-6]
+DURATIONS = [0, -1, 30, 2000, 2001, 4001, 6002, 200_000, 2**31 - 1, -(2**31)]
 NON_FINITE = [math.nan, math.inf, -math.inf]
 
 # Deliberately corrupted cells, and sound ones that look corrupted.
 CELLS = [
-    *("", '""', " ", "n/a", "3:41", "yes", "1", "+7", "-0", "007", "1.5", "1.", ".5", "1e3", "1.5f"),
+    *("", '""', " ", "n/a", "3:41", "yes"),
+    *("1", "+7", "-0", "007", "1.5", "1.", ".5", "1e3", "1.5f"),
     *('"1,5"', '"12"', "2147483648", "-2147483648", "9223372036854775808", "NaN", "nan", "0x10"),
     *("TRUE", "fAlSe", "t", "٣", " 5", '"5\n"', '"a ""b"", c"', '""""', "back\\", '"x\r\ny"', "#"),
 ]
@@ -28,7 +30,7 @@ def _listing(rng: random.Random) -> dict:
         "album_name": rng.choice(["Hits", "hits", "", f"Album {rng.randrange(120)}"]),
         "track_name": rng.choice(TITLES),
         "popularity": rng.choice([-15, -5, 0, 0, 1, 3, 5, 20, 20, 21, 22, 50, 80, 81, 100, 127]),
-        "duration_ms": rng.choice([0, -1, 30, 2000, 2001, 4001, 6002, 200_000, 2**31 - 1, -(2**31)]),
+        "duration_ms": rng.choice(DURATIONS),
         "explicit": genre != "folk" and rng.random() < 0.4,
         "key": rng.randrange(-1, 12),
         "mode": 1,
@@ -50,7 +52,8 @@ def _updates(rng: random.Random, count: int) -> list[dict]:
     for update_id in rng.sample(range(10 * count), count):
         row = _listing(rng)
         if rng.random() < 0.3:
-            row.update(track_id="hot", track_genre="pop", popularity=rng.choice([5, 5, 5, 90, None]))
+            popularity = rng.choice([5, 5, 5, 90, None])
+            row.update(track_id="hot", track_genre="pop", popularity=popularity)
         moment = {"days": rng.choice([0, 1, 6, 7, 20]), "seconds": rng.randrange(0, 180, 7)}
         delay = rng.choice([0, 0, 1, 1.001, 50, -30])
         row.update(
@@ -64,7 +67,8 @@ def _updates(rng: random.Random, count: int) -> list[dict]:
 
 
 def _export_records(rng: random.Random, count: int) -> list[dict]:
-    sound = "1,t1,Ana;Bo,Hits,Song,90,2000,true,0.9,0.5,1,-4,1,0.1,0.9,0,0.1,0.5,100,4,pop".split(",")
+    record = "1,t1,Ana;Bo,Hits,Song,90,2000,true,0.9,0.5,1,-4,1,0.1,0.9,0,0.1,0.5,100,4,pop"
+    sound = record.split(",")
     files = ["a.csv", "b c+d%20.csv", "_ü/=*.csv", ""]
     rows = [
         {"file_name": name, "record_no": 0, "raw_text": header}

@@ -90,8 +90,8 @@ def in_order(table: pa.Table) -> list[tuple]:
     """Rows sorted by their exact columns first, so that rounding cannot change the order."""
 
     def key(row):
-        exact = [(v is None, v) for v, f in zip(row, table.schema) if not pa.types.is_floating(f.type)]
-        return [(is_null, repr(v) if isinstance(v, list) else v) for is_null, v in exact], repr(row)
+        exact = [v for v, field in zip(row, table.schema) if not pa.types.is_floating(field.type)]
+        return [(v is None, repr(v) if isinstance(v, list) else v) for v in exact], repr(row)
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
 
@@ -120,7 +120,8 @@ def database(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

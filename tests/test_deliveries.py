@@ -115,6 +115,7 @@ def test_all_reports_finish_after_a_stop_and_are_not_written_twice(
         counts[name] = expected.num_rows
         assert len(list((output / "results" / name).iterdir())) == 1
         if name != "instrumental_vs_vocal_genres":
-            assert_same_rows(JsonRecords(spark, output / "results" / name).read().toArrow(), expected)
+            written = JsonRecords(spark, output / "results" / name).read()
+            assert_same_rows(written.toArrow(), expected)
     assert summary == sorted((name, loaded.num_rows, count) for name, count in counts.items())
     assert len(JsonDocuments(spark, output / "profiles").read()) == 20

@@ -9,6 +9,14 @@ exact_jobs = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in JOBS.items() if sql_file(job).exists()]
 )
 
+OTHER_SETTINGS = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    ),
+}
+
 # The jobs that describe fixed things, such as columns, and so have rows even without listings.
 ROWS_WITHOUT_DATA = {
     "validate_csv_load": 21,
@@ -33,8 +41,7 @@ def test_job_matches_its_sql(spark, catalogue, job):
 
 @exact_jobs
 def test_job_matches_its_sql_under_other_session_settings(spark, sparse, no_broadcast, job):
-    other = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Los_Angeles"}
-    with settings(spark, other):
+    with settings(spark, OTHER_SETTINGS):
         assert_same_rows(job(spark, sparse).toArrow(), expected_rows(job, sparse))
 
 

@@ -27,7 +27,8 @@ def standardised(tracks: pd.DataFrame) -> np.ndarray:
 
 
 def test_regression_equals_least_squares(spark, catalogue):
-    tracks = with_sound(tracks_of(catalogue)).dropna(subset=["popularity", "duration_ms", "explicit"])
+    needed = ["popularity", "duration_ms", "explicit"]
+    tracks = with_sound(tracks_of(catalogue)).dropna(subset=needed)
     design = tracks[[*FEATURES, "explicit"]].astype(float)
     design = design.assign(intercept=1.0, duration_min=tracks.duration_ms / 60_000)
     scale = design.abs().max()
@@ -44,7 +45,8 @@ def test_regression_copes_with_collinear_and_constant_terms(spark, tmp_path):
     def catalogue_with(name, popularity):
         constant = {"duration_ms": 1000, "explicit": False}
         rows = [
-            dict.fromkeys(FEATURES, n / 8) | constant | {"popularity": popularity(n)} for n in range(8)
+            dict.fromkeys(FEATURES, n / 8) | constant | {"popularity": popularity(n)}
+            for n in range(8)
         ]
         return write_catalogue(tmp_path / name, tracks=rows)
 
@@ -70,11 +72,13 @@ def test_principal_components_are_the_leading_eigenvectors(spark, catalogue):
 
 def test_a_constant_feature_leaves_no_components(spark, tmp_path):
     tracks = [dict.fromkeys(FEATURES, n / 7) | {"tempo": 0.1} for n in range(7)]
-    assert models.audio_principal_components(spark, write_catalogue(tmp_path, tracks=tracks)).isEmpty()
+    folder = write_catalogue(tmp_path, tracks=tracks)
+    assert models.audio_principal_components(spark, folder).isEmpty()
 
 
 def ridge_effects(used: pd.DataFrame) -> dict[tuple, float]:
-    design = pd.concat({k: pd.get_dummies(used[k], dtype=float) for k in ("artist", "genre")}, axis=1)
+    indicators = {kind: pd.get_dummies(used[kind], dtype=float) for kind in ("artist", "genre")}
+    design = pd.concat(indicators, axis=1)
     normal = design.to_numpy().T @ design.to_numpy() + 10 * np.eye(design.shape[1])
     centred = used.popularity - used.popularity.mean()
     return dict(zip(design.columns, np.linalg.solve(normal, design.T @ centred)))
@@ -135,10 +139,12 @@ def neighbour_recall(found: pd.DataFrame, ids, points: np.ndarray, k: int = 5) -
     own, other = position[found.id].to_numpy(), position[found.other].to_numpy()
     assert list(found["rank"]) == list(range(1, k + 1)) * len(points)
     assert (own != other).all() and not found.duplicated(["id", "other"]).any()
-    assert np.allclose(found.distance, np.linalg.norm(points[own] - points[other], axis=1), atol=1e-9)
+    true_distances = np.linalg.norm(points[own] - points[other], axis=1)
+    assert np.allclose(found.distance, true_distances, atol=1e-9)
 
     step = max(1, len(points) // 1000)
-    limits = [np.partition(np.linalg.norm(points - points[n], axis=1), k)[k] for n in own[:: k * step]]
+    checked = points[own[:: k * step]]
+    limits = [np.partition(np.linalg.norm(points - point, axis=1), k)[k] for point in checked]
     return np.mean(found.distance.to_numpy().reshape(-1, k)[::step].T <= np.add(limits, 1e-9))
 
 
@@ -190,7 +196,8 @@ def test_a_point_that_excludes_nearly_all_others_finds_the_rest(spark):
 
 
 def scored(job, spark, data_dir) -> pd.DataFrame:
-    tracks, found = tracks_of(data_dir), job(spark, data_dir).orderBy("number").toArrow().to_pandas()
+    tracks = tracks_of(data_dir)
+    found = job(spark, data_dir).orderBy("number").toArrow().to_pandas()
     assert list(found.number) == list(tracks.number)
     assert list(found.held_out) == [bool(id) and id[-1] in "0123456789" for id in tracks.track_id]
     assert found.iloc[:, -1].notna().all()
@@ -246,15 +253,20 @@ def test_predictions_stay_in_range_on_poor_data(spark, poor_catalogue):
     ],
 )
 def test_held_out_answers_do_not_leak(spark, awkward, tmp_path, job, change):
-    tables = {n: database(awkward).sql(f"FROM {n}").to_arrow_table().to_pylist() for n in ("tracks", "genres")}
+    tables = {
+        name: database(awkward).sql(f"FROM {name}").to_arrow_table().to_pylist()
+        for name in ("tracks", "genres")
+    }
     for row in tables["tracks"]:
         if row["track_id"] not in (None, "hot"):
             row.update(change)
     before, after = job(spark, awkward), job(spark, write_catalogue(tmp_path, **tables))
-    assert tuples(before, "number", before.columns[-1]) == tuples(after, "number", after.columns[-1])
+    prediction = before.columns[-1]
+    assert tuples(before, "number", prediction) == tuples(after, "number", prediction)
 
 
 def test_a_saved_model_scores_listings_it_has_never_seen(spark, sample, tmp_path):
     models.predict_popularity(spark, sample, output=tmp_path)
     unseen = listings(spark, [{"artists": "Nobody Yet", "tempo": float("nan")}, {}])
-    assert all(0 < value < 100 for (value,) in tuples(predictors.estimate(unseen, tmp_path), "estimate"))
+    estimates = tuples(predictors.estimate(unseen, tmp_path), "estimate")
+    assert all(0 < value < 100 for (value,) in estimates)

@@ -50,9 +50,9 @@ def components(links) -> dict[str, tuple]:
 def modularity(links, community) -> float:
     total = sum(partners.total() for partners in links.values())
     inside, strength = 0, Counter()
-    for artist in community:
-        strength[community[artist]] += links[artist].total()
-        inside += sum(w for other, w in links[artist].items() if community[other] == community[artist])
+    for artist, own in community.items():
+        strength[own] += links[artist].total()
+        inside += sum(w for other, w in links[artist].items() if community[other] == own)
     return inside / total - sum((each / total) ** 2 for each in strength.values())
 
 
@@ -151,7 +151,8 @@ def test_suggestions_recover_hidden_collaborations(spark, data_root, tmp_path):
     links = adjacency(folder)
     wanted = [pair for duo in hidden if links.keys() >= set(duo) for pair in (duo, duo[::-1])]
 
-    suggested = set(tuples(network.suggest_collaborators(spark, folder), "artist", "suggested_artist"))
+    suggestions = network.suggest_collaborators(spark, folder)
+    suggested = set(tuples(suggestions, "artist", "suggested_artist"))
     stars = sorted(links, key=lambda artist: -len(links[artist]))[:5]
     recovered = np.mean([pair in suggested for pair in wanted])
     assert recovered >= 0.15

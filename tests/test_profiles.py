@@ -107,7 +107,8 @@ def test_any_table_can_be_profiled_without_column_lists(spark):
         "FROM VALUES (1.5BD, 'x', true, DATE'2025-01-01'), (2.5BD, 'x', null, null) "
         "AS t(`unit price`, value, count, day)"
     )
-    assert tuples(operators.profile_columns(table), "column_name", "kind", "null_count", "mean") == [
+    profile = operators.profile_columns(table)
+    assert tuples(profile, "column_name", "kind", "null_count", "mean") == [
         ("count", "boolean", 1, None),
         ("unit price", "numeric", 0, 2.0),
         ("value", "string", 0, None),

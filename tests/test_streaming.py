@@ -76,7 +76,8 @@ def test_each_csv_file_lands_once_even_if_its_batch_is_repeated(spark, tmp_path)
 
     def land(name: str, text: str):
         (inbox / name).write_text(text)
-        return tuples(catalogue.land_csv_files(spark, str(inbox), str(output)), "file_name", "number")
+        landed = catalogue.land_csv_files(spark, str(inbox), str(output))
+        return tuples(landed, "file_name", "number")
 
     assert land("first +100%.csv", "header\n1\n") == [("first +100%.csv", 1)]
     # A stop between writing a batch and noting it as done looks like this.
