@@ -50,6 +50,13 @@ class Lookup:
             return rows.join(F.broadcast(lookup), self.keys, how)
         return salted_join(rows, lookup.hint("merge"), self.keys, how, hot_keys(rows, self.keys))
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """The part of a large lookup that a small batch of ``rows`` needs, found by a scan."""
+        if self.is_small:
+            return self
+        needed = rows.select(*self.keys).distinct()
+        return Lookup(attach(self.df, needed, self.keys, "semi"), self.keys)
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``Lookup`` that is needed only once."""

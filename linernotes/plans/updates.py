@@ -9,7 +9,7 @@ from linernotes.operators import changes, distributions, monitoring, summaries
 from linernotes.schemas import NUMERIC_COLUMNS
 from linernotes.sources.catalogue import read_tracks, read_updates
 from linernotes.sources.outputs import Table
-from linernotes.sources.scratch import output_folder
+from linernotes.sources.scratch import output_folder, stage
 
 
 def merge_track_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def refresh_genre_stats(
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each numeric column of the feed has drifted from the catalogue."""
-    feed = summaries.fetched_once(read_updates(spark, data_dir), NUMERIC_COLUMNS)
+    feed = stage(summaries.fetched_once(read_updates(spark, data_dir), NUMERIC_COLUMNS))
     return distributions.compare_distributions(read_tracks(spark, data_dir), feed, NUMERIC_COLUMNS)
 
 

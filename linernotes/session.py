@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression costs more than many small stages do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session adds code of its own, and isolating them slows down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams remember every message id and line-up, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

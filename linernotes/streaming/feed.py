@@ -143,7 +143,10 @@ def breakthrough_alerts_writer(
     hits = updates.where(~F.col("removed") & F.isnotnull("track_id") & rule.is_popular)
 
     def commit(table: Table, batch: DataFrame, batch_id: int) -> None:
-        alerts = known_hits.attach_to(albums.attach_to(checkpoint(batch), "inner")).select(
+        batch = checkpoint(batch)
+        on_weak_albums = albums.narrowed_to(batch).attach_to(batch, "inner")
+        checked = known_hits.narrowed_to(batch).attach_to(on_weak_albums)
+        alerts = checked.select(
             *shown, "avg_album_popularity", F.isnull("known").alias("is_new_hit")
         )
         upsert(table, alerts, lambda unique_rows: unique_rows, batch_id)

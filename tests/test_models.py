@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from linernotes.models import effects, predictors
+from linernotes.models import effects, predictors, sound
 from linernotes.models.neighbours import NeighbourIndex
 from linernotes.plans import models
 from linernotes.schemas import AUDIO_FEATURES
+from linernotes.sources.catalogue import read_tracks
 from tests.helpers import database, listings, tuples, write_catalogue
 
 FEATURES = list(AUDIO_FEATURES)
@@ -107,10 +108,10 @@ def test_effects_converge_when_most_genres_are_beyond_the_joint_solve(spark):
     assert found == pytest.approx(ridge_effects(used), abs=0.001)
 
 
-def test_sound_clusters_are_tight_and_settled(spark, catalogue):
-    tracks = tracks_of(catalogue)
+def assert_tight_and_settled(clustered, data_dir):
+    tracks = tracks_of(data_dir)
     usable = with_sound(tracks)
-    found = models.sound_clusters(spark, catalogue).orderBy("number").toPandas()
+    found = clustered.select("number", "usable", "cluster_id").orderBy("number").toPandas()
     assert list(found.number) == list(tracks.number)
     assert list(found.usable) == list(found.cluster_id.notna())
     assert list(found.number[found.usable]) == list(usable.number)
@@ -125,6 +126,15 @@ def test_sound_clusters_are_tight_and_settled(spark, catalogue):
     assert len(points) < 5000 or own.sum() <= 0.4 * (points**2).sum()
 
 
+def test_sound_clusters_are_tight_and_settled(spark, catalogue):
+    assert_tight_and_settled(models.sound_clusters(spark, catalogue), catalogue)
+
+
+def test_clusters_from_the_coarsest_grid_are_tight_and_settled(spark, sample):
+    clustered = sound.cluster_by_sound(read_tracks(spark, sample), max_cells=0)
+    assert_tight_and_settled(clustered, sample)
+
+
 def test_identical_listings_share_a_cluster(spark, tmp_path):
     folder = write_catalogue(tmp_path, tracks=[dict.fromkeys(FEATURES, 0.3)] * 5 + [{}])
     found = models.sound_clusters(spark, folder).drop("number").distinct()

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes import reports
-from linernotes.operators import distributions, moments, profiles
+from linernotes.operators import distributions, lineups, moments, profiles
 from linernotes.operators.pairs import pairs_within
 from linernotes.operators.reshape import numbered
-from linernotes.operators.skew import attach, hot_keys
+from linernotes.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, attach, hot_keys
 from linernotes.plans import genres
 from linernotes.sources.catalogue import read_tracks
-from tests.helpers import settings, tuples
+from tests.helpers import listings, settings, tuples
 
 ROWS = 240_000
 
@@ -89,6 +89,23 @@ def test_a_numeric_profile_pools_its_tasks_in_one_scan(spark, plan_of):
     ]
 
 
+@pytest.mark.parametrize("per_place", [1, 2], ids=["shortlist too short", "shortlist enough"])
+def test_a_shortlist_never_changes_the_ranking(spark, no_broadcast, monkeypatch, per_place):
+    monkeypatch.setattr(lineups, "SHORTLIST_PER_PLACE", per_place)
+    credits = ["X;Y"] * 5 + ["A;B"] * 3 + ["D;A", "C;A", "E;A", "F;A", "A"]
+    rows = listings(spark, [{"artists": credit, "popularity": 1} for credit in credits])
+    ranking = reports.top_collaborations(rows, k=2).collect()
+    assert [(row.artists, row["count"]) for row in ranking] == [("A;B", 3), ("A;C", 1)]
+
+
+def test_a_large_lookup_is_narrowed_to_the_keys_of_a_small_batch(spark):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        lookup = Lookup(spark.range(1000), ["id"])
+        narrowed = lookup.narrowed_to(spark.range(998, 1003))
+    assert (lookup.is_small, narrowed.is_small) == (False, True)
+    assert tuples(narrowed.df) == [(998,), (999,)]
+
+
 def test_rows_are_numbered_across_partitions(spark, uncoalesced):
     ranked = numbered(spark.range(5000), [F.desc("id")], "position")
     assert tuples(ranked) == [(n, 5000 - n) for n in range(5000)]
