@@ -24,6 +24,13 @@ def _list_jobs(args: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe_job(args: argparse.Namespace) -> None:
+    job = JOBS[args.job]
+    parameters = inspect.signature(job).parameters.values()
+    arguments = ", ".join(str(each.replace(annotation=each.empty)) for each in parameters)
+    print(f"{job.__module__}.{args.job}({arguments})\n\n{inspect.getdoc(job)}")
+
+
 def _run_job(args: argparse.Namespace) -> None:
     job, options = JOBS[args.job], dict(args.set)
     signature = inspect.signature(job)
@@ -76,6 +83,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list_jobs, "show every job and what it is for")
 
+    describe = command("describe", _describe_job, "explain the rows and options of one job")
+    describe.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
+
     run = command("run", _run_job, "run one job on a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
     run.add_argument("data_dir", help="the folder that holds tracks.parquet and the other tables")

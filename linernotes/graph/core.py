@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.skew import HOT_KEY_MIN_ROWS, attach, hot_keys, salted_join
+from linernotes.operators.skew import attach, hot_key_min_rows, hot_keys, salted_join
 from linernotes.sources.scratch import checkpoint, measured, stage
 
 _ENDS = ("node", "neighbour")
@@ -31,8 +31,8 @@ class Graph:
         )
         self.edge_count = size["ends"] // 2
         self.total_weight = size["weight"] or 0
-        may_have_hubs = self.edge_count >= HOT_KEY_MIN_ROWS
-        self._hubs = hot_keys(self.links, ["node"], HOT_KEY_MIN_ROWS) if may_have_hubs else []
+        may_have_hubs = self.edge_count >= hot_key_min_rows(links)
+        self._hubs = hot_keys(self.links, ["node"]) if may_have_hubs else {}
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "Graph":

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.credits import lead_artist
-from linernotes.operators.skew import attach
+from linernotes.operators.skew import Lookup
 
 # The columns that ``with_label_means`` adds, from the widest group to the narrowest.
 LABEL_MEANS = ("genre_mean", "artist_mean", "release_mean")
@@ -62,8 +62,10 @@ def with_label_means(listings: DataFrame, totals: DataFrame, overall_mean: float
     weight = F.zeroifnull("label_count") + _PRIOR_LISTINGS
     rows, prior = listings, F.lit(overall_mean)
     for level, (name, key) in enumerate(zip(LABEL_MEANS, _group_keys())):
-        groups = totals.where(F.col("level") == level).drop("level")
+        groups = Lookup(totals.where(F.col("level") == level).drop("level"), keys)
         mean = (F.zeroifnull("label_sum") + _PRIOR_LISTINGS * prior) / weight
-        joined = attach(rows.withColumn("group", key), groups, keys)
+        joined = groups.attach_to(
+            rows.withColumn("group", key), source=listings.withColumn("group", key)
+        )
         rows, prior = joined.select(*rows.columns, mean.alias(name)), F.col(name)
     return rows

@@ -51,12 +51,17 @@ def _hit_albums(listings: DataFrame, rule: HitRule) -> Lookup:
 
 
 def _baselines(
-    listings: DataFrame, hits: Lookup, features: Sequence[str], value: Callable[[str], Column]
+    listings: DataFrame,
+    hits: Lookup,
+    features: Sequence[str],
+    value: Callable[[str], Column],
+    albums: Lookup | None = None,
 ) -> DataFrame:
-    """Each album's mean features without the tracks in ``hits``, which has one row per track."""
+    """The mean features of ``albums``, or of all, without ``hits``, which has a row per track."""
     kept = F.isnull("excluded")
+    rows = albums.attach_to(listings, "semi") if albums else listings
     return (
-        hits.attach_to(listings, values=[F.lit(True).alias("excluded")])
+        hits.attach_to(rows, values=[F.lit(True).alias("excluded")], source=listings)
         .groupBy("album_name")
         .agg(
             F.count_if(kept).alias("kept_count"),
@@ -98,7 +103,7 @@ def breakthroughs(
         first_per_key(hit_listings.select("number", *shown, *features), ["track_id"], earliest),
         ["track_id"],
     )
-    baselines = _baselines(albums.attach_to(listings, "semi"), hits, features, value)
+    baselines = _baselines(listings, hits, features, value, albums)
     comparisons = []
     for name in features:
         baseline = F.col(f"avg_{name}")

@@ -107,11 +107,13 @@ def clean_listings(listings: DataFrame, genres: DataFrame, rules: DataFrame) ->
         repairs[name] = _within(name, *limits.get(name, (None, None)))
 
     changed = [F.when(~repairs[name].eqNullSafe(F.col(name)), name) for name in sorted(repairs)]
-    distinct = listings.groupBy(*LISTING_COLUMNS).agg(
-        F.min("number").alias("number"), F.count("*").alias("copy_count")
+    relabelled = attach(listings, labels, ["track_genre"])
+    distinct = (
+        attach(relabelled, _credit_corrections(listings), ["artists"])
+        .groupBy(*LISTING_COLUMNS, "suggested_genre", "respelt_credit")
+        .agg(F.min("number").alias("number"), F.count("*").alias("copy_count"))
     )
-    relabelled = attach(distinct, labels, ["track_genre"])
-    return attach(relabelled, _credit_corrections(listings), ["artists"]).select(
+    return distinct.select(
         "number",
         *[repairs.get(name, F.col(name)).alias(name) for name in LISTING_COLUMNS],
         "copy_count",

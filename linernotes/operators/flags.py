@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import CORRELATION_DECIMALS, correlation, variance
-from linernotes.functions.numeric import effect_label
+from linernotes.functions.numeric import STRONG_CORRELATION, WEAK_CORRELATION, effect_label
 from linernotes.sources.scratch import checkpoint
 
 
@@ -34,7 +34,14 @@ def flag_contrast(
     return df.groupBy(group).agg(*figures, *extra).withColumn(f"{metric}_diff", difference)
 
 
-def flag_effect(df: DataFrame, group: str, flag: str, metric: str) -> DataFrame:
+def flag_effect(
+    df: DataFrame,
+    group: str,
+    flag: str,
+    metric: str,
+    weak: float = WEAK_CORRELATION,
+    strong: float = STRONG_CORRELATION,
+) -> DataFrame:
     """``flag_contrast`` with the correlation of flag and metric, and that in words.
 
     Rows without a group have nothing in common, so they get no correlation.
@@ -42,7 +49,7 @@ def flag_effect(df: DataFrame, group: str, flag: str, metric: str) -> DataFrame:
     name = f"{flag}_{metric}_corr"
     within_group = F.when(F.isnotnull(group), correlation(F.col(flag), F.col(metric)))
     contrast = flag_contrast(df, group, flag, metric, within_group.alias(name))
-    return contrast.withColumn(f"{flag}_effect", effect_label(F.col(name)))
+    return contrast.withColumn(f"{flag}_effect", effect_label(F.col(name), weak, strong))
 
 
 def flag_significance(df: DataFrame, group: str, flag: str, metric: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.numeric import quoted
@@ -73,19 +74,17 @@ def _row_per_key(df: DataFrame, keys: Sequence[str], pick, order: Column | str)
 def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without moving them to one partition.
 
-    Rows are sorted into ranges and counted within each. Only one row per range passes through
-    the running total that turns these counts into overall positions.
+    Rows are sorted into ranges, one per partition, and counted within each. The sizes of the
+    ranges before a row's own then turn that count into its overall position.
     """
     ranges = checkpoint(
         df.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
     )
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-        .select("_range", (rows_before - F.col("first_id") + 1).alias("_shift"))
-    )
-    position = F.col("_id") + F.col("_shift")
-    return ranges.join(F.broadcast(shifts), "_range").select(*df.columns, position.alias(name))
+    extents = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_id").alias("_last"))
+    extents = extents.toArrow().sort_by("_range")
+    ends = extents.append_column("_end", pc.cumulative_sum(extents["size"])).drop_columns("size")
+    position = F.col("_end") - (F.col("_last") - F.col("_id"))
+    placed = ranges.join(F.broadcast(df.sparkSession.createDataFrame(ends)), "_range")
+    return placed.select(*df.columns, position.alias(name))

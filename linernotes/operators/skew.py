@@ -4,7 +4,8 @@ Adaptive execution does not split a skewed join whose other side is a fresh aggr
 key, and that is the very shape of "compare each row with its group". ``attach`` covers it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from linernotes.sources.scratch import checkpoint, measured
 
+# A lookup is broadcast up to this measured size.
 BROADCAST_LIMIT_SETTING = "spark.linernotes.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # A key with fewer rows than this never holds a task up, whatever its share.
-HOT_KEY_MIN_ROWS = 10_000
+HOT_KEY_ROWS_SETTING = "spark.linernotes.hotKeyMinRows"
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
@@ -38,17 +41,24 @@ class Lookup:
         self.is_small = (size["bytes"] or 0) <= int(limit)
 
     def attach_to(
-        self, rows: DataFrame, how: str = "left", values: Sequence[Column | str] | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        values: Sequence[Column | str] | None = None,
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``rows``, where any key may be hot, as ``left``, ``inner``, ``semi`` or ``anti``.
 
         Under the size limit the lookup is broadcast and ``rows`` is not shuffled at all. Beyond
-        it, hot keys are salted over all partitions. ``values`` narrows what the lookup adds.
+        it, hot keys are salted. Finding them takes a pass over ``rows``; where those come out of
+        a join themselves, give the cheaper ``source`` of their keys. ``values`` narrows what the
+        lookup adds.
         """
         lookup = self.df if values is None else self.df.select(*self.keys, *values)
         if self.is_small:
             return rows.join(F.broadcast(lookup), self.keys, how)
-        return salted_join(rows, lookup.hint("merge"), self.keys, how, hot_keys(rows, self.keys))
+        hot = hot_keys(rows if source is None else source, self.keys)
+        return salted_join(rows, lookup.hint("merge"), self.keys, how, hot)
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """The part of a large lookup that a small batch of ``rows`` needs, found by a scan."""
@@ -63,10 +73,16 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return Lookup(lookup, keys).attach_to(rows, how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS) -> list[int]:
-    """Hashes of the keys that alone would fill over half of an average shuffle partition.
+def hot_key_min_rows(df: DataFrame) -> int:
+    """The number of rows under which the session treats no key as hot."""
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
-    They come from a frequent-items sketch of the key columns: one pass, a bounded answer.
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The keys that alone would fill over half of an average shuffle partition, heaviest first.
+
+    The hash of each maps to the number of salts that its share of the rows calls for. They come
+    from a frequent-items sketch of the key columns: one pass, a bounded answer.
     """
     tracked, reported = 4 * _KEYS_PER_SHARD, _KEYS_PER_SHARD
     shards = (
@@ -83,9 +99,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_R
         )
         .collect()
     )
-    total = sum(shard.row_count for shard in shards)
-    threshold = max(min_rows, total / (2 * shuffle_partitions(rows)))
-    return [key for shard in shards for key, count in shard.top if count >= threshold]
+    partition_rows = sum(shard.row_count for shard in shards) / shuffle_partitions(rows)
+    threshold = max(hot_key_min_rows(rows), partition_rows / 2)
+    heaviest = sorted(((count, key) for shard in shards for key, count in shard.top), reverse=True)
+    return {
+        key: math.ceil(_SALTS_PER_PARTITION * count / partition_rows)
+        for count, key in heaviest
+        if count >= threshold
+    }
 
 
 def salted_join(
@@ -93,7 +114,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot: Sequence[int],
+    hot: Mapping[int, int],
     row_key: Sequence[str] = (),
 ) -> DataFrame:
     """Join with the rows of the ``hot_keys`` spread out, and only their lookup rows copied.
@@ -104,8 +125,9 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    key_hash = F.xxhash64(*keys)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(list(hot)), F.element_at(salts_by_key, key_hash)).otherwise(1)
     origin = F.hash(*row_key) if row_key else F.spark_partition_id()
     spread = rows.withColumn("_salt", F.pmod(origin, salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -11,39 +11,67 @@ from linernotes.sources.scratch import output_folder
 
 
 def lineup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every credit to a key that is the same for the same people in any order."""
+    """Map every credit to a key that is the same for the same people in any order.
+
+    Group by the key, or ``A;B`` and ``B;A`` split one act in two. One row per distinct credit;
+    ``order_count`` says in how many ways its line-up is written.
+    """
     return lineups.credit_lineups(read_tracks(spark, data_dir))
 
 
 def artist_solo_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each artist's mean popularity over the listings where they appear alone."""
+    """Give each artist's mean popularity over the listings where they appear alone.
+
+    This is what an artist achieves unaided, and so the yardstick for collaborations. One row per
+    artist with a solo listing.
+    """
     return lineups.solo_baselines(lineups.lineup_totals(read_tracks(spark, data_dir)))
 
 
 def lineup_weakest_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the members of every collaboration with the lowest and highest solo popularity."""
+    """Name the members of every collaboration with the lowest and highest solo popularity.
+
+    Shows who carries a line-up and who stands to gain from it. One row per line-up; the names are
+    null if no member has rated solo work.
+    """
     extremes = lineups.member_extremes(lineups.lineup_totals(read_tracks(spark, data_dir)))
     return extremes.drop("listing_count", "avg_collab_popularity")
 
 
 def explicit_pivot_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each artist's explicit and non-explicit listings side by side."""
+    """Set each artist's explicit and non-explicit listings side by side.
+
+    Comparing within an artist keeps their fame out of the gap. One row per artist, over solo and
+    shared credits; a side without listings is null.
+    """
     credited = artists.per_artist(read_tracks(spark, data_dir))
     return flags.flag_contrast(credited, "artist", "explicit", "popularity")
 
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find spellings that differ only in case, outer spaces or Unicode form and split an artist."""
+    """Find spellings that differ only in case, outer spaces or Unicode form and split an artist.
+
+    One row per spelling that has a rival, with the most listed of them as the
+    ``preferred_spelling``.
+    """
     return artists.name_variants(read_tracks(spark, data_dir))
 
 
 def collaboration_lift_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether each artist's collaborations are more popular than their solo work."""
+    """Show whether each artist's collaborations are more popular than their solo work.
+
+    One row per artist with a shared credit. A positive ``popularity_lift`` says that they do better
+    in company; it is null without solo work to compare.
+    """
     return artists.collaboration_lift(read_tracks(spark, data_dir))
 
 
 def popularity_by_lineup_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether listings fare better against their genre the more artists they credit."""
+    """Show whether listings fare better against their genre the more artists they credit.
+
+    One row per number of different artists in a credit, with the mean distance from the genre's
+    popularity and its standard error.
+    """
     artist_count = F.array_size(credited_artists("artists"))
     return groups.gaps_to_group(
         read_tracks(spark, data_dir),
@@ -55,11 +83,19 @@ def popularity_by_lineup_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of artists credited together, with how often and how popular."""
+    """List the pairs of artists credited together, with how often and how popular.
+
+    These are the links of the collaboration network. One row per pair, also from within larger
+    line-ups, with their shared listings and tracks.
+    """
     return artists.credited_pairs(read_tracks(spark, data_dir))
 
 
 def artist_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a summary per artist: output, popularity, spread, main genre and best track."""
+    """Store a summary per artist: output, popularity, spread, main genre and best track.
+
+    A dashboard can read this instead of splitting credits itself. One row per artist, who gets full
+    credit for every listing that names them.
+    """
     table = Table(spark, output_folder(spark, output, "scorecards"))
     return table.replace(artists.scorecards(read_tracks(spark, data_dir))).read()

@@ -14,7 +14,11 @@ OUTLIER_COLUMNS = ("popularity", "duration_ms", "loudness", "tempo")
 
 
 def genre_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all genres by mean popularity."""
+    """Rank all genres by mean popularity.
+
+    One row per genre, with its size, since a small genre tops the list more easily. Listings
+    without a genre are ranked as one more.
+    """
     return groups.rank_groups(read_tracks(spark, data_dir), "track_genre", "popularity").selectExpr(
         "track_genre",
         "row_count AS listing_count",
@@ -24,7 +28,11 @@ def genre_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_tempo_band_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every genre into three ranges of tempo and mark the one where it is most popular."""
+    """Cut every genre into three ranges of tempo and mark the one where it is most popular.
+
+    Extends ``tempo_sweet_spot`` to all genres. One row per genre and occupied range, with that
+    range's share of the genre.
+    """
     tracks = read_tracks(spark, data_dir)
     return bands.best_bands(tracks, "track_genre", "tempo", "popularity").withColumnsRenamed(
         {
@@ -54,24 +62,40 @@ def tempo_effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_effect_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate length and each audio feature with popularity in every genre, and label it."""
+    """Correlate length and each audio feature with popularity in every genre, and label it.
+
+    What helps in one genre can hurt in another, which a correlation over the whole catalogue would
+    hide. One row per genre and feature.
+    """
     tracks, features = read_tracks(spark, data_dir), ("duration_ms", *AUDIO_FEATURES)
     return groups.feature_effects(tracks, "track_genre", features, "popularity")
 
 
 def genre_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every numeric column per genre, and show how far the genre is from the whole."""
+    """Profile every numeric column per genre, and show how far the genre is from the whole.
+
+    One row per genre and column, over finite values. ``standard_score`` is the genre's mean in
+    standard deviations from the catalogue's, so the largest scores characterise a genre.
+    """
     return profiles.group_profile(read_tracks(spark, data_dir), NUMERIC_COLUMNS, "track_genre")
 
 
 def genre_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag listings whose popularity, length, loudness or tempo is far out for their genre."""
+    """Flag listings whose popularity, length, loudness or tempo is far out for their genre.
+
+    They are often misfiled or mismeasured. One row per listing and column whose value lies over 1.5
+    interquartile ranges outside the genre's exact quartiles.
+    """
     tracks = read_tracks(spark, data_dir)
     return distributions.outliers(tracks, OUTLIER_COLUMNS, "track_genre", "number")
 
 
 def popularity_percentile_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every listing within its genre by popularity, to compare tracks across genres."""
+    """Place every listing within its genre by popularity, to compare tracks across genres.
+
+    One row per listing that has both. Equal popularity gets an equal rank, and ``percentile`` is
+    the share of the genre at or below it.
+    """
     columns = ("number", "track_genre", "popularity")
     listings = read_tracks(spark, data_dir).select(*columns)
     return distributions.with_standing(listings, "track_genre", "popularity").selectExpr(
@@ -80,23 +104,39 @@ def popularity_percentile_in_genre(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much genres overlap through tracks that are listed under both."""
+    """Measure how much genres overlap through tracks that are listed under both.
+
+    A high Jaccard index suggests two names for one genre. One row per pair of genres that share a
+    track.
+    """
     return genres.overlapping_genres(read_tracks(spark, data_dir))
 
 
 def genre_family_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the catalogue by genre, by family and in total, counting each track once."""
+    """Summarise the catalogue by genre, by family and in total, counting each track once.
+
+    ``level`` tells the three kinds of row apart. Listing counts add up from level to level; track
+    counts do not, as a track may be in several genres.
+    """
     return genres.roll_up_families(read_tracks(spark, data_dir), read_genres(spark, data_dir))
 
 
 def consistency_by_genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether steady popularity is more common among artists who keep to few genres."""
+    """Show whether steady popularity is more common among artists who keep to few genres.
+
+    The steady artists alone cannot answer that, so all credits with three rated listings are
+    counted. One row per number of genres, with the share of those credits that is consistent.
+    """
     spreads = consistency.credit_spreads(read_tracks(spark, data_dir))
     return consistency.consistency_by_breadth(spreads)
 
 
 def longest_danceable_by_genre(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Compare each genre's ten longest highly danceable tracks with its mean popularity."""
+    """Compare each genre's ten longest highly danceable tracks with its mean popularity.
+
+    Over the whole catalogue a few genres of long mixes take every place. One row per genre and
+    ``length_rank``, with no track twice in a genre.
+    """
     tracks = read_tracks(spark, data_dir)
     shown = ("track_id", "track_name", "duration_ms", "popularity")
     danceable = (

@@ -29,7 +29,11 @@ def load_tracks_csv(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def validate_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per column of the raw delivery, the cells loaded, empty, missing and unreadable."""
+    """Count, per column of the raw delivery, the cells loaded, empty, missing and unreadable.
+
+    Loading turns every unusable cell into null without a word, so run this to see what would be
+    lost. One row per column; its four counts add up to the number of data records.
+    """
     records = deliveries.data_records(read_export_records(spark, data_dir))
     return validation.count_cell_outcomes(records)
 
@@ -62,17 +66,30 @@ def quarantine_bad_records(
 
 
 def validate_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every numeric column of the catalogue against its documented range."""
+    """Check every numeric column of the catalogue against its documented range.
+
+    Placeholders such as a popularity of -1 load without complaint and then distort every mean. One
+    row per rule counts the null, NaN, too low, too high and valid values, and points at the first
+    offending listing.
+    """
     return validation.check_ranges(read_tracks(spark, data_dir), read_column_rules(spark, data_dir))
 
 
 def misspelt_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the genre labels that the genre table lacks, and the genre each probably means."""
+    """List the genre labels that the genre table lacks, and the genre each probably means.
+
+    Every report takes a misspelt label for a genre of its own. One row per unknown label, with its
+    number of listings; ``suggested_genre`` is null where a person has to decide.
+    """
     return cleaning.genre_corrections(read_tracks(spark, data_dir), read_genres(spark, data_dir))
 
 
 def clean_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the catalogue without repeated rows, misspelt names and impossible values."""
+    """Store the catalogue without repeated rows, misspelt names and impossible values.
+
+    The other jobs take listings as they come; this table suits those who would rather not. It has
+    the catalogue's columns, plus ``copy_count`` and ``repaired_columns`` to audit each change.
+    """
     cleaned = cleaning.clean_listings(
         read_tracks(spark, data_dir),
         read_genres(spark, data_dir),
@@ -82,6 +99,10 @@ def clean_catalogue(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def export_tracks_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the catalogue as JSON records, replacing any earlier export, and read it back."""
+    """Export the catalogue as JSON records, replacing any earlier export, and read it back.
+
+    For consumers that cannot read Parquet. Each record has all 21 fields, nulls included, and the
+    returned rows equal the listings.
+    """
     export = JsonRecords(spark, output_folder(spark, output, "export"))
     return export.replace(read_tracks(spark, data_dir)).read()

@@ -18,14 +18,22 @@ from linernotes.sources.scratch import output_folder
 
 
 def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit popularity to sound, length and the explicit flag, each with the others held equal."""
+    """Fit popularity to sound, length and the explicit flag, each with the others held equal.
+
+    Single correlations mislead when features move together. One row per term of an ordinary
+    least-squares fit over the complete listings, in that term's own unit.
+    """
     minutes = F.col("duration_ms") / MS_PER_MINUTE
     tracks = read_tracks(spark, data_dir).withColumn("duration_min", minutes)
     return linear.least_squares(tracks, [*AUDIO_FEATURES, "duration_min", "explicit"], "popularity")
 
 
 def artist_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the popularity owed to the lead artist from that owed to the genre."""
+    """Separate the popularity owed to the lead artist from that owed to the genre.
+
+    A plain mean credits a genre with its stars, and the reverse. One row per artist and per genre;
+    ``effect`` is in points above the overall mean, pulled toward 0 where listings are few.
+    """
     listings = read_tracks(spark, data_dir).select(
         lead_artist("artists").alias("artist"), F.col("track_genre").alias("genre"), "popularity"
     )
@@ -34,18 +42,30 @@ def artist_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audio_principal_components(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Reduce the nine audio features to three main axes and show what each is made of."""
+    """Reduce the nine audio features to three main axes and show what each is made of.
+
+    One row per component and feature, with the feature's ``loading`` and the share of all variation
+    that the component explains.
+    """
     return linear.principal_components(read_tracks(spark, data_dir), AUDIO_FEATURES, count)
 
 
 def sound_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
-    """Group listings into twelve profiles of sound, regardless of their genre labels."""
+    """Group listings into twelve profiles of sound, regardless of their genre labels.
+
+    One row per listing. Audio features are standardised first; a listing that lacks one is not
+    ``usable`` and gets no cluster.
+    """
     clustered = sound.cluster_by_sound(read_tracks(spark, data_dir), k)
     return clustered.select("number", "usable", "cluster_id")
 
 
 def similar_tracks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Find, for every track, about the five others that sound most alike."""
+    """Find, for every track, about the five others that sound most alike.
+
+    This is the table behind a "more like this" list. ``k`` rows per track that has all audio
+    features, with the true distance between their standardised values.
+    """
     return sound.tracks_that_sound_alike(read_tracks(spark, data_dir), k)
 
 
@@ -54,7 +74,11 @@ def _split_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_popularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train, save and apply a model of popularity from sound, artist, album and genre."""
+    """Train, save and apply a model of popularity from sound, artist, album and genre.
+
+    Gives a new track an expectation before anyone has heard it. One row per listing, with a
+    prediction from 0 to 100 even where names are new or features missing.
+    """
     listings, path = _split_tracks(spark, data_dir), output_folder(spark, output, "model")
     predictors.train_estimator(listings.where("NOT held_out"), "popularity", path)
     return predictors.estimate(listings, path).selectExpr(
@@ -68,7 +92,11 @@ def predict_popularity(spark: SparkSession, data_dir: str, output: str | None =
 def predict_explicit_flag(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train, save and apply a model of how likely a listing is explicit, to fill in flags."""
+    """Train, save and apply a model of how likely a listing is explicit, to fill in flags.
+
+    One row per listing, with a probability in ``explicit_score``. Review the unflagged listings
+    from the highest score down.
+    """
     listings, path = _split_tracks(spark, data_dir), output_folder(spark, output, "model")
     predictors.train_estimator(listings.where("NOT held_out"), "explicit", path)
     return predictors.estimate(listings, path).selectExpr(
@@ -79,7 +107,11 @@ def predict_explicit_flag(
 def predict_genre_family(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train, save and apply a model that files listings under a genre family by sound alone."""
+    """Train, save and apply a model that files listings under a genre family by sound alone.
+
+    Helps with listings whose genre is missing or not filed. One row per listing, with the predicted
+    family beside the known one.
+    """
     listings = with_genre_family(_split_tracks(spark, data_dir), read_genres(spark, data_dir))
     path = output_folder(spark, output, "model")
     predictors.train_classifier(listings.where("NOT held_out"), "genre_family", path)

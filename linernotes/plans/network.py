@@ -13,7 +13,11 @@ from linernotes.sources.catalogue import read_tracks
 
 
 def artist_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all artists into circles that chains of collaborations connect."""
+    """Split all artists into circles that chains of collaborations connect.
+
+    Shows whether the catalogue is one world or many islands. One row per artist; a circle is named
+    after its smallest name, and a loner is a circle of one.
+    """
     tracks = read_tracks(spark, data_dir)
     return connected_components(spanning_graph(tracks), all_artists(tracks)).selectExpr(
         "node AS artist", "group_id AS component_id", "group_size AS component_size"
@@ -21,14 +25,22 @@ def artist_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each linked artist's influence: weighted PageRank, averaging 1, exact to 1%."""
+    """Score each linked artist's influence: weighted PageRank, averaging 1, exact to 1%.
+
+    An artist scores highly by often working with others who do. One row per artist with a partner;
+    links weigh as much as the listings they share.
+    """
     return pagerank(partner_graph(read_tracks(spark, data_dir))).selectExpr(
         "node AS artist", "degree AS partner_count", "strength AS link_weight", "score AS influence"
     )
 
 
 def artist_distance_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every artist's degrees of separation from the artist with the most partners."""
+    """Give every artist's degrees of separation from the artist with the most partners.
+
+    One row per artist. Following ``via_artist`` leads back to the hub by a shortest chain; both it
+    and ``distance`` are null where there is none.
+    """
     tracks = read_tracks(spark, data_dir)
     graph, artists = partner_graph(tracks), all_artists(tracks)
     candidates = graph.nodes() if graph.edge_count else artists.withColumn("degree", F.lit(0))
@@ -43,7 +55,11 @@ def artist_distance_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find scenes: groups of artists who work much more with each other than with outsiders."""
+    """Find scenes: groups of artists who work much more with each other than with outsiders.
+
+    Scenes divide the one giant circle that most artists belong to. One row per artist with a
+    partner; a scene is connected, and named after its smallest name.
+    """
     return communities(partner_graph(read_tracks(spark, data_dir))).selectExpr(
         "node AS artist",
         "strength AS link_weight",
@@ -53,5 +69,9 @@ def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_collaborators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Suggest new partners to each artist, by their circle of partners, genres and sound."""
+    """Suggest new partners to each artist, by their circle of partners, genres and sound.
+
+    ``k`` rows per artist, by ``suggestion_rank``, naming nobody they already share a credit with. A
+    smaller ``distance`` is a closer fit.
+    """
     return suggest_partners(read_tracks(spark, data_dir), k)

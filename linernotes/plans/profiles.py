@@ -48,21 +48,34 @@ def profile_all_columns(
     string: Sequence[str] = STRING_COLUMNS,
     boolean: Sequence[str] = BOOLEAN_COLUMNS,
 ) -> DataFrame:
-    """Profile every column according to its type, and save one JSON document per column."""
+    """Profile every column according to its type, and save one JSON document per column.
+
+    This is the first look at a new catalogue. One row per column: numeric ones get moments, range
+    and quartiles, the others their distinct count and commonest values. The three lists choose the
+    columns.
+    """
     return write_profiles(read_tracks(spark, data_dir), output, numeric, string, boolean)
 
 
 def profile_numeric_columns(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Profile and save the numeric columns: nulls, mean, spread, range and quartiles."""
+    """Profile and save the numeric columns: nulls, mean, spread, range and quartiles.
+
+    One row per column. Quartiles are estimates, within 1% in rank; a single NaN shows up as a NaN
+    mean, so that it is not overlooked.
+    """
     return profile_all_columns(spark, data_dir, output, string=(), boolean=()).drop("kind")
 
 
 def profile_string_columns(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Profile and save the text columns: nulls, distinct count and the five commonest values."""
+    """Profile and save the text columns: nulls, distinct count and the five commonest values.
+
+    Shows which names dominate and whether an id really is unique. One row per column and frequent
+    value, with null as a value like any other.
+    """
     profile = profile_all_columns(spark, data_dir, output, numeric=(), boolean=())
     return profiles.ranked_values(profile)
 
@@ -70,37 +83,61 @@ def profile_string_columns(
 def profile_boolean_column(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Profile and save the explicit flag: its nulls and how often each value occurs."""
+    """Profile and save the explicit flag: its nulls and how often each value occurs.
+
+    One row for each of false, true and null that occurs, the most frequent first.
+    """
     profile = profile_all_columns(spark, data_dir, output, numeric=(), string=())
     frequencies = profiles.ranked_values(profile).drop("distinct_count")
     return frequencies.withColumn("value", F.col("value").cast("boolean"))
 
 
 def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns go missing together, to tell a broken source from scattered gaps."""
+    """Show which columns go missing together, to tell a broken source from scattered gaps.
+
+    One row per set of columns that are null or NaN at once, with its number of listings and the
+    first of them.
+    """
     patterns = profiles.missing_patterns(read_tracks(spark, data_dir), LISTING_COLUMNS, "number")
     return patterns.withColumnRenamed("row_count", "listing_count")
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a fixed-width histogram of every numeric column, with mean popularity per bin."""
+    """Give a fixed-width histogram of every numeric column, with mean popularity per bin.
+
+    Reveals spikes and second peaks that moments hide. One row per column and occupied bin;
+    ``bin_index`` is the value over its ``BIN_WIDTHS`` entry, cut toward zero, and null for values
+    that fit no bin.
+    """
     bins = distributions.histograms(read_tracks(spark, data_dir), BIN_WIDTHS, "popularity")
     return bins.withColumnRenamed("row_count", "listing_count")
 
 
 def exact_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact, repeatable quartiles of every numeric column."""
+    """Give exact, repeatable quartiles of every numeric column.
+
+    For figures that get published or compared between runs, where a profile's estimates will not
+    do. One row per column, interpolated between its finite values.
+    """
     return distributions.column_quartiles(read_tracks(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every pair among the numeric columns and the explicit flag."""
+    """Correlate every pair among the numeric columns and the explicit flag.
+
+    Shows which features repeat each other before they go into a model. One row per pair, over the
+    listings where both are finite; the correlation is null unless both vary.
+    """
     columns = NUMERIC_COLUMNS + BOOLEAN_COLUMNS
     return moments.correlation_matrix(read_tracks(spark, data_dir), columns)
 
 
 def approx_distinct_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different tracks, credits, albums and titles each genre holds."""
+    """Estimate how many different tracks, credits, albums and titles each genre holds.
+
+    Exact counts would shuffle every distinct text; these shuffle only sketches and err by about 1%.
+    One row per genre and column, with null counted as a value.
+    """
     columns = ("track_id", "artists", "album_name", "track_name")
     tracks = read_tracks(spark, data_dir)
     counts = sketches.approximate_distinct_counts(tracks, columns, ["track_genre"])
@@ -108,11 +145,19 @@ def approx_distinct_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every numeric column within each genre, to 1% in rank."""
+    """Estimate the quartiles of every numeric column within each genre, to 1% in rank.
+
+    One row per genre and column, over its finite values: what a box plot per genre needs, from a
+    single scan.
+    """
     tracks = read_tracks(spark, data_dir)
     return sketches.approximate_quartiles(tracks, NUMERIC_COLUMNS, ["track_genre"])
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dominant values of each text column without building its frequency table."""
+    """Find the dominant values of each text column without building its frequency table.
+
+    Use it to spot hot keys. One row per column and value; all values above 0.2% of the listings are
+    there, and none below 0.1%.
+    """
     return sketches.frequent_values(read_tracks(spark, data_dir), STRING_COLUMNS)

@@ -53,14 +53,22 @@ def _report_on_catalogue(
 def top_collaborations(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Report the ten most frequent collaborations against their least popular member."""
+    """Report the ten most frequent collaborations against their least popular member.
+
+    One row per line-up, in whatever order its members are credited. ``popularity_diff`` is the
+    line-up's mean popularity less that member's mean on solo listings.
+    """
     return _report_on_catalogue("top_collaborations", spark, data_dir, output, thresholds)
 
 
 def breakthrough_tracks(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Report the hits on weak albums and how their sound differs from the rest of the album."""
+    """Report the hits on weak albums and how their sound differs from the rest of the album.
+
+    A hit has a popularity ``above`` 80 on an album title whose mean is ``below`` 50. One row per
+    track, with its energy, danceability and valence beside those of the album's other tracks.
+    """
     rule = HitRule(**thresholds)
     return _report_on_catalogue("breakthrough_tracks", spark, data_dir, output, {"rule": rule})
 
@@ -68,42 +76,66 @@ def breakthrough_tracks(
 def tempo_sweet_spot(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Report popularity by range of tempo for the five most popular genres."""
+    """Report popularity by range of tempo for the five most popular genres.
+
+    One row per genre and range: ``mid`` is 100 to 120 beats per minute, ``low`` is slower, and
+    ``high`` is everything else, an unknown tempo included.
+    """
     return _report_on_catalogue("tempo_sweet_spot", spark, data_dir, output, thresholds)
 
 
 def explicit_effect_by_genre(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Report per genre whether explicit content goes with higher or lower popularity."""
+    """Report per genre whether explicit content goes with higher or lower popularity.
+
+    One row per genre, with each side's count and mean, the correlation of flag and popularity, and
+    that correlation in words.
+    """
     return _report_on_catalogue("explicit_effect_by_genre", spark, data_dir, output, thresholds)
 
 
 def longest_danceable_tracks(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Report the ten longest highly danceable listings against their genre's popularity."""
+    """Report the ten longest highly danceable listings against their genre's popularity.
+
+    Asks whether length costs success. One row per listing, so a track listed in two genres can take
+    two places; the genre's mean covers all its listings.
+    """
     return _report_on_catalogue("longest_danceable_tracks", spark, data_dir, output, thresholds)
 
 
 def valence_by_popularity_bin(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Report the valence of explicit and non-explicit listings at each level of popularity."""
+    """Report the valence of explicit and non-explicit listings at each level of popularity.
+
+    Valence is how positive a track sounds. One row per ten points of popularity, with each side's
+    count and mean and the gap between them.
+    """
     return _report_on_catalogue("valence_by_popularity_bin", spark, data_dir, output, thresholds)
 
 
 def consistent_artists(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Report the artists whose popularity hardly varies, with the genres they cover."""
+    """Report the artists whose popularity hardly varies, with the genres they cover.
+
+    One row per whole credit that has at least three rated listings and a standard deviation under
+    2, the steadiest first. A popularity of 0 is not a rating.
+    """
     return _report_on_catalogue("consistent_artists", spark, data_dir, output, thresholds)
 
 
 def instrumental_vs_vocal_genres(
     spark: SparkSession, data_dir: str, output: str | None = None, **thresholds
 ) -> DataFrame:
-    """Report whether acoustic or instrumental genres are more popular than speech-heavy ones."""
+    """Report whether acoustic or instrumental genres are more popular than speech-heavy ones.
+
+    Two rows, one per family, each with its genres, the mean of their mean popularities and the
+    shared ``conclusion``.
+    """
     return _report_on_catalogue("instrumental_vs_vocal_genres", spark, data_dir, output, thresholds)
 
 
@@ -148,7 +180,11 @@ def report_on_csv(
 
 
 def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the raw delivery, profile it and write all eight reports; safe to stop and restart."""
+    """Load the raw delivery, profile it and write all eight reports; safe to stop and restart.
+
+    This is the job to schedule for each delivery. One row per step, with the rows it read and
+    wrote; ``report_on_csv`` describes the output folder.
+    """
     output = output_folder(spark, output, "reports")
     delivery = deliveries.deliver(spark, data_dir, f"{output}/delivery")
     return report_on_csv(spark, delivery.current, output, delivery.facts["record_count"])

@@ -13,23 +13,40 @@ from linernotes.sources.scratch import output_folder
 
 
 def unique_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one row per track, with the set of genres it is listed under."""
+    """Store one row per track, with the set of genres it is listed under.
+
+    Join to this table where counting a track once per genre would mislead. Where listings disagree,
+    the one with the smallest ``number`` speaks for the track.
+    """
     table = Table(spark, output_folder(spark, output, "tracks"))
     return table.replace(duplicates.collapse_listings(read_tracks(spark, data_dir))).read()
 
 
 def conflicting_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tracks whose listings disagree, and on which columns."""
+    """Find the tracks whose listings disagree, and on which columns.
+
+    Tells how much ``unique_tracks`` glosses over. One row per track and column that holds two or
+    more different values; a null beside a value is no conflict.
+    """
     return duplicates.conflicts(read_tracks(spark, data_dir))
 
 
 def rerelease_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the track ids that are one recording released again, which inflate counts."""
+    """Group the track ids that are one recording released again, which inflate counts.
+
+    Two tracks match if they have the same line-up and title, apart from case and a suffix, and
+    lengths within two seconds; matches chain. One row per track in a group, which is named after
+    its smallest id.
+    """
     return duplicates.rereleases(read_tracks(spark, data_dir))
 
 
 def listing_vs_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every listing's distance from the mean popularity of its album and of its genre."""
+    """Show every listing's distance from the mean popularity of its album and of its genre.
+
+    Tells a strong track from one that is merely on a strong album or in a popular genre. One row
+    per listing; without an album or genre, that comparison is null.
+    """
     columns = ("number", "album_name", "track_genre", "popularity")
     listings = read_tracks(spark, data_dir).select(*columns)
     labels = {"album": "album_name", "genre": "track_genre"}
@@ -37,7 +54,12 @@ def listing_vs_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def danceable_popularity_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, minute by minute of length, how highly danceable listings fare against their genre."""
+    """Show, minute by minute of length, how highly danceable listings fare against their genre.
+
+    Ten long tracks are anecdotes; this asks the same of all. One row per whole minute, where an
+    ``avg_genre_diff`` within two ``standard_error`` of zero means that length makes no clear
+    difference.
+    """
     return groups.gaps_to_group(
         read_tracks(spark, data_dir),
         qualifies=(finite("danceability") > DANCEABLE) & (F.col("duration_ms") > 0),
@@ -48,17 +70,29 @@ def danceable_popularity_by_length(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def album_baseline_without_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every album's typical sound with breakthrough tracks left out."""
+    """Give every album's typical sound with breakthrough tracks left out.
+
+    This is the yardstick that breakthroughs are measured against. One row per album title, with the
+    listings kept and excluded and the mean energy, danceability and valence of those kept.
+    """
     return breakthroughs.album_baselines(read_tracks(spark, data_dir))
 
 
 def breakthroughs_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find breakthroughs without mixing up albums of one title or counting a track per genre."""
+    """Find breakthroughs without mixing up albums of one title or counting a track per genre.
+
+    Unrelated artists share titles such as a best-of, which blurs album means. One row per hit and
+    release, a release being a lead artist and an album title.
+    """
     return breakthroughs.release_breakthroughs(read_tracks(spark, data_dir))
 
 
 def breakthrough_sound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether breakthroughs as a whole sound different from the rest of their albums."""
+    """Show whether breakthroughs as a whole sound different from the rest of their albums.
+
+    One row per audio feature: how many hits lie above and below their album, and the mean and
+    spread of that difference.
+    """
     return breakthroughs.summarise_breakthrough_sound(read_tracks(spark, data_dir))
 
 

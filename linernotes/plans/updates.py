@@ -26,7 +26,12 @@ def merge_track_updates(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def popularity_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the history of each listing's popularity as periods of validity."""
+    """Store the history of each listing's popularity as periods of validity.
+
+    Answers what a listing's popularity was at a given moment. One row per stretch of equal
+    readings, from ``valid_from`` up to ``valid_to``, which is null while it lasts; a withdrawal
+    leaves a gap.
+    """
     table = Table(spark, output_folder(spark, output, "history"))
     return table.replace(changes.value_history(read_updates(spark, data_dir))).read()
 
@@ -39,6 +44,7 @@ def refresh_genre_stats(
 ) -> DataFrame:
     """Keep a table of each genre's size and mean popularity, partitioned by report day.
 
+    A day shows what was known by its end: a late update counts from the day it was published.
     Only the given ``days`` are replaced; by default, every day on which the feed published.
     """
     updates = read_updates(spark, data_dir)
@@ -52,25 +58,40 @@ def refresh_genre_stats(
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each numeric column of the feed has drifted from the catalogue."""
+    """Measure how far each numeric column of the feed has drifted from the catalogue.
+
+    A large ``ks_distance`` warns that the source has changed or that models need training again.
+    One row per column; a repeated message counts once.
+    """
     feed = stage(summaries.fetched_once(read_updates(spark, data_dir), NUMERIC_COLUMNS))
     return distributions.compare_distributions(read_tracks(spark, data_dir), feed, NUMERIC_COLUMNS)
 
 
 def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's messages that were repeated, late or unusable, and measure their delay."""
+    """Count each day's messages that were repeated, late or unusable, and measure their delay.
+
+    Check this before trusting figures derived from the feed. One row per day of publication.
+    """
     return monitoring.daily_health(read_updates(spark, data_dir))
 
 
 def biggest_risers_by_genre(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Chart the ten listings of every genre that gained most popularity over the feed."""
+    """Chart the ten listings of every genre that gained most popularity over the feed.
+
+    One row per genre and ``rise_rank``, comparing a listing's first and last rated fetch. Listings
+    that ended up withdrawn do not chart.
+    """
     return monitoring.biggest_risers(read_updates(spark, data_dir), k)
 
 
 def approx_weekly_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a small summary of each day of the feed, and profile its weeks from those alone."""
+    """Store a small summary of each day of the feed, and profile its weeks from those alone.
+
+    The summaries can outlive the messages. One row per week from Monday, with its exact number of
+    updates and estimates of its distinct tracks, albums and median length.
+    """
     table = Table(spark, output_folder(spark, output, "daily-summaries"))
     table.replace(summaries.daily_summaries(read_updates(spark, data_dir)))
     return summaries.weekly_profile(table.read())

@@ -7,7 +7,7 @@ has an order. Thresholds are keyword arguments. ``REPORTS`` lists them by name.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.numeric import MID_TEMPO, bin_start
+from linernotes.functions.numeric import MID_TEMPO, STRONG_CORRELATION, WEAK_CORRELATION, bin_start
 from linernotes.operators import bands, breakthroughs, consistency, flags, genres, groups, lineups
 
 # A listing is highly danceable above this score.
@@ -51,9 +51,11 @@ def tempo_sweet_spot(
     )
 
 
-def explicit_effect_by_genre(listings: DataFrame) -> DataFrame:
+def explicit_effect_by_genre(
+    listings: DataFrame, weak: float = WEAK_CORRELATION, strong: float = STRONG_CORRELATION
+) -> DataFrame:
     """In which genres does explicit content help a track, and in which does it hurt?"""
-    effects = flags.flag_effect(listings, "track_genre", "explicit", "popularity")
+    effects = flags.flag_effect(listings, "track_genre", "explicit", "popularity", weak, strong)
     return effects.orderBy("track_genre")
 
 

@@ -35,6 +35,9 @@ RECORDS_PER_PIECE = 500_000
 # Ends every file name in a folder name, so that an empty name still makes a folder.
 _NAME_END = "~"
 
+# The characters of a URL-encoded name that a folder name would escape again, and their stand-ins.
+_ESCAPED, _STAND_INS = "%*", "~!"
+
 
 def data_records(records: DataFrame) -> DataFrame:
     """The raw records that carry a listing: all but headers and empty lines."""
@@ -51,9 +54,10 @@ def lay_out_files(
     """
     in_piece = Window.partitionBy("source", "piece").orderBy("record_no")
     header = F.when(F.row_number().over(in_piece) == 1, ",".join(LISTING_SCHEMA.names))
+    safe_name = F.translate(F.url_encode("file_name"), _ESCAPED, _STAND_INS)
     lines = (
         data_records(records)
-        .withColumn("source", F.concat(F.url_encode("file_name"), F.lit(_NAME_END)))
+        .withColumn("source", F.concat(safe_name, F.lit(_NAME_END)))
         .withColumn("piece", F.floor(F.col("record_no") / records_per_piece))
         .withColumn("line", F.concat_ws("\n", header, "raw_text"))
         .sortWithinPartitions("source", "piece", "record_no")
@@ -120,6 +124,5 @@ def _delivered_name() -> Column:
     """The name of the delivered file that a row comes from, be it whole or laid out in pieces."""
     pattern = rf"/source=([^/]*){_NAME_END}/piece=[^/]+/[^/]+$"
     path = F.col("_metadata.file_path")
-    # A name is escaped once by lay_out_files, once as a partition value and once as part of a URI.
-    name = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, pattern, 1))))
+    name = F.url_decode(F.translate(F.regexp_extract(path, pattern, 1), _STAND_INS, _ESCAPED))
     return F.when(path.rlike(pattern), name).otherwise(own_file_name())

@@ -27,7 +27,11 @@ def land_csv_files(spark: SparkSession, csv_path: str, output: str) -> DataFrame
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the raw delivery file by file, and summarise what each file brought."""
+    """Land the raw delivery file by file, and summarise what each file brought.
+
+    One row per file that had data, from the landed table: its rows, rated rows, mean popularity and
+    explicit rows.
+    """
     output = output_folder(spark, output, "ingest")
     delivery = deliveries.deliver(spark, data_dir, f"{output}/input", replace=False)
     return (
@@ -56,7 +60,11 @@ def numeric_profile_writer(listings: DataFrame, output: str) -> DataStreamWriter
 def stream_numeric_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the profile of the numeric columns current while the catalogue streams in."""
+    """Keep the profile of the numeric columns current while the catalogue streams in.
+
+    Lets a long load be watched while it runs. One row per column; NaN and infinities are counted
+    apart, so they do not spoil the moments.
+    """
     output = output_folder(spark, output, "numeric-profile")
     listings = replay_tracks(spark, data_dir, NUMERIC_COLUMNS, output)
     drain(numeric_profile_writer(listings, output))
@@ -79,7 +87,11 @@ def top_collaborations_writer(listings: DataFrame, output: str, k: int = 10) ->
 def stream_top_collaborations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the ten most frequent collaborations current while the catalogue streams in."""
+    """Keep the ten most frequent collaborations current while the catalogue streams in.
+
+    Once everything has arrived, the ranking equals that of ``top_collaborations``, in whatever
+    order the listings came.
+    """
     output = output_folder(spark, output, "top-collaborations")
     listings = replay_tracks(spark, data_dir, ["artists", "popularity"], output)
     drain(top_collaborations_writer(listings, output))

@@ -64,7 +64,11 @@ def read_latest_listings(spark: SparkSession, output: str) -> DataFrame:
 def stream_latest_listings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each listing's newest state, first sighting and peak popularity from the feed."""
+    """Keep each listing's newest state, first sighting and peak popularity from the feed.
+
+    One row per listing ever seen. A withdrawn one stays, marked ``removed``, so that an older
+    update arriving late cannot bring it back.
+    """
     output = output_folder(spark, output, "latest-listings")
     updates = replay_updates(spark, data_dir, ["track_name", "popularity"], output)
     drain(latest_listings_writer(updates, output))
@@ -117,7 +121,11 @@ def read_daily_popularity(spark: SparkSession, output: str) -> DataFrame:
 def stream_daily_genre_popularity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Track the fetched popularity of each genre by day, and how many updates came late."""
+    """Track the fetched popularity of each genre by day, and how many updates came late.
+
+    One row per genre and day of fetching. A late update corrects its own day, however long ago that
+    was, and a repeated one counts once.
+    """
     output = output_folder(spark, output, "daily-popularity")
     updates = replay_updates(spark, data_dir, ["popularity"], output)
     drain(daily_popularity_writer(updates, output))
@@ -157,7 +165,11 @@ def breakthrough_alerts_writer(
 def stream_breakthrough_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Raise an alert, exactly once, whenever the feed shows a hit on a weak album."""
+    """Raise an alert, exactly once, whenever the feed shows a hit on a weak album.
+
+    One row per alerting update. Albums are judged by the loaded catalogue alone, and ``is_new_hit``
+    marks tracks that were not popular there yet.
+    """
     output = output_folder(spark, output, "alerts")
     updates = replay_updates(spark, data_dir, ["album_name", "popularity"], output)
     drain(breakthrough_alerts_writer(updates, read_tracks(spark, data_dir), output))
@@ -224,7 +236,11 @@ def read_explicit_effect(spark: SparkSession, output: str) -> DataFrame:
 def stream_explicit_effect(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the comparison of explicit content current as the feed replaces listings."""
+    """Keep the comparison of explicit content current as the feed replaces listings.
+
+    One row per genre, from the newest state of each listing in the feed: each side's count and mean
+    popularity, and their correlation.
+    """
     output = output_folder(spark, output, "explicit-effect")
     updates = replay_updates(spark, data_dir, ["explicit", "popularity"], output)
     drain(explicit_effect_writer(updates, output))

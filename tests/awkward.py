@@ -69,7 +69,7 @@ def _updates(rng: random.Random, count: int) -> list[dict]:
 def _export_records(rng: random.Random, count: int) -> list[dict]:
     record = "1,t1,Ana;Bo,Hits,Song,90,2000,true,0.9,0.5,1,-4,1,0.1,0.9,0,0.1,0.5,100,4,pop"
     sound = record.split(",")
-    files = ["a.csv", "b c+d%20.csv", "_ü/=*.csv", ""]
+    files = ["a.csv", "b c+d%20.csv", "_ü/=*~!" + "ж" * 30 + ".csv", ""]
     rows = [
         {"file_name": name, "record_no": 0, "raw_text": header}
         for name, header in zip(files, [",".join(LISTING_SCHEMA.names), "", ",".join(sound)])

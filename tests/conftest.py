@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from linernotes.operators.skew import BROADCAST_LIMIT_SETTING
+from linernotes.operators.skew import BROADCAST_LIMIT_SETTING, HOT_KEY_ROWS_SETTING
 from linernotes.session import build_session
 from tests.awkward import awkward_tables
 from tests.helpers import settings, write_catalogue
@@ -55,7 +55,11 @@ def catalogue(request) -> str:
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Force the joins that very large inputs would get."""
-    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Force the shuffled, salted joins that very large inputs would get."""
+    limits = {
+        BROADCAST_LIMIT_SETTING: "-1",
+        HOT_KEY_ROWS_SETTING: "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, limits):
         yield

@@ -15,6 +15,13 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for _, purpose in lines)
 
 
+def test_every_job_is_described_beyond_its_purpose(capsys):
+    for name in JOBS:
+        main(["describe", name])
+        call, _, *details = capsys.readouterr().out.split("\n\n")
+        assert f"{name}(spark, data_dir" in call and details
+
+
 def test_the_rows_of_a_job_can_be_saved(spark, sample, tmp_path):
     main(["run", "genre_popularity_ranking", sample, "--save", str(tmp_path)])
     expected = JOBS["genre_popularity_ranking"](spark, sample)

@@ -46,8 +46,8 @@ def steps(plan: str, name: str) -> int:
 
 
 def test_only_heavy_keys_are_hot(skewed):
-    assert len(hot_keys(skewed, ["key"])) == 2
-    assert hot_keys(skewed, ["id"]) == hot_keys(skewed.where("id < 0"), ["key"]) == []
+    assert list(hot_keys(skewed, ["key"]).values()) == [22, 22]
+    assert hot_keys(skewed, ["id"]) == hot_keys(skewed.where("id < 0"), ["key"]) == {}
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
