@@ -31,7 +31,7 @@ def lineup_key(credit: Column | str, separator: str = SEPARATOR) -> Column:
 
 
 def credited_artists(credit: Column | str, separator: str = SEPARATOR) -> Column:
-    """The different people a credit names, in the order in which it names them."""
+    """The different people a credit names, in its own order; null for an empty credit."""
     named = F.array_distinct(F.array_remove(members(credit, separator), ""))
     # Most credits are solo, and splitting is the costliest part of a scan by artist.
     return F.when(is_collaboration(credit, separator), named).when(

@@ -1,4 +1,4 @@
-"""Column profiles. However many columns are profiled, each is read only once."""
+"""Column profiles. The number of scans does not depend on the number of columns."""
 
 import json
 from collections.abc import Sequence
@@ -10,12 +10,7 @@ from pyspark.sql.types import BooleanType, FractionalType, NumericType, StringTy
 
 from linernotes.functions.numeric import finite
 from linernotes.operators.reshape import as_double, as_text, melt, name_columns, one_row_per_column
-from linernotes.operators.sketches import (
-    lane_summaries,
-    merged_quantile_sketch,
-    quantile_sketch,
-    sketch_to_quartiles,
-)
+from linernotes.operators.sketches import approximate_quartiles
 from linernotes.sources.scratch import checkpoint
 
 TOP_VALUES = 5
@@ -35,46 +30,31 @@ _NUMERIC_FIELDS = (
 _CATEGORY_FIELDS = ("null_count", "distinct_count", "top_values", "top_counts")
 
 
-def _partial_profile(name: str) -> Column:
-    """Aggregate: the figures of a numeric column that can be pooled with those of other rows."""
-    value = as_double(name)
-    return F.struct(
-        F.count("*").alias("row_count"),
+def _moments(value: Column | str) -> list[Column]:
+    return [
         F.count(value).alias("value_count"),
-        F.sum(value).alias("value_sum"),
-        F.var_pop(value).alias("variance"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("stddev"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        quantile_sketch(value).alias("sketch"),
-    )
+    ]
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: nulls, count, mean, sample deviation, range and quartiles within 1% in rank.
 
     NaN counts as the largest value and carries into mean and deviation; quartiles leave it out.
-    The window sees one row per column and merge lane, whatever the size of the table.
+    Moments and sketches each get a scan: in one aggregate, the sketches would keep the moments
+    out of generated code, which costs more than reading the columns twice.
     """
-    count, column = F.col("value_count"), Window.partitionBy("column_index")
-    overall_mean = F.try_divide(F.sum("value_sum").over(column), F.sum(count).over(column))
-    squares = count * (F.col("variance") + (F.try_divide("value_sum", count) - overall_mean) ** 2)
-    profile = (
-        lane_summaries(df, columns, (), _partial_profile)
-        .select("column_index", "summary.*")
-        .withColumn("squares", squares)
+    moments = (
+        melt(df, columns)
         .groupBy("column_index")
-        .agg(
-            (F.sum("row_count") - F.sum(count)).alias("null_count"),
-            F.sum(count).alias("value_count"),
-            F.try_divide(F.sum("value_sum"), F.sum(count)).alias("mean"),
-            F.sqrt(F.try_divide(F.sum("squares"), F.sum(count) - 1)).alias("stddev"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            merged_quantile_sketch("sketch").alias("sketch"),
-        )
-        .transform(sketch_to_quartiles)
+        .agg(F.count_if(F.isnull("value")).alias("null_count"), *_moments("value"))
     )
-    return one_row_per_column(profile, columns, ["null_count", "value_count"])
+    complete = one_row_per_column(moments, columns, ["null_count", "value_count"])
+    quartiles = approximate_quartiles(df, columns, value=as_double).drop("value_count")
+    return complete.join(F.broadcast(quartiles), "column_name", "left")
 
 
 def finite_profile(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -89,11 +69,7 @@ def finite_profile(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
         .agg(
             F.count_if(F.isnull("value")).alias("null_count"),
             (F.count("value") - F.count(usable)).alias("non_finite_count"),
-            F.count(usable).alias("value_count"),
-            F.avg(usable).alias("mean"),
-            F.stddev_samp(usable).alias("stddev"),
-            F.min(usable).alias("min_value"),
-            F.max(usable).alias("max_value"),
+            *_moments(usable),
         )
     )
 

@@ -39,12 +39,6 @@ def sketch_quantile(sketch: str, share: float) -> Column:
     return F.when(F.kll_sketch_get_n_double(sketch) > 0, value)
 
 
-def sketch_to_quartiles(df: DataFrame, sketch: str = "sketch") -> DataFrame:
-    """Replace a ``quantile_sketch`` column by ``q1``, ``median``, ``q3`` and ``iqr``."""
-    quartiles = {name: sketch_quantile(sketch, share) for name, share in QUARTILES.items()}
-    return df.withColumns(quartiles).withColumn("iqr", F.col("q3") - F.col("q1")).drop(sketch)
-
-
 def distinct_sketch(value: str, count_null: bool) -> Column:
     """Aggregate: a sketch of a column's distinct values.
 
@@ -56,7 +50,7 @@ def distinct_sketch(value: str, count_null: bool) -> Column:
     )
 
 
-def lane_summaries(
+def _summaries(
     df: DataFrame, columns: Sequence[str], keys: Sequence[str], summary: Callable[[str], Column]
 ) -> DataFrame:
     """One ``summary`` per key, merge lane and ``column_index``.
@@ -80,11 +74,16 @@ def approximate_quartiles(
 ) -> DataFrame:
     """Per key and column: the exact ``value_count``, quartiles within 1% in rank, and ``iqr``."""
     quartiles = (
-        lane_summaries(df, columns, keys, lambda name: quantile_sketch(value(name)))
+        _summaries(df, columns, keys, lambda name: quantile_sketch(value(name)))
         .groupBy(*keys, "column_index")
         .agg(merged_quantile_sketch("summary").alias("sketch"))
-        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
-        .transform(sketch_to_quartiles)
+        .select(
+            *keys,
+            "column_index",
+            F.kll_sketch_get_n_double("sketch").alias("value_count"),
+            *[sketch_quantile("sketch", share).alias(name) for name, share in QUARTILES.items()],
+        )
+        .withColumn("iqr", F.col("q3") - F.col("q1"))
     )
     return name_columns(quartiles, columns)
 
@@ -107,7 +106,7 @@ def approximate_distinct_counts(
     row_count = F.sum("summary.row_count")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("summary.sketch"))
     counts = (
-        lane_summaries(df, columns, keys, summary)
+        _summaries(df, columns, keys, summary)
         .groupBy(*keys, "column_index")
         .agg(
             row_count.alias("row_count"),

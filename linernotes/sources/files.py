@@ -22,8 +22,11 @@ class FileSystem:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):
             return []
+        # A stream leaves a folder per batch, too many to ask the JVM for their names one by one.
         entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -39,6 +39,15 @@ def test_the_leftovers_of_a_killed_write_are_ignored(spark, tmp_path):
     assert Table(spark, tmp_path).read().count() == 3
 
 
+def test_the_newest_commit_is_found_among_thousands_of_versions(spark, tmp_path):
+    Table(spark, tmp_path).replace(spark.range(1))
+    for number in range(997_000, 1_000_000):
+        (tmp_path / f"v{number}-0badc0de").mkdir()
+    Table(spark, tmp_path).replace(spark.range(2))
+    table = Table(spark, tmp_path)
+    assert table.facts["version"].startswith("v1000000-") and table.read().count() == 2
+
+
 def test_reading_before_any_write_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path / "nothing").read()

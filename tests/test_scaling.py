@@ -79,10 +79,9 @@ def test_a_long_set_is_expanded_once_and_by_several_tasks(spark, uncoalesced):
     assert max(size for _, size in sizes) < len(expected) / 2
 
 
-def test_a_numeric_profile_pools_its_tasks_in_one_scan(spark, plan_of):
+def test_a_numeric_profile_pools_its_tasks_precisely(spark):
     table = spark.range(0, 3001, 1, 13).selectExpr("1e6 + id AS a", "if(id = 7, 1d, null) AS b")
     profile = profiles.numeric_profile(table, table.columns)
-    assert plan_of(profile).count("Arguments: Range (0, 3001") == 1
     assert tuples(profile, "column_name", "null_count", "mean", "stddev") == [
         ("a", 0, 1_001_500, pytest.approx(np.arange(3001).std(ddof=1), rel=1e-12)),
         ("b", 3000, 1, None),
