@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.graph.core import Graph, is_loop, name_groups
-from linernotes.sources.scratch import checkpoint, measured
+from linernotes.sources.scratch import checkpoint, measured, release
 
 log = logging.getLogger(__name__)
 
@@ -54,12 +54,16 @@ def communities(graph: Graph, min_gain: float = 0.005) -> DataFrame:
     """
     nodes, modularity = _nodes_and_modularity(graph)
     members, levels, gain = nodes.select("node", "strength"), [], min_gain
+    own_links = []
     while graph.edge_count and gain >= min_gain:
         labels = _merges(graph, nodes)
         graph = Graph(graph.relabelled(labels))
+        release(*own_links)
+        own_links = [graph.links]
         nodes, reached = _nodes_and_modularity(graph)
         gain, modularity = reached - modularity, reached
         log.info("communities: modularity %.4f with %d edges left", reached, graph.edge_count)
         if gain > 0:
             levels.append(labels)
+    release(*own_links)
     return name_groups(members, levels)

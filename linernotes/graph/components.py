@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.graph.core import Graph, name_groups
-from linernotes.sources.scratch import checkpoint
+from linernotes.sources.scratch import checkpoint, release
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def connected_components(graph: Graph, nodes: DataFrame) -> DataFrame:
     fall at random, even a long chain shrinks by a constant factor per level, so the number of
     levels grows with the logarithm of a component's size and not with its diameter.
     """
-    levels = []
+    levels, own_links = [], []
     while graph.edge_count:
         log.info("components: %d edges left on level %d", graph.edge_count, len(levels))
         priority = F.struct(F.xxhash64("neighbour", F.lit(len(levels))), "neighbour")
@@ -30,4 +30,7 @@ def connected_components(graph: Graph, nodes: DataFrame) -> DataFrame:
         levels.append(checkpoint(state.selectExpr("node", "lowest.neighbour AS label")))
         between = graph.relabelled(levels[-1]).where("node < neighbour")
         graph = Graph.from_edges(between.toDF("a", "b", "weight"))
+        release(*own_links)
+        own_links = [graph.links]
+    release(*own_links)
     return name_groups(nodes, levels)

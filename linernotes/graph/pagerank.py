@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.graph.core import Graph, is_loop
-from linernotes.sources.scratch import measured, stage
+from linernotes.sources.scratch import measured, release, stage
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.01) -> Da
     weights = _chebyshev_weights(damping)
     state = graph.nodes().selectExpr("node", "strength", "1d AS score", "1d AS previous")
     while True:
+        earlier = state
         for weight in islice(weights, _STEPS_PER_STAGE):
             state = graph.step(state, *gather).selectExpr(
                 "node",
@@ -50,6 +51,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 0.01) -> Da
                 "score AS previous",
             )
         state, largest = measured(stage, state, move=F.expr("max(abs(stepped - previous))"))
+        release(earlier)
         log.info("pagerank: scores still move by up to %s", largest["move"])
         if (largest["move"] or 0) <= tolerance * (1 - damping):
             return state.selectExpr("node", "degree", "strength", "stepped AS score")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.operators.skew import attach
-from linernotes.sources.scratch import measured, stage
+from linernotes.sources.scratch import measured, release, stage
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +104,7 @@ def _solve_narrow(
             "narrow", "effect + coalesce(step, residual / stiffness) AS effect"
         )
         fitted = attach(cells, effects, ["narrow"], "inner")
+        release(levels)
     raise RuntimeError(f"effects are still off by up to {error} after {_MAX_SWEEPS} sweeps")
 
 

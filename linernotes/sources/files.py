@@ -1,6 +1,6 @@
 """Listing folders and handling small text files on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,7 +44,10 @@ class FileSystem:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
-        if not self._fs.rename(self._path(source), self._path(target)):
+        """Move a file or folder to a path that is still free, creating its parent folders."""
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
     def remove(self, path: str) -> None:
@@ -57,8 +60,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
     Only names, sizes and modification times are read, never contents.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    count, digest = files.agg(
-        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    ).first()
-    return f"{count}:{digest}"
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{}:{}".format(*_files_under(spark, path).agg(F.count("*"), digest).first())
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path`` together."""
+    return _files_under(spark, path).agg(F.sum("length")).first()[0] or 0
+
+
+def _files_under(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -1,30 +1,43 @@
 """Scratch space that every executor can reach, and lineage cuts that survive losing one."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from linernotes.sources.files import FileSystem
+
 Kept = TypeVar("Kept")
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's own folder beneath ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. On a cluster the setting is
-    required, because the other machines could not see such a folder.
+    A local session without that setting gets a temporary folder for as long as the process lives.
+    On a cluster the setting is required, because the other machines could not see such a folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linernotes-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="linernotes-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -50,7 +63,19 @@ def stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "stage")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _staged_folders[staged] = path
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Free the files of tables that ``stage`` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, so only folders that this process made are ever removed.
+    """
+    for df in staged:
+        if path := _staged_folders.pop(df, None):
+            FileSystem(df.sparkSession, path).remove(path)
 
 
 def measured(
