@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.credits import lead_artist
-from linernotes.operators.skew import Lookup
+from linernotes.operators.skew import Lookup, hot_key_finders
 
 # The columns that ``with_label_means`` adds, from the widest group to the narrowest.
 LABEL_MEANS = ("genre_mean", "artist_mean", "release_mean")
@@ -61,11 +61,10 @@ def with_label_means(listings: DataFrame, totals: DataFrame, overall_mean: float
     keys = ["group", "fold"] if "fold" in totals.columns else ["group"]
     weight = F.zeroifnull("label_count") + _PRIOR_LISTINGS
     rows, prior = listings, F.lit(overall_mean)
+    finders = hot_key_finders(listings, *[[key, *keys[1:]] for key in _group_keys()])
     for level, (name, key) in enumerate(zip(LABEL_MEANS, _group_keys())):
         groups = Lookup(totals.where(F.col("level") == level).drop("level"), keys)
         mean = (F.zeroifnull("label_sum") + _PRIOR_LISTINGS * prior) / weight
-        joined = groups.attach_to(
-            rows.withColumn("group", key), source=listings.withColumn("group", key)
-        )
+        joined = groups.attach_to(rows.withColumn("group", key), hot=finders[level])
         rows, prior = joined.select(*rows.columns, mean.alias(name)), F.col(name)
     return rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.credits import lead_artist
 from linernotes.functions.numeric import finite
 from linernotes.operators.reshape import as_double, first_per_key, melt, one_row_per_column
-from linernotes.operators.skew import Lookup, attach
+from linernotes.operators.skew import HotKeyFinder, Lookup, attach, hot_key_finders
 from linernotes.schemas import AUDIO_FEATURES
 from linernotes.sources.scratch import checkpoint
 
@@ -55,13 +55,12 @@ def _baselines(
     hits: Lookup,
     features: Sequence[str],
     value: Callable[[str], Column],
-    albums: Lookup | None = None,
+    hot_tracks: HotKeyFinder,
 ) -> DataFrame:
-    """The mean features of ``albums``, or of all, without ``hits``, which has a row per track."""
+    """The mean features of each album without ``hits``, which has a row per track."""
     kept = F.isnull("excluded")
-    rows = albums.attach_to(listings, "semi") if albums else listings
     return (
-        hits.attach_to(rows, values=[F.lit(True).alias("excluded")], source=listings)
+        hits.attach_to(listings, values=[F.lit(True).alias("excluded")], hot=hot_tracks)
         .groupBy("album_name")
         .agg(
             F.count_if(kept).alias("kept_count"),
@@ -78,9 +77,11 @@ def album_baselines(
 
     A listing without a ``track_id`` is nobody's copy, so it is always kept.
     """
-    hits = _hit_albums(listings, rule).attach_to(listings.where(rule.is_popular), "semi")
+    hot_albums, hot_tracks = hot_key_finders(listings, ["album_name"], ["track_id"])
+    popular, on_albums = listings.where(rule.is_popular), listings.where(F.isnotnull("album_name"))
+    hits = _hit_albums(listings, rule).attach_to(popular, "semi", hot=hot_albums)
     hit_ids = Lookup(hits.select("track_id").distinct(), ["track_id"])
-    return _baselines(listings.where(F.isnotnull("album_name")), hit_ids, features, as_double)
+    return _baselines(on_albums, hit_ids, features, as_double, hot_tracks)
 
 
 def breakthroughs(
@@ -96,14 +97,16 @@ def breakthroughs(
     """
     shown = ("track_id", "album_name", "track_name", "popularity", "avg_album_popularity")
     albums = _hit_albums(listings, rule)
-    hit_listings = albums.attach_to(listings.where(rule.is_popular), "inner")
+    hot_albums, hot_tracks = hot_key_finders(listings, ["album_name"], ["track_id"])
+    hit_listings = albums.attach_to(listings.where(rule.is_popular), "inner", hot=hot_albums)
     # A delivery may repeat or omit numbers, so the shown values settle any tie that is left.
     earliest = F.struct(F.isnull("number"), "number", *shown, *features)
     hits = Lookup(
         first_per_key(hit_listings.select("number", *shown, *features), ["track_id"], earliest),
         ["track_id"],
     )
-    baselines = _baselines(listings, hits, features, value, albums)
+    on_hit_albums = albums.attach_to(listings, "semi", hot=hot_albums)
+    baselines = _baselines(on_hit_albums, hits, features, value, hot_tracks)
     comparisons = []
     for name in features:
         baseline = F.col(f"avg_{name}")

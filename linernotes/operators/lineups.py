@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import mean_of_totals, totals
 from linernotes.functions.credits import SEPARATOR, is_collaboration, lineup_key, members
-from linernotes.operators.skew import Lookup, attach
+from linernotes.operators.skew import attach
 from linernotes.sources.scratch import checkpoint
 
-# A ranking of many line-ups first tries this many of the most listed ones for each of its places.
-SHORTLIST_PER_PLACE = 100
-
 
 def credit_lineups(df: DataFrame, credit: str = "artists", separator: str = SEPARATOR) -> DataFrame:
     """Each distinct credit with its line-up, and in how many orders that line-up is written."""
@@ -65,10 +62,7 @@ def member_extremes(lineups: DataFrame, separator: str = SEPARATOR) -> DataFrame
     Members without a solo mean are passed over, and ties go to the smaller name. Line-ups are
     expanded to members after aggregation, so once each however often they are listed.
     """
-    return _extremes(checkpoint(lineups), separator)
-
-
-def _extremes(lineups: DataFrame, separator: str) -> DataFrame:
+    lineups = checkpoint(lineups)
     solo_mean = F.col("avg_solo_popularity")
     baselines = solo_baselines(lineups).where(solo_mean.isNotNull()).select("artist", solo_mean)
     lineup_members = lineups.where("is_collaboration").select(
@@ -102,30 +96,10 @@ def _extremes(lineups: DataFrame, separator: str) -> DataFrame:
 def rank_collaborations(lineups: DataFrame, k: int = 10, separator: str = SEPARATOR) -> DataFrame:
     """From ``lineup_totals``: the ``k`` most listed collaborations against their weakest member.
 
-    A line-up in which nobody has a solo mean is left out before ranking. When there are too many
-    line-ups to broadcast, a shortlist of the most listed ones is ranked first; all the others are
-    joined to their members only if that leaves a place empty.
+    A line-up in which nobody has a solo mean is left out before ranking.
     """
-    known = Lookup(lineups, ["lineup_key"])
-    if not known.is_small:
-        ranking = _ranking(_shortlist(known.df, k * SHORTLIST_PER_PLACE, separator), k, separator)
-        if ranking.count() == k:
-            return ranking
-    return _ranking(known.df, k, separator)
-
-
-def _shortlist(lineups: DataFrame, length: int, separator: str) -> DataFrame:
-    """The rows of the most listed collaborations, and the solo rows of their members."""
-    leading = checkpoint(
-        lineups.where("is_collaboration").orderBy(F.desc("row_count"), "lineup_key").limit(length)
-    )
-    names = leading.select(F.explode(members("lineup_key", separator)).alias("lineup_key"))
-    return checkpoint(leading.unionByName(attach(lineups, names, ["lineup_key"], "semi")))
-
-
-def _ranking(lineups: DataFrame, k: int, separator: str) -> DataFrame:
     return (
-        _extremes(lineups, separator)
+        member_extremes(lineups, separator)
         .where(F.col("rated_members") > 0)
         .selectExpr(
             "lineup_key AS artists",

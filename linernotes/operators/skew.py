@@ -5,9 +5,10 @@ key, and that is the very shape of "compare each row with its group". ``attach``
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -30,6 +31,8 @@ _KEYS_PER_SHARD = 512
 
 _MERGE_LANES = 128
 
+HotKeyFinder = Callable[[], dict[int, int]]
+
 
 class Lookup:
     """A table with few rows per key, computed once and measured, ready to be joined to others."""
@@ -45,20 +48,20 @@ class Lookup:
         rows: DataFrame,
         how: str = "left",
         values: Sequence[Column | str] | None = None,
-        source: DataFrame | None = None,
+        hot: HotKeyFinder | None = None,
     ) -> DataFrame:
         """Join ``rows``, where any key may be hot, as ``left``, ``inner``, ``semi`` or ``anti``.
 
         Under the size limit the lookup is broadcast and ``rows`` is not shuffled at all. Beyond
-        it, hot keys are salted. Finding them takes a pass over ``rows``; where those come out of
-        a join themselves, give the cheaper ``source`` of their keys. ``values`` narrows what the
+        it, hot keys are salted. Finding them takes a pass over ``rows``, unless the joins of a job
+        share one pass through ``hot``, from ``hot_key_finders``. ``values`` narrows what the
         lookup adds.
         """
         lookup = self.df if values is None else self.df.select(*self.keys, *values)
         if self.is_small:
             return rows.join(F.broadcast(lookup), self.keys, how)
-        hot = hot_keys(rows if source is None else source, self.keys)
-        return salted_join(rows, lookup.hint("merge"), self.keys, how, hot)
+        salts = hot() if hot else hot_keys(rows, self.keys)
+        return salted_join(rows, lookup.hint("merge"), self.keys, how, salts)
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """The part of a large lookup that a small batch of ``rows`` needs, found by a scan."""
@@ -84,21 +87,40 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     The hash of each maps to the number of salts that its share of the rows calls for. They come
     from a frequent-items sketch of the key columns: one pass, a bounded answer.
     """
+    return hot_key_finders(rows, keys)[0]()
+
+
+def hot_key_finders(rows: DataFrame, *key_sets: Sequence[Column | str]) -> list[HotKeyFinder]:
+    """For each of several keys of one table, a function that gives its ``hot_keys``.
+
+    All keys are sketched in one pass, and only once some join turns out to need any of them.
+    """
     tracked, reported = 4 * _KEYS_PER_SHARD, _KEYS_PER_SHARD
-    shards = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"), merge_lane())
-        .groupBy(F.pmod("key_hash", _KEY_SHARDS).alias("shard"), "lane")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"approx_top_k_accumulate(key_hash, {tracked})").alias("sketch"),
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported})"
+
+    @cache
+    def shards() -> list[Row]:
+        hashes = F.array(*[F.xxhash64(*keys) for keys in key_sets])
+        return (
+            rows.select("*", merge_lane())
+            .select("lane", F.posexplode(hashes).alias("key_set", "key_hash"))
+            .groupBy("key_set", F.pmod("key_hash", _KEY_SHARDS).alias("shard"), "lane")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.expr(f"approx_top_k_accumulate(key_hash, {tracked})").alias("sketch"),
+            )
+            .groupBy("key_set", "shard")
+            .agg(F.sum("row_count").alias("row_count"), F.expr(heaviest).alias("top"))
+            .collect()
         )
-        .groupBy("shard")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported})").alias("top"),
-        )
-        .collect()
-    )
+
+    def finder(key_set: int) -> HotKeyFinder:
+        return lambda: _salts(rows, [shard for shard in shards() if shard.key_set == key_set])
+
+    return list(map(finder, range(len(key_sets))))
+
+
+def _salts(rows: DataFrame, shards: Sequence[Row]) -> dict[int, int]:
     partition_rows = sum(shard.row_count for shard in shards) / shuffle_partitions(rows)
     threshold = max(hot_key_min_rows(rows), partition_rows / 2)
     heaviest = sorted(((count, key) for shard in shards for key, count in shard.top), reverse=True)

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes import reports
-from linernotes.operators import distributions, lineups, moments, profiles
+from linernotes.models import encoding
+from linernotes.operators import cleaning, distributions, moments, profiles
 from linernotes.operators.pairs import pairs_within
 from linernotes.operators.reshape import numbered
 from linernotes.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, attach, hot_keys
 from linernotes.plans import genres
-from linernotes.sources.catalogue import read_tracks
+from linernotes.sources.catalogue import read_column_rules, read_genres, read_tracks
 from tests.helpers import listings, settings, tuples
 
 ROWS = 240_000
@@ -70,6 +71,37 @@ def test_a_small_lookup_spares_the_rows_a_shuffle(skewed, plan_of):
     assert (steps(plan, "BroadcastHashJoin"), steps(plan, "Exchange")) == (1, 0)
 
 
+def encode_names(tracks, sample):
+    labelled = read_tracks(tracks.sparkSession, sample).selectExpr("*", "1d label", "0 fold")
+    totals = encoding.over_all_folds(encoding.fold_totals(labelled))
+    return encoding.with_label_means(tracks, totals, 1.0)
+
+
+def clean(tracks, sample):
+    spark = tracks.sparkSession
+    return cleaning.clean_listings(
+        tracks, read_genres(spark, sample), read_column_rules(spark, sample)
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [(lambda tracks, _: reports.breakthrough_tracks(tracks), 4), (clean, 4), (encode_names, 2)],
+)
+def test_all_large_joins_of_a_job_share_one_search_for_hot_keys(
+    spark, sample, no_broadcast, job, passes
+):
+    tracks, rows_read = read_tracks(spark, sample), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(tracks.mapInArrow(count, tracks.schema), sample).write.format("noop").mode("append").save()
+    assert rows_read.value == passes * tracks.count()
+
+
 def test_a_long_set_is_expanded_once_and_by_several_tasks(spark, uncoalesced):
     sets = spark.range(0, 100, 1, 4).selectExpr("shuffle(sequence(1, 640)) AS members", "1 AS n")
     pairs = pairs_within(sets, "members", ("a", "b"), ["n"])
@@ -88,9 +120,7 @@ def test_a_numeric_profile_pools_its_tasks_precisely(spark):
     ]
 
 
-@pytest.mark.parametrize("per_place", [1, 2], ids=["shortlist too short", "shortlist enough"])
-def test_a_shortlist_never_changes_the_ranking(spark, no_broadcast, monkeypatch, per_place):
-    monkeypatch.setattr(lineups, "SHORTLIST_PER_PLACE", per_place)
+def test_line_ups_without_a_rated_member_take_no_place_in_a_large_ranking(spark, no_broadcast):
     credits = ["X;Y"] * 5 + ["A;B"] * 3 + ["D;A", "C;A", "E;A", "F;A", "A"]
     rows = listings(spark, [{"artists": credit, "popularity": 1} for credit in credits])
     ranking = reports.top_collaborations(rows, k=2).collect()
