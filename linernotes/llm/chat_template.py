@@ -134,8 +134,8 @@ class Flattener:
 
     def _attach(self, kind: str, uri: str | None, tokens: int) -> None:
         placeholder = f"<{kind}:{len(self.attachments)}>"
-        tokens = tokens or self._costs.default_tokens
-        self.attachments.append({"type": kind, "uri": uri, "offset": self._length, "tokens": tokens})
+        reference = {"type": kind, "uri": uri, "offset": self._length}
+        self.attachments.append(reference | {"tokens": tokens or self._costs.default_tokens})
         self._write(placeholder)
 
     def _write(self, chunk: str) -> None:

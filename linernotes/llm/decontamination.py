@@ -246,7 +246,8 @@ def _possible_windows(texts: DataFrame, vocabulary: Lookup, matching: Matching)
             """The windows whose first known shingle this is."""
             last = F.get(positions, index + needed - 1)
             earliest = F.greatest(F.get(positions, index - 1) + 1, last - size + 1, F.lit(0))
-            starts = F.when(last.isNotNull() & (earliest <= position), F.sequence(earliest, position))
+            are_enough = last.isNotNull() & (earliest <= position)
+            starts = F.when(are_enough, F.sequence(earliest, position))
             return F.transform(starts, lambda at: F.struct(size.alias("size"), at.alias("start")))
 
         return F.flatten(F.array_compact(F.transform(positions, starting_with)))

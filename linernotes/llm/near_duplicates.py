@@ -23,7 +23,7 @@ from linernotes.graph.components import connected_components
 from linernotes.graph.core import Graph
 from linernotes.llm.batches import offsets_of, split_words, string_bytes, text_slices
 from linernotes.llm.rows import ROW_KEY, boxed, row_key
-from linernotes.operators.skew import Lookup, attach
+from linernotes.operators.skew import Lookup, attach, hot_key_finders
 from linernotes.sources.scratch import stage
 
 SHINGLE_WORDS = 3
@@ -99,7 +99,8 @@ def drop_near_duplicates(
         .drop("rows"),
         ROW_KEY,
     )
-    marked = exceptions.attach_to(boxed(docs, *row_key(id_column, text_column)), source=prints)
+    (hot,) = hot_key_finders(prints, ROW_KEY)
+    marked = exceptions.attach_to(boxed(docs, *row_key(id_column, text_column)), hot=hot)
     kept = marked.where("leads IS NULL")
     if not exceptions.df.where("leads").isEmpty():
         kept = kept.unionByName(marked.where("leads").dropDuplicates(ROW_KEY))

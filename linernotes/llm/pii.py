@@ -75,9 +75,9 @@ def _replace(value: Column, secret: str, formats: Sequence[Format], inverse: boo
             return F.coalesce(*cases)
 
         def permuted(numeral: Column) -> Column:
-            digits = permute(numeral["digits"], numeral["radices"], secret, numeral["kind"], inverse)
+            digits = permute(numeral.digits, numeral.radices, secret, numeral.kind, inverse)
             written = let(digits, lambda new: by_format(lambda format: format.write(value, new)))
-            return F.struct(numeral["kind"].alias("kind"), written.alias("value"))
+            return F.struct(numeral.kind.alias("kind"), written.alias("value"))
 
         numeral = by_format(
             lambda format: F.struct(

@@ -61,7 +61,8 @@ class PaymentCard(Format):
     pattern = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 
     def is_valid(self, value):
-        return let(_numbers(value), lambda n: self._check_digit(_inner(n, 0)) == F.element_at(n, -1))
+        digits = _numbers(value)
+        return self._check_digit(_inner(digits, 0)) == F.element_at(digits, -1)
 
     def digits(self, value):
         return _inner(_numbers(value), 1)

@@ -113,7 +113,10 @@ def _lines(texts: pa.Array) -> dict[str, np.ndarray]:
     count = np.bincount(owners, minlength=size)
     characters = np.bincount(owners, pc.utf8_length(lines).to_numpy(), size)
     repeats, _ = _repeats(owners, factorised(lines)[1], size)
-    return {"mean_line_length": _per(characters, count), "repeated_line_share": _per(repeats, count)}
+    return {
+        "mean_line_length": _per(characters, count),
+        "repeated_line_share": _per(repeats, count),
+    }
 
 
 def _repeats(owners: np.ndarray, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

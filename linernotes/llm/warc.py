@@ -157,7 +157,8 @@ def deduplicate_archives(
 
 
 def _precedence(*carried: str) -> Column:
-    return F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "date", "record_id", *carried)
+    unnumbered = F.isnull("page_id").alias("unnumbered")
+    return F.struct(unnumbered, "page_id", "date", "record_id", *carried)
 
 
 def _record_id(*columns: str) -> Column:

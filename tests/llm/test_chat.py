@@ -1,6 +1,7 @@
 """Every conversation written out here is made up for the tests."""
 
 import hashlib
+import math
 from collections import defaultdict
 
 import pytest
@@ -44,9 +45,10 @@ def test_the_sample_reads_back_exactly(spark, sample):
 
 FRAGMENTS = ["<", "/turn>", "turn>", "<image:0>", "&", "lt;", "amp;", "#10;", "\n", "\\", "😀", "a"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
+HOSTILE_TURN = st.tuples(st.just("assistant") | HOSTILE, st.lists(HOSTILE, max_size=3))
 
 
-@given(st.lists(st.tuples(st.just("assistant") | HOSTILE, st.lists(HOSTILE, max_size=3)), max_size=4))
+@given(st.lists(HOSTILE_TURN, max_size=4))
 def test_no_content_can_forge_or_end_a_turn(turns):
     flattener = Flattener(TokenCosts(), "assistant")
     for role, texts in turns:
@@ -67,7 +69,7 @@ def test_attachments_become_ordered_placeholders_with_token_counts(spark, tokeni
         {"type": "document", "uri": "vet.pdf", "pages": 2},
         {"type": "image", "uri": "map.png", "width": 9000, "height": 9000},
     ]
-    answered = [{"text": "A cat"}, {"type": "audio", "seconds": float("nan")}, {"text": "<audio:1>"}]
+    answered = [{"text": "A cat"}, {"type": "audio", "seconds": math.nan}, {"text": "<audio:1>"}]
     part = ", ".join(f"{name} {kind}" for name, kind in PART_FIELDS.items())
     turns = spark.createDataFrame(
         [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "user", None)],
@@ -83,7 +85,8 @@ def test_attachments_become_ordered_placeholders_with_token_counts(spark, tokeni
     for number, each in enumerate(found.attachments):
         assert found.text.startswith(f"<{each.type}:{number}>", each.offset)
     assert [found.text[a:b] for a, b in found.loss_spans] == ["A cat", "&lt;audio:1>"]
-    words = Tokenizer.from_file(tokenizer_path).encode("user Look 😀 assistant A cat &lt;audio:1> user")
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    words = tokenizer.encode("user Look 😀 assistant A cat &lt;audio:1> user")
     assert found.token_count == len(words.ids) + 6 + sum(tokens for _, tokens in costs)
 
 

@@ -87,7 +87,8 @@ def test_the_index_gives_every_fingerprint_within_the_radius_once(spark, radius,
     rng = random.Random(radius)
     bits = [-(2**63), *(1 << bit for bit in range(63))]
     items = [(n, 1, rng.getrandbits(64) - 2**63) for n in range(10)]
-    windows = [(n, 1, items[n % 10][2] ^ sum(rng.sample(bits, radius - 1 + n % 3))) for n in range(600)]
+    flips = [sum(rng.sample(bits, radius - 1 + n % 3)) for n in range(600)]
+    windows = [(n, 1, items[n % 10][2] ^ flip) for n, flip in enumerate(flips)]
     found = near_fingerprints(
         spark.createDataFrame(windows, "window int, size int, fingerprint long"),
         spark.createDataFrame(items, "item int, size int, fingerprint long"),

@@ -1,4 +1,3 @@
-import math
 import random
 import zlib
 
@@ -14,6 +13,7 @@ from tests.helpers import tuples
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
 PIECES = [bytes([value]) for value in range(256)] + [b" a", b"ab", b" aba", b"bab", "é".encode()]
+TRIE = PieceTrie.build(PIECES)
 LABELLED = "text string, lang string"
 
 
@@ -44,7 +44,7 @@ def model(spark):
 
 def test_a_likelihood_is_the_sum_over_all_segmentations_of_the_text(probabilities):
     texts = {"Abab, éa!\nabab": " abab éa abab", "b2b": " b b", "": "", None: ""}
-    found = text_log_likelihoods(pa.array(list(texts)), PieceTrie.build(PIECES), np.log(probabilities))
+    found = text_log_likelihoods(pa.array(list(texts)), TRIE, np.log(probabilities))
     for row, normalised in zip(found, texts.values()):
         total = sum(probabilities[cut].prod(axis=0) for cut in segmentations(normalised.encode()))
         assert row == pytest.approx(np.log(total), rel=1e-6)
@@ -53,10 +53,10 @@ def test_a_likelihood_is_the_sum_over_all_segmentations_of_the_text(probabilitie
 def test_expected_counts_weigh_every_segmentation(probabilities):
     words, columns, weights = [" abab", " abab", " ébab"], np.array([0, 1, 1]), np.array([3, 1, 2])
     found, expected = np.zeros((2, len(PIECES), 2))
-    lattice = Lattice(pa.array(words), PieceTrie.build(PIECES))
+    lattice = Lattice(pa.array(words), TRIE)
     lattice.add_expected_counts(found, np.log(probabilities), columns, weights)
     for word, column, weight in zip(words, columns, weights):
-        cuts = [(cut, math.prod(probabilities[cut, column])) for cut in segmentations(word.encode())]
+        cuts = [(cut, probabilities[cut, column].prod()) for cut in segmentations(word.encode())]
         for cut, likelihood in cuts:
             np.add.at(expected[:, column], cut, weight * likelihood / sum(p for _, p in cuts))
     assert found == pytest.approx(expected)

@@ -60,7 +60,8 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, max_distance):
     prints = {12345678 << 20 ^ sum(rng.sample(unsteady, rng.randint(1, 9))) for _ in range(900)}
     rows = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
     edges = tuples(link_fingerprints(rows, max_distance, bucket_size=1))
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
     assert smallest_reachable(prints, edges) == smallest_reachable(prints, close)
 
 

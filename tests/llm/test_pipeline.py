@@ -58,7 +58,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert texts == CLEAN | {500: long}
     assert CARD not in changed and len(changed) == len(PERSONAL[400])
     pieces = pack(spark, docs, corpus).groupBy("doc_id", "doc_tokens").agg(F.sum("length"))
-    assert [(n,) for n, tokens, packed in tuples(pieces, "*") if tokens == packed] == tuples(docs, "doc_id")
+    whole = [(doc_id,) for doc_id, tokens, packed in tuples(pieces, "*") if tokens == packed]
+    assert whole == tuples(docs, "doc_id")
 
 
 def test_a_whole_run_packs_the_documents_that_stay(spark, corpus):

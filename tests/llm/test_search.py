@@ -41,8 +41,8 @@ def test_the_sample_matches_comparing_all_pairs(spark, sample):
 @pytest.mark.parametrize(("largest", "cell_bits"), [(2, 1), (100, 4), (2**30, 6), (2**62, 8)])
 def test_many_pages_and_blocks_match_comparing_all_pairs(spark, largest, cell_bits):
     rng = random.Random(largest)
-    lengths = [0, 3, *[6] * 10]
-    rows = {n: [rng.randint(-largest, largest) for _ in range(rng.choice(lengths))] for n in range(200)}
+    lengths = rng.choices([0, 3, 6], weights=[1, 1, 10], k=200)
+    rows = dict(enumerate([rng.randint(-largest, largest) for _ in range(n)] for n in lengths))
     rows |= dict.fromkeys(range(200, 300), [largest, 1, 0, -1, 0, 1])
     everything = with_clashing_columns(vectors(spark, rows.items()), "page", "group", "score")
     pages = build_approximation_file(everything, cell_bits, page_rows=64)

@@ -42,7 +42,8 @@ def test_payloads_are_stored_once_and_all_come_back(spark, tmp_path, no_broadcas
     assert stored.where("payload IS NULL").count() == 20
     assert stored.select("record_id").distinct().count() == len(PAGES)
     originals = {6: 5} | dict.fromkeys(range(12, 31), 11)
-    assert tuples(warc.resolve_revisits(stored), "page_id", "payload", "original_page_id") == sorted(
+    resolved = warc.resolve_revisits(stored)
+    assert tuples(resolved, "page_id", "payload", "original_page_id") == sorted(
         (n, (html or "").encode(), originals.get(n)) for n, _, html in PAGES
     )
 
