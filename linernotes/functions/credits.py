@@ -5,7 +5,7 @@ each have two. Its *artists* are the different people named: distinct, non-empty
 """
 
 import re
-import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -44,19 +44,21 @@ def lead_artist(credit: Column | str, separator: str = SEPARATOR) -> Column:
     return F.substring_index(credit, separator, 1)
 
 
-def name_key(name: Column | str) -> Column:
-    """A name without its differences of Unicode form, case and outer spaces.
+def tidy_name(name: str) -> Column:
+    """A name in composed Unicode form and without outer spaces. Apply it to distinct names."""
+    return F.trim(F.coalesce(_beyond_ascii(name, lambda names: names.str.normalize("NFC")), name))
 
-    Spark has no Unicode normalisation, so this runs in Python: apply it to distinct names.
-    """
 
-    @F.pandas_udf("string")
-    def fold(names: pd.Series) -> pd.Series:
-        return names.map(
-            lambda text: unicodedata.normalize("NFC", text).lower().strip(" "), na_action="ignore"
-        )
+def name_key(name: str) -> Column:
+    """A ``tidy_name`` in lower case, equal for all spellings of one name."""
+    folded = _beyond_ascii(name, lambda names: names.str.normalize("NFC").str.lower())
+    return F.trim(F.coalesce(folded, F.lower(name)))
 
-    return fold(name)
+
+def _beyond_ascii(name: str, change: Callable[[pd.Series], pd.Series]) -> Column:
+    """Null for an ASCII name. Others go to Python, because Spark has no Unicode normalisation."""
+    is_ascii = F.octet_length(name) == F.length(name)
+    return F.pandas_udf(change, "string")(F.when(~is_ascii, F.col(name)))
 
 
 def base_title(title: Column | str) -> Column:

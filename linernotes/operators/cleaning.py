@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.credits import SEPARATOR, credited_artists, members
-from linernotes.operators.artists import name_variants, per_artist
-from linernotes.operators.skew import attach
+from linernotes.functions.credits import SEPARATOR, credited_artists, members, name_key, tidy_name
+from linernotes.operators.artists import per_artist
+from linernotes.operators.skew import Lookup, attach, hot_key_finders
 from linernotes.operators.validation import range_limits
 from linernotes.schemas import LISTING_COLUMNS, NUMERIC_COLUMNS
+from linernotes.sources.scratch import checkpoint
 
 # A shorter label that is one edit away from a genre is more likely another word than a typo.
 _MIN_TYPO_LENGTH = 5
@@ -34,7 +35,7 @@ def genre_corrections(listings: DataFrame, genres: DataFrame) -> DataFrame:
     known = genres.select(
         F.col("track_genre").alias("known_genre"), _letters("track_genre").alias("known_letters")
     ).withColumn("edit_key", F.explode(_edit_keys("known_letters")))
-    unknown = (
+    unknown = checkpoint(
         listings.where(F.isnotnull("track_genre"))
         .groupBy("track_genre")
         .agg(F.count("*").alias("listing_count"))
@@ -57,19 +58,37 @@ def genre_corrections(listings: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
-def _credit_corrections(listings: DataFrame) -> DataFrame:
-    """The credits that use a rarer spelling of a name, each with its ``respelt_credit``."""
-    rarer = (
-        name_variants(listings)
-        .where(F.col("spelling") != F.col("preferred_spelling"))
-        .select(F.col("spelling").alias("artist"), "preferred_spelling")
+def _name_corrections(credits: DataFrame) -> DataFrame:
+    """Each ``artist`` of some counted credits that has another ``preferred_spelling``.
+
+    That is the most listed form of the name once outer spaces and Unicode form are put right. In a
+    tie, the form that is more often written without such a fault wins, and then the smaller one.
+    """
+    spellings = checkpoint(
+        per_artist(credits)
+        .groupBy("artist")
+        .agg(F.sum("count").alias("count"))
+        .withColumns({"tidy": tidy_name("artist"), "name_key": name_key("artist")})
     )
+    preferred = (
+        spellings.groupBy("name_key", "tidy")
+        .agg(F.expr("struct(-sum(count), -sum(if(artist = tidy, count, 0)), tidy) AS rank"))
+        .groupBy("name_key")
+        .agg(F.min_by("tidy", "rank").alias("preferred_spelling"))
+    )
+    corrected = attach(spellings, preferred, ["name_key"]).where("artist != preferred_spelling")
+    return corrected.select("artist", "preferred_spelling")
+
+
+def _credit_corrections(listings: DataFrame) -> DataFrame:
+    """The credits that use a rarer or untidy spelling of a name, with their ``respelt_credit``."""
+    credits = checkpoint(listings.groupBy("artists").count())
     replacements = F.map_from_entries(F.collect_set(F.struct("artist", "preferred_spelling")))
     respelt = F.transform(
         members("artists"), lambda name: F.coalesce(F.try_element_at("replacements", name), name)
     )
     return (
-        attach(per_artist(listings), rarer, ["artist"], "inner")
+        attach(per_artist(credits), _name_corrections(credits), ["artist"], "inner")
         .groupBy("artists")
         .agg(replacements.alias("replacements"))
         .select("artists", F.array_join(respelt, SEPARATOR).alias("respelt_credit"))
@@ -90,9 +109,10 @@ def _within(name: str, lowest: float | None, highest: float | None) -> Column:
 def clean_listings(listings: DataFrame, genres: DataFrame, rules: DataFrame) -> DataFrame:
     """The listings made ready for analysis, each with the names of its ``repaired_columns``.
 
-    Rows that differ only in ``number`` become the first of them, with their ``copy_count``.
-    Genres and artists get their usual spelling, and a credit names each artist once. Empty
-    titles and credits, NaN and numbers outside their documented range become null.
+    Genres and artists get their usual spelling, never with outer spaces, and a credit names each
+    artist once. Empty titles and credits, NaN and numbers outside their documented range become
+    null. Rows that then differ only in ``number`` become the first of them, with their
+    ``copy_count`` and the columns that were repaired in any of them.
     """
     labels = genre_corrections(listings, genres).select("track_genre", "suggested_genre")
     credit = F.array_join(credited_artists(F.coalesce("respelt_credit", "artists")), SEPARATOR)
@@ -106,16 +126,19 @@ def clean_listings(listings: DataFrame, genres: DataFrame, rules: DataFrame) ->
     for name in NUMERIC_COLUMNS:
         repairs[name] = _within(name, *limits.get(name, (None, None)))
 
-    changed = [F.when(~repairs[name].eqNullSafe(F.col(name)), name) for name in sorted(repairs)]
-    relabelled = attach(listings, labels, ["track_genre"])
-    distinct = (
-        attach(relabelled, _credit_corrections(listings), ["artists"])
-        .groupBy(*LISTING_COLUMNS, "suggested_genre", "respelt_credit")
-        .agg(F.min("number").alias("number"), F.count("*").alias("copy_count"))
-    )
-    return distinct.select(
-        "number",
-        *[repairs.get(name, F.col(name)).alias(name) for name in LISTING_COLUMNS],
-        "copy_count",
-        F.array_compact(F.array(*changed)).alias("repaired_columns"),
+    hot_genres, hot_credits = hot_key_finders(listings, ["track_genre"], ["artists"])
+    relabelled = Lookup(labels, ["track_genre"]).attach_to(listings, hot=hot_genres)
+    credits = Lookup(_credit_corrections(listings), ["artists"])
+    changed = [
+        F.when(F.bool_or(~repairs[name].eqNullSafe(F.col(name))), name) for name in sorted(repairs)
+    ]
+    return (
+        credits.attach_to(relabelled, hot=hot_credits)
+        .groupBy(*[repairs.get(name, F.col(name)).alias(name) for name in LISTING_COLUMNS])
+        .agg(
+            F.min("number").alias("number"),
+            F.count("*").alias("copy_count"),
+            F.array_compact(F.array(*changed)).alias("repaired_columns"),
+        )
+        .select("number", *LISTING_COLUMNS, "copy_count", "repaired_columns")
     )

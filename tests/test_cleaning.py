@@ -3,6 +3,8 @@
 import math
 
 from linernotes.plans import ingest, profiles
+from linernotes.schemas import LISTING_COLUMNS
+from linernotes.sources.catalogue import read_tracks
 from tests.helpers import records, tuples, write_catalogue
 
 GENRES = [{"track_genre": name} for name in ("hip-hop", "trip-hop", "pop", "samba", "mamba")]
@@ -44,6 +46,30 @@ def test_cleaning_repairs_values_and_says_which(spark, tmp_path):
     ]
 
 
+def test_no_name_gains_a_stray_space_or_a_decomposed_letter(spark, tmp_path):
+    credits = {"Bo": "Bo", " BO ": "Bo", "Cy ; ": "Cy", "Zoe\u0308": "Zoë", " Al": "Al", "Al": "Al"}
+    tracks = [{"artists": credit, "popularity": n} for n, credit in enumerate([*credits, " Al"])]
+    cleaned = ingest.clean_catalogue(spark, write_catalogue(tmp_path, tracks=tracks))
+    assert tuples(cleaned, "number", "artists") == list(enumerate([*credits.values(), "Al"]))
+
+
+def test_rows_that_repairs_make_equal_become_one(spark, tmp_path):
+    rows = [("pop", "Al"), ("Pop", "Al"), ("pop", "Al;"), ("pop", "Bo")]
+    tracks = records("track_genre artists", *rows)
+    cleaned = ingest.clean_catalogue(spark, write_catalogue(tmp_path, tracks=tracks, genres=GENRES))
+    assert tuples(cleaned, "number", "copy_count", "repaired_columns") == [
+        (0, 3, ["artists", "track_genre"]),
+        (3, 1, []),
+    ]
+
+
+def test_a_clean_catalogue_has_no_twins_and_accounts_for_every_row(spark, catalogue):
+    cleaned = ingest.clean_catalogue(spark, catalogue)
+    assert cleaned.select(*LISTING_COLUMNS).distinct().count() == cleaned.count()
+    assert cleaned.groupBy().sum("copy_count").first()[0] == read_tracks(spark, catalogue).count()
+    assert cleaned.where("artists RLIKE '(^|;) | (;|$)'").isEmpty()
+
+
 def test_nan_is_missing_but_empty_text_is_not(spark, tmp_path):
     tracks = records("tempo album_name", (math.nan, ""), (None, "Hits"), (90.0, None))
     patterns = profiles.missing_value_patterns(spark, write_catalogue(tmp_path, tracks=tracks))
