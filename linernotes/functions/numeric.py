@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 BANDS = ("low", "mid", "high")
 MID_TEMPO = (100, 120)
 
-# The names of a correlation, ascending, and the sizes from which it is called weak and strong.
-EFFECTS = ("strong_negative", "weak_negative", "neutral", "weak_positive", "strong_positive")
+# The sizes from which a correlation is called weak and strong.
 WEAK_CORRELATION = 0.05
 STRONG_CORRELATION = 0.25
 
+_SIMPSON_STEPS = 1000
+
 
 def quoted(name: str) -> str:
     """A column name in the form that SQL text needs."""
@@ -58,6 +59,33 @@ def effect_label(
 
     It is ``neutral`` from ``-weak`` up to, but not including, ``weak``, and when it is unknown.
     """
-    passed = [correlation > -strong, *(correlation >= limit for limit in (-weak, weak, strong))]
-    label = F.get(F.lit(list(EFFECTS)), sum(step.cast("int") for step in passed))
-    return F.coalesce(F.when(~F.isnan(correlation), label), F.lit("neutral"))
+    return (
+        F.when(correlation.isNull() | F.isnan(correlation), "neutral")
+        .when(correlation <= -strong, "strong_negative")
+        .when(correlation < -weak, "weak_negative")
+        .when(correlation < weak, "neutral")
+        .when(correlation < strong, "weak_positive")
+        .otherwise("strong_positive")
+    )
+
+
+def f_test_p_value(f_statistic: Column, effect_df: Column, error_df: Column) -> Column:
+    """The chance of an F statistic at least this large, for one or two effect degrees of freedom.
+
+    As a function of the angle whose squared tangent is ``F * effect_df / error_df``, the density is
+    a power of the sine times a power of the cosine, which Simpson's rule sums to about nine
+    decimals. The square of a t statistic is an F statistic with one effect degree of freedom.
+    """
+
+    def area_from(start: Column) -> Column:
+        width = F.least(math.pi / 2 - start, 10 / F.sqrt(error_df)) / _SIMPSON_STEPS
+
+        def add(total: Column, step: Column) -> Column:
+            angle = start + step * width
+            weight = F.when(step.isin(0, _SIMPSON_STEPS), 1).otherwise(2 + 2 * (step % 2))
+            return total + weight * F.sin(angle) ** (effect_df - 1) * F.cos(angle) ** (error_df - 1)
+
+        return width * F.aggregate(F.sequence(F.lit(0), F.lit(_SIMPSON_STEPS)), F.lit(0.0), add)
+
+    observed = F.atan(F.sqrt(f_statistic * effect_df / error_df))
+    return F.when(f_statistic.isNotNull(), area_from(observed) / area_from(F.lit(0.0)))

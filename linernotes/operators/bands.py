@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import variance
-from linernotes.functions.numeric import BANDS, MID_TEMPO, band
+from linernotes.functions.numeric import BANDS, MID_TEMPO, band, f_test_p_value
+
+SIGNIFICANCE_LEVEL = 0.05
 
 
 def _bands_per_group(
@@ -78,12 +80,21 @@ def best_bands(
 
 
 def band_significance(
-    df: DataFrame, group: str, banded: str, metric: str, middle: tuple[float, float] = MID_TEMPO
+    df: DataFrame,
+    group: str,
+    banded: str,
+    metric: str,
+    middle: tuple[float, float] = MID_TEMPO,
+    level: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
-    """Per group: a one-way analysis of variance of a non-null metric across the bands.
+    """Per group: whether its best band of a non-null metric stands out by more than chance.
 
-    ``f_statistic`` is near 1 where bands differ only by chance, and null without two bands or
-    any variation within them. ``explained_share`` is the part of the variation due to the bands.
+    A one-way analysis of variance asks whether the bands differ at all: ``f_statistic`` with
+    ``band_df`` and ``error_df`` degrees of freedom gives ``p_value``, and ``explained_share`` is
+    the part of the variation due to the bands. A two-sided t-test on the pooled variance then asks
+    whether the ``lead`` of the best band over the runner-up is real. ``is_significant`` says that
+    both p-values are under ``level``. Without two bands, or any variation within them, the tests
+    are null and it is false.
     """
     count, in_group = F.col("band_count"), Window.partitionBy(group)
     group_mean = F.sum("band_sum").over(in_group) / F.sum(count).over(in_group)
@@ -97,12 +108,27 @@ def band_significance(
         )
         .withColumn("between", count * (F.col("band_mean") - group_mean) ** 2)
     )
-    between, within, band_total = F.sum("between"), F.sum("within"), F.count("*")
-    f_statistic = F.try_divide(between * (F.sum(count) - band_total), within * (band_total - 1))
-    merit = F.struct("band_mean", -F.array_position(F.lit(list(BANDS)), F.col("band")))
-    return bands.groupBy(group).agg(
+    between, within = F.sum("between"), F.sum("within")
+    band_df, error_df = F.count("*") - 1, F.sum(count) - F.count("*")
+    place = F.array_position(F.lit(list(BANDS)), F.col("band"))
+    ranked = F.collect_list(F.struct(-F.col("band_mean"), place, "band", "band_mean", count))
+    best, second = (F.get(F.sort_array(ranked), rank) for rank in (0, 1))
+    lead_variance = F.try_divide(within, error_df) * (1 / best.band_count + 1 / second.band_count)
+    tested = bands.groupBy(group).agg(
         F.sum(count).alias("group_count"),
-        F.max_by("band", merit).alias("best_band"),
-        f_statistic.alias("f_statistic"),
+        best.band.alias("best_band"),
+        F.try_divide(between * error_df, within * band_df).alias("f_statistic"),
         F.try_divide(between, between + within).alias("explained_share"),
+        band_df.alias("band_df"),
+        error_df.alias("error_df"),
+        second.band.alias("runner_up_band"),
+        (best.band_mean - second.band_mean).alias("lead"),
+        F.sqrt(lead_variance).alias("lead_standard_error"),
     )
+    t_statistic = F.try_divide("lead", "lead_standard_error")
+    p_values = {
+        "p_value": f_test_p_value(F.col("f_statistic"), F.col("band_df"), F.col("error_df")),
+        "lead_p_value": f_test_p_value(t_statistic**2, F.lit(1), F.col("error_df")),
+    }
+    stands_out = (F.col("p_value") < level) & (F.col("lead_p_value") < level)
+    return tested.withColumns(p_values).withColumn("is_significant", stands_out.eqNullSafe(True))

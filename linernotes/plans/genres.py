@@ -44,10 +44,14 @@ def best_tempo_band_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tempo_effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tempo_effect_significance(
+    spark: SparkSession, data_dir: str, level: float = bands.SIGNIFICANCE_LEVEL
+) -> DataFrame:
     """Test in every genre whether its best range of tempo stands out by more than chance.
 
-    A track counts once per genre, and only if its popularity and tempo are known.
+    A track counts once per genre, and only if its popularity and tempo are known. A sweet spot
+    ``is_significant`` if the ranges differ at all (``p_value``) and the best one's ``lead`` over
+    the runner-up is real (``lead_p_value``), both at the given ``level``.
     """
     usable = (
         read_tracks(spark, data_dir)
@@ -56,8 +60,13 @@ def tempo_effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(finite("tempo") > 0)
     )
     tracks = first_per_key(usable, LISTING_KEY)
-    return bands.band_significance(tracks, "track_genre", "tempo", "popularity").withColumnsRenamed(
-        {"group_count": "track_count", "best_band": "best_tempo_range"}
+    tested = bands.band_significance(tracks, "track_genre", "tempo", "popularity", level=level)
+    return tested.withColumnsRenamed(
+        {
+            "group_count": "track_count",
+            "best_band": "best_tempo_range",
+            "runner_up_band": "runner_up_range",
+        }
     )
 
 

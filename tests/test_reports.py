@@ -180,10 +180,39 @@ def test_analysis_of_variance_needs_two_bands_that_vary_within(table):
         *[("real", 90.0, 1), ("real", 90.0, 3), ("real", 130.0, 7), ("real", 130.0, 9)],
         *[("one band", 90.0, 1), ("one band", 90.0, 3), ("tied", 110.0, 5), ("tied", 130.0, 5)],
     )
-    assert tuples(bands.band_significance(rows, "track_genre", "tempo", "popularity")) == [
-        ("one band", 2, "low", None, 0.0),
-        ("real", 4, "high", 18.0, 0.9),
-        ("tied", 2, "mid", None, None),
+    tested = bands.band_significance(rows, "track_genre", "tempo", "popularity")
+    assert tuples(tested, *tested.columns[:8]) == [
+        ("one band", 2, "low", None, 0.0, 0, 1, None),
+        ("real", 4, "high", 18.0, 0.9, 1, 2, "low"),
+        ("tied", 2, "mid", None, None, 1, 0, "high"),
+    ]
+    # With two degrees of freedom, the chance of a larger t is 1 - t / sqrt(2 + t ** 2).
+    chance = pytest.approx(1 - (18 / 20) ** 0.5, abs=1e-9)
+    assert tuples(tested, "track_genre", "p_value", "lead_p_value", "is_significant") == [
+        ("one band", None, None, False),
+        ("real", chance, chance, False),
+        ("tied", None, None, False),
+    ]
+
+
+def test_only_a_range_that_beats_both_others_is_a_sweet_spot(table):
+    lifts = {"flat": (0, 0, 0), "planted": (0, 10, 0), "shared lead": (10, 10, 0)}
+    rows = table(
+        "track_genre tempo popularity",
+        *[
+            (genre, tempo, 40 + lift + noise)
+            for genre, own in lifts.items()
+            for tempo, lift in zip((90.0, 110.0, 130.0), own)
+            for noise in (-2, 0, 2)
+        ],
+    )
+    tested = bands.band_significance(rows, "track_genre", "tempo", "popularity")
+    # F is 100 / 4 with 2 and 6 degrees of freedom, whose tail is (1 + 2 * F / 6) ** -3.
+    chance = pytest.approx((1 + 25 / 3) ** -3, abs=1e-9)
+    assert tuples(tested, "track_genre", "p_value", "lead", "is_significant") == [
+        ("flat", 1, 0, False),
+        ("planted", chance, 10, True),
+        ("shared lead", chance, 0, False),
     ]
 
 
