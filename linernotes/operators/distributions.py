@@ -25,11 +25,16 @@ _BUCKETS_PER_DOUBLING = 64
 _EXPONENT_SHIFT = 1100
 
 
+def _bucket() -> Column:
+    """A number that never falls as ``value`` rises, infinities included; null for null and NaN."""
+    doublings = F.least(F.log2(F.abs("value")), F.lit(_EXPONENT_SHIFT)) + _EXPONENT_SHIFT
+    steps = F.signum("value") * F.floor(doublings * _BUCKETS_PER_DOUBLING)
+    return F.when(~F.isnan("value"), steps).cast("int")
+
+
 def _with_bucket(values: DataFrame) -> DataFrame:
-    """Rows that have a ``value``, with a ``bucket`` number that never falls as the value rises."""
-    steps = F.floor((F.log2(F.abs("value")) + _EXPONENT_SHIFT) * _BUCKETS_PER_DOUBLING)
-    bucket = F.zeroifnull(F.signum("value") * steps).cast("int")
-    return values.where(F.isnotnull("value")).withColumn("bucket", bucket)
+    """The rows that have a ``value``, with its ``bucket``."""
+    return values.where(F.isnotnull("value")).withColumn("bucket", _bucket())
 
 
 def _accumulate_buckets(
@@ -106,6 +111,68 @@ def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return complete.withColumn("iqr", F.col("q3") - F.col("q1"))
 
 
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_index`` that has rows: nulls, count, mean, deviation, range and quartiles.
+
+    Each quartile is the smallest value with at least its share of the values at or below it. NaN
+    counts as the largest value and carries into mean and deviation; quartiles leave it out. The
+    moments are pooled from those of the buckets, so they take no pass of their own.
+    """
+    values = melt(df, columns).withColumn("bucket", _bucket())
+    n, in_column = F.col("n"), Window.partitionBy("column_index")
+    ranked = F.when(F.isnotnull("bucket"), n)
+    ranks = {
+        name: F.ceil(share * F.sum(ranked).over(in_column))
+        - (F.sum(ranked).over(in_column.orderBy("bucket")) - ranked)
+        for name, share in QUARTILES.items()
+    }
+    offset = F.try_divide("sum", n) - F.try_divide(*[F.sum(c).over(in_column) for c in ("sum", n)])
+    squares = F.sum(n * (F.col("variance") + F.col("offset") ** 2))
+    summary = checkpoint(
+        values.groupBy("column_index", "bucket")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("value").alias("n"),
+            F.var_pop("value").alias("variance"),
+            *[total("value").alias(total.__name__) for total in (F.sum, F.min, F.max)],
+        )
+        .withColumns({**ranks, "offset": offset})
+        .groupBy("column_index")
+        .agg(
+            F.sum(F.col("rows") - n).alias("null_count"),
+            F.sum(n).alias("value_count"),
+            F.try_divide(F.sum("sum"), F.sum(n)).alias("mean"),
+            F.when(F.sum(n) > 1, F.sqrt(squares / (F.sum(n) - 1))).alias("stddev"),
+            F.min("min").alias("min_value"),
+            F.max("max").alias("max_value"),
+            # The bucket that holds each quartile, and the quartile's rank within it.
+            *[
+                F.max(F.when(F.col(name).between(1, n), F.col(part))).alias(f"{name}_{role}")
+                for name in QUARTILES
+                for role, part in (("bucket", "bucket"), ("rank", name))
+            ],
+        )
+    )
+    upto = F.sum("count").over(Window.partitionBy("column_index", "bucket").orderBy("value"))
+    quartiles = (
+        values.join(F.broadcast(summary), "column_index")
+        .where(F.col("bucket").isin([F.col(f"{name}_bucket") for name in QUARTILES]))
+        .groupBy("column_index", "bucket", "value")
+        .count()
+        .withColumn("upto", upto)
+        .join(F.broadcast(summary), "column_index")
+        .groupBy("column_index")
+        .agg(
+            *[
+                F.expr(f"min(if(bucket = {q}_bucket AND upto >= {q}_rank, value, null)) AS {q}")
+                for q in QUARTILES
+            ]
+        )
+    )
+    located = [f"{name}_{role}" for name in QUARTILES for role in ("bucket", "rank")]
+    return summary.drop(*located).join(F.broadcast(quartiles), "column_index", "left")
+
+
 def outliers(
     df: DataFrame, columns: Sequence[str], group: str, row_id: str, reach: float = 1.5
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, NumericType, StringType
 
 from linernotes.functions.numeric import finite
-from linernotes.operators.reshape import as_double, as_text, melt, name_columns, one_row_per_column
-from linernotes.operators.sketches import approximate_quartiles
+from linernotes.operators.distributions import describe_columns
+from linernotes.operators.reshape import as_text, melt, name_columns, one_row_per_column
 from linernotes.sources.scratch import checkpoint
 
 TOP_VALUES = 5
@@ -41,20 +41,13 @@ def _moments(value: Column | str) -> list[Column]:
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: nulls, count, mean, sample deviation, range and quartiles within 1% in rank.
+    """Per column: nulls, count, mean, sample deviation, range, exact quartiles and ``iqr``.
 
     NaN counts as the largest value and carries into mean and deviation; quartiles leave it out.
-    Moments and sketches each get a scan: in one aggregate, the sketches would keep the moments
-    out of generated code, which costs more than reading the columns twice.
     """
-    moments = (
-        melt(df, columns)
-        .groupBy("column_index")
-        .agg(F.count_if(F.isnull("value")).alias("null_count"), *_moments("value"))
-    )
-    complete = one_row_per_column(moments, columns, ["null_count", "value_count"])
-    quartiles = approximate_quartiles(df, columns, value=as_double).drop("value_count")
-    return complete.join(F.broadcast(quartiles), "column_name", "left")
+    counts = ["null_count", "value_count"]
+    complete = one_row_per_column(describe_columns(df, columns), columns, counts)
+    return complete.withColumn("iqr", F.col("q3") - F.col("q1"))
 
 
 def finite_profile(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

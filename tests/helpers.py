@@ -81,6 +81,16 @@ def json_lines(folder) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def documents_in(folder) -> dict[str, dict]:
+    """The JSON documents of a folder by name."""
+    return {file.stem: json.loads(file.read_bytes()) for file in Path(folder).glob("*.json")}
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file beneath a folder, with the time when it was written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def tuples(df, *columns) -> list[tuple]:
     """The rows of a DataFrame, or of some of its columns, in a fixed order."""
     return in_order(df.select(*columns or df.columns).toArrow())

@@ -11,8 +11,7 @@ import pytest
 from linernotes.operators import profiles as operators
 from linernotes.plans import profiles, updates
 from linernotes.schemas import LISTING_COLUMNS, NUMERIC_COLUMNS, STRING_COLUMNS
-from linernotes.sources.outputs import JsonDocuments
-from tests.helpers import database, tuples
+from tests.helpers import database, documents_in, tuples
 
 
 @pytest.fixture(params=["large", "awkward", "sparse"])
@@ -94,7 +93,7 @@ def test_numeric_columns_alone(spark, awkward):
 def test_each_document_holds_only_the_fields_of_its_kind(spark, awkward, tmp_path):
     output = tmp_path / "not" / "there" / "yet"
     profiles.profile_all_columns(spark, awkward, output, ["time_signature"], ["track_genre"])
-    documents = JsonDocuments(spark, output).read()
+    documents = documents_in(output)
     assert sorted(documents) == ["explicit", "time_signature", "track_genre"]
     assert documents["time_signature"]["mean"] is None
     assert "top_values" not in documents["time_signature"]
@@ -159,3 +158,14 @@ def test_weeks_are_answered_from_daily_summaries(spark, catalogue):
         assert_near_count(row.approx_albums, len(set(albums) - {None}))
         assert_near_rank(row.median_duration_ms, [d for d in durations if d is not None], 0.5, 0.02)
     assert not weeks
+
+
+def test_quartiles_are_exact_however_the_rows_are_partitioned(spark):
+    odd = "CASE id WHEN 0 THEN double('nan') WHEN 1 THEN double('-inf') ELSE double('inf') END"
+    for partitions in (1, 13):
+        table = spark.range(0, 20_000, 1, partitions).selectExpr("id - 4999 AS a", f"{odd} AS b")
+        profile = operators.numeric_profile(table, table.columns)
+        assert tuples(profile, "column_name", "q1", "median", "q3") == [
+            ("a", 0, 5000, 10_000),
+            ("b", *[float("inf")] * 3),
+        ]
