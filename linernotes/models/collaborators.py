@@ -29,6 +29,9 @@ _REACH = 0.3
 # Caps the weight of an axis on which all partners agree.
 _MIN_DISAGREEMENT = 0.001
 
+# Coordinates are rounded, so that the order of summation cannot break a tie between artists.
+_DECIMALS = 6
+
 
 def _projection(column: str, axis: int) -> Column:
     """A number from -2 to 2 that is random across values and axes, but fixed for each."""
@@ -74,7 +77,8 @@ def embed_artists(listings: DataFrame, graph: Graph) -> DataFrame:
     tastes = _tastes(listings)
     linked = _smoothed(tastes, graph)
     vector = F.coalesce("vector", F.concat("taste", F.array_repeat(F.lit(0.0), _SIGNATURE_AXES)))
-    weighted = F.zip_with(vector, F.lit(_axis_weights(linked, graph)), lambda v, w: v * w)
+    weights = F.lit(_axis_weights(linked, graph))
+    weighted = F.zip_with(vector, weights, lambda value, weight: F.round(value * weight, _DECIMALS))
     return tastes.join(linked, "node", "left").select(
         F.col("node").alias("id"), weighted.alias("vector")
     )

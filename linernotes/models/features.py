@@ -27,9 +27,9 @@ def _sound() -> dict[str, Column]:
     }
 
 
-def settled(value: float | None) -> float:
+def settled(value: float | None, digits: int = _SIGNIFICANT_DIGITS) -> float:
     """A learned number without its last, unreliable digits; 0 if nothing was learned."""
-    return float(f"{value or 0:.{_SIGNIFICANT_DIGITS}g}")
+    return float(f"{value or 0:.{digits}g}")
 
 
 def typical_sound(listings: DataFrame) -> dict[str, float]:

@@ -6,6 +6,9 @@
 3. It is sent to each region within a share of that radius, the *reach*, and searched for there.
 4. The closest finds of all regions are kept.
 
+Regions follow from the points and the region size alone. Partitions decide only which task does
+the work, never which neighbours are found.
+
 Points are nudged apart by a hash of their id, by far less than any distance that matters, so that
 a crowd of identical points is cut into regions like any other.
 """
@@ -23,26 +26,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.models.kdtree import closest, grow_tree, visited_leaves
-from linernotes.operators.skew import Lookup, shuffle_partitions
-from linernotes.sources.scratch import measured, stage
+from linernotes.operators.skew import Lookup, attach, shuffle_partitions
+from linernotes.sources.scratch import measured, release, stage
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-REGION_POINTS = 65_536
+# A task holds a region of up to about this many points, and as many visitors.
+REGION_POINTS = 16_384
 TREE_DEPTH = 9
 DEFAULT_REACH = 0.5
 
-# Few points are still cut into a region per core, but into none smaller than this.
-_MIN_REGION_POINTS = 1024
 _REGIONS_PER_TASK = 16
 _SAMPLES_PER_LEAF = 512
 _NUDGE = 1e-8
 
-# A point asks for ``wanted`` others, expects them within ``radius``, and lives in one region.
+# A point expects its neighbours within ``radius``, and is at home in one region.
 _POINT_SCHEMA = (
-    "region int, id string, vector array<double>, nudge double, "
-    "wanted bigint, radius double, is_home boolean"
+    "region int, id string, vector array<double>, nudge double, radius double, is_home boolean"
 )
 _FIND_SCHEMA = "id string, neighbour_id string, distance double"
 
@@ -72,34 +73,51 @@ def _enter_subregions(points: pa.Table, trees: pa.Table, depth: int, reach: floa
     return _with(points.take(row), region=first[row] + leaf, is_home=is_home)
 
 
-def _measure_radii(points: pa.Table) -> pa.Table:
-    """Give each point a radius that holds the others it wants; infinite if its region cannot."""
-    points = points.sort_by("id")
-    positions, wanted = _positions(points), points["wanted"].to_numpy()
-    radii = np.zeros(len(points))
-    asker, _, distance = closest(positions, positions, radii, wanted + 1)
+def _closest_allowed(residents: pa.Table, visitors: pa.Table, radii: np.ndarray, k: int):
+    """Up to ``k`` finds per visitor, leaving out itself and its ``excluded``.
+
+    Returns three arrays with an entry per find: visitor, resident and distance.
+    """
+    excluded = visitors["excluded"].combine_chunks()
+    counts = k + 1 + pc.list_value_length(excluded).fill_null(0).to_numpy()
+    asker, found, distance = closest(_positions(residents), _positions(visitors), radii, counts)
+
+    banning = np.concatenate([pc.list_parent_indices(excluded), np.arange(len(visitors))])
+    banned_ids = pa.chunked_array([excluded.flatten(), *visitors["id"].chunks])
+    banned = pc.index_in(banned_ids, residents["id"]).fill_null(len(residents)).to_numpy()
+    span = len(residents) + 1
+    allowed = np.flatnonzero(~np.isin(asker * span + found, banning * span + banned))
+
+    ranked = allowed[np.lexsort((found[allowed], distance[allowed], asker[allowed]))]
+    kept = ranked[np.arange(len(ranked)) - np.searchsorted(asker[ranked], asker[ranked]) < k]
+    return asker[kept], found[kept], distance[kept]
+
+
+def _measure_radii(points: pa.Table, k: int) -> pa.Table:
+    """Give each point a radius that holds ``k`` allowed others; infinite if its region cannot."""
+    points, radii = points.sort_by("id"), np.zeros(len(points))
+    asker, _, distance = _closest_allowed(points, points, radii, k)
     np.maximum.at(radii, asker, distance)
-    has_enough = np.bincount(asker, minlength=len(points)) > wanted
-    return _with(points, radius=np.where(has_enough, radii, np.inf))
-
-
-def _search(visits: pa.Table, reach: float) -> pa.Table:
-    """For each visitor of a region, the closest other points that are at home there."""
-    visits = visits.sort_by("id")
-    vectors, positions = _vectors(visits), _positions(visits)
-    wanted, radii, is_home = (visits[name].to_numpy() for name in ("wanted", "radius", "is_home"))
-    asker, resident, distance = closest(positions[is_home], positions, reach * radii, wanted + 1)
-    other = np.flatnonzero(is_home)[resident]
-    # A guest has enough finds within its radius at home, so farther ones need not be shuffled.
-    kept = (asker != other) & (is_home[asker] | (distance <= radii[asker]))
-    asker, other = asker[kept], other[kept]
-    return pa.table(
-        {
-            "id": visits["id"].take(asker),
-            "neighbour_id": visits["id"].take(other),
-            "distance": np.sqrt(sum((axis[asker] - axis[other]) ** 2 for axis in vectors.T)),
-        }
-    )
+    has_enough = np.bincount(asker, minlength=len(points)) == k
+    return _with(points.drop_columns("excluded"), radius=np.where(has_enough, radii, np.inf))
+
+
+def _search(share: pa.Table, k: int, reach: float) -> pa.Table:
+    """For each visitor in a share of a region, the ``k`` closest points that are at home there."""
+    share = share.sort_by("id")
+    visitors, residents = share.filter(share["asks"]), share.filter(pc.invert(share["asks"]))
+    asker = other = np.empty(0, int)
+    true_distance = np.empty(0)
+    if len(visitors) and len(residents):
+        radii, is_home = visitors["radius"].to_numpy(), visitors["is_home"].to_numpy()
+        asker, other, distance = _closest_allowed(residents, visitors, reach * radii, k)
+        # A guest has enough finds within its radius at home, so farther ones need not be shuffled.
+        kept = is_home[asker] | (distance <= radii[asker])
+        asker, other = asker[kept], other[kept]
+        offsets = _vectors(visitors)[asker] - _vectors(residents)[other]
+        true_distance = np.linalg.norm(offsets, axis=1)
+    ids = {"id": visitors["id"].take(asker), "neighbour_id": residents["id"].take(other)}
+    return pa.table(ids | {"distance": true_distance})
 
 
 class _Level(NamedTuple):
@@ -121,19 +139,17 @@ class NeighbourIndex:
             stage, points.select("id", "vector", nudge.alias("nudge")), count=F.count("*")
         )
         self.size = size["count"]
-        busy = min(shuffle_partitions(points), self.size // _MIN_REGION_POINTS)
-        self._depth = math.ceil(math.log2(max(1, busy, self.size / region_points)))
+        self._region_points = region_points
+        self._depth = math.ceil(math.log2(max(1, self.size / region_points)))
         self._partitions = max(shuffle_partitions(points), 2**self._depth // _REGIONS_PER_TASK)
         self._levels: list[_Level] = []
-        self.points = staged.selectExpr(
-            "0 AS region", "*", "0L AS wanted", "0d AS radius", "true AS is_home"
-        )
+        self.points = staged.selectExpr("0 AS region", "*", "0d AS radius", "true AS is_home")
         for above in range(0, self._depth, tree_depth):
-            if above:
-                self.points = stage(self.points)
             level = self._grow_level(above, min(tree_depth, self._depth - above))
             self._levels.append(level)
-            self.points = self._descend(self.points, level, reach=0)
+            self.points = stage(self._descend(self.points, level, reach=0))
+            release(staged)
+            staged = self.points
 
     def nearest(
         self, k: int, reach: float = DEFAULT_REACH, excluded: DataFrame | None = None
@@ -143,33 +159,65 @@ class NeighbourIndex:
         ``distance`` is always the true Euclidean distance. A lower ``reach`` is faster, but may
         pass over a neighbour for one a little farther away.
 
-        ``excluded`` holds pairs of ``id`` and ``neighbour_id`` that must not be returned. A point
-        looks for one more neighbour per such pair, so only points with many have to look far.
+        ``excluded`` holds pairs of ``id`` and ``neighbour_id`` that must not be returned.
+        """
+        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+        return (
+            self.candidates(k, reach, excluded)
+            .select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
+            .where(F.col("neighbour_rank") <= k)
+        )
+
+    def candidates(self, k: int, reach: float, excluded: DataFrame | None = None) -> DataFrame:
+        """What ``nearest`` chooses from: at most ``k`` rows for each region that a point visits.
+
+        An excluded pair travels only to the region of its neighbour, and is dropped there. The
+        visitors of a region are cut into shares of bounded size, each with a copy of its residents.
         """
-        points = self.points.withColumn("wanted", F.lit(k).cast("bigint"))
-        if excluded is not None:
-            points = (
-                points.join(excluded.groupBy("id").count(), "id", "left")
-                .withColumn("wanted", k + F.zeroifnull("count"))
-                .select(*points.columns)
-            )
-        visits = self._per_region(points, _measure_radii, _POINT_SCHEMA)
+        with_exclusions = self._exclusions_by_region(excluded)
+        homes = with_exclusions(self.points)
+        visits = self._per_group(homes, "region", lambda own: _measure_radii(own, k), _POINT_SCHEMA)
         visits = visits.withColumn("region", F.lit(0))
         for level in self._levels:
             visits = self._descend(visits, level, reach)
-        found = self._per_region(visits, lambda region: _search(region, reach), _FIND_SCHEMA)
-        if excluded is not None:
-            found = found.join(excluded, ["id", "neighbour_id"], "anti")
-        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-        ranked = found.select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
-        return ranked.where(F.col("neighbour_rank") <= k)
+        visits = stage(visits)
+
+        share_count = F.ceil(F.count("*") / self._region_points).alias("shares")
+        shares = Lookup(visits.groupBy("region").agg(share_count), ["region"])
+        visitors = shares.attach_to(with_exclusions(visits), "inner").selectExpr(
+            "*", "pmod(xxhash64(id, region), shares) AS share", "true AS asks"
+        )
+        residents = shares.attach_to(self.points, "inner").selectExpr(
+            "*", "explode(sequence(0, shares - 1)) AS share", "false AS asks"
+        )
+        members = visitors.unionByName(residents, allowMissingColumns=True)
+        # Multiplying by an odd number deals the shares of one region to different tasks.
+        group = F.col("region") + F.col("share") * (2 ** (self._depth + 1) + 1)
+        return self._per_group(
+            members.withColumn("group", group.cast("int")),
+            "group",
+            lambda share: _search(share, k, reach),
+            _FIND_SCHEMA,
+        )
+
+    def _exclusions_by_region(self, excluded: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds to each visit the residents that are ``excluded`` for it."""
+        if excluded is None:
+            return lambda visits: visits.withColumn("excluded", F.lit(None).cast("array<string>"))
+        homes = self.points.selectExpr("id AS neighbour_id", "region")
+        lists = stage(
+            attach(excluded, homes, ["neighbour_id"], "inner")
+            .groupBy("region", "id")
+            .agg(F.collect_set("neighbour_id").alias("excluded"))
+        )
+        return lambda visits: visits.join(lists, ["region", "id"], "left")
 
-    def _per_region(
-        self, points: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
+    def _per_group(
+        self, points: DataFrame, group: str, work: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Deal regions out evenly. The work is heavy for its bytes, so no tasks are coalesced."""
-        dealt = points.repartitionById(self._partitions, "region")
-        return dealt.groupBy("region").applyInArrow(work, schema)
+        """Deal groups out evenly. The work is heavy for its bytes, so no tasks are coalesced."""
+        dealt = points.repartitionById(self._partitions, group)
+        return dealt.groupBy(group).applyInArrow(work, schema)
 
     def _grow_level(self, above: int, depth: int) -> _Level:
         share = _SAMPLES_PER_LEAF * 2 ** (above + depth) / self.size

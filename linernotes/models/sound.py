@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import varies
 from linernotes.functions.numeric import all_finite, finite
+from linernotes.models.features import settled
 from linernotes.models.neighbours import DEFAULT_REACH, NeighbourIndex
 from linernotes.operators.reshape import first_per_key, melt
 from linernotes.schemas import AUDIO_FEATURES
-from linernotes.sources.scratch import checkpoint, stage
+from linernotes.sources.scratch import stage
 
-# K-means iterates over the finest grid with at most this many occupied cells, or else over the
-# coarsest. Widths are in standard deviations.
-MAX_GRID_CELLS = 200_000
-_CELL_WIDTHS = (1 / 1024, 1 / 16, 1 / 4, 1 / 2, 1)
+# Scales keep this many digits, so that the order of summation leaves no trace in them.
+_SCALE_DIGITS = 10
 
 
 def feature_scales(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -27,7 +26,11 @@ def feature_scales(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[fl
         .groupBy("column_index")
         .agg(F.avg("value"), F.when(varies("value"), F.stddev_pop("value")))
     )
-    return {features[at]: (mean, spread) for at, mean, spread in moments.collect() if spread}
+    return {
+        features[at]: (settled(mean, _SCALE_DIGITS), settled(spread, _SCALE_DIGITS))
+        for at, mean, spread in moments.collect()
+        if spread
+    }
 
 
 def standard_scores(scales: dict[str, tuple[float, float]], features: Sequence[str]) -> Column:
@@ -38,24 +41,10 @@ def standard_scores(scales: dict[str, tuple[float, float]], features: Sequence[s
     return F.array(*[scores.get(name, F.lit(0.0)) for name in features])
 
 
-def _grid_cells(points: DataFrame, axes: int, max_cells: int) -> DataFrame:
-    """Summarise all ``scores`` by the occupied cells of a grid: their mean and ``weight``."""
-    scores = [F.get("scores", axis) for axis in range(axes)]
-    grids = [F.xxhash64(*[F.floor(score / width) for score in scores]) for width in _CELL_WIDTHS]
-    sizes = points.agg(*map(F.approx_count_distinct, grids[:-1])).first()
-    grid = next((grid for grid, size in zip(grids, sizes) if size <= max_cells), grids[-1])
-    return points.groupBy(grid.alias("cell")).agg(
-        F.array(*map(F.avg, scores)).alias("scores"), F.count("*").alias("weight")
-    )
-
-
-def cluster_by_sound(
-    listings: DataFrame, k: int = 12, seed: int = 1, max_cells: int = MAX_GRID_CELLS
-) -> DataFrame:
+def cluster_by_sound(listings: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
     """Add each listing's k-means ``cluster_id``; null unless all its features are ``usable``.
 
-    Every listing weighs on the centres through its grid cell, and then joins the nearest one. The
-    listings are thus read four times, however many iterations the fit takes.
+    The centres are fitted on all usable listings, and each listing then joins the nearest one.
     """
     marked, usable = listings.withColumn("usable", all_finite(AUDIO_FEATURES)), F.col("usable")
     scales, axes = feature_scales(marked.where(usable), AUDIO_FEATURES), len(AUDIO_FEATURES)
@@ -64,12 +53,9 @@ def cluster_by_sound(
         return marked.withColumn("cluster_id", F.when(usable, 0))
     scores = F.when(usable, standard_scores(scales, AUDIO_FEATURES))
     points = marked.withColumn("scores", scores.otherwise(F.array_repeat(F.lit(0.0), axes)))
-    cells = checkpoint(_grid_cells(points.where(usable), axes, max_cells))
-
-    features = array_to_vector("scores")
-    learner = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, weightCol="weight")
-    model = learner.fit(cells.withColumn("features", features))
-    return model.transform(points.withColumn("features", features)).select(
+    points = points.withColumn("features", array_to_vector("scores"))
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(points.where(usable))
+    return model.transform(points).select(
         *marked.columns, F.when(usable, F.col("prediction")).alias("cluster_id")
     )
 

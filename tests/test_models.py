@@ -9,7 +9,7 @@ from linernotes.models.neighbours import NeighbourIndex
 from linernotes.plans import models
 from linernotes.schemas import AUDIO_FEATURES
 from linernotes.sources.catalogue import read_tracks
-from tests.helpers import database, listings, tuples, write_catalogue
+from tests.helpers import database, listings, settings, tuples, write_catalogue
 
 FEATURES = list(AUDIO_FEATURES)
 
@@ -130,8 +130,8 @@ def test_sound_clusters_are_tight_and_settled(spark, catalogue):
     assert_tight_and_settled(models.sound_clusters(spark, catalogue), catalogue)
 
 
-def test_clusters_from_the_coarsest_grid_are_tight_and_settled(spark, sample):
-    clustered = sound.cluster_by_sound(read_tracks(spark, sample), max_cells=0)
+def test_clusters_fitted_across_many_partitions_are_tight_and_settled(spark, sample):
+    clustered = sound.cluster_by_sound(read_tracks(spark, sample).repartition(8))
     assert_tight_and_settled(clustered, sample)
 
 
@@ -183,6 +183,16 @@ def test_regions_on_several_levels_find_neighbours_across_their_borders(spark):
     assert neighbour_recall(index.nearest(5, reach=1).toPandas(), ids, points) >= 0.999
 
 
+def test_many_regions_in_nine_dimensions_give_the_same_neighbours_on_any_cluster(spark):
+    points, found = np.random.default_rng(0).normal(size=(12_000, 9)), []
+    for partitions in ("1", "8"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            ids, index = index_of(spark, points, region_points=200)
+            found.append(tuples(index.nearest(5)))
+    assert found[0] == found[1]
+    assert neighbour_recall(pd.DataFrame(found[0]), ids, points) >= 0.9
+
+
 def test_a_crowd_of_identical_points_is_split_over_regions(spark):
     points = np.random.default_rng(0).normal(size=(9000, 9))
     points[::3] = 0.25
@@ -205,6 +215,13 @@ def test_a_point_that_excludes_nearly_all_others_finds_the_rest(spark):
     assert found.size().value_counts().to_dict() == {5: 2999, 3: 1}
 
 
+def test_a_hub_gets_few_candidates_from_each_region(spark):
+    ids, index = index_of(spark, np.random.default_rng(0).normal(size=(3000, 3)), region_points=400)
+    partners = spark.createDataFrame([("p0", other) for other in ids[1::2]], ["id", "neighbour_id"])
+    candidates = index.candidates(5, reach=1, excluded=partners).where("id = 'p0'")
+    assert 5 <= candidates.count() <= 5 * index.points.select("region").distinct().count()
+
+
 def scored(job, spark, data_dir) -> pd.DataFrame:
     tracks = tracks_of(data_dir)
     found = job(spark, data_dir).orderBy("number").toArrow().to_pandas()

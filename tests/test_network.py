@@ -4,12 +4,14 @@ import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from linernotes.plans import network
-from tests.helpers import database, tuples, write_catalogue
+from linernotes.sources.scratch import shared_folder
+from tests.helpers import database, settings, tuples, write_catalogue
 
 
 def people(credit: str | None) -> list[str]:
@@ -140,6 +142,22 @@ def test_everyone_is_suggested_five_strangers(spark, catalogue):
         assert len(suggested[artist]) == min(5, len(links) - 1 - len(partners))
 
 
+def test_suggestions_do_not_depend_on_the_number_of_partitions(spark, sample):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        alone = tuples(network.suggest_collaborators(spark, sample))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert tuples(network.suggest_collaborators(spark, sample)) == alone
+
+
+@pytest.mark.parametrize("job", [network.artist_components, network.artist_influence])
+def test_iterations_free_the_tables_that_they_no_longer_need(spark, tmp_path, job):
+    chain = write_catalogue(tmp_path, tracks=[{"artists": f"{n};{n + 1}"} for n in range(300)])
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("stage-*"))
+    assert job(spark, chain).count() == 301
+    assert len(set(scratch.glob("stage-*")) - before) <= 2
+
+
 def test_suggestions_recover_hidden_collaborations(spark, data_root, tmp_path):
     tracks = database(data_root / "sf0.1").sql("FROM tracks").to_arrow_table().to_pylist()
     duos = {tuple(names) for row in tracks if len(names := people(row["artists"])) == 2}
