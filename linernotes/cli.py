@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 
 from linernotes.jobs import JOBS
-from linernotes.plans.reporting import report_on_csv
+from linernotes.plans.publishing import publish, publish_table, report_on_csv
 from linernotes.session import build_session
 from linernotes.sources.catalogue import table_path
 from linernotes.sources.outputs import Table
@@ -51,10 +51,25 @@ def _run_job(args: argparse.Namespace) -> None:
 
 
 def _report(args: argparse.Namespace) -> None:
-    summary = report_on_csv(build_session(), args.csv_path, args.output, args.expected_rows)
+    spark, options = build_session(), _publishing_options(args)
+    summary = report_on_csv(spark, args.csv_path, args.output, args.expected_rows, **options)
     summary.show(truncate=False)
 
 
+def _publish(args: argparse.Namespace) -> None:
+    options = _publishing_options(args)
+    results = publish_table(build_session(), args.tracks_path, args.output, **options)
+    results.show(results.count(), truncate=False)
+
+
+def _publishing_options(args: argparse.Namespace) -> dict:
+    try:
+        inspect.signature(publish).bind(None, None, args.output, **dict(args.set))
+    except TypeError as error:
+        raise UsageError(str(error)) from error
+    return dict(args.set)
+
+
 def _import_records(args: argparse.Namespace) -> None:
     records = read_records(build_session(), args.csv_path)
     records.write.parquet(table_path(args.data_dir, "export_records"))
@@ -81,6 +96,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
+    def add_options(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument(
+            "--set",
+            action="append",
+            default=[],
+            type=_option,
+            metavar="NAME=VALUE",
+            help="a keyword argument of the job, such as k=20; may be repeated",
+        )
+
     command("list", _list_jobs, "show every job and what it is for")
 
     describe = command("describe", _describe_job, "explain the rows and options of one job")
@@ -92,19 +117,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="where the job keeps its own tables, JSON, model or state")
     run.add_argument("--save", help="also store the rows that the job returns as a table here")
     run.add_argument("--show", type=int, default=20, help="how many rows to print (default: 20)")
-    run.add_argument(
-        "--set",
-        action="append",
-        default=[],
-        type=_option,
-        metavar="NAME=VALUE",
-        help="a keyword argument of the job, such as k=20; may be repeated",
-    )
+    add_options(run)
 
     report = command("report", _report, "write all profiles and reports for CSV files")
     report.add_argument("csv_path", help="a CSV file of listings, or a folder of them")
     report.add_argument("output", help="the folder for listings, profiles and results")
     report.add_argument("--expected-rows", type=int, help="stop unless this many rows are loaded")
+    add_options(report)
+
+    issue = command("publish", _publish, "write all profiles and reports for a Parquet table")
+    issue.add_argument("tracks_path", help="a Parquet file or folder of listings")
+    issue.add_argument("output", help="the folder for profiles and results")
+    add_options(issue)
 
     cut = command("import", _import_records, "cut CSV files of any size into raw records")
     cut.add_argument("csv_path", help="a CSV file of listings, or a flat folder of them")

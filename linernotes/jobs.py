@@ -1,6 +1,8 @@
 """Every job by name. A job is a public function whose first arguments are ``spark, data_dir``."""
 
 import inspect
+from collections.abc import Callable
+from types import ModuleType
 
 from linernotes.plans import (
     artists,
@@ -9,21 +11,29 @@ from linernotes.plans import (
     models,
     network,
     profiles,
+    publishing,
     reporting,
     tracks,
     updates,
 )
 from linernotes.streaming import catalogue, feed
 
-_BATCH_MODULES = (ingest, profiles, reporting, tracks, artists, genres, updates, network, models)
+_REPORTING_MODULES = (ingest, profiles, reporting, publishing)
+_ANALYSIS_MODULES = (tracks, artists, genres, updates, network, models)
 _STREAMING_MODULES = (catalogue, feed)
 
-JOBS = {
-    name: function
-    for module in _BATCH_MODULES + _STREAMING_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The jobs that some modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(*_REPORTING_MODULES, *_ANALYSIS_MODULES, *_STREAMING_MODULES)

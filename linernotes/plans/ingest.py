@@ -12,7 +12,8 @@ from linernotes.sources.catalogue import (
     read_genres,
     read_tracks,
 )
-from linernotes.sources.outputs import JsonRecords, Table
+from linernotes.sources.outputs import Table
+from linernotes.sources.results import ResultFolder
 from linernotes.sources.scratch import output_folder, stage
 
 
@@ -101,8 +102,10 @@ def clean_catalogue(spark: SparkSession, data_dir: str, output: str | None = Non
 def export_tracks_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the catalogue as JSON records, replacing any earlier export, and read it back.
 
-    For consumers that cannot read Parquet. Each record has all 21 fields, nulls included, and the
-    returned rows equal the listings.
+    For consumers that cannot read Parquet, who find the records in the folder
+    ``<output>/tracks.json``. Each has all 21 fields, nulls included, and the returned rows equal
+    the listings.
     """
-    export = JsonRecords(spark, output_folder(spark, output, "export"))
-    return export.replace(read_tracks(spark, data_dir)).read()
+    folder = ResultFolder(spark, output_folder(spark, output, "export"))
+    folder.write_records("tracks.json", read_tracks(spark, data_dir))
+    return folder.read("tracks.json", LISTING_SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linernotes.operators import distributions, moments, profiles, sketches
 from linernotes.schemas import BOOLEAN_COLUMNS, LISTING_COLUMNS, NUMERIC_COLUMNS, STRING_COLUMNS
 from linernotes.sources.catalogue import read_tracks
-from linernotes.sources.outputs import JsonDocuments
+from linernotes.sources.results import ResultFolder
 from linernotes.sources.scratch import checkpoint, output_folder
 
 # The width of a histogram bin, in each column's own unit; scores from 0 to 1 get tenths.
@@ -23,23 +23,6 @@ BIN_WIDTHS = dict.fromkeys(NUMERIC_COLUMNS, 0.1) | {
 }
 
 
-def write_profiles(
-    listings: DataFrame,
-    output: str | None,
-    numeric: Sequence[str] = NUMERIC_COLUMNS,
-    string: Sequence[str] = STRING_COLUMNS,
-    boolean: Sequence[str] = BOOLEAN_COLUMNS,
-    **facts,
-) -> DataFrame:
-    """Profile the given columns, write ``<column>.json`` for each, and return the profile."""
-    spark = listings.sparkSession
-    profile = checkpoint(profiles.profile_columns(listings, numeric, string, boolean))
-    documents = profiles.profile_documents(profile)
-    folder = JsonDocuments(spark, output_folder(spark, output, "profiles"))
-    folder.replace(documents, rows_written=len(documents), **facts)
-    return profile
-
-
 def profile_all_columns(
     spark: SparkSession,
     data_dir: str,
@@ -52,9 +35,14 @@ def profile_all_columns(
 
     This is the first look at a new catalogue. One row per column: numeric ones get moments, range
     and quartiles, the others their distinct count and commonest values. The three lists choose the
-    columns.
+    columns, each of which gets ``<output>/<column>.json``.
     """
-    return write_profiles(read_tracks(spark, data_dir), output, numeric, string, boolean)
+    listings = read_tracks(spark, data_dir)
+    profile = checkpoint(profiles.profile_columns(listings, numeric, string, boolean))
+    folder = ResultFolder(spark, output_folder(spark, output, "profiles"))
+    for column, document in profiles.profile_documents(profile).items():
+        folder.write_document(f"{column}.json", document)
+    return profile
 
 
 def profile_numeric_columns(
@@ -62,8 +50,8 @@ def profile_numeric_columns(
 ) -> DataFrame:
     """Profile and save the numeric columns: nulls, mean, spread, range and quartiles.
 
-    One row per column. Quartiles are estimates, within 1% in rank; a single NaN shows up as a NaN
-    mean, so that it is not overlooked.
+    One row per column. Quartiles are values of the column, the same in every run; a single NaN
+    shows up as a NaN mean, so that it is not overlooked.
     """
     return profile_all_columns(spark, data_dir, output, string=(), boolean=()).drop("kind")
 

@@ -1,53 +1,48 @@
-"""The eight standard reports as jobs that write JSON, one by one or all from a CSV delivery.
+"""The eight standard reports as jobs, each of which writes ``<output>/<report>.json``.
 
 A job hands its ``thresholds`` on to the function of the same name in ``linernotes.reports``.
 """
 
-import logging
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linernotes.operators.breakthroughs import HitRule
-from linernotes.plans.profiles import write_profiles
 from linernotes.reports import REPORTS
-from linernotes.sources import deliveries
 from linernotes.sources.catalogue import read_tracks
-from linernotes.sources.files import fingerprint
-from linernotes.sources.outputs import JsonDocuments, JsonRecords, Output, Table
+from linernotes.sources.results import ResultFolder
 from linernotes.sources.scratch import checkpoint, output_folder
 
-log = logging.getLogger(__name__)
-
-_PROFILE_JOB = "profile_all_columns"
 _DOCUMENT_REPORT = "instrumental_vs_vocal_genres"
 
 
-def write_report(name: str, report: DataFrame, output: str, **facts) -> DataFrame:
-    """Write the named report as JSON and return the rows that were written.
+def report_arguments(name: str, thresholds: dict) -> dict:
+    """The keyword arguments of the named report for thresholds that are plain values."""
+    return {"rule": HitRule(**thresholds)} if name == "breakthrough_tracks" else thresholds
+
+
+def write_report(name: str, report: DataFrame, folder: ResultFolder, path: str, recipe=None) -> int:
+    """Write the named report as JSON, and return the number of its rows.
 
     Executors write the records, so a report may be of any size. The exception is the comparison
     of the two genre families, whose two rows make a single document.
     """
-    spark = report.sparkSession
     if name != _DOCUMENT_REPORT:
-        return JsonRecords(spark, output).replace(report, **facts).read()
-    report = checkpoint(report)
+        return folder.write_records(path, report, recipe)
     families = report.collect()
     fields = ("genre_count", "genres", "average_popularity")
     document = {row.family: {field: row[field] for field in fields} for row in families}
     document["conclusion"] = families[0].conclusion
-    JsonDocuments(spark, output).replace({name: document}, rows_written=len(families), **facts)
-    return report
+    return folder.write_document(path, document, recipe, len(families))
 
 
 def _report_on_catalogue(
     name: str, spark: SparkSession, data_dir: str, output: str | None, thresholds: dict
 ) -> DataFrame:
-    report = REPORTS[name](read_tracks(spark, data_dir), **thresholds)
-    return write_report(name, report, output_folder(spark, output, name))
+    report = REPORTS[name](read_tracks(spark, data_dir), **report_arguments(name, thresholds))
+    folder, path = ResultFolder(spark, output_folder(spark, output, name)), f"{name}.json"
+    if name == _DOCUMENT_REPORT:
+        report = checkpoint(report)
+    write_report(name, report, folder, path)
+    return report if name == _DOCUMENT_REPORT else folder.read(path, report.schema)
 
 
 def top_collaborations(
@@ -137,54 +132,3 @@ def instrumental_vs_vocal_genres(
     shared ``conclusion``.
     """
     return _report_on_catalogue("instrumental_vs_vocal_genres", spark, data_dir, output, thresholds)
-
-
-def report_on_csv(
-    spark: SparkSession, csv_path: str, output: str, expected_rows: int | None = None
-) -> DataFrame:
-    """Load CSV files, then write every column profile and all eight reports.
-
-    ``output`` gets ``listings``, ``profiles`` and ``results/<report>``. Each is committed on its
-    own along with a fingerprint of the input files, so a second run on the same files does only
-    what is still missing. With ``expected_rows``, a load of another size stops the run.
-
-    Returns one row per job: ``job_name``, ``input_rows`` and the ``record_count`` it wrote.
-    """
-    source = fingerprint(spark, csv_path)
-    table = Table(spark, f"{output}/listings")
-    is_loaded = table.facts.get("source") == source
-    if not is_loaded or expected_rows not in (None, table.facts["rows_written"]):
-        table.replace(deliveries.read_csv(spark, csv_path), expected_rows, source=source)
-    listings = table.read()
-
-    def run(job: str) -> int:
-        folder = f"{output}/profiles" if job == _PROFILE_JOB else f"{output}/results/{job}"
-        if Output(spark, folder).facts.get("source") == source:
-            log.info("%s is up to date", folder)
-        elif job == _PROFILE_JOB:
-            write_profiles(listings, folder, source=source)
-        else:
-            write_report(job, REPORTS[job](listings), folder, source=source)
-        return Output(spark, folder).facts["rows_written"]
-
-    # The jobs are independent, so their small final stages overlap instead of idling the cluster.
-    jobs = [_PROFILE_JOB, *REPORTS]
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(run), job) for job in jobs]
-    counts = F.map_from_arrays(F.lit(jobs), F.lit([finished.result() for finished in runs]))
-    return spark.tvf.explode(counts).selectExpr(
-        "key AS job_name",
-        f"bigint({table.facts['rows_written']}) AS input_rows",
-        "bigint(value) AS record_count",
-    )
-
-
-def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the raw delivery, profile it and write all eight reports; safe to stop and restart.
-
-    This is the job to schedule for each delivery. One row per step, with the rows it read and
-    wrote; ``report_on_csv`` describes the output folder.
-    """
-    output = output_folder(spark, output, "reports")
-    delivery = deliveries.deliver(spark, data_dir, f"{output}/delivery")
-    return report_on_csv(spark, delivery.current, output, delivery.facts["record_count"])

@@ -131,3 +131,15 @@ REPORTS = {
         instrumental_vs_vocal_genres,
     )
 }
+
+# The columns that tell the rows of each report apart.
+REPORT_KEYS = {
+    "top_collaborations": ["artists"],
+    "breakthrough_tracks": ["track_id"],
+    "tempo_sweet_spot": ["track_genre", "tempo_range"],
+    "explicit_effect_by_genre": ["track_genre"],
+    "longest_danceable_tracks": ["number"],
+    "valence_by_popularity_bin": ["popularity_bin"],
+    "consistent_artists": ["artists"],
+    "instrumental_vs_vocal_genres": ["family"],
+}

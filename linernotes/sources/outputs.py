@@ -1,21 +1,21 @@
-"""Stored results that change all at once: Parquet tables, JSON records and JSON documents.
+"""The tables, models and deliveries that jobs keep for themselves, which change all at once.
 
 Every write goes to a new numbered folder beneath the output path and counts only once its
 ``_COMMIT`` file exists::
 
-    results/v000001-5f0c2a9e/part-00000.json
-    results/v000001-5f0c2a9e/_COMMIT
+    listings/v000001-5f0c2a9e/part-00000.parquet
+    listings/v000001-5f0c2a9e/_COMMIT
 
 Readers follow the newest commit. A job that stops midway therefore leaves the old result, never
 a mix, and a table can be rewritten from its own contents. Nothing that an earlier run wrote is
-ever removed.
+ever removed. Results that are meant for other tools go to fixed paths instead; see ``results``.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,9 @@ _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
 _COMMIT = "_COMMIT"
 _PARTITION = "part"
 
+# An upsert merges no fewer stored parts than this at once.
+MERGE_AT_LEAST = 4
+
 
 class RowCountError(ValueError):
     """A write held another number of rows than expected, and was not committed."""
@@ -96,20 +99,13 @@ class Output:
 class Table(Output):
     """A Parquet table. A commit lists the folders, its *parts*, that together hold the rows."""
 
-    format = "parquet"
-    write_options: Mapping[str, str] = {}
-
     @property
     def parts(self) -> list[str]:
         return self.facts.get("parts", [])
 
     def read(self) -> DataFrame:
         """The current rows, with the schema they were written with."""
-        schema = StructType.fromJson(self._fact("schema"))
-        if not self.parts:
-            return self.spark.createDataFrame([], schema)
-        folders = [f"{self.path}/{part}" for part in self.parts]
-        return self.spark.read.schema(schema).format(self.format).load(folders)
+        return self._read(self.parts)
 
     def replace(self, df: DataFrame, expected_rows: int | None = None, **facts) -> "Table":
         """Make ``df`` the whole table, unless it holds another number of rows than expected."""
@@ -119,69 +115,57 @@ class Table(Output):
         """Add the rows of ``df`` without rewriting those already stored."""
         return self._write(df, self.parts, None, facts)
 
+    def upsert(
+        self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], **facts
+    ) -> "Table":
+        """Add changed rows to a table that is read through ``merge``, which leaves one per key.
+
+        A stored part is rewritten only once the parts after it have gathered as many rows as it
+        holds. Both the number of parts and the times a row is written thus grow logarithmically.
+        """
+        rows = [self.facts.get("part_rows", {}).get(part, 0) for part in self.parts]
+        for first in range(len(rows) - MERGE_AT_LEAST + 1):
+            if rows[first] <= sum(rows[first + 1 :]):
+                merged = merge(self._read(self.parts[first:]).unionByName(changes))
+                return self._write(merged, self.parts[:first], None, facts)
+        return self.append(changes, **facts)
+
     def replace_partitions(
         self, df: DataFrame, column: str, values: Iterable | None = None
     ) -> "Table":
         """Store ``df`` in one folder per value of a date or integer column.
 
-        With ``values``, only those partitions are replaced and all others keep their files.
+        Only the partitions of ``values`` are replaced, by default those for which ``df`` has rows.
+        All others keep their files.
         """
-        kept = []
         if values is not None:
             values = list(values)
             df = df.where(F.col(column).isin(values))
-            replaced = tuple(f"/{_PARTITION}={value}" for value in values)
-            kept = [part for part in self.parts if not part.endswith(replaced)]
         facts = {"schema": df.schema.jsonValue()}
         with self.new_version(facts) as folder:
-            self._save(df.withColumn(_PARTITION, F.col(column)), folder, partitionBy=_PARTITION)
+            df.withColumn(_PARTITION, F.col(column)).write.parquet(folder, partitionBy=_PARTITION)
             written = [name for name in self.files.names(folder) if name.startswith(_PARTITION)]
+            replaced = {*written, *(f"{_PARTITION}={value}" for value in values or ())}
+            kept = [part for part in self.parts if part.rpartition("/")[2] not in replaced]
             facts["parts"] = kept + [f"{facts['version']}/{name}" for name in written]
         return self
 
+    def _read(self, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._fact("schema"))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{part}" for part in parts])
+
     def _write(self, df: DataFrame, kept: list[str], expected_rows: int | None, facts: dict):
+        part_rows = {part: self.facts.get("part_rows", {}).get(part, 0) for part in kept}
         with self.new_version(facts) as folder:
-            _, written = measured(lambda rows: self._save(rows, folder), df, rows=F.count("*"))
+            _, written = measured(lambda rows: rows.write.parquet(folder), df, rows=F.count("*"))
             if expected_rows not in (None, written["rows"]):
                 raise RowCountError(
                     f"{self.path}: expected {expected_rows} rows but got {written['rows']}"
                 )
             facts["schema"] = df.schema.jsonValue()
             facts["parts"] = kept + [facts["version"]]
+            facts["part_rows"] = part_rows | {facts["version"]: written["rows"]}
             facts["rows_written"] = written["rows"]
         return self
-
-    def _save(self, df: DataFrame, folder: str, **options) -> None:
-        df.write.save(folder, self.format, **self.write_options, **options)
-
-
-class JsonRecords(Table):
-    """A table stored as UTF-8 JSON lines, with nulls written out and non-ASCII text unescaped.
-
-    A sorted DataFrame keeps its order when the files are read by name.
-    """
-
-    format = "json"
-    write_options = {"ignoreNullFields": "false", "encoding": "UTF-8"}
-
-
-class JsonDocuments(Output):
-    """A fixed handful of small, indented UTF-8 JSON documents, each in ``<name>.json``."""
-
-    def replace(self, documents: Mapping[str, dict], **facts) -> "JsonDocuments":
-        with self.new_version(facts) as folder:
-            for name, document in documents.items():
-                if "/" in name:
-                    raise ValueError(f"a document cannot be named {name!r}")
-                text = json.dumps(document, ensure_ascii=False, allow_nan=False, indent=2)
-                self.files.write_text(f"{folder}/{name}.json", text + "\n")
-        return self
-
-    def read(self) -> dict[str, dict]:
-        """The current documents by name."""
-        folder = self.current
-        return {
-            name.removesuffix(".json"): json.loads(self.files.read_text(f"{folder}/{name}"))
-            for name in self.files.names(folder)
-            if name.endswith(".json")
-        }

@@ -4,8 +4,8 @@ import pytest
 
 from linernotes.cli import main
 from linernotes.jobs import JOBS
-from linernotes.sources.outputs import JsonRecords, RowCountError, Table
-from tests.helpers import tuples
+from linernotes.sources.outputs import RowCountError, Table
+from tests.helpers import documents_in, json_lines, tuples
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -35,7 +35,7 @@ def test_a_job_that_keeps_nothing_refuses_an_output_folder(tmp_path):
 
 def test_options_reach_the_job(spark, sample, tmp_path):
     main(["run", "top_collaborations", sample, "--output", str(tmp_path), "--set", "k=3"])
-    assert JsonRecords(spark, tmp_path).read().count() == 3
+    assert len(json_lines(tmp_path / "top_collaborations.json")) == 3
 
 
 @pytest.mark.parametrize("option", ["unknown=1", "k", "k=three"])
@@ -62,12 +62,21 @@ def test_reports_follow_a_changed_csv_file(spark, tmp_path):
 
     def collaborations(*options):
         main(["report", str(file), str(output), *options])
-        report = JsonRecords(spark, output / "results" / "top_collaborations").read()
-        return tuples(report, "artists", "popularity_diff")
+        report = json_lines(output / "results" / "top_collaborations.json")
+        return [(record["artists"], record["popularity_diff"]) for record in report]
 
     file.write_text("header\n1,t1,B;A,Album,Song,40\n")
     assert collaborations() == []
     file.write_text("header\n1,t1,B;A,Album,Song,40\n2,t2,A,Album,Song,10\n")
     assert collaborations("--expected-rows", "2") == [("A;B", 30.0)]
+    assert collaborations("--set", "k=0") == []
     with pytest.raises(RowCountError):
         collaborations("--expected-rows", "3")
+
+
+def test_a_table_is_published_with_options(spark, sparse, tmp_path):
+    command = ["publish", f"{sparse}/tracks.parquet", str(tmp_path)]
+    main([*command, "--set", "numeric=[]", "--set", "string=[]"])
+    assert list(documents_in(tmp_path / "profiles")) == ["explicit"]
+    with pytest.raises(SystemExit):
+        main([*command, "--set", "unknown=1"])

@@ -26,6 +26,8 @@ ROWS_WITHOUT_DATA = {
     "feature_correlation_matrix": 105,
     "instrumental_vs_vocal_genres": 2,
     "run_all_reports": 9,
+    "publish_reports": 39,
+    "cleaning_impact_on_reports": 8,
     "breakthrough_sound_summary": 9,
     "genre_family_rollup": 1,
     "feature_drift": 14,

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from linernotes.plans import ingest, reporting
 from linernotes.sources import scratch
-from linernotes.sources.outputs import JsonDocuments, JsonRecords, RowCountError, Table
-from tests.helpers import json_lines, settings, tuples, write_catalogue
+from linernotes.sources.outputs import MERGE_AT_LEAST, RowCountError, Table
+from linernotes.sources.results import ResultFolder
+from tests.helpers import documents_in, json_lines, settings, tuples, write_catalogue
 
 
 def test_a_table_can_be_rewritten_from_itself_and_appended_to(spark, tmp_path):
@@ -62,13 +63,57 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     assert tuples(table.read()) == [(1, "old"), (2, "new"), (12, "old")]
 
 
+def test_small_upserts_leave_a_large_part_in_place_and_stay_few(spark, tmp_path):
+    table = Table(spark, tmp_path).replace(spark.range(1000))
+    base = set(table.read().inputFiles())
+    for n in range(12):
+        table.upsert(spark.range(995 + n, 996 + n, 1, 1), lambda rows: rows.distinct())
+    assert base < set(table.read().inputFiles()) and len(table.parts) <= 6
+    assert table.read().distinct().count() == 1007
+    for _ in range(MERGE_AT_LEAST):
+        table.upsert(spark.range(1000), lambda rows: rows.distinct())
+    assert base.isdisjoint(table.read().inputFiles()) and table.read().distinct().count() == 1007
+
+
+def test_a_failed_or_killed_write_never_shows_in_a_result(spark, tmp_path):
+    folder = ResultFolder(spark, tmp_path)
+    folder.write_records("ids.json", spark.range(2), recipe="first")
+    with pytest.raises(Exception, match="midway"):
+        failing = spark.range(0, 5, 1, 1).where("assert_true(id < 4, 'midway') IS NULL")
+        folder.write_records("ids.json", failing, recipe="second")
+    assert not list((tmp_path / "_publishing" / "unfinished").iterdir())
+    spark.range(9).write.json(str(tmp_path / "_publishing" / "unfinished" / "killed"))
+    assert tuples(spark.read.json(str(tmp_path), recursiveFileLookup=True)) == [(0,), (1,)]
+    assert [folder.rows_made_from("ids.json", made) for made in ("first", "second")] == [2, None]
+
+
+def test_a_receipt_does_not_vouch_for_a_result_that_replaced_its_own(spark, tmp_path):
+    folder = ResultFolder(spark, tmp_path)
+    for recipe in ("first", "second"):
+        folder.write_document("note.json", {"from": recipe}, recipe)
+    assert [folder.rows_made_from("note.json", made) for made in ("first", "second")] == [None, 1]
+    superseded = documents_in(tmp_path / "_publishing" / "superseded")
+    assert list(superseded.values()) == [{"from": "first"}]
+    with pytest.raises(ValueError, match="cannot be named"):
+        folder.write_document("../outside.json", {})
+
+
+def test_only_staged_tables_can_be_released(spark, tmp_path):
+    staged, stored = scratch.stage(spark.range(5)), Table(spark, tmp_path).replace(spark.range(5))
+    files = [Path(file.removeprefix("file:")) for file in staged.inputFiles()]
+    scratch.release(staged, staged, stored.read())
+    assert files and not any(file.exists() for file in files) and stored.read().count() == 5
+
+
 def test_an_export_keeps_nulls_and_letters_and_replaces_the_one_before(spark, tmp_path):
     output = tmp_path / "export"
     ingest.export_tracks_json(spark, write_catalogue(tmp_path / "a", tracks=[{}, {}]), output)
     tracks = [{"artists": "Zoë;Ёж;🎸", "album_name": ""}]
     ingest.export_tracks_json(spark, write_catalogue(tmp_path / "b", tracks=tracks), output)
 
-    (file,) = Path(JsonRecords(spark, output).current).glob("part-*")
+    assert spark.read.json(str(output / "tracks.json")).count() == 1
+    assert spark.read.json(str(output), recursiveFileLookup=True).count() == 1
+    (file,) = (output / "tracks.json").glob("part-*")
     text = file.read_text(encoding="utf-8")
     assert '"artists":"Zoë;Ёж;🎸","album_name":"","track_name":null' in text
     assert len(json.loads(text)) == 21
@@ -88,13 +133,13 @@ def test_an_export_keeps_nulls_and_letters_and_replaces_the_one_before(spark, tm
 def test_written_reports_are_in_order_across_files(spark, sample, tmp_path, job, order):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = job(spark, sample, tmp_path)
-    written = json_lines(JsonRecords(spark, tmp_path).current)
+    written = json_lines(tmp_path / f"{job.__name__}.json")
     assert len(written) == rows.count() > 1 and written == sorted(written, key=order)
 
 
 def test_the_genre_families_make_one_document(spark, sample, tmp_path):
     rows = reporting.instrumental_vs_vocal_genres(spark, sample, tmp_path).collect()
-    (document,) = JsonDocuments(spark, tmp_path).read().values()
+    (document,) = documents_in(tmp_path).values()
     assert list(document) == ["instrumental_genres", "vocal_heavy_genres", "conclusion"]
     assert [document[row.family]["genres"] for row in rows] == [row.genres for row in rows]
 
