@@ -27,6 +27,11 @@ def split_record(record: Column) -> Column:
     )
 
 
+def leading_cells(record: Column, count: int) -> Column:
+    """A CSV record cut after the comma that ends its first ``count`` cells."""
+    return F.regexp_extract(F.concat(record, F.lit(",")), rf"\A(?:{_CELL}){{1,{count}}}", 0)
+
+
 def _unquote(cell: Column) -> Column:
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
     is_quoted = cell.startswith('"') & cell.endswith('"')

@@ -13,19 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from linernotes.functions.cells import typed_cell
+from linernotes.functions.cells import leading_cells, typed_cell
 from linernotes.schemas import LISTING_SCHEMA
 from linernotes.sources.catalogue import read_export_records, table_path
 from linernotes.sources.files import fingerprint
 from linernotes.sources.outputs import Output
 from linernotes.sources.scratch import measured
 
+# The parser stops at a record with more cells than this. Laid-out records are cut well before it.
+MAX_CELLS = 250_000
+
 # The delivery format: one header record, quotes escaped by doubling, line breaks inside quotes.
 CSV_FORMAT = {
     "header": True,
     "quote": '"',
     "escape": '"',
     "multiLine": True,
+    "maxColumns": MAX_CELLS,
     # Left at its default, this option makes the parser drop NUL characters from quoted cells.
     "charToEscapeQuoteEscaping": '"',
 }
@@ -55,11 +59,15 @@ def lay_out_files(
     in_piece = Window.partitionBy("source", "piece").orderBy("record_no")
     header = F.when(F.row_number().over(in_piece) == 1, ",".join(LISTING_SCHEMA.names))
     safe_name = F.translate(F.url_encode("file_name"), _ESCAPED, _STAND_INS)
+    text = F.col("raw_text")
+    parsable = F.when(F.octet_length(text) < MAX_CELLS, text).otherwise(
+        leading_cells(text, len(LISTING_SCHEMA))
+    )
     lines = (
         data_records(records)
         .withColumn("source", F.concat(safe_name, F.lit(_NAME_END)))
         .withColumn("piece", F.floor(F.col("record_no") / records_per_piece))
-        .withColumn("line", F.concat_ws("\n", header, "raw_text"))
+        .withColumn("line", F.concat_ws("\n", header, parsable))
         .sortWithinPartitions("source", "piece", "record_no")
         .select("source", "piece", "line")
     )
@@ -98,10 +106,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = LISTING_SCHEMA
 
 
 def read_csv_stream(
-    spark: SparkSession, path: str, files_per_batch: int, schema: StructType = LISTING_SCHEMA
+    spark: SparkSession, path: str, batch_bytes: int, schema: StructType = LISTING_SCHEMA
 ) -> DataFrame:
     """Like ``read_csv``, as a stream of arriving files, with each row's ``file_name`` added."""
-    cells = _cells(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, schema)
+    cells = _cells(spark.readStream.option("maxBytesPerTrigger", batch_bytes), path, schema)
     return cells.select(*_typed(schema), _delivered_name().alias("file_name"))
 
 

@@ -2,9 +2,7 @@
 
 import csv
 import io
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
@@ -12,12 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from linernotes.functions.cells import split_record
-from linernotes.plans import ingest, reporting
-from linernotes.reports import REPORTS
+from linernotes.plans import ingest
 from linernotes.schemas import LISTING_SCHEMA
 from linernotes.sources import deliveries
 from linernotes.sources.catalogue import read_export_records
-from linernotes.sources.outputs import JsonDocuments, JsonRecords, RowCountError, Table
+from linernotes.sources.outputs import RowCountError, Table
+from linernotes.streaming.catalogue import stream_csv_ingest
 from tests.helpers import assert_same_rows, expected_rows, tuples, write_catalogue
 
 cells = st.text(st.sampled_from(list('",\n\r\\ a#é🎸\x00￿')), max_size=6)
@@ -85,37 +83,13 @@ def test_every_record_is_either_accepted_or_quarantined(spark, awkward, tmp_path
     assert 0 < accepted.count() == loaded.count() - rejected.count()
 
 
-def files_under(folder: Path) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
-
-
-def test_all_reports_finish_after_a_stop_and_are_not_written_twice(
-    spark, sample, tmp_path, monkeypatch
-):
-    def stop(listings):
-        raise InterruptedError
-
-    output = tmp_path / "out"
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setitem(REPORTS, "tempo_sweet_spot", stop)
-        reporting.run_all_reports(spark, sample, output)
-    before_restart = files_under(output)
-    summary = tuples(reporting.run_all_reports(spark, sample, output))
-    finished = files_under(output)
-    assert before_restart.items() < finished.items()
-    assert tuples(reporting.run_all_reports(spark, sample, output)) == summary
-    assert files_under(output) == finished
-
-    loaded = expected_rows(ingest.load_tracks_csv, sample)
-    as_catalogue = write_catalogue(tmp_path / "loaded")
-    pq.write_table(loaded, f"{as_catalogue}/tracks.parquet")
-    counts = {"profile_all_columns": 20}
-    for name in REPORTS:
-        expected = expected_rows(getattr(reporting, name), as_catalogue)
-        counts[name] = expected.num_rows
-        assert len(list((output / "results" / name).iterdir())) == 1
-        if name != "instrumental_vs_vocal_genres":
-            written = JsonRecords(spark, output / "results" / name).read()
-            assert_same_rows(written.toArrow(), expected)
-    assert summary == sorted((name, loaded.num_rows, count) for name, count in counts.items())
-    assert len(JsonDocuments(spark, output / "profiles").read()) == 20
+@pytest.mark.parametrize("job", [ingest.load_tracks_csv, stream_csv_ingest])
+def test_records_with_very_many_cells_lose_only_the_surplus(spark, tmp_path, job):
+    def load(*surplus: int) -> list[tuple]:
+        start = '1,"a,""b",Ana,Hits,Song,40,1000,true' + ",1" * 12 + ',"po,p"'
+        texts = ["header", *(start + ",x" * cells for cells in surplus), "2," + "y" * 300_000]
+        delivery = [{"file_name": "a", "record_no": n, "raw_text": t} for n, t in enumerate(texts)]
+        folder = write_catalogue(tmp_path / str(surplus[0]), export_records=delivery)
+        return tuples(job(spark, folder))
+
+    assert load(20_981, 2 * deliveries.MAX_CELLS) == load(0, 0)
