@@ -5,15 +5,15 @@ order in which messages arrive or on how often they are delivered.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import TOTALS, mean_of_totals
 from linernotes.operators.reshape import first_per_key, last_per_key
+from linernotes.operators.skew import attach
 from linernotes.schemas import LISTING_COLUMNS, LISTING_KEY
-from linernotes.sources.scratch import stage
 
 # An update counts as late when it is published more than this long after it was fetched.
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -40,7 +40,7 @@ def is_late() -> Column:
 
 
 def starting_catalogue(listings: DataFrame) -> DataFrame:
-    """The first row of each listing, in the form that ``apply_updates`` maintains."""
+    """The first row of each listing, in the form to which ``fresh_updates`` are added."""
     first = first_per_key(listings.dropna(subset=list(LISTING_KEY)), LISTING_KEY)
     return first.selectExpr(
         *LISTING_COLUMNS,
@@ -50,28 +50,33 @@ def starting_catalogue(listings: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
-    """The catalogue after inserting, replacing and withdrawing listings as the updates say.
+def fresh_updates(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
+    """The newest update of each listing, unless the catalogue already has it or a newer one.
 
-    A withdrawn listing stays as a row marked ``removed``, so that an older update delivered later
-    cannot revive it. Both sides of the joins hold one row per listing, so no key is hot, and a
-    small feed is broadcast by Spark, which spares the catalogue a shuffle.
+    Both sides of the join hold one row per listing, so no key is hot.
     """
-    newest = stage(
-        last_per_key(placeable(updates).select(*catalogue.columns), LISTING_KEY, recency())
-    )
+    newest = last_per_key(placeable(updates).select(*catalogue.columns), LISTING_KEY, recency())
     applied = catalogue.where(F.isnotnull("update_id")).select(
         *LISTING_KEY, recency().alias("applied")
     )
-    news = (
+    return (
         newest.join(applied, list(LISTING_KEY), "left")
         .where(F.isnull("applied") | (recency() > F.col("applied")))
         .drop("applied")
     )
-    untouched = catalogue.join(
-        newest.select(*LISTING_KEY, recency().alias("offered")), list(LISTING_KEY), "left"
-    ).where(F.isnull("offered") | (F.col("offered") <= recency()))
-    return untouched.select(*catalogue.columns).unionByName(news)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """One row per listing of a ``starting_catalogue`` and the updates that were added to it.
+
+    A withdrawn listing stays as a row marked ``removed``, so that an older update delivered later
+    cannot revive it. While updates are few, the untouched listings are not shuffled.
+    """
+    updated = versions.where(F.isnotnull("update_id"))
+    updated_keys = updated.select(*LISTING_KEY)
+    untouched = attach(versions.where(F.isnull("update_id")), updated_keys, LISTING_KEY, "anti")
+    newest = untouched.unionByName(last_per_key(updated, LISTING_KEY, recency()))
+    return newest.select(*versions.columns)
 
 
 def current_listings(catalogue: DataFrame) -> DataFrame:
@@ -167,6 +172,9 @@ def daily_genre_stats(listings: DataFrame, updates: DataFrame, days: Sequence[da
     is published and is taken away on the day it is superseded; a running sum does the rest.
     """
     sign, day = F.col("sign"), F.col("day")
+    if days:
+        end = F.lit(max(days) + timedelta(days=1)).cast("timestamp_ntz")
+        updates = updates.where(F.col("published_at") < end)
     moves = (
         _daily_states(listings, updates)
         .selectExpr("track_genre", "popularity", "stack(2, since, 1, until, -1) AS (day, sign)")

@@ -11,6 +11,7 @@ from linernotes.operators.sketches import (
     quantile_sketch,
     sketch_quantile,
 )
+from linernotes.operators.skew import attach
 
 
 def fetched_once(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,18 +19,47 @@ def fetched_once(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     return updates.where("NOT removed").select("update_id", *columns).distinct()
 
 
-def daily_summaries(updates: DataFrame) -> DataFrame:
-    """One row of under 100 kB per ``fetch_day``: a count and three mergeable sketches."""
-    return (
-        fetched_once(updates, ["fetched_at", "track_id", "album_name", "duration_ms"])
+def daily_summaries(updates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One row of under 100 kB per ``fetch_day``: a count and three mergeable sketches.
+
+    A summary also names the ``first`` and ``last`` message that it covers, in order of publication.
+    Given ``stored`` summaries, messages within that stretch are taken as counted, the others are
+    added to their stored day, and only the days that change are returned.
+    """
+    sketched = ("track_id", "album_name", "duration_ms")
+    fetches = (
+        fetched_once(updates, ["published_at", "fetched_at", *sketched])
         .where(F.isnotnull("fetched_at"))
-        .groupBy(F.col("fetched_at").cast("date").alias("fetch_day"))
+        .selectExpr("date(fetched_at) fetch_day", "(published_at, update_id) message", *sketched)
+    )
+    if stored is None:
+        return _summarise(fetches)
+    covered = attach(fetches, stored.select("fetch_day", "first", "last"), ["fetch_day"])
+    news = _summarise(covered.where("first IS NULL OR message NOT BETWEEN first AND last"))
+    return (
+        stored.unionByName(news.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        .groupBy("fetch_day")
         .agg(
-            F.count("*").alias("update_count"),
-            distinct_sketch("track_id", count_null=False).alias("tracks"),
-            distinct_sketch("album_name", count_null=False).alias("albums"),
-            quantile_sketch(F.col("duration_ms").cast("double")).alias("durations"),
+            F.sum("update_count").alias("update_count"),
+            *[F.hll_union_agg(name).alias(name) for name in ("tracks", "albums")],
+            merged_quantile_sketch("durations").alias("durations"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.bool_or("is_new").alias("has_news"),
         )
+        .where("has_news")
+        .drop("has_news")
+    )
+
+
+def _summarise(fetches: DataFrame) -> DataFrame:
+    return fetches.groupBy("fetch_day").agg(
+        F.count("*").alias("update_count"),
+        distinct_sketch("track_id", count_null=False).alias("tracks"),
+        distinct_sketch("album_name", count_null=False).alias("albums"),
+        quantile_sketch(F.col("duration_ms").cast("double")).alias("durations"),
+        F.min("message").alias("first"),
+        F.max("message").alias("last"),
     )
 
 

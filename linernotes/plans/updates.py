@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.operators import changes, distributions, monitoring, summaries
-from linernotes.schemas import NUMERIC_COLUMNS
+from linernotes.operators.differences import compare_rows
+from linernotes.schemas import LISTING_COLUMNS, LISTING_KEY, NUMERIC_COLUMNS
 from linernotes.sources.catalogue import read_tracks, read_updates
 from linernotes.sources.outputs import Table
 from linernotes.sources.scratch import output_folder, stage
@@ -15,14 +16,45 @@ from linernotes.sources.scratch import output_folder, stage
 def merge_track_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the feed to the stored catalogue, which the first run starts from the loaded listings.
 
-    The table changes in one commit. Applying a feed again, or parts of it in any order, gives
-    the same listings.
+    The table changes in one commit, which adds the changed listings and leaves the stored files in
+    place. Applying a feed again, or parts of it in any order, gives the same listings.
     """
+    table = _stored_catalogue(spark, data_dir, output)
+    return changes.current_listings(_apply_feed(table, read_updates(spark, data_dir))[1])
+
+
+def compare_catalogue_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Apply the feed to the stored catalogue, and show how the new version differs from the old.
+
+    Only the two stored versions are compared, so a listing that ends with its old values does not
+    show. One row per listing that was added, dropped or changed, with its ``changed_columns``.
+    """
+    table = _stored_catalogue(spark, data_dir, output)
+    versions = _apply_feed(table, read_updates(spark, data_dir))
+    old, new = (changes.current_listings(version).select(*LISTING_COLUMNS) for version in versions)
+    return (
+        compare_rows(old, new, LISTING_KEY)
+        .where("change_kind != 'same'")
+        .selectExpr(
+            "* EXCEPT (old, new)", "old.popularity old_popularity", "new.popularity new_popularity"
+        )
+    )
+
+
+def _stored_catalogue(spark: SparkSession, data_dir: str, output: str | None) -> Table:
     table = Table(spark, output_folder(spark, output, "catalogue"))
     if not table.exists:
         table.replace(changes.starting_catalogue(read_tracks(spark, data_dir)))
-    table.replace(changes.apply_updates(table.read(), read_updates(spark, data_dir)))
-    return changes.current_listings(table.read())
+    return table
+
+
+def _apply_feed(table: Table, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert a feed, and return the stored catalogue as it was before and as it is after."""
+    before = changes.newest_versions(table.read()) if len(table.parts) > 1 else table.read()
+    table.upsert(changes.fresh_updates(before, updates), changes.newest_versions)
+    return before, changes.newest_versions(table.read())
 
 
 def popularity_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,9 +121,12 @@ def approx_weekly_profile(
 ) -> DataFrame:
     """Store a small summary of each day of the feed, and profile its weeks from those alone.
 
-    The summaries can outlive the messages. One row per week from Monday, with its exact number of
-    updates and estimates of its distinct tracks, albums and median length.
+    One row per week from Monday, with its exact number of updates and estimates of its distinct
+    tracks, albums and median length. The summaries outlive the messages: run with the same
+    ``output`` on the next stretch of the feed, which may overlap the last. A late message is added
+    to its stored day, one that was counted before is not, and all other days keep their files.
     """
     table = Table(spark, output_folder(spark, output, "daily-summaries"))
-    table.replace(summaries.daily_summaries(read_updates(spark, data_dir)))
-    return summaries.weekly_profile(table.read())
+    stored = table.read() if table.exists else None
+    changed = summaries.daily_summaries(read_updates(spark, data_dir), stored)
+    return summaries.weekly_profile(table.replace_partitions(changed, "fetch_day").read())

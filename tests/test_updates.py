@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from linernotes.operators import monitoring
 from linernotes.operators.changes import value_history
 from linernotes.plans import updates as jobs
+from linernotes.sources.outputs import Table
 from tests.awkward import awkward_tables
 from tests.helpers import (
     assert_same_rows,
@@ -30,6 +31,32 @@ def test_parts_of_a_feed_can_be_merged_in_any_order_and_again(spark, tmp_path):
     assert_same_rows(merged.toArrow(), expected_rows(jobs.merge_track_updates, whole))
 
 
+def test_a_small_feed_writes_only_its_own_listings(spark, tmp_path):
+    tracks = [{"track_id": str(n), "track_genre": "pop"} for n in range(100)]
+    feed = [{"track_id": "7", "track_genre": "pop", "fetched_at": at(), "popularity": 5}]
+    folder = write_catalogue(tmp_path / "data", tracks=tracks, track_updates=feed)
+    for _ in range(2):
+        assert jobs.merge_track_updates(spark, folder, tmp_path / "out").count() == 100
+    assert list(Table(spark, tmp_path / "out").facts["part_rows"].values()) == [100, 1, 0]
+
+
+def test_daily_summaries_outlive_their_feed_and_take_in_late_messages(spark, tmp_path):
+    def weeks(name: str, *messages) -> list[tuple]:
+        feed = records(
+            "update_id track_id fetched_at published_at",
+            *[(n, str(n), at(days=seen), at(days=sent)) for n, seen, sent in messages],
+        )
+        folder = write_catalogue(tmp_path / name, track_updates=feed)
+        profile = jobs.approx_weekly_profile(spark, folder, tmp_path / "out")
+        return [row[1:] for row in tuples(profile.drop("approx_albums", "median_duration_ms"))]
+
+    assert weeks("first", (1, 0, 0), (2, 1, 1)) == [(2, 2, 2)]
+    first_day = Table(spark, tmp_path / "out").parts[0]
+    for name in ("second", "second again"):
+        assert weeks(name, (2, 1, 1), (3, 7, 7), (4, 1, 8)) == [(2, 3, 3), (1, 1, 1)]
+    assert first_day in Table(spark, tmp_path / "out").parts
+
+
 def test_refreshing_one_day_leaves_the_other_days_alone(spark, awkward, sparse, tmp_path):
     day = date(2025, 3, 4)
     is_that_day = F.col("report_day") == day
