@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linernotes.operators import lineups, profiles
-from linernotes.operators.reshape import one_row_per_column
+from linernotes.operators.reshape import last_per_key, one_row_per_column
 from linernotes.schemas import NUMERIC_COLUMNS
 from linernotes.sources import deliveries
 from linernotes.sources.outputs import Table
 from linernotes.sources.scratch import output_folder
-from linernotes.streaming.delivery import append_to_files, commit_batches, drain, result_table
-from linernotes.streaming.replay import files_per_batch, replay_tracks
+from linernotes.streaming.delivery import (
+    append_to_files,
+    commit_batches,
+    drain,
+    has_batch,
+    result_table,
+    skip,
+)
+from linernotes.streaming.replay import batch_bytes, replay_tracks
 
 
 def land_csv_files(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
@@ -20,8 +27,7 @@ def land_csv_files(spark: SparkSession, csv_path: str, output: str) -> DataFrame
     Each file lands exactly once, with its ``file_name`` on every row. Run it whenever files have
     arrived.
     """
-    batch_size = files_per_batch(deliveries.read_csv(spark, csv_path))
-    listings = deliveries.read_csv_stream(spark, csv_path, batch_size)
+    listings = deliveries.read_csv_stream(spark, csv_path, batch_bytes(spark, csv_path))
     drain(append_to_files(listings, output))
     return spark.read.schema(listings.schema).parquet(f"{output}/table")
 
@@ -74,14 +80,23 @@ def stream_numeric_profile(
 def top_collaborations_writer(listings: DataFrame, output: str, k: int = 10) -> DataStreamWriter:
     """Publish the ``k`` most frequent collaborations after each batch.
 
-    State is three sums per line-up. The ranking is redone from all of them, because a new solo
-    listing can change the weakest member of a line-up that the batch does not hold.
+    State is three sums per line-up, and a batch stores only those that it changes. The ranking is
+    redone from a read of the stored sums, because a new solo listing can change the weakest member
+    of a line-up that the batch does not hold.
     """
 
-    def publish(table: Table, totals: DataFrame, batch_id: int) -> None:
-        table.replace(lineups.rank_collaborations(totals, k), batch_id=batch_id)
+    def latest(totals: DataFrame) -> DataFrame:
+        return last_per_key(totals, ["lineup_key"], "row_count")
 
-    return commit_batches(lineups.lineup_totals(listings), output, publish).outputMode("complete")
+    def publish(ranking: Table, changed: DataFrame, batch_id: int) -> None:
+        totals = Table(changed.sparkSession, f"{output}/totals")
+        if has_batch(totals, batch_id):
+            skip(changed)
+        else:
+            totals.upsert(changed, latest, batch_id=batch_id)
+        ranking.replace(lineups.rank_collaborations(latest(totals.read()), k), batch_id=batch_id)
+
+    return commit_batches(lineups.lineup_totals(listings), output, publish).outputMode("update")
 
 
 def stream_top_collaborations(

@@ -8,9 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linernotes.sources.outputs import Table
 
-# An upserted table is merged into one part when it has gathered this many.
-COMPACT_AFTER_PARTS = 16
-
 _DEDUPLICATION_LANES = 64
 
 
@@ -34,6 +31,11 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.facts.get("batch_id", -1) >= batch_id
 
 
+def skip(batch: DataFrame) -> None:
+    """Pass over a batch. Spark saves its state only if all its rows are consumed."""
+    batch.write.format("noop").mode("append").save()
+
+
 def commit_batches(
     stream: DataFrame, output: str, commit: Callable[[Table, DataFrame, int], object]
 ) -> DataStreamWriter:
@@ -45,8 +47,7 @@ def commit_batches(
     def handle(batch: DataFrame, batch_id: int) -> None:
         table = result_table(batch.sparkSession, output)
         if has_batch(table, batch_id):
-            # Spark saves the state of a batch only if all its rows are consumed.
-            batch.write.format("noop").mode("append").save()
+            skip(batch)
         else:
             commit(table, batch, batch_id)
 
@@ -62,20 +63,6 @@ def _checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
 
 
-def upsert(
-    table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
-) -> None:
-    """Add changed rows to a table that is read through ``merge``, which leaves one row per key.
-
-    A batch writes only its own rows. Now and then all parts are merged into one, so that reading
-    stays cheap.
-    """
-    if len(table.parts) < COMPACT_AFTER_PARTS:
-        table.append(changes, batch_id=batch_id)
-    else:
-        table.replace(merge(table.read().unionByName(changes)), batch_id=batch_id)
-
-
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, batch by batch, and stop."""
     query = writer.trigger(availableNow=True).start()

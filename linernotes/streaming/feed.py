@@ -7,19 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from linernotes.operators import breakthroughs, flags
 from linernotes.operators.changes import is_late, placeable, recency
 from linernotes.operators.reshape import last_per_key
-from linernotes.operators.skew import Lookup, attach
+from linernotes.operators.skew import Lookup
 from linernotes.schemas import LISTING_KEY
 from linernotes.sources.catalogue import read_tracks
 from linernotes.sources.outputs import Table
 from linernotes.sources.scratch import checkpoint, output_folder
-from linernotes.streaming.delivery import (
-    commit_batches,
-    drain,
-    first_deliveries,
-    has_batch,
-    result_table,
-    upsert,
-)
+from linernotes.streaming.delivery import commit_batches, drain, first_deliveries, result_table
+from linernotes.streaming.replacements import replacements
 from linernotes.streaming.replay import replay_updates
 
 _NEWEST_COLUMNS = ("update_id", "fetched_at", "removed", "track_name", "popularity")
@@ -51,7 +45,7 @@ def latest_listings_writer(updates: DataFrame, output: str) -> DataStreamWriter:
     )
 
     def commit(table: Table, batch: DataFrame, batch_id: int) -> None:
-        upsert(table, _merge_listing_states(batch), _merge_listing_states, batch_id)
+        table.upsert(_merge_listing_states(batch), _merge_listing_states, batch_id=batch_id)
 
     return commit_batches(states, output, commit)
 
@@ -108,7 +102,7 @@ def daily_popularity_writer(updates: DataFrame, output: str) -> DataStreamWriter
     )
 
     def commit(table: Table, changed: DataFrame, batch_id: int) -> None:
-        upsert(table, changed, _fullest_days, batch_id)
+        table.upsert(changed, _fullest_days, batch_id=batch_id)
 
     return commit_batches(days, output, commit).outputMode("update")
 
@@ -157,7 +151,7 @@ def breakthrough_alerts_writer(
         alerts = checked.select(
             *shown, "avg_album_popularity", F.isnull("known").alias("is_new_hit")
         )
-        upsert(table, alerts, lambda unique_rows: unique_rows, batch_id)
+        table.append(alerts, batch_id=batch_id)
 
     return commit_batches(first_deliveries(hits.select(*shown), "update_id"), output, commit)
 
@@ -176,61 +170,26 @@ def stream_breakthrough_alerts(
     return result_table(spark, output).read()
 
 
-def _newest(updates: DataFrame) -> DataFrame:
-    return last_per_key(updates, LISTING_KEY, recency())
-
-
-def _replacements(known: DataFrame, news: DataFrame) -> DataFrame:
-    """For the listings in ``news``: the old state with ``sign`` -1, the new one with +1."""
-    touched = attach(known, news.select(*LISTING_KEY), LISTING_KEY, "semi")
-    state = F.struct("removed", "explicit", "popularity")
-    return (
-        touched.withColumn("is_known", F.lit(True))
-        .unionByName(news, allowMissingColumns=True)
-        .groupBy(*LISTING_KEY)
-        .agg(
-            F.max_by(state, F.when(F.col("is_known"), recency())).alias("old"),
-            F.max_by(state, recency()).alias("new"),
-        )
-        .selectExpr("track_genre", "stack(2, old, -1, new, 1) AS (state, sign)")
-        .select("track_genre", "state.*", "sign")
-    )
-
-
 def explicit_effect_writer(updates: DataFrame, output: str) -> DataStreamWriter:
     """Publish after each batch how explicit content relates to popularity in each genre.
 
     Only a listing's newest update counts. The figures rest on integer sums, from which a replaced
-    update is subtracted again, so a batch shuffles only the listings that it touches.
+    update is subtracted again, so a batch costs only as much as the listings that it touches.
     """
+    roles = {"group": "track_genre", "flag": "explicit", "metric": "popularity"}
 
-    def publish(figures: Table, known: Table, news: DataFrame, batch_id: int) -> None:
-        roles = {"group": "track_genre", "flag": "explicit", "metric": "popularity"}
-        if known.exists:
-            moves = _replacements(known.read(), news)
-        else:
-            moves = news.withColumn("sign", F.lit(1))
+    def publish(figures: Table, moves: DataFrame, batch_id: int) -> None:
         sums = flags.signed_sums(moves.where("NOT removed"), **roles)
         if figures.exists:
             sums = sums.unionByName(figures.read().select(*sums.columns))
         figures.replace(flags.effect_from_sums(sums, **roles), batch_id=batch_id)
 
-    def commit(known: Table, batch: DataFrame, batch_id: int) -> None:
-        news = checkpoint(_newest(batch))
-        # The figures go first: they need the listings as they were before this batch.
-        figures = Table(batch.sparkSession, f"{output}/figures")
-        if not has_batch(figures, batch_id):
-            publish(figures, known, news, batch_id)
-        upsert(known, news, _newest, batch_id)
-
-    columns = (*LISTING_KEY, "fetched_at", "update_id", "removed", "explicit", "popularity")
-    return commit_batches(placeable(updates).select(*columns), output, commit)
+    return commit_batches(replacements(updates, ["removed", *roles.values()]), output, publish)
 
 
 def read_explicit_effect(spark: SparkSession, output: str) -> DataFrame:
     """The current counts, mean popularity and correlation of explicit content per genre."""
-    figures = Table(spark, f"{output}/figures").read()
-    return figures.drop("non_explicit_sum", "explicit_sum", "squares")
+    return result_table(spark, output).read().drop("non_explicit_sum", "explicit_sum", "squares")
 
 
 def stream_explicit_effect(

@@ -8,44 +8,48 @@ from pyspark.sql.types import StructType
 
 from linernotes.schemas import LISTING_KEY, LISTING_SCHEMA, MESSAGE_SCHEMA, UPDATE_SCHEMA
 from linernotes.sources.catalogue import table_path
-from linernotes.sources.files import FileSystem, fingerprint
+from linernotes.sources.files import FileSystem, fingerprint, stored_bytes
 from linernotes.sources.outputs import Output
 
-BATCHES = 3
+# No batch takes more input than this, unless a single file is larger. A failure repeats one batch.
+BATCH_BYTES_SETTING = "spark.linernotes.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 16 * 1024**3
 
+# Even a small backlog is worked off in about this many steps, so that results appear early.
+MIN_BATCHES = 3
 
-def files_per_batch(files: DataFrame, batches: int = BATCHES) -> int:
-    """How many of a table's files to take at a time so as to finish in ``batches``."""
-    return max(1, math.ceil(len(files.inputFiles()) / batches))
+
+def batch_bytes(spark: SparkSession, path: str) -> int:
+    """How many bytes of the files under ``path`` a stream should take at a time."""
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    return max(1, min(limit, math.ceil(stored_bytes(spark, path) / MIN_BATCHES)))
 
 
 def replay(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    columns: Sequence[str],
-    output: str,
-    batches: int = BATCHES,
+    spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], output: str
 ) -> DataFrame:
-    """Stream ``columns`` of all rows of a Parquet table, in about ``batches`` batches.
+    """Stream ``columns`` of all rows of a Parquet table, in batches of bounded size.
 
     A folder is read where it lies, and files added later are picked up by the next run. A single
     file would arrive as one batch, so it is first cut into pieces beneath ``output``.
     """
-    table = spark.read.schema(schema).parquet(path).select(*columns)
-    if not FileSystem(spark, path).is_folder(path):
-        path = _cut_into_pieces(table, fingerprint(spark, path), f"{output}/input", batches)
-        table = spark.read.schema(schema).parquet(path)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(table, batches))
+    if FileSystem(spark, path).is_folder(path):
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark, path))
+    else:
+        table = spark.read.schema(schema).parquet(path).select(*columns)
+        path = _cut_into_pieces(table, path, f"{output}/input")
+        reader = spark.readStream.option("maxFilesPerTrigger", 1)
     return reader.schema(schema).parquet(path).select(*columns)
 
 
-def _cut_into_pieces(table: DataFrame, source: str, path: str, batches: int) -> str:
+def _cut_into_pieces(table: DataFrame, file: str, path: str) -> str:
     """Cut only once: a restarted stream would take a second set of pieces for new data."""
-    pieces = Output(table.sparkSession, path)
+    spark = table.sparkSession
+    pieces, source = Output(spark, path), fingerprint(spark, file)
     if not pieces.exists:
         with pieces.new_version({"source": source}) as folder:
-            rows_per_piece = math.ceil(table.count() / batches)
+            share = batch_bytes(spark, file) / stored_bytes(spark, file)
+            rows_per_piece = math.ceil(table.count() * share)
             table.write.option("maxRecordsPerFile", rows_per_piece).parquet(folder)
     elif pieces.facts["source"] != source:
         raise ValueError(f"{path} was cut from another file; stream into a new output folder")

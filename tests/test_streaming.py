@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linernotes.sources import outputs
 from linernotes.sources.outputs import Table
-from linernotes.streaming import catalogue, delivery, feed
+from linernotes.streaming import catalogue, feed
+from linernotes.streaming.replay import BATCH_BYTES_SETTING
 from tests.awkward import awkward_tables
-from tests.helpers import TABLES, arrow_table, assert_same_rows, expected_rows, tuples
+from tests.helpers import TABLES, arrow_table, assert_same_rows, expected_rows, settings, tuples
 
 STREAMED_TABLE = {
     feed.stream_latest_listings: "track_updates",
@@ -43,7 +45,7 @@ def stop_in_batch(patch, batch_id: int, after_writing: bool) -> None:
 
 @pytest.mark.parametrize("job", STREAMED_TABLE)
 def test_nothing_is_lost_or_doubled_across_restarts(spark, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(delivery, "COMPACT_AFTER_PARTS", 2)
+    monkeypatch.setattr(outputs, "MERGE_AT_LEAST", 2)
     tables, streamed = awkward_tables(seed=4, size=300), STREAMED_TABLE[job]
     data, output = tmp_path / "data", tmp_path / "output"
     for name in TABLES.keys() - {streamed}:
@@ -84,3 +86,23 @@ def test_each_csv_file_lands_once_even_if_its_batch_is_repeated(spark, tmp_path)
     for note in (output / "checkpoint" / "commits").iterdir():
         note.unlink()
     assert land("second.csv", "header\n2\n") == [("first +100%.csv", 1), ("second.csv", 2)]
+
+
+def test_batches_are_bounded_and_alerts_are_never_rewritten(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    arrive(data, "tracks", [{"album_name": "Weak", "popularity": 1}])
+    for n in range(6):
+        hit = {"update_id": n, "track_id": "t", "album_name": "Weak", "popularity": 99}
+        arrive(data, "track_updates", [hit])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert feed.stream_breakthrough_alerts(spark, data, output).count() == 6
+    assert list(Table(spark, output / "table").facts["part_rows"].values()) == [1] * 6
+
+
+def test_a_batch_stores_only_the_line_ups_that_it_changes(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    for credits in ([f"A;B{n}" for n in range(50)], ["A"]):
+        arrive(data, "tracks", [{"artists": credit, "popularity": 1} for credit in credits])
+        ranking = catalogue.stream_top_collaborations(spark, data, output)
+    assert list(Table(spark, output / "totals").facts["part_rows"].values()) == [50, 1]
+    assert ranking.count() == 10
