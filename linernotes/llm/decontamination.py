@@ -87,7 +87,7 @@ def _passages(
         F.col(text_column).alias("text"),
     )
     vocabulary, items = _describe_items(benchmark, matching)
-    windows = _sketch(_window_shingles(texts, vocabulary, matching), vocabulary, _WINDOW)
+    windows = _sketch(_window_shingles(texts, items, matching), vocabulary, _WINDOW)
     candidates = attach(
         near_fingerprints(windows, items.select("item", "size", "fingerprint"), matching),
         items.selectExpr("item", "item_id", "bag AS item_bag", "total AS item_total"),
@@ -165,7 +165,7 @@ def _shingles(width: int) -> Column:
 
 
 def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[Lookup, DataFrame]:
-    """The ``weight`` of each shingle with the ``sizes`` of its items, and a sketch of each item."""
+    """The ``weight`` of each shingle of the benchmark, and a sketch of each item."""
     occurrences = stage(
         benchmark.groupBy(_shingles(matching.shingle_words).alias("shingles"))
         .agg(F.min("item_id").alias("item_id"))
@@ -173,12 +173,7 @@ def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[Lookup, D
         .selectExpr("item_id", "item", "size", "explode(shingles) AS shingle")
     )
     weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count_distinct("item"))))
-    vocabulary = Lookup(
-        occurrences.groupBy("shingle").agg(
-            weight.alias("weight"), F.collect_set("size").alias("sizes")
-        ),
-        ["shingle"],
-    )
+    vocabulary = Lookup(occurrences.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
     return vocabulary, stage(_sketch(occurrences, vocabulary, ["item", "item_id", "size"]))
 
 
@@ -189,7 +184,7 @@ def _sketch(occurrences: DataFrame, vocabulary: Lookup, owner: Sequence[str]) ->
         for bit in range(64)
     )
     return (
-        vocabulary.attach_to(occurrences, values=["weight"])
+        vocabulary.attach_to(occurrences)
         .groupBy(*owner, "shingle")
         .agg(F.sum(F.coalesce("weight", F.lit(FULL_WEIGHT))).alias("weight"))
         .groupBy(*owner)
@@ -201,56 +196,65 @@ def _sketch(occurrences: DataFrame, vocabulary: Lookup, owner: Sequence[str]) ->
     )
 
 
-def _window_shingles(texts: DataFrame, vocabulary: Lookup, matching: Matching) -> DataFrame:
-    """One row per shingle of each window that could match. A short document is one window."""
+def _window_shingles(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """One row per shingle of each window that could match. A short document is one window.
+
+    Stretches are cut out first, so that a document is never held once per window.
+    """
 
     def cut(shingles: Column) -> Column:
-        return F.transform(
-            F.filter("windows", lambda w: (w.start == 0) | (w.start + w.size <= F.size(shingles))),
-            lambda w: w.withField("shingles", F.slice(shingles, w.start + 1, w.size)),
-        )
+        def with_shingles(stretch: Column) -> Column:
+            length = stretch.last - stretch.first + stretch.size
+            return stretch.withField("shingles", F.slice(shingles, stretch.first + 1, length))
+
+        return F.transform("stretches", with_shingles)
 
     return (
-        attach(texts, _possible_windows(texts, vocabulary, matching), ROW_KEY, "inner")
+        attach(texts, _possible_stretches(texts, items, matching), ROW_KEY, "inner")
         .dropDuplicates(ROW_KEY)
         .select(*ROW_KEY, "id", F.inline(let(_shingles(matching.shingle_words), cut)))
-        .select(*_WINDOW, F.explode("shingles").alias("shingle"))
+        .withColumn("start", F.explode(F.sequence("first", "last")))
+        .where("start = 0 OR start - first + size <= size(shingles)")
+        .selectExpr(*_WINDOW, "explode(slice(shingles, start - first + 1, size)) AS shingle")
     )
 
 
-def _possible_windows(texts: DataFrame, vocabulary: Lookup, matching: Matching) -> DataFrame:
-    """Per document, the ``windows`` (size, start) that are not certain to fail verification.
+def _possible_stretches(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Per document, ``stretches`` that cover every window which is not certain to be rejected.
 
-    A shingle that no item of the window's size has cannot be shared. Weights are at most
-    ``FULL_WEIGHT`` and unknown shingles have just that, so a window's similarity is at most the
-    share of its shingles that the benchmark knows. Windows in which that share is too low, or that
-    share nothing with any item of their size, need no fingerprint. This changes no result.
+    A stretch is the windows of one ``size`` that start from ``first`` to ``last``, at most ``size``
+    of them. To be similar enough, a window has to share a certain part of an item's weight, which
+    takes a certain number of shingles. One that has fewer in common with all items of its size
+    together needs no fingerprint. This saves nearly all the work and changes no result.
     """
+    heaviest = F.least(F.array_max(F.map_values("bag")), F.lit(FULL_WEIGHT))
+    fewest = F.ceil(matching.min_similarity * F.col("total") / heaviest - 1e-9).cast("int")
+    known = (
+        items.select("size", fewest.alias("needed"), F.explode(F.map_keys("bag")).alias("shingle"))
+        .groupBy("shingle", "size")
+        .agg(F.min("needed").alias("needed"))
+    )
     shingles = texts.select(
         *ROW_KEY, F.posexplode(_shingles(matching.shingle_words)).alias("position", "shingle")
     )
-    known = (
-        vocabulary.attach_to(shingles, "inner", values=["sizes"])
-        .groupBy(*ROW_KEY)
+
+    def holding_enough(position: Column, index: Column) -> Column:
+        """The starts of the windows in which this is the first of enough known shingles."""
+        earliest = F.get("positions", index + F.col("needed") - 1) - F.col("size") + 1
+        after_previous = F.greatest(earliest, F.get("positions", index - 1) + 1, F.lit(0))
+        return F.when(earliest <= position, F.sequence(after_previous, position))
+
+    starts = F.array_compact(F.transform("positions", holding_enough))
+    return (
+        attach(shingles, known, ["shingle"], "inner")
+        .groupBy(*ROW_KEY, "size")
         .agg(
             F.sort_array(F.collect_set("position")).alias("positions"),
-            F.array_distinct(F.flatten(F.collect_set("sizes"))).alias("sizes"),
+            F.min("needed").alias("needed"),
         )
+        .withColumn("start", F.explode(F.flatten(starts)))
+        .groupBy(*ROW_KEY, "size", F.expr("start DIV size"))
+        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_list(F.struct("size", "first", "last")).alias("stretches"))
     )
-    positions = F.col("positions")
-
-    def windows_of(size: Column) -> Column:
-        needed = F.ceil(size * matching.min_similarity - 1e-9).cast("int")
-
-        def starting_with(position: Column, index: Column) -> Column:
-            """The windows whose first known shingle this is."""
-            last = F.get(positions, index + needed - 1)
-            earliest = F.greatest(F.get(positions, index - 1) + 1, last - size + 1, F.lit(0))
-            are_enough = last.isNotNull() & (earliest <= position)
-            starts = F.when(are_enough, F.sequence(earliest, position))
-            return F.transform(starts, lambda at: F.struct(size.alias("size"), at.alias("start")))
-
-        return F.flatten(F.array_compact(F.transform(positions, starting_with)))
-
-    windows = F.flatten(F.transform("sizes", windows_of))
-    return known.select(*ROW_KEY, windows.alias("windows")).where(F.size("windows") > 0)

@@ -118,6 +118,12 @@ def test_dropping_copes_with_odd_rows_and_reads_long_texts_to_the_end(spark):
     assert tuples(kept, "doc_id", "text") == tuples(documents(spark, staying))
 
 
+def test_a_document_that_is_the_whole_benchmark_holds_every_item(spark):
+    items = [prose(n, 10 + n % 40) for n in range(400)]
+    found = find_benchmark_passages(documents(spark, ["\n".join(items)]), benchmark(spark, items))
+    assert tuples(found, "item_id", "similarity") == [(n, 1.0) for n in range(400)]
+
+
 def test_empty_tables_match_nothing(spark):
     assert drop_contaminated(documents(spark, ["some text"]), benchmark(spark, [])).count() == 1
     assert find_benchmark_passages(documents(spark, []), benchmark(spark, ["text"])).count() == 0
