@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linernotes.llm import decontamination, jobs, near_duplicates, packing, pii, quality
 from linernotes.llm.tables import WORD_TOKENIZER, read_table, tokenizer_file
 from linernotes.session import build_session
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import release, stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and place. A null or empty text is the end id alone."""
-    return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    """One row per piece, with its token ids, their CRC and its place in a sequence.
+
+    A null or empty text is the end id alone, and repeated rows are packed like any other.
+    """
+    pieces = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
@@ -63,7 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is stored as Parquet and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        kept = stage(apply(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
 
 

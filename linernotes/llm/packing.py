@@ -17,6 +17,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from linernotes.llm.batches import offsets_of, text_slices
 from linernotes.llm.tokens import ENCODE_BYTES, TextEncoder
+from linernotes.operators.skew import shuffle_partitions
 
 WINDOW = 4096
 END_ID = 2
@@ -157,7 +158,7 @@ def _pack(pieces: DataFrame, window: int, streams: int) -> DataFrame:
     schema = _with_longs(pieces.drop("draw"), "sequence_id", "offset")
     return (
         pieces.withColumn("stream", F.pmod("draw", streams).cast("int"))
-        .repartitionById(streams, "stream")
+        .repartitionById(min(streams, shuffle_partitions(pieces)), "stream")
         .sortWithinPartitions("stream", "id", "start", "draw")
         .mapInArrow(pack, schema)
     )
