@@ -67,7 +67,7 @@ def test_every_placement_leaves_the_smallest_sum_of_squares():
 def test_a_batch_is_encoded_like_each_text_alone(spark, name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = TextEncoder(spark, tokenizer_file(name))
-    tricky = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "́", "'s", "Σ", "<|endoftext|>", "\0"]
+    tricky = [*" \n\x0b\x1c\x85\xa0\u0301\x00\x01Σ", "'s", "<|endoftext|>"]
     text = st.lists(st.sampled_from(tricky) | st.text(max_size=4), max_size=12).map("".join)
 
     @settings(deadline=None, max_examples=200)
