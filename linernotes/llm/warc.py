@@ -8,6 +8,7 @@ without records.
 import gzip
 import zlib
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,10 +30,11 @@ RECORD_SCHEMA = pa.schema(
 # Below this size, the header of a revisit would take more room than the payload that it saves.
 MIN_REVISIT_BYTES = 100
 
-RECORDS_PER_FILE = 5000
+RECORDS_PER_FILE = 50_000
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 _COMPRESSION_LEVEL = 4
+_RENAMES_AT_ONCE = 32
 _HTTP_HEADERS = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
@@ -119,15 +121,15 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = RECORD
 
     Spark's text writer stores them, so any of its file systems will do and lost tasks leave nothing
     behind. That writer must end each row with a separator, so it is given each gzip member without
-    its final zero byte, and that byte as the separator.
+    its final zero byte, and that byte as the separator. No file is larger than its partition.
     """
     members = records.select(*RECORD_SCHEMA.names).mapInArrow(_compress, "member binary")
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
     files = FileSystem(records.sparkSession, path)
-    for name in files.names(path):
-        if name.endswith(".txt"):
-            files.rename(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+    stems = [f"{path}/{name[:-4]}" for name in files.names(path) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda stem: files.rename(f"{stem}.txt", f"{stem}.warc.gz"), stems))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
