@@ -36,12 +36,16 @@ class Matching:
 
     At a similarity of 0.8 the fingerprints differ in 10 bits on average, and in more than 17 about
     once in 200 cases. Some one of the ``blocks`` then differs in ``radius // blocks`` bits at most.
+
+    ``skip_hopeless`` leaves out the windows that provably cannot be similar enough. The matches are
+    the same without it, but every window of every size is then fingerprinted.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 17
     blocks: int = 6
+    skip_hopeless: bool = True
 
     def __post_init__(self):
         if not 0 < self.min_similarity <= 1 or not 3 <= self.blocks <= 64 or self.radius < 0:
@@ -199,7 +203,8 @@ def _sketch(occurrences: DataFrame, vocabulary: Lookup, owner: Sequence[str]) ->
 def _window_shingles(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """One row per shingle of each window that could match. A short document is one window.
 
-    Stretches are cut out first, so that a document is never held once per window.
+    A stretch is the windows of one ``size`` that start from ``first`` to ``last``. Stretches are
+    cut out before windows, so that a document is never held once per window.
     """
 
     def cut(shingles: Column) -> Column:
@@ -209,9 +214,12 @@ def _window_shingles(texts: DataFrame, items: DataFrame, matching: Matching) ->
 
         return F.transform("stretches", with_shingles)
 
+    if matching.skip_hopeless:
+        texts = attach(texts, _possible_stretches(texts, items, matching), ROW_KEY, "inner")
+    else:
+        texts = texts.withColumn("stretches", _whole_text_stretches(items, matching))
     return (
-        attach(texts, _possible_stretches(texts, items, matching), ROW_KEY, "inner")
-        .dropDuplicates(ROW_KEY)
+        texts.dropDuplicates(ROW_KEY)
         .select(*ROW_KEY, "id", F.inline(let(_shingles(matching.shingle_words), cut)))
         .withColumn("start", F.explode(F.sequence("first", "last")))
         .where("start = 0 OR start - first + size <= size(shingles)")
@@ -219,13 +227,23 @@ def _window_shingles(texts: DataFrame, items: DataFrame, matching: Matching) ->
     )
 
 
+def _whole_text_stretches(items: DataFrame, matching: Matching) -> Column:
+    """A stretch over the whole text for each size of item. The longest item bounds their number."""
+    sizes = F.lit(items.agg(F.collect_set("size")).first()[0]).cast("array<int>")
+
+    def stretches(shingles: Column) -> Column:
+        ends = F.lit(0).alias("first"), F.array_size(shingles).alias("last")
+        return F.transform(sizes, lambda size: F.struct(size.alias("size"), *ends))
+
+    return let(_shingles(matching.shingle_words), stretches)
+
+
 def _possible_stretches(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Per document, ``stretches`` that cover every window which is not certain to be rejected.
 
-    A stretch is the windows of one ``size`` that start from ``first`` to ``last``, at most ``size``
-    of them. To be similar enough, a window has to share a certain part of an item's weight, which
-    takes a certain number of shingles. One that has fewer in common with all items of its size
-    together needs no fingerprint. This saves nearly all the work and changes no result.
+    To be similar enough, a window has to share a certain part of an item's weight, which takes a
+    certain number of shingles. One that has fewer in common with all items of its size together
+    needs no fingerprint. Which item a remaining window is like, if any, is for the index to find.
     """
     heaviest = F.least(F.array_max(F.map_values("bag")), F.lit(FULL_WEIGHT))
     fewest = F.ceil(matching.min_similarity * F.col("total") / heaviest - 1e-9).cast("int")

@@ -66,7 +66,9 @@ def edited(rng: random.Random, text: str) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(5, 0.5, radius=7, blocks=4)])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(skip_hopeless=False), Matching(5, 0.5, radius=7, blocks=4)]
+)
 def test_results_are_those_of_examining_every_window(spark, no_broadcast, matching):
     rng = random.Random(1)
     instruction = prose(99, 12)
