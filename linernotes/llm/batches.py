@@ -1,16 +1,24 @@
 """Array helpers for tasks that work on Arrow batches of text."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-# A task works on about this much text at once, and needs some ten times as much memory for it.
-SLICE_BYTES = 4 * 1024 * 1024
+# A task works on about this much text at once, and needs up to forty times as much memory for it.
+SLICE_BYTES = 1024 * 1024
 SLICE_ROWS = 8192
 
+# Work that is done once per distinct word pays off better on this much.
+BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A worker remembers what it worked out for this many words, in some 50 MB.
+KNOWN_WORDS = 1_000_000
+
 
 class Items(NamedTuple):
     """The words or lines of several texts in order, with the index of the text that each is in."""
@@ -19,15 +27,49 @@ class Items(NamedTuple):
     owners: np.ndarray
 
 
+class WordMemo:
+    """Remembers a value per word in each Python worker, from one task to the next."""
+
+    def __init__(self, spark: SparkSession, value_type: pa.DataType, size: int = KNOWN_WORDS):
+        nothing = pa.schema({"word": pa.string(), "value": value_type}).empty_table()
+        # Each worker has a copy of its own of a broadcast value, for as long as its tasks use it.
+        self._worker = spark.sparkContext.broadcast({"known": nothing})
+        self._size = size
+
+    def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The values of distinct words. Those that have to be computed displace the oldest."""
+        known = self._worker.value["known"]
+        places = pc.index_in(known["word"], words)
+        unknown = np.setdiff1d(np.arange(len(words)), places.drop_null(), assume_unique=True)
+        new = words.take(unknown)
+        learned = pa.table([new, compute(new)], schema=known.schema)
+        if len(learned):
+            self._worker.value["known"] = pa.concat_tables([learned, known])[: self._size]
+        found = pa.concat_tables([known.filter(places.is_valid()), learned])["value"]
+        return found.combine_chunks().take(np.argsort(np.append(places.drop_null(), unknown)))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless it has a limit of its own.
+
+    With Spark's default of 64 MB, each task holds some hundreds of MB of text outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows with up to ``limit`` bytes. A longer text has its own range."""
+    """Consecutive ranges of rows, each of which ends with the text that passes ``limit`` bytes."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         fitting = np.searchsorted(ends, limit + (ends[start - 1] if start else 0), side="right")
-        stop = int(np.clip(fitting, start + 1, start + SLICE_ROWS))
+        stop = min(int(fitting) + 1, start + SLICE_ROWS, len(texts))
         yield slice(start, stop)
         start = stop
+    if texts.nbytes > SLICE_BYTES:
+        # Workers outlive their tasks, and would sit on all that Arrow ever allocated for them.
+        pa.default_memory_pool().release_unused()
 
 
 def flattened(lists: pa.ListArray) -> Items:
@@ -74,7 +116,7 @@ def batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
     for row in rows:
         pending.append(row)
         size += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
-        if size >= SLICE_BYTES or len(pending) >= SLICE_ROWS:
+        if size >= BATCH_BYTES or len(pending) >= SLICE_ROWS:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, size = [], 0
     if pending:

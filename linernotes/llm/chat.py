@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from linernotes.llm.batches import batches_of, rows_of
+from linernotes.llm.batches import batches_of, rows_of, use_small_batches
 from linernotes.llm.chat_template import (
     MARKERS_PER_TURN,
     Flattener,
@@ -88,6 +88,7 @@ def format_conversations(
     roles, parts and texts are empty, texts of any length stay whole, and rows without a ``conv_id``
     form one conversation. Other columns are left out, and no rows give no rows.
     """
+    use_small_batches(turns.sparkSession)
     encoder = TextEncoder(turns.sparkSession, tokenizer_path)
     schema = _schema(turns, _SEGMENT | _FORMATTED)
 

@@ -16,15 +16,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.graph.components import connected_components
 from linernotes.graph.core import Graph
-from linernotes.llm.batches import offsets_of, split_words, string_bytes, text_slices
+from linernotes.llm.batches import (
+    offsets_of,
+    split_words,
+    string_bytes,
+    text_slices,
+    use_small_batches,
+)
 from linernotes.llm.rows import ROW_KEY, boxed, row_key
 from linernotes.operators.skew import Lookup, attach, hot_key_finders
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import release, stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -55,6 +61,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
             fingerprints[rows] = _majority_bits(hashes, owners, rows.stop - rows.start)
         return pa.array(fingerprints)
 
+    use_small_batches(SparkSession.active())
     return fingerprint(text)
 
 
@@ -101,6 +108,7 @@ def drop_near_duplicates(
     )
     (hot,) = hot_key_finders(prints, ROW_KEY)
     marked = exceptions.attach_to(boxed(docs, *row_key(id_column, text_column)), hot=hot)
+    release(prints)
     kept = marked.where("leads IS NULL")
     if not exceptions.df.where("leads").isEmpty():
         kept = kept.unionByName(marked.where("leads").dropDuplicates(ROW_KEY))
@@ -178,6 +186,7 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
         .select("node", "first")
     )
     members = connected_components(graph, nodes)
+    release(classes, graph.links)
     leaders = members.groupBy("group_id").agg(F.min("first").alias("leader"))
     return attach(members, leaders, ["group_id"]).selectExpr("node AS fingerprint", "leader")
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from linernotes.llm.batches import offsets_of, text_slices
-from linernotes.llm.tokens import ENCODE_BYTES, TextEncoder
+from linernotes.llm.batches import BATCH_BYTES, offsets_of, text_slices, use_small_batches
+from linernotes.llm.tokens import TextEncoder
 from linernotes.operators.skew import shuffle_partitions
 
 WINDOW = 4096
@@ -84,6 +84,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
     streams = max(1, math.ceil(texts.count() / docs_per_stream))
     pieces = _cut(texts, TextEncoder(docs.sparkSession, tokenizer_path), window, end_id)
@@ -134,7 +135,7 @@ def _cut(texts: DataFrame, encoder: TextEncoder, window: int, end_id: int) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"], ENCODE_BYTES):
+            for rows in text_slices(batch["text"], BATCH_BYTES):
                 yield cut_batch(batch[rows])
 
     schema = _with_longs(texts.select("id"), "start", "length", "doc_tokens")

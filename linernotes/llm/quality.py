@@ -8,11 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.llm.additive import AdditiveModel, fit_additive_model
-from linernotes.llm.batches import text_slices
+from linernotes.llm.batches import text_slices, use_small_batches
 from linernotes.llm.text_features import FEATURES, measure_texts
 
 ACCEPT_FROM = 0.3
@@ -33,6 +33,7 @@ def train_quality_model(
     texts, and only the measures are collected. Other labels, null ids and labels without a document
     are ignored, and a repeated label counts once. With no examples, every score is 0.5.
     """
+    use_small_batches(docs.sparkSession)
     examples = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
         .where(F.col("label").isin(0, 1))
@@ -64,6 +65,7 @@ def quality_score(model: AdditiveModel, text: Column | str) -> Column:
             scores[rows] = model.probability(measure_texts(texts[rows]))
         return pa.array(scores)
 
+    use_small_batches(SparkSession.active())
     return score(F.make_valid_utf8(text))
 
 

@@ -1,20 +1,19 @@
 """Turning batches of text into token ids with a ``tokenizers`` vocabulary file."""
 
-from types import SimpleNamespace
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from linernotes.llm.batches import factorised, offsets_of, split_words, string_bytes, text_slices
-
-# The more text is tokenized together, the fewer words have to be looked up.
-ENCODE_BYTES = 12 * 1024 * 1024
-
-# A worker remembers the ids of this many of the words that it saw last, in some 50 MB.
-_REMEMBERED_WORDS = 1_000_000
+from linernotes.llm.batches import (
+    WordMemo,
+    factorised,
+    offsets_of,
+    split_words,
+    string_bytes,
+    text_slices,
+)
 
 _BYTES_PER_CALL = 4096
 _SEPARATOR = " \x01 "
@@ -26,7 +25,7 @@ class TextEncoder:
     """A tokenizer that tasks can use. Its file is read where the job starts, and broadcast.
 
     If the tokenizer drops white space, a text's ids are those of its words in order, and only the
-    words that a worker has not seen lately are encoded. Any other tokenizer is given whole texts.
+    words that a worker does not remember are encoded. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,10 +35,8 @@ class TextEncoder:
         by_word = [token for word in _PROBE.split() for token in _ids(tokenizer, word)]
         self._drops_white_space = by_word == _ids(tokenizer, _PROBE)
         self._separator_ids = _ids(tokenizer, _SEPARATOR)
-        known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)})
-        # Each Python worker holds its own copy of a broadcast value from one task to the next.
-        state = SimpleNamespace(tokenizer=tokenizer, known=known)
-        self._worker = spark.sparkContext.broadcast(state)
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self._known = WordMemo(spark, _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. A null text has none."""
@@ -48,28 +45,18 @@ class TextEncoder:
             return by_text.flatten().to_numpy(), np.diff(by_text.offsets.to_numpy())
         words = split_words(texts.cast(pa.string()))
         distinct, codes = factorised(words.values)
-        by_word = self._look_up(distinct).take(codes)
+        by_word = self._known.look_up(distinct, self._encode_words).take(codes)
         first_words = np.searchsorted(words.owners, np.arange(len(texts) + 1))
         return by_word.flatten().to_numpy(), np.diff(by_word.offsets.to_numpy()[first_words])
 
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct words, which then go to the front of those that are remembered."""
-        worker = self._worker.value
-        places = pc.index_in(worker.known["word"], words)
-        unseen = np.setdiff1d(np.arange(len(words)), places.drop_null(), assume_unique=True)
-        new = words.take(unseen)
-        encoded = [self._encode_together(new[some]) for some in text_slices(new, _BYTES_PER_CALL)]
-        recalled = worker.known["ids"].filter(places.is_valid())
-        order = np.argsort(np.concatenate([places.drop_null(), unseen]))
-        ids = pa.chunked_array([*recalled.chunks, *encoded], _ID_LISTS).combine_chunks().take(order)
-        latest = [pa.table({"word": words, "ids": ids}), worker.known.filter(places.is_null())]
-        worker.known = pa.concat_tables(latest).slice(0, _REMEMBERED_WORDS).combine_chunks()
-        return ids
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        calls = [self._encode_together(words[some]) for some in text_slices(words, _BYTES_PER_CALL)]
+        return pa.chunked_array(calls, _ID_LISTS).combine_chunks()
 
     def _encode_together(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words in one call, unless the separator cannot be told from their own ids."""
         line, _ = string_bytes(pc.binary_replace_slice(words, 0, 0, _SEPARATOR))
-        ids = np.array(_ids(self._worker.value.tokenizer, line.decode()), np.uint32)
+        ids = np.array(_ids(self._tokenizer.value, line.decode()), np.uint32)
         separates = np.isin(ids, self._separator_ids)
         if separates.sum() != len(words):
             return self._encode_each(words)
@@ -77,7 +64,7 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(offsets_of(lengths), ids[~separates])
 
     def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        tokenizer = self._worker.value.tokenizer
+        tokenizer = self._tokenizer.value
         return pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], _ID_LISTS)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linernotes.llm.batches import batches_of, rows_of
+from linernotes.llm.batches import batches_of, rows_of, use_small_batches
 from linernotes.llm.rows import boxed
 from linernotes.llm.warc_format import FIELDS, decode_records, encode_record
 from linernotes.operators.skew import attach
@@ -123,6 +123,7 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = RECORD
     behind. That writer must end each row with a separator, so it is given each gzip member without
     its final zero byte, and that byte as the separator. No file is larger than its partition.
     """
+    use_small_batches(records.sparkSession)
     members = records.select(*RECORD_SCHEMA.names).mapInArrow(_compress, "member binary")
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")

@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from linernotes.llm import jobs
+from linernotes.llm.batches import WordMemo
 from linernotes.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from linernotes.llm.tables import tokenizer_file
 from linernotes.llm.tokens import TextEncoder
@@ -80,6 +82,19 @@ def test_a_batch_is_encoded_like_each_text_alone(spark, name):
     check()
 
 
+def test_a_full_memo_forgets_its_oldest_words_and_stays_right(spark):
+    memo, computed = WordMemo(spark, pa.string(), size=3), []
+
+    def shout(words: pa.Array) -> pa.Array:
+        computed.append("".join(words.to_pylist()))
+        return pc.utf8_upper(words)
+
+    for letters in ("ab", "cba", "", "dc", "abcd"):
+        found = memo.look_up(pa.array(list(letters), pa.string()), shout)
+        assert found.to_pylist() == list(letters.upper())
+    assert computed == ["ab", "c", "", "d", "b"]
+
+
 def test_odd_rows_end_up_in_padded_sequences(spark, tokenizer_path):
     rows = [(1, None), (2, ""), (3, prose(3, 60_000)), (4, "twice"), (4, "twice"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows), "offset", "token_ids", "sequence_id")
