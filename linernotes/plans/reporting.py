@@ -64,8 +64,7 @@ def breakthrough_tracks(
     A hit has a popularity ``above`` 80 on an album title whose mean is ``below`` 50. One row per
     track, with its energy, danceability and valence beside those of the album's other tracks.
     """
-    rule = HitRule(**thresholds)
-    return _report_on_catalogue("breakthrough_tracks", spark, data_dir, output, {"rule": rule})
+    return _report_on_catalogue("breakthrough_tracks", spark, data_dir, output, thresholds)
 
 
 def tempo_sweet_spot(
