@@ -10,19 +10,28 @@ word, so texts of any length are read in full.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.llm.batches import factorised, offsets_of, split_words, text_slices
+from linernotes.llm.batches import (
+    BATCH_BYTES,
+    KNOWN_WORDS,
+    WordMemo,
+    factorised,
+    offsets_of,
+    split_words,
+    text_slices,
+    use_small_batches,
+)
 from linernotes.llm.lattice import Lattice, PieceTrie
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import release, stage
 
 UNDETERMINED = "und"
 MAX_WORD_LETTERS = 128
@@ -32,19 +41,44 @@ MAX_LANGUAGES = 1000
 
 # The share of probability that every language spreads evenly, for pieces that it has not seen.
 _SMOOTHING = 0.01
-_READ_BYTES = 16 * 1024 * 1024
 # A lattice holds a number for each byte and language, and no more than this many at once.
 _LATTICE_CELLS = 1_000_000
+_MODEL_SCHEMA = pa.schema(
+    {
+        "language": pa.string(),
+        "pieces": pa.list_(pa.binary()),
+        "log_probabilities": pa.list_(pa.float32()),
+    }
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row per piece of ``trie`` and a column per language."""
+    """``log_probabilities`` has a row for each of the ``pieces`` and a column per language."""
 
     languages: list[str]
+    pieces: list[bytes]
     trie: PieceTrie
     log_probabilities: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new Parquet folder, with one row per language."""
+        columns = {
+            "language": self.languages,
+            "pieces": [self.pieces] * len(self.languages),
+            "log_probabilities": list(self.log_probabilities.T),
+        }
+        spark.createDataFrame(pa.table(columns, _MODEL_SCHEMA)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what ``save`` stored."""
+        rows = spark.read.parquet(path).toArrow().sort_by("language")
+        pieces = rows["pieces"][0].as_py() if len(rows) else []
+        values = pc.list_flatten(rows["log_probabilities"]).to_numpy()
+        by_piece = values.reshape(len(rows), len(pieces)).T.copy()
+        return cls(rows["language"].to_pylist(), pieces, PieceTrie.build(pieces), by_piece)
+
 
 def read_pieces(vocabulary_path: str) -> list[bytes]:
     """The pieces of a SentencePiece file that can occur in a word, and all single bytes."""
@@ -70,7 +104,8 @@ def train_language_model(
     those counts across the cluster, and only the expected piece counts are collected. A language
     without a single word is not learned.
     """
-    trie = PieceTrie.build(read_pieces(vocabulary_path))
+    use_small_batches(docs.sparkSession)
+    pieces = read_pieces(vocabulary_path)
     language = F.col(language_column).cast("string").alias("language")
     word_counts = stage(
         docs.select(language, F.make_valid_utf8(text_column).alias("text"))
@@ -82,12 +117,14 @@ def train_language_model(
     found = word_counts.select("language").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
-    uniform = np.full((trie.piece_count, len(found)), -np.log(trie.piece_count), np.float32)
-    model = LanguageModel(sorted(row.language for row in found), trie, uniform)
+    uniform = np.full((len(pieces), len(found)), -np.log(len(pieces)), np.float32)
+    languages = sorted(row.language for row in found)
+    model = LanguageModel(languages, pieces, PieceTrie.build(pieces), uniform)
     for _ in range(iterations if found else 0):
         counts = _expected_counts(word_counts, model)
-        shares = (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / trie.piece_count
-        model = LanguageModel(model.languages, trie, np.log(shares).astype(np.float32))
+        shares = (1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / len(pieces)
+        model = replace(model, log_probabilities=np.log(shares).astype(np.float32))
+    release(word_counts)
     return model
 
 
@@ -102,13 +139,27 @@ def identify_languages(
     the two names are replaced.
     """
     names = np.array([*model.languages, UNDETERMINED])
-    shared = _broadcast(docs, model)
+    shared, width = _broadcast(docs, model), max(1, len(model.languages))
+    remembered = 8 * KNOWN_WORDS // max(8, width)
+    known = WordMemo(docs.sparkSession, pa.list_(pa.float32(), width), remembered)
+    use_small_batches(docs.sparkSession)
+
+    def score_chunks(chunks: pa.Array) -> pa.Array:
+        values = text_log_likelihoods(chunks, *_received(shared)).astype(np.float32)
+        return pa.FixedSizeListArray.from_arrays(values.ravel(), width)
+
+    def score_texts(texts: pa.Array) -> np.ndarray:
+        """Add up the scores of what lies between white space, most of which are known."""
+        chunks, owners = split_words(texts.cast(pa.string()))
+        distinct, codes = factorised(chunks)
+        by_chunk = known.look_up(distinct, score_chunks).flatten().to_numpy().reshape(-1, width)
+        return _sums(by_chunk.T, codes, owners, len(texts))
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         best, scores = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        for rows in text_slices(texts, _READ_BYTES) if len(names) > 1 else ():
-            likelihoods = text_log_likelihoods(texts[rows], *_received(shared))
+        for rows in text_slices(texts, BATCH_BYTES) if len(names) > 1 else ():
+            likelihoods = score_texts(texts[rows])
             lettered = pc.match_substring_regex(texts[rows], r"\pL").fill_null(False).to_pylist()
             relative = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
             best[rows] = np.where(lettered, likelihoods.argmax(axis=1), best[rows])
@@ -130,7 +181,11 @@ def text_log_likelihoods(
     by_word = np.empty((languages, len(words)), np.float32)
     for some in text_slices(words, _LATTICE_CELLS // languages):
         by_word[:, some] = Lattice(words[some], trie).log_likelihoods(log_probabilities).T
-    return np.column_stack([np.bincount(owners, row[codes], len(texts)) for row in by_word])
+    return _sums(by_word, codes, owners, len(texts))
+
+
+def _sums(by_language: np.ndarray, codes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(owners, row[codes], size) for row in by_language])
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -138,7 +193,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     chunks, chunk_owners = split_words(texts)
     distinct_chunks, chunk_codes = factorised(chunks)
     spaced = pc.replace_substring_regex(pc.utf8_lower(distinct_chunks), r"[^\pL\pM]+", " ")
-    spaced = pc.replace_substring_regex(spaced, f"[^ ]{{{MAX_WORD_LETTERS}}}", r"\0 ")
+    if pc.binary_length(spaced).to_numpy().max(initial=0) > MAX_WORD_LETTERS:
+        spaced = pc.replace_substring_regex(spaced, f"[^ ]{{{MAX_WORD_LETTERS}}}", r"\0 ")
     words, word_chunks = split_words(spaced)
     distinct, codes = factorised(words)
     offsets = offsets_of(np.bincount(word_chunks, minlength=len(distinct_chunks)))
@@ -149,7 +205,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in text_slices(batch["text"], _READ_BYTES):
+        for rows in text_slices(batch["text"], BATCH_BYTES):
             words, codes, owners = _words(batch["text"][rows])
             languages, language_codes = factorised(batch["language"][rows])
             pairs = codes.astype(np.int64) * len(languages) + language_codes[owners]

@@ -27,10 +27,6 @@ class PieceTrie(NamedTuple):
         piece_at_node[[node[piece] for piece in pieces]] = np.arange(len(pieces))
         return cls(edges, piece_at_node)
 
-    @property
-    def piece_count(self) -> int:
-        return int(self.piece_at_node.max()) + 1
-
     def follow(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The child of each node for a byte, or 0 if there is none."""
         wanted = 256 * nodes + values

@@ -6,7 +6,12 @@ import pyarrow as pa
 import pytest
 
 from linernotes.llm import jobs
-from linernotes.llm.language import identify_languages, text_log_likelihoods, train_language_model
+from linernotes.llm.language import (
+    LanguageModel,
+    identify_languages,
+    text_log_likelihoods,
+    train_language_model,
+)
 from linernotes.llm.lattice import Lattice, PieceTrie
 from linernotes.llm.tables import PIECE_VOCABULARY, tokenizer_file
 from tests.helpers import tuples
@@ -72,6 +77,14 @@ def test_held_out_documents_are_identified_well(spark, sample):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.97
 
 
+def test_the_languages_of_held_out_documents_are_not_learned(spark, tmp_path):
+    docs = documents(spark, [cyrillic(n, 9) if n % 2 else prose(n, 9) for n in range(40)])
+    labelled = docs.selectExpr("*", "if(crc32(string(doc_id)) % 4 = 2, 'hidden', 'shown') AS lang")
+    labelled.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.predict_languages(spark, str(tmp_path)).select("held_out", "lang_pred").distinct()
+    assert tuples(found) == [(False, "shown"), (True, "shown")]
+
+
 def test_odd_texts_ties_and_long_texts(spark, model):
     assert model.languages == ["twin", "xx", "yy"]
     long = f"{prose(5, 2000)} {cyrillic(6, 300_000)}"
@@ -84,6 +97,13 @@ def test_odd_texts_ties_and_long_texts(spark, model):
     assert scores == pytest.approx((0, 0, 0, 0.5, 1, 1, 1, 1), abs=0.01)
 
 
+def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "model"))
+    assert (loaded.languages, loaded.pieces) == (model.languages, model.pieces)
+    assert (loaded.log_probabilities == model.log_probabilities).all()
+
+
 def test_empty_tables(spark, model):
     nothing = spark.createDataFrame([], LABELLED)
     unlearned = train_language_model(nothing, tokenizer_file(PIECE_VOCABULARY))
