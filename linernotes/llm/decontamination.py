@@ -160,9 +160,11 @@ def _shingles(width: int) -> Column:
     """The hashes of the shingles of ``text`` in order, or null if it has no words."""
 
     def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        shingles = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-        return F.when(F.size(words) > 0, shingles)
+        def shingle(start: Column) -> Column:
+            return F.xxhash64(*(F.get(words, start + offset) for offset in range(width)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        return F.when(F.size(words) > 0, F.transform(starts, shingle))
 
     # Upper case, unlike lower case, also makes ß and SS alike.
     return let(F.regexp_extract_all(F.upper("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), hashed)
@@ -183,19 +185,27 @@ def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[Lookup, D
 
 def _sketch(occurrences: DataFrame, vocabulary: Lookup, owner: Sequence[str]) -> DataFrame:
     """Per ``owner``: the ``bag`` of its shingles' weights, their ``total``, and its fingerprint."""
-    bits = " | ".join(
-        f"shiftleft(bigint(2 * sum(weight * getbit(shingle, {bit})) > sum(weight)), {bit})"
-        for bit in range(64)
-    )
+    zero = F.lit(0).cast("long")
+
+    def with_bit(fingerprint: Column, bit: Column) -> Column:
+        support = F.aggregate("entries", zero, lambda n, e: n + e.weight * F.getbit(e.shingle, bit))
+        is_set = (2 * support > F.col("total")).cast("long")
+        return F.shiftleft(fingerprint, 1).bitwiseOR(is_set)
+
     return (
         vocabulary.attach_to(occurrences)
         .groupBy(*owner, "shingle")
         .agg(F.sum(F.coalesce("weight", F.lit(FULL_WEIGHT))).alias("weight"))
         .groupBy(*owner)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("bag"),
+            F.collect_list(F.struct("shingle", "weight")).alias("entries"),
             F.sum("weight").alias("total"),
-            F.expr(bits).alias("fingerprint"),
+        )
+        .select(
+            *owner,
+            F.map_from_entries("entries").alias("bag"),
+            "total",
+            F.aggregate(F.sequence(F.lit(63), F.lit(0)), zero, with_bit).alias("fingerprint"),
         )
     )
 
