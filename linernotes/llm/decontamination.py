@@ -19,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.llm.bloom import attach_rare
 from linernotes.llm.rows import ROW_KEY, boxed, let, row_key
 from linernotes.operators.skew import Lookup, attach
 from linernotes.sources.scratch import stage
@@ -225,7 +226,7 @@ def _window_shingles(texts: DataFrame, items: DataFrame, matching: Matching) ->
         return F.transform("stretches", with_shingles)
 
     if matching.skip_hopeless:
-        texts = attach(texts, _possible_stretches(texts, items, matching), ROW_KEY, "inner")
+        texts = attach_rare(texts, _possible_stretches(texts, items, matching), ROW_KEY)
     else:
         texts = texts.withColumn("stretches", _whole_text_stretches(items, matching))
     return (
@@ -274,7 +275,7 @@ def _possible_stretches(texts: DataFrame, items: DataFrame, matching: Matching)
 
     starts = F.array_compact(F.transform("positions", holding_enough))
     return (
-        attach(shingles, known, ["shingle"], "inner")
+        attach_rare(shingles, known, ["shingle"])
         .groupBy(*ROW_KEY, "size")
         .agg(
             F.sort_array(F.collect_set("position")).alias("positions"),

@@ -7,6 +7,7 @@ import regex
 import xxhash
 
 from linernotes.llm import jobs
+from linernotes.llm.bloom import probably_among
 from linernotes.llm.decontamination import (
     Matching,
     drop_contaminated,
@@ -100,6 +101,12 @@ def test_the_index_gives_every_fingerprint_within_the_radius_once(spark, radius,
     assert tuples(found, "window", "item", "distance") == [p for p in pairs if p[2] <= radius]
 
 
+def test_the_filter_for_a_large_benchmark_passes_all_members_and_few_others(spark):
+    passed = probably_among(spark.range(1_000_000), spark.range(0, 1_000_000, 5), ["id"])
+    members, others = passed.selectExpr("count_if(id % 5 = 0)", "count_if(id % 5 > 0)").first()
+    assert members == 200_000 and others < 800
+
+
 def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample):
     items = [row["text"].upper() for row in table(sample, "benchmark")]
     expected = sorted(
