@@ -17,7 +17,7 @@ from linernotes.functions.numeric import bin_index, finite
 from linernotes.operators.reshape import melt, name_columns, one_row_per_column
 from linernotes.operators.sketches import QUARTILES
 from linernotes.operators.skew import attach
-from linernotes.sources.scratch import checkpoint
+from linernotes.sources.scratch import checkpoint, hold
 
 _BUCKETS_PER_DOUBLING = 64
 
@@ -128,7 +128,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     }
     offset = F.try_divide("sum", n) - F.try_divide(*[F.sum(c).over(in_column) for c in ("sum", n)])
     squares = F.sum(n * (F.col("variance") + F.col("offset") ** 2))
-    summary = checkpoint(
+    summary = hold(
         values.groupBy("column_index", "bucket")
         .agg(
             F.count("*").alias("rows"),

@@ -1,6 +1,7 @@
 """What the catalogue's columns look like: profiles, distributions and cheap estimates."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from linernotes.operators import distributions, moments, profiles, sketches
 from linernotes.schemas import BOOLEAN_COLUMNS, LISTING_COLUMNS, NUMERIC_COLUMNS, STRING_COLUMNS
 from linernotes.sources.catalogue import read_tracks
 from linernotes.sources.results import ResultFolder
-from linernotes.sources.scratch import checkpoint, output_folder
+from linernotes.sources.scratch import hold, output_folder
 
 # The width of a histogram bin, in each column's own unit; scores from 0 to 1 get tenths.
 BIN_WIDTHS = dict.fromkeys(NUMERIC_COLUMNS, 0.1) | {
@@ -38,10 +39,11 @@ def profile_all_columns(
     columns, each of which gets ``<output>/<column>.json``.
     """
     listings = read_tracks(spark, data_dir)
-    profile = checkpoint(profiles.profile_columns(listings, numeric, string, boolean))
+    profile = hold(profiles.profile_columns(listings, numeric, string, boolean))
     folder = ResultFolder(spark, output_folder(spark, output, "profiles"))
-    for column, document in profiles.profile_documents(profile).items():
-        folder.write_document(f"{column}.json", document)
+    documents = profiles.profile_documents(profile)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(folder.write_document, map("{}.json".format, documents), documents.values()))
     return profile
 
 

@@ -9,7 +9,7 @@ from linernotes.operators.breakthroughs import HitRule
 from linernotes.reports import REPORTS
 from linernotes.sources.catalogue import read_tracks
 from linernotes.sources.results import ResultFolder
-from linernotes.sources.scratch import checkpoint, output_folder
+from linernotes.sources.scratch import hold, output_folder
 
 _DOCUMENT_REPORT = "instrumental_vs_vocal_genres"
 
@@ -40,7 +40,7 @@ def _report_on_catalogue(
     report = REPORTS[name](read_tracks(spark, data_dir), **report_arguments(name, thresholds))
     folder, path = ResultFolder(spark, output_folder(spark, output, name)), f"{name}.json"
     if name == _DOCUMENT_REPORT:
-        report = checkpoint(report)
+        report = hold(report)
     write_report(name, report, folder, path)
     return report if name == _DOCUMENT_REPORT else folder.read(path, report.schema)
 

@@ -54,6 +54,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def hold(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the plan. Only for a fixed few rows, like one a column."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder as Parquet.
 
