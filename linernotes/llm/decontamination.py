@@ -186,13 +186,15 @@ def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[Lookup, D
 
 def _sketch(occurrences: DataFrame, vocabulary: Lookup, owner: Sequence[str]) -> DataFrame:
     """Per ``owner``: the ``bag`` of its shingles' weights, their ``total``, and its fingerprint."""
-    zero = F.lit(0).cast("long")
+    zero, bag = F.lit(0).cast("long"), F.map_from_entries("entries").alias("bag")
 
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
+    def with_bit(higher: Column, bit: Column) -> Column:
         support = F.aggregate("entries", zero, lambda n, e: n + e.weight * F.getbit(e.shingle, bit))
         is_set = (2 * support > F.col("total")).cast("long")
-        return F.shiftleft(fingerprint, 1).bitwiseOR(is_set)
+        return F.shiftleft(higher, 1).bitwiseOR(is_set)
 
+    # If it could be null, a later join would have it computed a second time just to test that.
+    fingerprint = F.coalesce(F.aggregate(F.sequence(F.lit(63), F.lit(0)), zero, with_bit), zero)
     return (
         vocabulary.attach_to(occurrences)
         .groupBy(*owner, "shingle")
@@ -202,12 +204,7 @@ def _sketch(occurrences: DataFrame, vocabulary: Lookup, owner: Sequence[str]) ->
             F.collect_list(F.struct("shingle", "weight")).alias("entries"),
             F.sum("weight").alias("total"),
         )
-        .select(
-            *owner,
-            F.map_from_entries("entries").alias("bag"),
-            "total",
-            F.aggregate(F.sequence(F.lit(63), F.lit(0)), zero, with_bit).alias("fingerprint"),
-        )
+        .select(*owner, bag, "total", fingerprint.alias("fingerprint"))
     )
 
 
