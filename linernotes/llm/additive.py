@@ -1,8 +1,8 @@
 """A generalised additive model with pairwise interactions, for two classes.
 
 The log odds of a row are a sum of table lookups: one table per feature, and one for each of a few
-pairs of features. The tables are learned by boosting shallow trees, each on a single term, going
-round the terms in turn (Lou, Caruana, Gehrke and Hooker, "Accurate intelligible models with
+pairs of features. The tables are learned by boosting shallow trees, each on a single term, taking
+the terms in turn (Lou, Caruana, Gehrke and Hooker, "Accurate intelligible models with
 pairwise interactions", 2013).
 """
 

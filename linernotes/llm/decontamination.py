@@ -9,7 +9,7 @@ Words are runs of letters and digits, whatever their case. A text with fewer wor
 is one shingle, so such an item matches only documents that consist of it. Null texts and texts
 without words match nothing, and texts of any length are searched in full. Documents are told apart
 by id and text, so ids may be null or repeated. Items with the same words count as one, under the
-smallest id.
+smallest id. Other columns play no part, whatever their names.
 """
 
 from collections.abc import Sequence

@@ -135,8 +135,8 @@ def identify_languages(
 
     The score is that language's share of the likelihood, and ties go to the first language by name.
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
-    was learned. Rows are treated one by one, without a shuffle. Columns that already have one of
-    the two names are replaced.
+    was learned. Rows are treated one by one, without a shuffle. Repeats stay repeats, no rows give
+    no rows, and columns that already have one of the two names are replaced.
     """
     names = np.array([*model.languages, UNDETERMINED])
     shared, width = _broadcast(docs, model), max(1, len(model.languages))

@@ -5,7 +5,8 @@ joining on every choice of that many blocks brings each close pair together (Man
 Sarma, "Detecting near-duplicates for web crawling", 2007).
 
 A text is read in full, however long. Null, empty and blank texts have fingerprint zero and are
-linked like any other. Rows are told apart by id and text, so ids may be null or repeated.
+linked like any other. Rows are told apart by id and text, so ids may be null or repeated. Other
+columns play no part, whatever their names, and no rows give no rows.
 """
 
 from collections.abc import Iterator

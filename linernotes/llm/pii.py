@@ -26,9 +26,9 @@ def pseudonymise(
     """``docs`` with pseudonyms in their text, and ``pii_kinds``: the kind of each one, in order.
 
     Values that fail their format's check stay as they are, as does everything around them, and a
-    text keeps its length. A null text stays null, with no kinds. Texts of any length are searched
-    in full. Rows are treated one by one, so repeats stay repeats and other columns are untouched,
-    except that an earlier ``pii_kinds`` is replaced.
+    text keeps its length. A null or empty text stays so, with no kinds. Texts of any length are
+    searched in full. Rows are treated one by one, so repeats stay repeats and other columns are
+    untouched, except that an earlier ``pii_kinds`` is replaced. No rows give no rows.
 
     Whoever knows ``key``, or can read its digest in the query plan, can ``restore`` the values.
     """

@@ -1,7 +1,8 @@
 """A quality classifier: an additive model over measures of the whole text.
 
 A score depends on the text alone. A null text scores like an empty one, a text of any length is
-measured in full, and equal texts get equal scores. Other columns are neither read nor changed.
+measured in full, and equal texts get equal scores, so repeated rows share their fate. Other columns
+are neither read nor changed, whatever their names or nulls, and no rows give no rows.
 """
 
 from collections.abc import Iterator
