@@ -5,6 +5,10 @@ SimHash fingerprint of their weighted shingles. A multi-index of fingerprint blo
 item within a Hamming radius of a window (Norouzi, Punjani and Fleet, "Fast search in Hamming space
 with multi-index hashing", 2012), and the exact weighted Jaccard similarity decides.
 
+Neighbouring windows of one size form a stretch. Fingerprints and similarities are running sums
+along it, so a window costs the same however long the item is. A stretch that many documents share
+is examined once.
+
 Words are runs of letters and digits, whatever their case. A text with fewer words than a shingle
 is one shingle, so such an item matches only documents that consist of it. Null texts and texts
 without words match nothing, and texts of any length are searched in full. Documents are told apart
@@ -12,24 +16,23 @@ by id and text, so ids may be null or repeated. Items with the same words count
 smallest id. Other columns play no part, whatever their names.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.llm.bloom import attach_rare
 from linernotes.llm.rows import ROW_KEY, boxed, let, row_key
 from linernotes.operators.skew import Lookup, attach
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import release, stage
 
 # The weight of each occurrence of a shingle that at most one item has. Wording that ``n`` items
 # share, such as a common instruction, weighs ``1 + ln(n)`` times less.
 FULL_WEIGHT = 100
 
-_WINDOW = [*ROW_KEY, "id", "size", "start"]
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -53,6 +56,18 @@ class Matching:
             raise ValueError(f"unusable settings: {self}")
 
 
+class _Items(NamedTuple):
+    """A benchmark, prepared for matching.
+
+    ``weights`` has the ``weight`` of each ``shingle``, and ``contents`` its ``copies`` in each
+    ``item``. ``sketches`` has each item's ``item_id``, ``size``, ``total`` and ``fingerprint``.
+    """
+
+    weights: Lookup
+    contents: Lookup
+    sketches: DataFrame
+
+
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -91,28 +106,29 @@ def _passages(
         F.col(id_column).alias("id"),
         F.col(text_column).alias("text"),
     )
-    vocabulary, items = _describe_items(benchmark, matching)
-    windows = _sketch(_window_shingles(texts, items, matching), vocabulary, _WINDOW)
-    candidates = attach(
-        near_fingerprints(windows, items.select("item", "size", "fingerprint"), matching),
-        items.selectExpr("item", "item_id", "bag AS item_bag", "total AS item_total"),
-        ["item"],
-        "inner",
-    )
-    overlaps = F.map_zip_with(
-        "bag", "item_bag", lambda _, a, b: F.least(F.coalesce(a, F.lit(0)), F.coalesce(b, F.lit(0)))
+    items = _describe_items(benchmark, matching)
+    places = stage(_cut_stretches(texts, items, matching))
+    stretches = places.select("stretch", "size", "shingles").dropDuplicates(["stretch"])
+    windows = _sketch_windows(stretches, items.weights)
+    indexed = items.sketches.select("item", "size", "fingerprint")
+    candidates = stage(near_fingerprints(windows, indexed, matching))
+    verified = _similarities(candidates, stretches, items).where(
+        F.col("similarity") >= matching.min_similarity
     )
-    shared = F.aggregate(F.map_values(overlaps), F.lit(0).cast("long"), lambda a, b: a + b)
-    similarity = let(shared, lambda both: both / (F.col("total") + F.col("item_total") - both))
+    matches = Lookup(_best_windows(verified, "stretch"), ["stretch"])
+    release(candidates, items.sketches)
+    in_documents = matches.attach_to(places, "inner").withColumn("start", F.expr("first + start"))
+    best = _best_windows(in_documents, *ROW_KEY, "id")
+    return best.drop("item").withColumnRenamed("start", "start_word")
+
+
+def _best_windows(windows: DataFrame, *owner: str) -> DataFrame:
+    """For each ``owner`` and item, the first of the most similar windows."""
     best = F.min(F.struct(-F.col("similarity"), "start", "distance", "similarity"))
     return (
-        candidates.withColumn("similarity", similarity)
-        .groupBy(*ROW_KEY, "id", "item", "item_id")
+        windows.groupBy(*owner, "item", "item_id")
         .agg(best.alias("best"))
-        .where(F.col("best.similarity") >= matching.min_similarity)
-        .selectExpr(
-            *ROW_KEY, "id", "item_id", "best.start start_word", "best.distance", "best.similarity"
-        )
+        .select(*owner, "item", "item_id", "best.start", "best.distance", "best.similarity")
     )
 
 
@@ -171,48 +187,110 @@ def _shingles(width: int) -> Column:
     return let(F.regexp_extract_all(F.upper("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), hashed)
 
 
-def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[Lookup, DataFrame]:
-    """The ``weight`` of each shingle of the benchmark, and a sketch of each item."""
-    occurrences = stage(
+def _describe_items(benchmark: DataFrame, matching: Matching) -> _Items:
+    """Weigh the shingles of the benchmark, and sketch each item as a stretch of one window."""
+    items = stage(
         benchmark.groupBy(_shingles(matching.shingle_words).alias("shingles"))
         .agg(F.min("item_id").alias("item_id"))
         .selectExpr("item_id", "xxhash64(shingles) item", "size(shingles) size", "shingles")
-        .selectExpr("item_id", "item", "size", "explode(shingles) AS shingle")
     )
-    weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count_distinct("item"))))
-    vocabulary = Lookup(occurrences.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
-    return vocabulary, stage(_sketch(occurrences, vocabulary, ["item", "item_id", "size"]))
-
+    contents = (
+        items.selectExpr("item", "explode(shingles) AS shingle")
+        .groupBy("item", "shingle")
+        .agg(F.count("*").cast("int").alias("copies"))
+    )
+    weight = F.ceil(FULL_WEIGHT / (1 + F.ln(F.count("*"))))
+    weights = Lookup(contents.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
+    sketches = _sketch_windows(items.withColumn("stretch", F.col("item")), weights)
+    described = _Items(
+        weights,
+        Lookup(weights.attach_to(contents), ["item", "shingle"]),
+        stage(sketches.select("item", "item_id", "size", "total", "fingerprint")),
+    )
+    release(items)
+    return described
 
-def _sketch(occurrences: DataFrame, vocabulary: Lookup, owner: Sequence[str]) -> DataFrame:
-    """Per ``owner``: the ``bag`` of its shingles' weights, their ``total``, and its fingerprint."""
-    zero, bag = F.lit(0).cast("long"), F.map_from_entries("entries").alias("bag")
 
-    def with_bit(higher: Column, bit: Column) -> Column:
-        support = F.aggregate("entries", zero, lambda n, e: n + e.weight * F.getbit(e.shingle, bit))
-        is_set = (2 * support > F.col("total")).cast("long")
-        return F.shiftleft(higher, 1).bitwiseOR(is_set)
+def _sketch_windows(stretches: DataFrame, weights: Lookup) -> DataFrame:
+    """Each window of each stretch, with its ``start`` there, ``total`` weight and ``fingerprint``.
 
-    # If it could be null, a later join would have it computed a second time just to test that.
-    fingerprint = F.coalesce(F.aggregate(F.sequence(F.lit(63), F.lit(0)), zero, with_bit), zero)
+    A shingle casts its weight for or against each bit when it enters the window, and takes it back
+    when it leaves. A stretch with fewer ``shingles`` than its ``size`` is one window.
+    """
+    kept = stretches.drop("shingles").columns
+    occurrences = stretches.select(
+        *kept, F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle")
+    )
+    so_far = Window.partitionBy("stretch").orderBy("start")
+    votes = (F.expr(f"sum(change * (2 * getbit(shingle, {bit}) - 1))") for bit in range(64))
+    bits = (F.shiftleft((vote.over(so_far) > 0).cast("long"), n) for n, vote in enumerate(votes))
     return (
-        vocabulary.attach_to(occurrences)
-        .groupBy(*owner, "shingle")
-        .agg(F.sum(F.coalesce("weight", F.lit(FULL_WEIGHT))).alias("weight"))
-        .groupBy(*owner)
-        .agg(
-            F.collect_list(F.struct("shingle", "weight")).alias("entries"),
-            F.sum("weight").alias("total"),
+        weights.attach_to(occurrences)
+        .fillna(FULL_WEIGHT, "weight")
+        .select("*", _entering_and_leaving(F.expr("at - size + 1")))
+        .where("start = 0 OR start + size <= length")
+        .select(
+            *kept,
+            "start",
+            F.sum("change").over(so_far).alias("total"),
+            reduce(lambda low, high: low.bitwiseOR(high), bits).alias("fingerprint"),
+            F.expr("change > 0 AND at + 1 >= least(size, length)").alias("completes_window"),
+        )
+        .where("completes_window")
+        .drop("completes_window")
+    )
+
+
+def _similarities(candidates: DataFrame, stretches: DataFrame, items: _Items) -> DataFrame:
+    """``candidates`` with their ``item_id`` and the exact ``similarity`` of window and item.
+
+    If an item has ``n`` copies of a shingle, a window shares its first ``n``. An occurrence thus
+    begins to count once it is in the window and the ``n``-th before it has left.
+    """
+    pair = ["stretch", "item"]
+    occurrences = stretches.join(candidates.select(*pair).distinct(), "stretch").select(
+        *pair, "size", F.posexplode("shingles").alias("at", "shingle")
+    )
+
+    def with_earliest_start(at: Column, index: Column) -> Column:
+        displaced = F.get("positions", index - F.col("copies"))
+        earliest = F.greatest(at - F.col("size"), displaced) + 1
+        return F.struct(at.alias("at"), earliest.alias("earliest"))
+
+    changes = (
+        items.contents.attach_to(occurrences, "inner")
+        .groupBy(*pair, "size", "shingle", "copies", "weight")
+        .agg(F.sort_array(F.collect_list("at")).alias("positions"))
+        .select(*pair, "weight", F.inline(F.transform("positions", with_earliest_start)))
+        .select(*pair, _entering_and_leaving(F.col("earliest")))
+    )
+    overlaps = (
+        candidates.unionByName(changes, allowMissingColumns=True)
+        .withColumn("shared", F.sum("change").over(Window.partitionBy(*pair).orderBy("start")))
+        .where("change IS NULL AND shared > 0")
+    )
+    totals = items.sketches.selectExpr("item", "item_id", "total AS item_total")
+    similarity = F.expr("shared / (total + item_total - shared)")
+    return attach(overlaps, totals, ["item"], "inner").withColumn("similarity", similarity)
+
+
+def _entering_and_leaving(earliest: Column) -> Column:
+    """Two rows of ``start`` and ``change``, by which the shingle ``at`` a position adds its
+    ``weight`` to the running sum of the windows that start from ``earliest`` up to there.
+    """
+    return F.inline(
+        F.array(
+            F.struct(F.greatest(earliest, F.lit(0)).alias("start"), F.expr("weight AS change")),
+            F.struct(F.expr("at + 1 AS start"), F.expr("-weight AS change")),
         )
-        .select(*owner, bag, "total", fingerprint.alias("fingerprint"))
     )
 
 
-def _window_shingles(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """One row per shingle of each window that could match. A short document is one window.
+def _cut_stretches(texts: DataFrame, items: _Items, matching: Matching) -> DataFrame:
+    """One row per stretch of each document, with its ``shingles`` and their hash, ``stretch``.
 
-    A stretch is the windows of one ``size`` that start from ``first`` to ``last``. Stretches are
-    cut out before windows, so that a document is never held once per window.
+    A stretch is the windows of one ``size`` that start from ``first`` to ``last``. A document that
+    is shorter than that size is one window.
     """
 
     def cut(shingles: Column) -> Column:
@@ -227,17 +305,15 @@ def _window_shingles(texts: DataFrame, items: DataFrame, matching: Matching) ->
     else:
         texts = texts.withColumn("stretches", _whole_text_stretches(items, matching))
     return (
-        texts.dropDuplicates(ROW_KEY)
-        .select(*ROW_KEY, "id", F.inline(let(_shingles(matching.shingle_words), cut)))
-        .withColumn("start", F.explode(F.sequence("first", "last")))
-        .where("start = 0 OR start - first + size <= size(shingles)")
-        .selectExpr(*_WINDOW, "explode(slice(shingles, start - first + 1, size)) AS shingle")
+        texts.select(*ROW_KEY, "id", F.inline(let(_shingles(matching.shingle_words), cut)))
+        .where("size(shingles) >= IF(first = 0, 1, size)")
+        .withColumn("stretch", F.xxhash64("size", "shingles"))
     )
 
 
-def _whole_text_stretches(items: DataFrame, matching: Matching) -> Column:
+def _whole_text_stretches(items: _Items, matching: Matching) -> Column:
     """A stretch over the whole text for each size of item. The longest item bounds their number."""
-    sizes = F.lit(items.agg(F.collect_set("size")).first()[0]).cast("array<int>")
+    sizes = F.lit(items.sketches.agg(F.collect_set("size")).first()[0]).cast("array<int>")
 
     def stretches(shingles: Column) -> Column:
         ends = F.lit(0).alias("first"), F.array_size(shingles).alias("last")
@@ -246,17 +322,19 @@ def _whole_text_stretches(items: DataFrame, matching: Matching) -> Column:
     return let(_shingles(matching.shingle_words), stretches)
 
 
-def _possible_stretches(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _possible_stretches(texts: DataFrame, items: _Items, matching: Matching) -> DataFrame:
     """Per document, ``stretches`` that cover every window which is not certain to be rejected.
 
     To be similar enough, a window has to share a certain part of an item's weight, which takes a
     certain number of shingles. One that has fewer in common with all items of its size together
     needs no fingerprint. Which item a remaining window is like, if any, is for the index to find.
     """
-    heaviest = F.least(F.array_max(F.map_values("bag")), F.lit(FULL_WEIGHT))
-    fewest = F.ceil(matching.min_similarity * F.col("total") / heaviest - 1e-9).cast("int")
+    in_item = Window.partitionBy("item")
+    total, heaviest = F.expr("sum(copies * weight)").over(in_item), F.max("weight").over(in_item)
+    fewest = F.ceil(matching.min_similarity * total / heaviest - 1e-9).cast("int")
+    size = F.sum("copies").over(in_item).cast("int")
     known = (
-        items.select("size", fewest.alias("needed"), F.explode(F.map_keys("bag")).alias("shingle"))
+        items.contents.df.select("shingle", size.alias("size"), fewest.alias("needed"))
         .groupBy("shingle", "size")
         .agg(F.min("needed").alias("needed"))
     )

@@ -85,6 +85,24 @@ def test_results_are_those_of_examining_every_window(spark, no_broadcast, matchi
     assert 10 < sum(similarity < 1 for *_, similarity in expected) < 60
 
 
+def test_shingles_that_repeat_count_as_often_as_both_sides_have_them(spark):
+    rng = random.Random(2)
+    items = [" ".join(rng.choices("ab", [5, 1], k=words)) for words in (9, 14, 14, 25, 40)]
+    texts = [" ".join(rng.choices("ab", [5, 1], k=rng.randint(1, 90))) for _ in range(30)]
+    matching = Matching(min_similarity=0.4)
+    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, items), matching)
+    expected = every_window(texts, items, matching)
+    assert tuples(found) == expected
+    assert sum(similarity < 1 for *_, similarity in expected) > 30
+
+
+def test_a_long_item_is_found_in_each_of_many_copies_wherever_it_starts(spark):
+    item, margin = prose(1, 4000), prose(2, 1000)
+    texts = [f"{'intro ' * (n % 3)}{margin} {item} {margin}" for n in range(150)]
+    found = find_benchmark_passages(documents(spark, texts), benchmark(spark, [item]))
+    assert tuples(found) == [(n, 0, 1000 + n % 3, 0, 1.0) for n in range(150)]
+
+
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (9, 5), (17, 6)])
 def test_the_index_gives_every_fingerprint_within_the_radius_once(spark, radius, blocks):
     rng = random.Random(radius)
