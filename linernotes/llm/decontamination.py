@@ -173,18 +173,26 @@ def _flips(width: int, most: int) -> list[int]:
     return [sum(chosen) for count in range(most + 1) for chosen in combinations(bits, count)]
 
 
+def _words() -> Column:
+    """The words of ``text`` in upper case, which unlike lower case also makes ß and SS alike."""
+    # Naming A to Z first spares most letters a lookup of their category.
+    return F.regexp_extract_all(F.upper("text"), F.lit(r"[A-Z\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _runs(words: Column, width: int) -> Column:
+    """Every run of ``width`` words as a struct. Fewer words are one run that ends in nulls."""
+    count = F.greatest(F.size(words) - width + 1, F.lit(1))
+    return F.arrays_zip(*(F.slice(words, offset + 1, count) for offset in range(width)))
+
+
 def _shingles(width: int) -> Column:
     """The hashes of the shingles of ``text`` in order, or null if it has no words."""
 
     def hashed(words: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            return F.xxhash64(*(F.get(words, start + offset) for offset in range(width)))
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, shingle))
+        hashes = F.transform(_runs(words, width), lambda run: F.xxhash64(run))
+        return F.when(F.size(words) > 0, hashes)
 
-    # Upper case, unlike lower case, also makes ß and SS alike.
-    return let(F.regexp_extract_all(F.upper("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), hashed)
+    return let(_words(), hashed)
 
 
 def _describe_items(benchmark: DataFrame, matching: Matching) -> _Items:
@@ -338,8 +346,12 @@ def _possible_stretches(texts: DataFrame, items: _Items, matching: Matching) ->
         .groupBy("shingle", "size")
         .agg(F.min("needed").alias("needed"))
     )
-    shingles = texts.select(
-        *ROW_KEY, F.posexplode(_shingles(matching.shingle_words)).alias("position", "shingle")
+    # This reads the whole corpus. Without lambdas, Spark compiles all of it into one loop.
+    runs = _runs(F.col("words"), matching.shingle_words)
+    shingles = (
+        texts.select(*ROW_KEY, _words().alias("words"))
+        .select(*ROW_KEY, F.posexplode(runs).alias("position", "run"))
+        .select(*ROW_KEY, "position", F.xxhash64("run").alias("shingle"))
     )
 
     def holding_enough(position: Column, index: Column) -> Column:
