@@ -34,15 +34,32 @@ def grow_tree(points: np.ndarray, depth: int) -> np.ndarray:
     return tree
 
 
-def visited_leaves(tree: np.ndarray, points: np.ndarray, radii: np.ndarray):
+def graft(tree: np.ndarray, subtrees: dict[int, np.ndarray], depth: int) -> np.ndarray:
+    """Deepen ``tree`` by ``depth`` with the subtrees of its leaves, which keep their boxes."""
+    deeper = np.full(((len(tree) + 1) * 2**depth - 1, tree.shape[1]), np.inf)
+    deeper[:, 0] = 0
+    deeper[: len(tree)] = tree
+    for leaf, subtree in subtrees.items():
+        root, nodes = len(tree) // 2 + leaf, subtree.reshape(-1, tree.shape[1])
+        deeper[root, :2] = nodes[0, :2]
+        for width in 2 ** np.arange(1, depth + 1):
+            first = (root + 1) * width - 1
+            deeper[first : first + width] = nodes[width - 1 : 2 * width - 1]
+    return deeper
+
+
+def visited_leaves(
+    tree: np.ndarray, points: np.ndarray, radii: np.ndarray, root: int = 0, are_inside: bool = True
+):
     """Each point's own leaf, and every other whose box comes closer than the point's radius.
 
+    Only leaves under the node ``root`` count; points own one of them if they ``are_inside`` it.
     Returns three arrays with an entry per visit: point, leaf, and whether it is the own leaf.
     """
     low, high = np.hsplit(tree[:, 2:], 2)
     row = np.arange(len(points))
-    node, is_own = np.zeros_like(row), np.ones(len(row), bool)
-    for _ in range(len(tree).bit_length() - 1):
+    node, is_own = np.full_like(row, root), np.full(len(row), are_inside)
+    for _ in range(len(tree).bit_length() - (root + 1).bit_length()):
         at = points[row]
         own_child = 2 * node + 1 + (points[row, tree[node, 0].astype(int)] > tree[node, 1])
         visits = []
@@ -55,6 +72,14 @@ def visited_leaves(tree: np.ndarray, points: np.ndarray, radii: np.ndarray):
     return row, node - len(tree) // 2, is_own
 
 
+def own_leaves(tree: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The leaf that each point lies in."""
+    row, node = np.arange(len(points)), np.zeros(len(points), int)
+    for _ in range(len(tree).bit_length() - 1):
+        node = 2 * node + 1 + (points[row, tree[node, 0].astype(int)] > tree[node, 1])
+    return node - len(tree) // 2
+
+
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray, leaf_count: int) -> list[np.ndarray]:
     order = np.argsort(leaves, kind="stable")
     return np.split(rows[order], np.searchsorted(leaves[order], np.arange(1, leaf_count)))

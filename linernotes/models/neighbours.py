@@ -1,51 +1,62 @@
 """Nearest neighbours of all points among each other, without comparing all pairs.
 
-1. Space is cut into *regions* of about equal, bounded size by levels of k-d trees. Each tree is
-   grown in a task from a bounded sample, and each further level multiplies the regions.
+1. Space is cut into *regions* of about equal, bounded size by a k-d tree. It is grown in levels,
+   each subtree in a task from a bounded sample, and holds just two boxes for each region.
 2. Every point looks around in its own region, which gives it a radius that holds enough others.
-3. It is sent to each region within a share of that radius, the *reach*, and searched for there.
+3. It is searched for in each region within a share of that radius, the *reach*.
 4. The closest finds of all regions are kept.
 
-Regions follow from the points and the region size alone. Partitions decide only which task does
-the work, never which neighbours are found.
+A task holds a *zone* of adjacent regions, so most visits move no data. A point is sent once to
+each other zone that it reaches, as a *guest*, and only finds as close as those at home come back.
+
+Regions and zones follow from the points and the region size alone. Partitions decide only which
+task does the work, never which neighbours are found.
 
 Points are nudged apart by a hash of their id, by far less than any distance that matters, so that
 a crowd of identical points is cut into regions like any other.
 """
 
+import itertools
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.models.kdtree import closest, grow_tree, visited_leaves
-from linernotes.operators.skew import Lookup, attach, shuffle_partitions
-from linernotes.sources.scratch import measured, release, stage
+from linernotes.models.kdtree import closest, graft, grow_tree, own_leaves, visited_leaves
+from linernotes.operators.skew import attach
+from linernotes.sources.scratch import measured, stage
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds a region of up to about this many points, and as many visitors.
+# A region holds up to about this many points.
 REGION_POINTS = 16_384
 TREE_DEPTH = 9
 DEFAULT_REACH = 0.5
 
+# A task holds a zone of up to this many regions, and as many guests as residents at a time.
 _REGIONS_PER_TASK = 16
+# Regions are joined only while this many zones remain, to keep several cores busy.
+_MIN_ZONES = 16
+_BATCH_ROWS = 16_384
 _SAMPLES_PER_LEAF = 512
 _NUDGE = 1e-8
 
-# A point expects its neighbours within ``radius``, and is at home in one region.
-_POINT_SCHEMA = (
-    "region int, id string, vector array<double>, nudge double, radius double, is_home boolean"
-)
-_FIND_SCHEMA = "id string, neighbour_id string, distance double"
+# A guest expects its neighbours within ``radius``, and has enough within ``bound`` at ``home``.
+_VISIT_SCHEMA = "id string, vector array<double>, home int, zone int, radius double, bound double"
+_REPLY_SCHEMA = "id string, neighbour_id string, distance double, zone int"
+_FIND_SCHEMA = "id string, neighbour_rank int, neighbour_id string, distance double"
+
+
+def _nudge() -> Column:
+    return (F.xxhash64("id") / 2.0**63 * _NUDGE).alias("nudge")
 
 
 def _vectors(points: pa.Table) -> np.ndarray:
@@ -56,76 +67,181 @@ def _positions(points: pa.Table) -> np.ndarray:
     return _vectors(points) + points["nudge"].to_numpy()[:, None]
 
 
-def _with(points: pa.Table, **columns: np.ndarray) -> pa.Table:
-    values = [columns.get(name, points[name]) for name in points.column_names]
-    return pa.table(values, schema=points.schema)
+def _places(groups: np.ndarray) -> np.ndarray:
+    """The place of each entry of a sorted array among its equals, from 0."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _joined(parts: Iterable[tuple]) -> Iterator[np.ndarray]:
+    return map(np.concatenate, zip(*parts))
+
+
+def _in_batches(rows: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(rows.to_batches(_BATCH_ROWS), rows.schema)
 
 
-def _enter_subregions(points: pa.Table, trees: pa.Table, depth: int, reach: float) -> pa.Table:
-    """Move points of one region into its subregions: their own, and those within their reach."""
-    first = points["region"].to_numpy() << depth
-    if len(points) == 0 or len(trees) == 0:
-        return _with(points, region=first)
-    tree = np.frombuffer(trees["tree"][0].as_py()).reshape(2 ** (depth + 1) - 1, -1)
-    radii = reach * points["radius"].to_numpy()
-    row, leaf, is_own = visited_leaves(tree, _positions(points), radii)
-    is_home = is_own & points["is_home"].to_numpy()[row]
-    return _with(points.take(row), region=first[row] + leaf, is_home=is_home)
+def _shares(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``size``, wherever the given tables end."""
+    held = []
+    for table in tables:
+        held.append(table)
+        while sum(map(len, held)) >= size:
+            rows = pa.concat_tables(held)
+            yield rows.slice(0, size)
+            held = [rows.slice(size)]
+    if sum(map(len, held)):
+        yield pa.concat_tables(held)
 
 
-def _closest_allowed(residents: pa.Table, visitors: pa.Table, radii: np.ndarray, k: int):
-    """Up to ``k`` finds per visitor, leaving out itself and its ``excluded``.
+class _Finds(NamedTuple):
+    """Arrays with an entry per find: the row of the visitor, that of the resident, how far."""
 
-    Returns three arrays with an entry per find: visitor, resident and distance.
-    """
-    excluded = visitors["excluded"].combine_chunks()
-    counts = k + 1 + pc.list_value_length(excluded).fill_null(0).to_numpy()
-    asker, found, distance = closest(_positions(residents), _positions(visitors), radii, counts)
+    asker: np.ndarray = np.empty(0, int)
+    found: np.ndarray = np.empty(0, int)
+    distance: np.ndarray = np.empty(0)
 
-    banning = np.concatenate([pc.list_parent_indices(excluded), np.arange(len(visitors))])
-    banned_ids = pa.chunked_array([excluded.flatten(), *visitors["id"].chunks])
-    banned = pc.index_in(banned_ids, residents["id"]).fill_null(len(residents)).to_numpy()
-    span = len(residents) + 1
-    allowed = np.flatnonzero(~np.isin(asker * span + found, banning * span + banned))
+    def only(self, kept: np.ndarray) -> "_Finds":
+        return _Finds(*(column[kept] for column in self))
 
-    ranked = allowed[np.lexsort((found[allowed], distance[allowed], asker[allowed]))]
-    kept = ranked[np.arange(len(ranked)) - np.searchsorted(asker[ranked], asker[ranked]) < k]
-    return asker[kept], found[kept], distance[kept]
+    def best(self, k: int) -> "_Finds":
+        ranked = np.lexsort((self.found, self.distance, self.asker))
+        return self.only(ranked[_places(self.asker[ranked]) < k])
 
 
-def _measure_radii(points: pa.Table, k: int) -> pa.Table:
-    """Give each point a radius that holds ``k`` allowed others; infinite if its region cannot."""
-    points, radii = points.sort_by("id"), np.zeros(len(points))
-    asker, _, distance = _closest_allowed(points, points, radii, k)
-    np.maximum.at(radii, asker, distance)
-    has_enough = np.bincount(asker, minlength=len(points)) == k
-    return _with(points.drop_columns("excluded"), radius=np.where(has_enough, radii, np.inf))
+class _Layout(NamedTuple):
+    """The leaves of ``tree`` are the regions, and ``zones`` equal subtrees of it are the zones."""
 
+    tree: np.ndarray
+    zones: int
 
-def _search(share: pa.Table, k: int, reach: float) -> pa.Table:
-    """For each visitor in a share of a region, the ``k`` closest points that are at home there."""
-    share = share.sort_by("id")
-    visitors, residents = share.filter(share["asks"]), share.filter(pc.invert(share["asks"]))
-    asker = other = np.empty(0, int)
-    true_distance = np.empty(0)
-    if len(visitors) and len(residents):
-        radii, is_home = visitors["radius"].to_numpy(), visitors["is_home"].to_numpy()
-        asker, other, distance = _closest_allowed(residents, visitors, reach * radii, k)
-        # A guest has enough finds within its radius at home, so farther ones need not be shuffled.
-        kept = is_home[asker] | (distance <= radii[asker])
-        asker, other = asker[kept], other[kept]
-        offsets = _vectors(visitors)[asker] - _vectors(residents)[other]
-        true_distance = np.linalg.norm(offsets, axis=1)
-    ids = {"id": visitors["id"].take(asker), "neighbour_id": residents["id"].take(other)}
-    return pa.table(ids | {"distance": true_distance})
+    @property
+    def zone_regions(self) -> int:
+        return (len(self.tree) + 1) // 2 // self.zones
 
+    def visits(self, positions: np.ndarray, radii: np.ndarray, **start) -> Iterator[np.ndarray]:
+        """The ``visited_leaves`` of any number of points, a bounded number at a time."""
+        parts = []
+        for first in range(0, len(positions), _BATCH_ROWS):
+            some = slice(first, first + _BATCH_ROWS)
+            row, *visit = visited_leaves(self.tree, positions[some], radii[some], **start)
+            parts.append((first + row, *visit))
+        return _joined(parts)
 
-class _Level(NamedTuple):
-    """One tree per region that ``above`` halvings have made; each halves it ``depth`` times."""
 
-    above: int
-    depth: int
-    trees: Lookup
+class _Zone:
+    """The residents of one zone inside a task, ready to be searched."""
+
+    def __init__(self, residents: pa.Table, layout: _Layout, k: int, reach: float):
+        self._layout, self._k, self._reach = layout, k, reach
+        self._number = residents["zone"][0].as_py()
+        self._residents = residents.sort_by("id")
+        self._vectors, self._positions = _vectors(self._residents), _positions(self._residents)
+        self._regions = own_leaves(layout.tree, self._positions)
+
+    def departures(self) -> pa.Table:
+        """Each resident once for every zone that it reaches, its own included."""
+        layout, radii = self._layout, self._radii()
+        row, region, _ = layout.visits(self._positions, self._reach * radii)
+        trips = np.unique(region // layout.zone_regions * len(radii) + row)
+        zone, row = np.divmod(trips, len(radii))
+        stays = zone == self._number
+        leaving = np.unique(row[~stays])
+        at_home = self._search(self._residents, leaving, self._regions[leaving], radii)
+        points = self._residents.select(["id", "vector", "zone"]).take(row)
+        limits = [pa.array(limit[row], mask=stays) for limit in (radii, self._farthest(at_home))]
+        return pa.table(
+            [*points.columns, zone.astype(np.int32), *limits],
+            ["id", "vector", "home", "zone", "radius", "bound"],
+        )
+
+    def replies(self, guests: pa.Table) -> pa.Table:
+        """Up to ``k`` residents for each guest, addressed to the zone that it came from."""
+        finds = self._search_zone(guests, guests["radius"].to_numpy(), are_inside=False)
+        finds = finds.only(finds.distance <= guests["bound"].to_numpy()[finds.asker])
+        return self._named(guests, finds).append_column("zone", guests["home"].take(finds.asker))
+
+    def ranked(self, replies: pa.Table) -> pa.Table:
+        """What the residents find among themselves, ranked with the ``replies`` of other zones."""
+        finds = self._search_zone(self._residents, self._radii(), are_inside=True)
+        own = self._named(self._residents, finds)
+        rows = pa.concat_tables([own, replies.select(own.column_names).cast(own.schema)])
+        rows = rows.append_column("asker", pc.index_in(rows["id"], self._residents["id"]))
+        rows = rows.sort_by([(name, "ascending") for name in ("asker", "distance", "neighbour_id")])
+        rank = pa.array(_places(rows["asker"].to_numpy()) + 1, pa.int32())
+        return rows.drop_columns("asker").add_column(1, "neighbour_rank", rank)
+
+    def _named(self, visitors: pa.Table, finds: _Finds) -> pa.Table:
+        ids = visitors["id"].take(finds.asker), self._residents["id"].take(finds.found)
+        return pa.table([*ids, finds.distance], ["id", "neighbour_id", "distance"])
+
+    def _radii(self) -> np.ndarray:
+        """A radius for each resident that holds ``k`` allowed others, by a quick look around."""
+        size = len(self._residents)
+        looks = self._look(self._residents, np.arange(size), self._regions, np.zeros(size))
+        return self._farthest(_Finds(*_joined(looks)))
+
+    def _farthest(self, finds: _Finds) -> np.ndarray:
+        """How far off the last of each resident's ``k`` finds is; infinite if it has fewer."""
+        distance = np.zeros(len(self._residents))
+        np.maximum.at(distance, finds.asker, finds.distance)
+        has_enough = np.bincount(finds.asker, minlength=len(distance)) == self._k
+        return np.where(has_enough, distance, np.inf)
+
+    def _search_zone(self, visitors: pa.Table, radii: np.ndarray, are_inside: bool) -> _Finds:
+        """Search each region of this zone for the visitors that reach it."""
+        start = {"root": self._layout.zones - 1 + self._number, "are_inside": are_inside}
+        row, region, _ = self._layout.visits(_positions(visitors), self._reach * radii, **start)
+        return self._search(visitors, row, region, radii)
+
+    def _search(
+        self, visitors: pa.Table, row: np.ndarray, region: np.ndarray, radii: np.ndarray
+    ) -> _Finds:
+        """The ``k`` best finds of each visitor over all its visits, by true distance."""
+        vectors, homes = _vectors(visitors), own_leaves(self._layout.tree, _positions(visitors))
+        parts = [_Finds()]
+        for finds in self._look(visitors, row, region, self._reach * radii):
+            # A point has enough finds within its radius at home, so farther ones cannot count.
+            is_home = homes[finds.asker] == self._regions[finds.found]
+            asker, found, _ = finds.only(is_home | (finds.distance <= radii[finds.asker]))
+            offsets = vectors[asker] - self._vectors[found]
+            parts.append(_Finds(asker, found, np.linalg.norm(offsets, axis=1)))
+        return _Finds(*_joined(parts)).best(self._k)
+
+    def _look(
+        self, visitors: pa.Table, row: np.ndarray, region: np.ndarray, reaches: np.ndarray
+    ) -> Iterator[_Finds]:
+        """Up to ``k`` finds per visit of a ``row`` to a ``region``, none itself or ``excluded``."""
+        positions, size = _positions(visitors), len(self._residents)
+        excluded = visitors["excluded"].combine_chunks()
+        banning = pc.list_parent_indices(excluded).to_numpy()
+        banned, itself = self._rows_of(excluded.flatten()), self._rows_of(visitors["id"])
+        for each in np.intersect1d(region, self._regions):
+            visiting, here = np.sort(row[region == each]), np.flatnonzero(self._regions == each)
+            bans = self._regions[banned] == each
+            counts = self._k + 1 + np.bincount(banning[bans], minlength=len(visitors))
+            for asking in np.array_split(visiting, max(1, round(len(visiting) / _BATCH_ROWS))):
+                asker, found, distance = closest(
+                    self._positions[here], positions[asking], reaches[asking], counts[asking]
+                )
+                asker, found = asking[asker], here[found]
+                allowed = ~np.isin(asker * size + found, banning[bans] * size + banned[bans])
+                allowed &= found != itself[asker]
+                yield _Finds(asker, found, distance).only(allowed).best(self._k)
+
+    def _rows_of(self, ids: pa.Array) -> np.ndarray:
+        return pc.index_in(ids, self._residents["id"]).fill_null(-1).to_numpy()
+
+
+def _residents_and_guests(batches: Iterable[pa.RecordBatch]):
+    """Split the rows of a zone, residents first, into a list of those and a stream of guests."""
+    tables, residents = map(pa.table, batches), []
+    for table in tables:
+        staying = np.count_nonzero(table["home"].to_numpy() == table["zone"].to_numpy())
+        if staying:
+            residents.append(table.slice(0, staying))
+        if staying < len(table):
+            return residents, itertools.chain([table.slice(staying)], tables)
+    return residents, tables
 
 
 class NeighbourIndex:
@@ -134,22 +250,17 @@ class NeighbourIndex:
     def __init__(
         self, points: DataFrame, region_points: int = REGION_POINTS, tree_depth: int = TREE_DEPTH
     ):
-        nudge = F.xxhash64("id") / 2.0**63 * _NUDGE
-        staged, size = measured(
-            stage, points.select("id", "vector", nudge.alias("nudge")), count=F.count("*")
+        self._staged, size = measured(
+            stage, points.select("id", "vector"), count=F.count("*"), axes=F.max(F.size("vector"))
         )
         self.size = size["count"]
         self._region_points = region_points
-        self._depth = math.ceil(math.log2(max(1, self.size / region_points)))
-        self._partitions = max(shuffle_partitions(points), 2**self._depth // _REGIONS_PER_TASK)
-        self._levels: list[_Level] = []
-        self.points = staged.selectExpr("0 AS region", "*", "0d AS radius", "true AS is_home")
-        for above in range(0, self._depth, tree_depth):
-            level = self._grow_level(above, min(tree_depth, self._depth - above))
-            self._levels.append(level)
-            self.points = stage(self._descend(self.points, level, reach=0))
-            release(staged)
-            staged = self.points
+        depth = math.ceil(math.log2(max(1, self.size / region_points)))
+        tree = grow_tree(np.empty((0, size["axes"] or 0)), 0)
+        for above in range(0, depth, tree_depth):
+            tree = self._deepened(tree, above, min(tree_depth, depth - above))
+        self._layout = _Layout(tree, max(min(2**depth, _MIN_ZONES), 2**depth // _REGIONS_PER_TASK))
+        self.points = self._placed(self._staged, tree)
 
     def nearest(
         self, k: int, reach: float = DEFAULT_REACH, excluded: DataFrame | None = None
@@ -161,103 +272,89 @@ class NeighbourIndex:
 
         ``excluded`` holds pairs of ``id`` and ``neighbour_id`` that must not be returned.
         """
-        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-        return (
-            self.candidates(k, reach, excluded)
-            .select("id", rank.alias("neighbour_rank"), "neighbour_id", "distance")
-            .where(F.col("neighbour_rank") <= k)
-        )
+        return self.candidates(k, reach, excluded).where(F.col("neighbour_rank") <= k)
 
     def candidates(self, k: int, reach: float, excluded: DataFrame | None = None) -> DataFrame:
-        """What ``nearest`` chooses from: at most ``k`` rows for each region that a point visits.
+        """What ``nearest`` chooses from: at most ``k`` rows from a point's zone, ``k`` from others.
 
-        An excluded pair travels only to the region of its neighbour, and is dropped there. The
-        visitors of a region are cut into shares of bounded size, each with a copy of its residents.
+        A zone is searched for its own residents last, where the replies of the others arrive, so
+        those finds are never shuffled. An excluded pair travels only to the zone of its neighbour.
         """
-        with_exclusions = self._exclusions_by_region(excluded)
-        homes = with_exclusions(self.points)
-        visits = self._per_group(homes, "region", lambda own: _measure_radii(own, k), _POINT_SCHEMA)
-        visits = visits.withColumn("region", F.lit(0))
-        for level in self._levels:
-            visits = self._descend(visits, level, reach)
-        visits = stage(visits)
-
-        share_count = F.ceil(F.count("*") / self._region_points).alias("shares")
-        shares = Lookup(visits.groupBy("region").agg(share_count), ["region"])
-        visitors = shares.attach_to(with_exclusions(visits), "inner").selectExpr(
-            "*", "pmod(xxhash64(id, region), shares) AS share", "true AS asks"
+        layout, share_size = self._layout, _REGIONS_PER_TASK * self._region_points
+
+        def depart(residents: pa.Table) -> pa.Table:
+            return _in_batches(_Zone(residents, layout, k, reach).departures())
+
+        def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            residents, guests = _residents_and_guests(batches)
+            host = _Zone(pa.concat_tables(residents), layout, k, reach) if residents else None
+            for share in _shares(guests, share_size):
+                if host:
+                    yield from host.replies(share).to_batches(_BATCH_ROWS)
+
+        def rank(residents: pa.Table, replies: pa.Table) -> pa.Table:
+            return _in_batches(_Zone(residents, layout, k, reach).ranked(replies))
+
+        points = self.points.selectExpr(
+            f"int(region DIV {layout.zone_regions}) AS zone", "id", "vector"
         )
-        residents = shares.attach_to(self.points, "inner").selectExpr(
-            "*", "explode(sequence(0, shares - 1)) AS share", "false AS asks"
+        if excluded is not None:
+            zones = points.selectExpr("id AS neighbour_id", "zone")
+            pairs = excluded.select("id", "neighbour_id")
+            excluded = stage(attach(pairs, zones, ["neighbour_id"], "inner"))
+        homes = self._dealt(points, excluded).groupBy("zone")
+        place = F.row_number().over(
+            Window.partitionBy("zone", "id").orderBy("distance", "neighbour_id")
         )
-        members = visitors.unionByName(residents, allowMissingColumns=True)
-        # Multiplying by an odd number deals the shares of one region to different tasks.
-        group = F.col("region") + F.col("share") * (2 ** (self._depth + 1) + 1)
-        return self._per_group(
-            members.withColumn("group", group.cast("int")),
-            "group",
-            lambda share: _search(share, k, reach),
-            _FIND_SCHEMA,
+        replies = (
+            self._dealt(homes.applyInArrow(depart, _VISIT_SCHEMA), excluded)
+            .sortWithinPartitions(F.col("home") != F.col("zone"), "id")
+            .mapInArrow(reply, _REPLY_SCHEMA)
+            .repartitionById(layout.zones, "zone")
+            .withColumn("place", place)
+            .where(F.col("place") <= k)
         )
+        return homes.cogroup(replies.groupBy("zone")).applyInArrow(rank, _FIND_SCHEMA)
 
-    def _exclusions_by_region(self, excluded: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-        """A function that adds to each visit the residents that are ``excluded`` for it."""
+    def _dealt(self, points: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        """One partition per zone; each point gets its nudge and the residents ``excluded`` for it.
+
+        The pairs share the shuffle of the points, because a join would move every vector again.
+        """
         if excluded is None:
-            return lambda visits: visits.withColumn("excluded", F.lit(None).cast("array<string>"))
-        homes = self.points.selectExpr("id AS neighbour_id", "region")
-        lists = stage(
-            attach(excluded, homes, ["neighbour_id"], "inner")
-            .groupBy("region", "id")
-            .agg(F.collect_set("neighbour_id").alias("excluded"))
+            dealt = points.repartitionById(self._layout.zones, "zone")
+            return dealt.select("*", _nudge(), F.lit(None).cast("array<string>").alias("excluded"))
+        values = [F.first(name, True).alias(name) for name in points.drop("zone", "id").columns]
+        return (
+            points.unionByName(excluded, allowMissingColumns=True)
+            .repartitionById(self._layout.zones, "zone")
+            .groupBy("zone", "id")
+            .agg(*values, F.collect_set("neighbour_id").alias("excluded"))
+            .where(F.isnotnull("vector"))
+            .select("*", _nudge())
         )
-        return lambda visits: visits.join(lists, ["region", "id"], "left")
 
-    def _per_group(
-        self, points: DataFrame, group: str, work: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Deal groups out evenly. The work is heavy for its bytes, so no tasks are coalesced."""
-        dealt = points.repartitionById(self._partitions, group)
-        return dealt.groupBy(group).applyInArrow(work, schema)
-
-    def _grow_level(self, above: int, depth: int) -> _Level:
+    def _deepened(self, tree: np.ndarray, above: int, depth: int) -> np.ndarray:
+        """Halve each region that ``above`` halvings have made ``depth`` more times."""
         share = _SAMPLES_PER_LEAF * 2 ** (above + depth) / self.size
-        sample = self.points.where(F.abs(F.xxhash64("id", F.lit(above)) / 2.0**63) < share)
+        sample = self._staged.where(F.abs(F.xxhash64("id", F.lit(above)) / 2.0**63) < share)
 
         def grow(points: pa.Table) -> pa.Table:
-            tree = grow_tree(_positions(points.sort_by("id")), depth)
-            return pa.table({"region": points["region"][:1], "tree": [tree.tobytes()]})
-
-        trees = sample.groupBy("region").applyInArrow(grow, "region int, tree binary")
-        return _Level(above, depth, Lookup(trees, ["region"]))
-
-    def _descend(self, points: DataFrame, level: _Level, reach: float) -> DataFrame:
-        """Take points one level down."""
-        depth = level.depth
-        if level.above == 0:
-            # The top level is one tree of fixed size, which every task can hold.
-            tree = level.trees.df.toArrow()
-
-            def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield from _enter_subregions(pa.table(batch), tree, depth, reach).to_batches()
-
-            return points.mapInArrow(enter, _POINT_SCHEMA)
-
-        # Further down, a region is cut into shares of bounded size, each with a copy of its tree.
-        below = self._depth - level.above
-        share = F.shiftleft("region", below) + F.pmod(F.xxhash64("id"), 2**below)
-        shares = points.sparkSession.range(2**self._depth).selectExpr(
-            "id AS share", f"int(shiftright(id, {below})) AS region"
-        )
+            subtree = grow_tree(_positions(points.sort_by("id")), depth)
+            return pa.table({"region": points["region"][:1], "tree": [subtree.tobytes()]})
 
-        def by_share(rows: DataFrame):
-            return rows.repartition(self._partitions, "share").groupBy("share")
+        by_region = self._placed(sample, tree).groupBy("region")
+        grown = by_region.applyInArrow(grow, "region int, tree binary").collect()
+        return graft(tree, {region: np.frombuffer(nodes) for region, nodes in grown}, depth)
 
-        def enter_with_tree(rows: pa.Table, tree: pa.Table) -> pa.Table:
-            return _enter_subregions(rows.drop_columns("share"), tree, depth, reach)
+    @staticmethod
+    def _placed(points: DataFrame, tree: np.ndarray) -> DataFrame:
+        """Add to each point its nudge and its ``region``, a leaf of ``tree``."""
 
-        return (
-            by_share(points.withColumn("share", share))
-            .cogroup(by_share(level.trees.attach_to(shares, "inner")))
-            .applyInArrow(enter_with_tree, _POINT_SCHEMA)
-        )
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                regions = own_leaves(tree, _positions(pa.table(batch)))
+                yield batch.append_column("region", pa.array(regions, pa.int32()))
+
+        schema = "id string, vector array<double>, nudge double, region int"
+        return points.select("id", "vector", _nudge()).mapInArrow(place, schema)

@@ -3,7 +3,7 @@
 import json
 import math
 import sys
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -91,6 +91,21 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
+def shuffled_bytes(spark, work) -> int:
+    """The size of the shuffle files that calling ``work`` leaves in a local session."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        return {f for at in disks.localDirsString() for f in Path(at).glob("*/shuffle_*.data")}
+
+    before, size = files(), 0
+    work()
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    return size
+
+
 def tuples(df, *columns) -> list[tuple]:
     """The rows of a DataFrame, or of some of its columns, in a fixed order."""
     return in_order(df.select(*columns or df.columns).toArrow())

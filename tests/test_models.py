@@ -4,12 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from linernotes.models import effects, predictors, sound
+from linernotes.models import effects, neighbours, predictors, sound
 from linernotes.models.neighbours import NeighbourIndex
 from linernotes.plans import models
 from linernotes.schemas import AUDIO_FEATURES
 from linernotes.sources.catalogue import read_tracks
-from tests.helpers import database, listings, settings, tuples, write_catalogue
+from tests.helpers import database, listings, settings, shuffled_bytes, tuples, write_catalogue
 
 FEATURES = list(AUDIO_FEATURES)
 
@@ -193,6 +193,26 @@ def test_many_regions_in_nine_dimensions_give_the_same_neighbours_on_any_cluster
     assert neighbour_recall(pd.DataFrame(found[0]), ids, points) >= 0.9
 
 
+def test_a_point_is_not_shuffled_for_every_region_that_it_visits(spark):
+    points = np.random.default_rng(0).normal(size=(8000, 9))
+    _, index = index_of(spark, points, region_points=40)
+    found = index.nearest(5)
+    assert 0 < shuffled_bytes(spark, found.toArrow) <= 20 * points.nbytes
+
+
+def test_joining_regions_into_zones_changes_no_neighbour(spark, monkeypatch):
+    points, found = np.random.default_rng(0).normal(size=(3000, 5)), []
+    points[:200] = points[200:400]
+    pairs = [(f"p{n}", f"p{n + 200}") for n in range(0, 3000, 2)]
+    excluded = spark.createDataFrame(pairs, "id string, neighbour_id string")
+    for zones in (2, 32):
+        monkeypatch.setattr(neighbours, "_MIN_ZONES", zones)
+        _, index = index_of(spark, points, region_points=100, tree_depth=3)
+        found.append(tuples(index.nearest(5, excluded=excluded)))
+    assert found[0] == found[1] and len(found[0]) == 5 * len(points)
+    assert {(own, other) for own, _, other, _ in found[0]}.isdisjoint(pairs)
+
+
 def test_a_crowd_of_identical_points_is_split_over_regions(spark):
     points = np.random.default_rng(0).normal(size=(9000, 9))
     points[::3] = 0.25
