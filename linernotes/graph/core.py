@@ -48,6 +48,10 @@ class Graph:
             F.sum(F.when(is_loop(), F.col("weight"))).alias("loop_weight"),
         )
 
+    def is_hub(self, end: str) -> Column:
+        """Whether the named column holds a node with so many links that its joins are salted."""
+        return F.xxhash64(end).isin(list(self._hubs))
+
     def join(
         self, rows: DataFrame, values: DataFrame, on: str, row_key: Sequence[str] = _ENDS
     ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.numeric import finite
+from linernotes.graph.blocks import Blocks
 from linernotes.graph.core import Graph, is_loop
 from linernotes.graph.credits import partner_graph
 from linernotes.models.neighbours import NeighbourIndex
@@ -51,33 +52,30 @@ def _tastes(listings: DataFrame) -> DataFrame:
     return means.select(F.col("artist").alias("node"), F.concat(scores, "genres").alias("taste"))
 
 
-def _smoothed(tastes: DataFrame, graph: Graph) -> DataFrame:
+def _smoothed(tastes: DataFrame, blocks: Blocks) -> DataFrame:
     """The ``vector`` of each linked artist, averaged with those of their partners."""
     signature = _vector(lambda axis: _projection("node", axis), _SIGNATURE_AXES)
-    average = _vector(lambda axis: F.avg(F.get("vector", axis))).alias("vector")
     vectors = tastes.select("node", F.concat("taste", signature).alias("vector"))
-    for _ in range(_SMOOTHING_STEPS):
-        vectors = graph.step(vectors, average)
-    return stage(vectors)
+    return stage(blocks.averaged(vectors, _AXES, _SMOOTHING_STEPS))
 
 
-def _axis_weights(vectors: DataFrame, graph: Graph) -> list[float]:
+def _axis_weights(vectors: DataFrame, blocks: Blocks) -> list[float]:
     """The less existing partners differ on an axis, the more a difference on it counts."""
 
     def disagreement(axis: int) -> Column:
         return F.sqrt(F.avg((F.get("node_vector", axis) - F.get("neighbour_vector", axis)) ** 2))
 
-    partners = graph.at_both_ends(vectors, "vector").where(~is_loop())
+    partners = blocks.at_both_ends(vectors).where(~is_loop())
     (spreads,) = partners.agg(_vector(disagreement)).first()
     return [1 / max(spread or 0.0, _MIN_DISAGREEMENT) for spread in spreads]
 
 
 def embed_artists(listings: DataFrame, graph: Graph) -> DataFrame:
     """Each artist as an ``id`` and a ``vector``; likely partners lie close together."""
-    tastes = _tastes(listings)
-    linked = _smoothed(tastes, graph)
+    tastes, blocks = _tastes(listings), Blocks(graph)
+    linked = _smoothed(tastes, blocks)
     vector = F.coalesce("vector", F.concat("taste", F.array_repeat(F.lit(0.0), _SIGNATURE_AXES)))
-    weights = F.lit(_axis_weights(linked, graph))
+    weights = F.lit(_axis_weights(linked, blocks))
     weighted = F.zip_with(vector, weights, lambda value, weight: F.round(value * weight, _DECIMALS))
     return tastes.join(linked, "node", "left").select(
         F.col("node").alias("id"), weighted.alias("vector")

@@ -9,9 +9,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from linernotes.graph.blocks import Blocks
+from linernotes.graph.core import Graph
+from linernotes.graph.credits import partner_graph
+from linernotes.models.collaborators import embed_artists
 from linernotes.plans import network
 from linernotes.sources.scratch import shared_folder
-from tests.helpers import database, settings, tuples, write_catalogue
+from tests.helpers import database, listings, settings, shuffled_bytes, tuples, write_catalogue
 
 
 def people(credit: str | None) -> list[str]:
@@ -149,6 +153,36 @@ def test_suggestions_do_not_depend_on_the_number_of_partitions(spark, sample):
         assert tuples(network.suggest_collaborators(spark, sample)) == alone
 
 
+def test_embedding_artists_does_not_shuffle_a_vector_for_every_link(spark):
+    rng, circles = random.Random(0), [[f"{c}-{n}" for n in range(24)] for c in range(60)]
+    credits = [";".join(rng.sample(circle, 4)) for circle in circles for _ in range(60)]
+    tracks = listings(spark, [{"artists": credit} for credit in credits])
+    graph = partner_graph(tracks)
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, as_if_large):
+        size = shuffled_bytes(spark, lambda: embed_artists(tracks, graph))
+    assert 0 < size <= 400 * graph.edge_count
+
+
+def test_blocks_follow_every_link_once_although_hubs_are_split(spark, no_broadcast):
+    edges = [(0, n) for n in range(1, 40)] + [(n, n + 1) for n in range(1, 49)]
+    links = np.eye(50)
+    for a, b in edges:
+        links[a, b] = links[b, a] = 1
+    table = spark.createDataFrame([(*edge, 1) for edge in edges], "a long, b long, weight long")
+    blocks, start = Blocks(Graph.from_edges(table)), np.random.default_rng(0).normal(size=(50, 2))
+    vectors = spark.createDataFrame(enumerate(start.tolist()), "node long, vector array<double>")
+
+    step = links / links.sum(axis=1, keepdims=True)
+    nodes, means = zip(*tuples(blocks.averaged(vectors, axes=2, steps=2)))
+    assert nodes == tuple(range(50)) and np.allclose(means, step @ step @ start, atol=1e-12)
+    ends = [(a, b, start[a].tolist(), start[b].tolist()) for a, b in np.argwhere(links).tolist()]
+    assert tuples(blocks.at_both_ends(vectors)) == ends
+
+
 @pytest.mark.parametrize("job", [network.artist_components, network.artist_influence])
 def test_iterations_free_the_tables_that_they_no_longer_need(spark, tmp_path, job):
     chain = write_catalogue(tmp_path, tracks=[{"artists": f"{n};{n + 1}"} for n in range(300)])
