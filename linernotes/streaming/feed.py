stream_explicit_effect: find replaced updates without Python

Symptom: Keeping the explicit-content figures current cost 13,942 CPU seconds a GB of feed, 13,380 of them in Python.
Evidence: On 300,000 updates the four applyInPandasWithState stages took 340 of 345 task seconds; they build pandas frames and pickle a state for every listing in every batch.
Fix: One plain aggregate per batch now sets the updates against each listing's newest state, kept in the table <output>/listings; each batch scans that table, and a stream started earlier needs a new output folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2329 -> 212 s, shuffle 0.16 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.22 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 10446 -> 345 s, shuffle 0.92 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.13 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 68 -> 117 MB; with hot keys, at 1 GB of input CPU 2052 -> 213 s, shuffle 0.14 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.19 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -174,17 +174,22 @@ def explicit_effect_writer(updates: DataFrame, output: str) -> DataStreamWriter:
     """Publish after each batch how explicit content relates to popularity in each genre.
 
     Only a listing's newest update counts. The figures rest on integer sums, from which a replaced
-    update is subtracted again, so a batch costs only as much as the listings that it touches.
+    update is subtracted again. A batch finds those in a scan of the table ``output/listings``, and
+    adds to it only the listings that it changes.
     """
     roles = {"group": "track_genre", "flag": "explicit", "metric": "popularity"}
 
-    def publish(figures: Table, moves: DataFrame, batch_id: int) -> None:
+    def publish(figures: Table, batch: DataFrame, batch_id: int) -> None:
+        states = Table(batch.sparkSession, f"{output}/listings")
+        if figures.exists and not states.exists:
+            raise ValueError(f"{states.path} is missing; stream into a new output folder")
+        moves = replacements(batch, ["removed", *roles.values()], states, batch_id)
         sums = flags.signed_sums(moves.where("NOT removed"), **roles)
         if figures.exists:
             sums = sums.unionByName(figures.read().select(*sums.columns))
         figures.replace(flags.effect_from_sums(sums, **roles), batch_id=batch_id)
 
-    return commit_batches(replacements(updates, ["removed", *roles.values()]), output, publish)
+    return commit_batches(updates, output, publish)
 
 
 def read_explicit_effect(spark: SparkSession, output: str) -> DataFrame:

@@ -1,60 +1,71 @@
-"""Keyed state that turns a stream of updates into what each one adds and what it takes back."""
+"""Turning a stream of updates, batch by batch, into what each one adds and what it takes back."""
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
-from linernotes.operators.changes import placeable
+from linernotes.operators.changes import placeable, recency
+from linernotes.operators.reshape import last_per_key
+from linernotes.operators.skew import Lookup
 from linernotes.schemas import LISTING_KEY
+from linernotes.sources.outputs import Table
+from linernotes.streaming.delivery import has_batch
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_STATE_SCHEMA = "fetched long, update_id long, reading string"
+# Picking out a batch's listings takes a second pass over it, which pays while batches change less
+# than this share of the stored rows.
+_SMALL_BATCH_SHARE = 0.1
 
 
-def replacements(updates: DataFrame, columns: list[str]) -> DataFrame:
-    """The ``columns`` of each update that becomes its listing's newest, with ``sign`` 1.
+def replacements(updates: DataFrame, columns: list[str], states: Table, batch_id: int) -> DataFrame:
+    """The ``columns`` of each update of a batch that becomes its listing's newest, with ``sign`` 1.
 
-    The update that it replaces comes once more, with ``sign`` -1, so signed sums over this stream
-    describe the newest states. Older and repeated messages give nothing. A batch touches only the
-    state of its own listings, and each task forwards just the newest of a listing's updates.
+    The update that it replaces comes once more, with ``sign`` -1, so signed sums over all batches
+    describe the newest states. Older and repeated messages give nothing. Both updates are committed
+    to ``states``, so a batch that is repeated after a stop gives the same rows again.
     """
-    since_epoch = F.col("fetched_at") - F.expr("timestamp_ntz'1970-01-01'")
-    offers = placeable(updates).select(
-        *LISTING_KEY,
-        (since_epoch.cast("decimal(20, 6)") * 1_000_000).cast("long").alias("fetched"),
-        "update_id",
-        F.to_json(F.struct(*columns)).alias("reading"),
+    if not has_batch(states, batch_id):
+        changed = _changed_states(placeable(updates), columns, states)
+        changed = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        states.upsert(changed, _latest_states, batch_id=batch_id)
+    return (
+        states.read()
+        .where(F.col("batch_id") == batch_id)
+        .selectExpr(*LISTING_KEY, "stack(2, newest, 1, replaced, -1) AS (reading, sign)")
+        .where(F.isnotnull("reading"))
+        .select(*LISTING_KEY, "reading.*", "sign")
+        .select(*columns, "sign")
     )
+
+
+def _changed_states(updates: DataFrame, columns: list[str], states: Table) -> DataFrame:
+    """Each listing that ``updates`` move on, with its ``newest`` reading and the one ``replaced``.
+
+    This is an aggregate, so each task forwards one row of a listing however often it is updated.
+    """
+    values = [name for name in columns if name not in LISTING_KEY]
+    reading = F.struct(recency().alias("recency"), *values).alias("reading")
+    offers = updates.select(*LISTING_KEY, reading, F.lit(False).alias("is_stored"))
+    if states.exists:
+        stored = _states_for(updates, states)
+        offers = offers.union(stored.select(*LISTING_KEY, "newest", F.lit(True)))
     return (
-        offers.mapInPandas(_newest_in_each_batch, offers.schema)
-        .groupBy(*LISTING_KEY)
-        .applyInPandasWithState(
-            _replace, "reading string, sign long", _STATE_SCHEMA, "append", "NoTimeout"
+        offers.groupBy(*LISTING_KEY)
+        .agg(
+            F.max("reading").alias("newest"),
+            F.max(F.when(F.col("is_stored"), F.col("reading"))).alias("replaced"),
         )
-        .select(F.from_json("reading", updates.select(*columns).schema).alias("reading"), "sign")
-        .select("reading.*", "sign")
+        .where("replaced IS NULL OR newest.recency > replaced.recency")
     )
 
 
-def _newest_in_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for offers in batches:
-        in_order = offers.sort_values(["fetched", "update_id"])
-        # Unlike drop_duplicates, a dictionary tells apart texts that differ only after a NUL.
-        newest = dict(zip(zip(*(in_order[name] for name in LISTING_KEY)), in_order.index))
-        yield offers.loc[list(newest.values())]
+def _states_for(updates: DataFrame, states: Table) -> DataFrame:
+    """The stored rows, cut down to the listings of ``updates`` when batches have become small."""
+    stored_rows = sum(states.facts["part_rows"].values())
+    if states.facts["rows_written"] < _SMALL_BATCH_SHARE * stored_rows:
+        touched = Lookup(updates.select(*LISTING_KEY).distinct(), LISTING_KEY)
+        if touched.is_small:
+            return touched.attach_to(states.read(), "semi")
+    return states.read()
 
 
-def _replace(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new = max(tuple(row[len(LISTING_KEY) :]) for offers in batches for row in offers.to_numpy())
-    old = state.getOption
-    if old is None or new[:2] > old[:2]:
-        state.update(new)
-        moves = [(new[2], 1), (old[2], -1)] if old else [(new[2], 1)]
-        yield pd.DataFrame(moves, columns=["reading", "sign"])
+def _latest_states(states: DataFrame) -> DataFrame:
+    return last_per_key(states, LISTING_KEY, "batch_id")

@@ -9,9 +9,21 @@ from pyspark.errors import StreamingQueryException
 from linernotes.sources import outputs
 from linernotes.sources.outputs import Table
 from linernotes.streaming import catalogue, feed
-from linernotes.streaming.replay import BATCH_BYTES_SETTING
+from linernotes.streaming.replacements import replacements
+from linernotes.streaming.replay import BATCH_BYTES_SETTING, replay_updates
 from tests.awkward import awkward_tables
-from tests.helpers import TABLES, arrow_table, assert_same_rows, expected_rows, settings, tuples
+from tests.helpers import (
+    TABLES,
+    arrow_table,
+    assert_same_rows,
+    at,
+    expected_rows,
+    records,
+    settings,
+    shuffled_bytes,
+    tuples,
+    updates,
+)
 
 STREAMED_TABLE = {
     feed.stream_latest_listings: "track_updates",
@@ -106,3 +118,46 @@ def test_a_batch_stores_only_the_line_ups_that_it_changes(spark, tmp_path):
         ranking = catalogue.stream_top_collaborations(spark, data, output)
     assert list(Table(spark, output / "totals").facts["part_rows"].values()) == [50, 1]
     assert ranking.count() == 10
+
+
+def test_the_explicit_effect_sends_no_update_through_python(spark, awkward, tmp_path, capsys):
+    stream = replay_updates(spark, awkward, ["explicit", "popularity"], str(tmp_path))
+    query = feed.explicit_effect_writer(stream, str(tmp_path)).trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_only_a_newer_update_replaces_and_a_repeated_batch_gives_the_same_rows(spark, tmp_path):
+    def moves(batch_id: int, *rows) -> list[tuple]:
+        batch = records("update_id track_id track_genre fetched_at popularity", *rows)
+        states = Table(spark, tmp_path)
+        columns = ["track_id", "popularity"]
+        return tuples(replacements(updates(spark, batch), columns, states, batch_id))
+
+    first, unrated = (5, "t", "pop", at(hours=1), 10), (6, "", "pop", at(), None)
+    unplaced = [(7, None, "pop", at(), 1), (8, "t", None, at(), 1), (9, "t", "pop", None, 1)]
+    assert moves(0, first, first, unrated, *unplaced) == [("", None, 1), ("t", 10, 1)]
+    assert moves(1, first, (10, "t", "pop", at(), 20)) == moves(2) == []
+    newer = [(11, "t", "pop", at(hours=1), 30), (1, "", "pop", at(microseconds=1), 40)]
+    for _ in range(2):
+        assert moves(3, *newer) == [("", 40, 1), ("", None, -1), ("t", 10, -1), ("t", 30, 1)]
+
+
+def test_small_batches_do_not_shuffle_the_stored_listings(spark, tmp_path):
+    def shuffled(batch_id: int, size: int) -> int:
+        seen = {"track_genre": "pop", "fetched_at": at(days=batch_id)}
+        batch = updates(spark, [{"track_id": str(n)} | seen for n in range(size)])
+        states = Table(spark, tmp_path)
+        return shuffled_bytes(spark, lambda: replacements(batch, ["removed"], states, batch_id))
+
+    backlog, _, trickle = map(shuffled, range(3), (20_000, 5, 5))
+    assert trickle < backlog / 20
+    assert Table(spark, tmp_path).read().where("batch_id = 2").dropna().count() == 5
+
+
+def test_figures_are_not_continued_without_their_listings(spark, awkward, tmp_path):
+    Table(spark, tmp_path / "table").replace(spark.range(1), batch_id=0)
+    with pytest.raises(StreamingQueryException, match="new output folder"):
+        feed.stream_explicit_effect(spark, awkward, tmp_path)
