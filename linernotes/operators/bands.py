@@ -5,32 +5,34 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import variance
 from linernotes.functions.numeric import BANDS, MID_TEMPO, band, f_test_p_value
+from linernotes.operators.reshape import taken_from
 
 SIGNIFICANCE_LEVEL = 0.05
 
 
-def _bands_per_group(
-    df: DataFrame, group: str, banded: str, metric: str, middle: tuple[float, float]
-) -> DataFrame:
-    """One row per group with its size, its mean and the figures of its three ``bands``."""
+def band_figures(banded: str, metric: str, middle: tuple[float, float]) -> list[Column]:
+    """The aggregates for a group's size, its mean and the figures of its three ``bands``."""
 
     def figures(name: str) -> Column:
-        inside = F.col("band") == name
+        inside = band(F.col(banded), middle) == name
         return F.struct(
             F.lit(name).alias("band"),
             F.count_if(inside).alias("band_count"),
             F.avg(F.when(inside, F.col(metric))).alias("band_mean"),
         )
 
-    return (
-        df.withColumn("band", band(F.col(banded), middle))
-        .groupBy(group)
-        .agg(
-            F.count("*").alias("group_count"),
-            F.avg(metric).alias("group_mean"),
-            F.array(*map(figures, BANDS)).alias("bands"),
-        )
-    )
+    return [
+        F.count("*").alias("group_count"),
+        F.avg(metric).alias("group_mean"),
+        F.array(*map(figures, BANDS)).alias("bands"),
+    ]
+
+
+def _bands_per_group(
+    df: DataFrame, group: str, banded: str, metric: str, middle: tuple[float, float]
+) -> DataFrame:
+    """One row per group with its ``band_figures``."""
+    return df.groupBy(group).agg(*band_figures(banded, metric, middle))
 
 
 def bands_of_top_groups(
@@ -40,14 +42,16 @@ def bands_of_top_groups(
     metric: str,
     k: int = 5,
     middle: tuple[float, float] = MID_TEMPO,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Count and mean per occupied band of the ``k`` groups with the highest mean.
 
     Bands are aggregated along with their group, so one scan and one shuffle do. Rows without a
-    group compete for a place as one group, but are not reported.
+    group compete for a place as one group, but are not reported. ``per_group`` may hold the
+    ``band_figures`` already.
     """
     return (
-        _bands_per_group(df, group, banded, metric, middle)
+        taken_from(per_group, _bands_per_group(df, group, banded, metric, middle))
         .orderBy(F.desc_nulls_last("group_mean"), F.asc_nulls_last(group))
         .limit(k)
         .select(group, "group_mean", F.inline("bands"))

@@ -106,15 +106,19 @@ def _within(name: str, lowest: float | None, highest: float | None) -> Column:
     return F.when(is_possible, value)
 
 
-def clean_listings(listings: DataFrame, genres: DataFrame, rules: DataFrame) -> DataFrame:
+def clean_listings(
+    listings: DataFrame, genres: DataFrame, rules: DataFrame, per_genre: DataFrame | None = None
+) -> DataFrame:
     """The listings made ready for analysis, each with the names of its ``repaired_columns``.
 
     Genres and artists get their usual spelling, never with outer spaces, and a credit names each
     artist once. Empty titles and credits, NaN and numbers outside their documented range become
     null. Rows that then differ only in ``number`` become the first of them, with their
-    ``copy_count`` and the columns that were repaired in any of them.
+    ``copy_count`` and the columns that were repaired in any of them. A summary of the listings
+    ``per_genre`` spares the scan for the labels in use.
     """
-    labels = genre_corrections(listings, genres).select("track_genre", "suggested_genre")
+    labelled = listings if per_genre is None else per_genre
+    labels = genre_corrections(labelled, genres).select("track_genre", "suggested_genre")
     credit = F.array_join(credited_artists(F.coalesce("respelt_credit", "artists")), SEPARATOR)
     repairs = {
         "artists": F.nullif(credit, F.lit("")),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import CORRELATION_DECIMALS, correlation, variance
 from linernotes.functions.numeric import STRONG_CORRELATION, WEAK_CORRELATION, effect_label
+from linernotes.operators.reshape import taken_from
 from linernotes.sources.scratch import checkpoint
 
 
@@ -34,6 +35,18 @@ def flag_contrast(
     return df.groupBy(group).agg(*figures, *extra).withColumn(f"{metric}_diff", difference)
 
 
+def flag_correlation(
+    df: DataFrame, group: str, flag: str, metric: str, *extra: Column
+) -> DataFrame:
+    """``flag_contrast`` with the correlation of flag and metric.
+
+    Rows without a group have nothing in common, so they get no correlation.
+    """
+    name = f"{flag}_{metric}_corr"
+    within_group = F.when(F.isnotnull(group), correlation(F.col(flag), F.col(metric)))
+    return flag_contrast(df, group, flag, metric, within_group.alias(name), *extra)
+
+
 def flag_effect(
     df: DataFrame,
     group: str,
@@ -41,14 +54,11 @@ def flag_effect(
     metric: str,
     weak: float = WEAK_CORRELATION,
     strong: float = STRONG_CORRELATION,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
-    """``flag_contrast`` with the correlation of flag and metric, and that in words.
-
-    Rows without a group have nothing in common, so they get no correlation.
-    """
+    """``flag_correlation``, which ``per_group`` may hold already, with the correlation in words."""
     name = f"{flag}_{metric}_corr"
-    within_group = F.when(F.isnotnull(group), correlation(F.col(flag), F.col(metric)))
-    contrast = flag_contrast(df, group, flag, metric, within_group.alias(name))
+    contrast = taken_from(per_group, flag_correlation(df, group, flag, metric))
     return contrast.withColumn(f"{flag}_effect", effect_label(F.col(name), weak, strong))
 
 

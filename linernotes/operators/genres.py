@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.pairs import pairs_within
+from linernotes.operators.reshape import taken_from
 from linernotes.operators.skew import attach
 from linernotes.sources.scratch import checkpoint
 
@@ -16,27 +17,38 @@ INSTRUMENTAL_FAMILY = "instrumental_genres"
 VOCAL_FAMILY = "vocal_heavy_genres"
 
 
+def rated_means() -> list[Column]:
+    """The aggregates for a genre's mean popularity and sound, over listings with a popularity."""
+    return [
+        F.avg(F.when(F.isnotnull("popularity"), F.col(name))).alias(name)
+        for name in ("popularity", "acousticness", "instrumentalness", "speechiness")
+    ]
+
+
 def contrast_instrumental_and_vocal(
     listings: DataFrame,
     instrumental_cut: float = INSTRUMENTAL_CUT,
     speech_cut: float = SPEECH_CUT,
     require_both: bool = False,
+    per_genre: DataFrame | None = None,
 ) -> DataFrame:
     """Two rows: the acoustic or instrumental genres and the speech-heavy ones, and who wins.
 
     Every genre weighs the same in its family's ``average_popularity``, and may be in both. With
     ``require_both``, a genre must be acoustic *and* instrumental to join the first family.
+    ``per_genre`` may hold the ``rated_means`` already.
     """
-    acoustic = F.avg("acousticness") > instrumental_cut
-    wordless = F.avg("instrumentalness") > instrumental_cut
+    acoustic = F.col("acousticness") > instrumental_cut
+    wordless = F.col("instrumentalness") > instrumental_cut
     instrumental = acoustic & wordless if require_both else acoustic | wordless
     genres = (
-        listings.dropna(subset=["popularity", "track_genre"])
-        .groupBy("track_genre")
-        .agg(
-            F.avg("popularity").alias("popularity"),
+        taken_from(per_genre, listings.groupBy("track_genre").agg(*rated_means()))
+        .dropna(subset=["popularity", "track_genre"])
+        .select(
+            "track_genre",
+            "popularity",
             instrumental.alias(INSTRUMENTAL_FAMILY),
-            (F.avg("speechiness") > speech_cut).alias(VOCAL_FAMILY),
+            (F.col("speechiness") > speech_cut).alias(VOCAL_FAMILY),
         )
     )
 

@@ -62,14 +62,22 @@ def rank_groups(df: DataFrame, group: str, metric: str) -> DataFrame:
 
 
 def top_rows_against_group(
-    df: DataFrame, qualifies: Column, order: Sequence[Column], group: str, metric: str, k: int
+    df: DataFrame,
+    qualifies: Column,
+    order: Sequence[Column],
+    group: str,
+    metric: str,
+    k: int,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """The first ``k`` qualifying rows in ``order``, each with its ``group_mean`` over all rows.
 
     Only the groups of those rows are averaged, so both broadcasts hold at most ``k`` rows.
+    ``per_group`` may hold every ``group_mean`` already, which spares the second scan.
     """
     top = checkpoint(df.where(qualifies).orderBy(*order).limit(k))
-    peers = df.join(F.broadcast(top.select(group)), group, "semi")
+    values = df if per_group is None else per_group.select(group, F.col("group_mean").alias(metric))
+    peers = values.join(F.broadcast(top.select(group)), group, "semi")
     means = group_means(peers, group, metric, "group_mean")
     return top.join(F.broadcast(means), group, "left").orderBy(*order).limit(k)
 

@@ -71,6 +71,11 @@ def _row_per_key(df: DataFrame, keys: Sequence[str], pick, order: Column | str)
     return df.groupBy(*keys).agg(pick(values, order).alias("_row")).select(*keys, "_row.*")
 
 
+def taken_from(shared: DataFrame | None, aggregate: DataFrame) -> DataFrame:
+    """An ``aggregate``, without its scan if a ``shared`` one of the same groups has its columns."""
+    return aggregate if shared is None else shared.select(*aggregate.columns)
+
+
 def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without moving them to one partition.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linernotes.operators import cleaning, profiles
 from linernotes.operators.differences import compare_rows
 from linernotes.plans.reporting import report_arguments, write_report
-from linernotes.reports import REPORT_KEYS, REPORTS
+from linernotes.reports import GENRE_REPORTS, REPORT_KEYS, REPORTS, genre_figures
 from linernotes.schemas import BOOLEAN_COLUMNS, LISTING_SCHEMA, NUMERIC_COLUMNS, STRING_COLUMNS
 from linernotes.sources import deliveries
 from linernotes.sources.catalogue import read_column_rules, read_genres, read_tracks, table_path
@@ -161,12 +161,18 @@ def cleaning_impact_on_reports(
     """
     raw = read_tracks(spark, data_dir)
     rules = read_genres(spark, data_dir), read_column_rules(spark, data_dir)
-    clean = stage(cleaning.clean_listings(raw, *rules).select(*raw.columns))
+    raw_genres = genre_figures(raw)
+    clean = stage(cleaning.clean_listings(raw, *rules, raw_genres).select(*raw.columns))
+    clean_genres = genre_figures(clean)
     folder = ResultFolder(spark, output_folder(spark, output, "cleaning-impact"))
     kind = F.col("change_kind")
 
+    def report(name: str, listings: DataFrame, per_genre: DataFrame) -> DataFrame:
+        shared = {"per_genre": per_genre} if name in GENRE_REPORTS else {}
+        return REPORTS[name](listings, **shared)
+
     def compare(name: str) -> DataFrame:
-        sides = REPORTS[name](raw), REPORTS[name](clean)
+        sides = report(name, raw, raw_genres), report(name, clean, clean_genres)
         rows = compare_rows(*sides, REPORT_KEYS[name], SAME_WITHIN)
         rows = checkpoint(rows.withColumnsRenamed({"old": "raw", "new": "clean"}))
         folder.write_records(f"{name}.json", rows.where(kind != "same"))

@@ -1,7 +1,8 @@
 """The eight standard reports on a table of listings.
 
 Each takes listings in the catalogue's schema and returns a DataFrame, sorted where the report
-has an order. Thresholds are keyword arguments. ``REPORTS`` lists them by name.
+has an order. Thresholds are keyword arguments. ``REPORTS`` lists them by name. The
+``GENRE_REPORTS`` share one scan when given the listings' ``genre_figures`` as ``per_genre``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.numeric import MID_TEMPO, STRONG_CORRELATION, WEAK_CORRELATION, bin_start
 from linernotes.operators import bands, breakthroughs, consistency, flags, genres, groups, lineups
+from linernotes.sources.scratch import checkpoint
 
 # A listing is highly danceable above this score.
 DANCEABLE = 0.8
@@ -21,6 +23,16 @@ def popularity_bin(width: int = POPULARITY_BIN_WIDTH) -> Column:
     return bin_start(F.col("popularity"), width).alias("popularity_bin")
 
 
+def genre_figures(listings: DataFrame, mid_tempo: tuple[float, float] = MID_TEMPO) -> DataFrame:
+    """One row per genre, null included, with all that the ``GENRE_REPORTS`` aggregate.
+
+    It is computed now, in one scan. Its ``mid_tempo`` decides the ranges of ``tempo_sweet_spot``.
+    """
+    others = *bands.band_figures("tempo", "popularity", mid_tempo), *genres.rated_means()
+    figures = flags.flag_correlation(listings, "track_genre", "explicit", "popularity", *others)
+    return checkpoint(figures)
+
+
 def top_collaborations(listings: DataFrame, k: int = 10) -> DataFrame:
     """Do the most frequent collaborations lift their least popular member?"""
     ranking = lineups.rank_collaborations(lineups.lineup_totals(listings), k)
@@ -35,11 +47,17 @@ def breakthrough_tracks(
 
 
 def tempo_sweet_spot(
-    listings: DataFrame, k: int = 5, mid_tempo: tuple[float, float] = MID_TEMPO
+    listings: DataFrame,
+    k: int = 5,
+    mid_tempo: tuple[float, float] = MID_TEMPO,
+    *,
+    per_genre: DataFrame | None = None,
 ) -> DataFrame:
     """In the most popular genres, does one range of tempo do better than the others?"""
     return (
-        bands.bands_of_top_groups(listings, "track_genre", "tempo", "popularity", k, mid_tempo)
+        bands.bands_of_top_groups(
+            listings, "track_genre", "tempo", "popularity", k, mid_tempo, per_genre
+        )
         .selectExpr(
             "track_genre",
             "band AS tempo_range",
@@ -52,15 +70,25 @@ def tempo_sweet_spot(
 
 
 def explicit_effect_by_genre(
-    listings: DataFrame, weak: float = WEAK_CORRELATION, strong: float = STRONG_CORRELATION
+    listings: DataFrame,
+    weak: float = WEAK_CORRELATION,
+    strong: float = STRONG_CORRELATION,
+    *,
+    per_genre: DataFrame | None = None,
 ) -> DataFrame:
     """In which genres does explicit content help a track, and in which does it hurt?"""
-    effects = flags.flag_effect(listings, "track_genre", "explicit", "popularity", weak, strong)
+    effects = flags.flag_effect(
+        listings, "track_genre", "explicit", "popularity", weak, strong, per_genre
+    )
     return effects.orderBy("track_genre")
 
 
 def longest_danceable_tracks(
-    listings: DataFrame, k: int = 10, danceable: float = DANCEABLE
+    listings: DataFrame,
+    k: int = 10,
+    danceable: float = DANCEABLE,
+    *,
+    per_genre: DataFrame | None = None,
 ) -> DataFrame:
     """Are the longest highly danceable listings more or less popular than their genre?"""
     used = ("number", "track_name", "track_genre", "duration_ms", "danceability", "popularity")
@@ -71,6 +99,7 @@ def longest_danceable_tracks(
         group="track_genre",
         metric="popularity",
         k=k,
+        per_group=per_genre,
     )
     return longest.selectExpr(
         "number",
@@ -111,10 +140,12 @@ def instrumental_vs_vocal_genres(
     instrumental_cut: float = genres.INSTRUMENTAL_CUT,
     speech_cut: float = genres.SPEECH_CUT,
     require_both: bool = False,
+    *,
+    per_genre: DataFrame | None = None,
 ) -> DataFrame:
     """Are acoustic or instrumental genres more popular than speech-heavy ones?"""
     return genres.contrast_instrumental_and_vocal(
-        listings, instrumental_cut, speech_cut, require_both
+        listings, instrumental_cut, speech_cut, require_both, per_genre
     )
 
 
@@ -132,6 +163,13 @@ REPORTS = {
     )
 }
 
+GENRE_REPORTS = (
+    "tempo_sweet_spot",
+    "explicit_effect_by_genre",
+    "longest_danceable_tracks",
+    "instrumental_vs_vocal_genres",
+)
+
 # The columns that tell the rows of each report apart.
 REPORT_KEYS = {
     "top_collaborations": ["artists"],

@@ -106,6 +106,18 @@ def shuffled_bytes(spark, work) -> int:
     return size
 
 
+def counted(df):
+    """The same rows, and an accumulator of how many of them have been read."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows_read
+
+
 def tuples(df, *columns) -> list[tuple]:
     """The rows of a DataFrame, or of some of its columns, in a fixed order."""
     return in_order(df.select(*columns or df.columns).toArrow())

@@ -9,15 +9,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from linernotes.operators.differences import compare_rows
 from linernotes.plans import ingest, publishing, reporting
-from linernotes.reports import REPORT_KEYS, REPORTS
+from linernotes.reports import GENRE_REPORTS, REPORT_KEYS, REPORTS, genre_figures
 from linernotes.schemas import LISTING_SCHEMA
+from linernotes.sources.catalogue import read_tracks
 from linernotes.sources.files import FileSystem
 from tests.helpers import (
     assert_same_rows,
+    counted,
     documents_in,
     expected_rows,
     files_under,
     json_lines,
+    records,
     tuples,
     write_catalogue,
 )
@@ -163,3 +166,26 @@ def test_the_impact_of_cleaning_is_that_between_the_plain_reports(spark, sample,
         assert figures == [len(raw), len(clean), *unequal, changes.count(set()), columns]
         written = json_lines(tmp_path / "out" / f"{name}.json")
         assert len(written) == sum(unequal) and all(row["raw"] != row["clean"] for row in written)
+
+
+def test_reports_by_genre_and_the_cleaning_share_one_scan(spark, sample, monkeypatch):
+    tracks, rows_read = counted(read_tracks(spark, sample))
+    monkeypatch.setattr(publishing, "read_tracks", lambda *_: tracks)
+    publishing.cleaning_impact_on_reports(spark, sample).collect()
+    assert rows_read.value <= 10 * read_tracks(spark, sample).count()
+
+
+@pytest.mark.parametrize("name", GENRE_REPORTS)
+def test_a_report_from_shared_genre_figures_matches_its_sql(spark, awkward, tmp_path, name):
+    gaps = records(
+        "track_genre popularity acousticness danceability",
+        *[("folk", 10, 0.9, 0.9)] * 2,
+        ("folk", None, 0.0, 0.9),
+        ("unrated", None, 0.9, 0.9),
+        (None, 50, 0.9, 0.9),
+    )
+    empty = write_catalogue(tmp_path / "empty")
+    for folder in (awkward, write_catalogue(tmp_path / "gaps", tracks=gaps), empty):
+        tracks = read_tracks(spark, folder)
+        report = REPORTS[name](tracks, per_genre=genre_figures(tracks))
+        assert_same_rows(report.toArrow(), expected_rows(getattr(reporting, name), folder))
