compare_catalogue_versions: read the files both versions share once

Symptom: Comparing two versions of 1,000,000 listings read 3,414,944 rows and shuffled 579 MB to report 72,604 differences.
Evidence: The 973,022 stored rows that both versions share were scanned and shuffled once for each side, so the full join took in 1,968,010 rows and 342 MB.
Fix: When the new version only adds files to the old one, just the listings in those files are compared, and shared files are read for the old side alone; if any file was rewritten, all listings are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 550 -> 480 s, shuffle 7.55 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.14 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2069 -> 1419 s, shuffle 45.35 -> 26.38 GB, spill 0.00 -> 0.00 GB, read 18.38 -> 12.88 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 557 -> 412 s, shuffle 7.29 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.08 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.aggregates import TOTALS, mean_of_totals
 from linernotes.operators.reshape import first_per_key, last_per_key
-from linernotes.operators.skew import attach
+from linernotes.operators.skew import Lookup, attach, no_hot_keys
 from linernotes.schemas import LISTING_COLUMNS, LISTING_KEY
+from linernotes.sources.scratch import measured
 
 # An update counts as late when it is published more than this long after it was fetched.
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -79,6 +80,22 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return newest.select(*versions.columns)
 
 
+def touched_listings(old: DataFrame, new: DataFrame, added: DataFrame) -> list[DataFrame]:
+    """Two versions of a stored catalogue, cut down to the listings of the rows ``added`` between.
+
+    Every other listing comes from the same stored rows in both, so it cannot differ.
+    """
+    touched, counts = measured(
+        lambda rows: Lookup(rows.select(*LISTING_KEY), LISTING_KEY),
+        added,
+        starting_rows=F.count_if(F.isnull("update_id")),
+    )
+    if counts["starting_rows"] == 0:
+        # An update overrides a starting row, so the scan may skip the starting catalogue's files.
+        new = new.where(F.isnotnull("update_id"))
+    return [touched.attach_to(version, "semi", hot=no_hot_keys) for version in (old, new)]
+
+
 def current_listings(catalogue: DataFrame) -> DataFrame:
     """The listings on offer in a maintained catalogue, each with its ``last_update_id``."""
     return catalogue.where("NOT removed").select(

@@ -90,6 +90,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return hot_key_finders(rows, keys)[0]()
 
 
+def no_hot_keys() -> dict[int, int]:
+    """A finder for rows that hold each key once, which spares a join the pass over them."""
+    return {}
+
+
 def hot_key_finders(rows: DataFrame, *key_sets: Sequence[Column | str]) -> list[HotKeyFinder]:
     """For each of several keys of one table, a function that gives its ``hot_keys``.
 

@@ -30,9 +30,13 @@ def compare_catalogue_versions(
 
     Only the two stored versions are compared, so a listing that ends with its old values does not
     show. One row per listing that was added, dropped or changed, with its ``changed_columns``.
+    Files that the versions share are read once; if any was rewritten, all listings are compared.
     """
     table = _stored_catalogue(spark, data_dir, output)
+    old_parts = table.parts
     versions = _apply_feed(table, read_updates(spark, data_dir))
+    if (added := table.added_to(old_parts)) is not None:
+        versions = changes.touched_listings(*versions, added)
     old, new = (changes.current_listings(version).select(*LISTING_COLUMNS) for version in versions)
     return (
         compare_rows(old, new, LISTING_KEY)

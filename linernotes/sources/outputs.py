@@ -107,6 +107,11 @@ class Table(Output):
         """The current rows, with the schema they were written with."""
         return self._read(self.parts)
 
+    def added_to(self, parts: list[str]) -> DataFrame | None:
+        """The rows added to the ``parts`` of an earlier version; None if any was rewritten."""
+        kept, added = self.parts[: len(parts)], self.parts[len(parts) :]
+        return self._read(added) if kept == parts else None
+
     def replace(self, df: DataFrame, expected_rows: int | None = None, **facts) -> "Table":
         """Make ``df`` the whole table, unless it holds another number of rows than expected."""
         return self._write(df, [], expected_rows, facts)

@@ -2,17 +2,22 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from linernotes.operators import monitoring
-from linernotes.operators.changes import value_history
+from linernotes.operators.changes import newest_versions, starting_catalogue, value_history
+from linernotes.operators.differences import compare_rows
 from linernotes.plans import updates as jobs
+from linernotes.schemas import LISTING_COLUMNS, LISTING_KEY
+from linernotes.sources import outputs
 from linernotes.sources.outputs import Table
 from tests.awkward import awkward_tables
 from tests.helpers import (
     assert_same_rows,
     at,
     expected_rows,
+    listings,
     records,
     settings,
     tuples,
@@ -40,6 +45,69 @@ def test_a_small_feed_writes_only_its_own_listings(spark, tmp_path):
     assert list(Table(spark, tmp_path / "out").facts["part_rows"].values()) == [100, 1, 0]
 
 
+def test_only_listings_in_new_files_reach_the_comparison(spark, tmp_path, monkeypatch):
+    def compare_and_count(old, new, key):
+        sizes.extend([old.count(), new.count()])
+        return compare_rows(old, new, key)
+
+    sizes = []
+    monkeypatch.setattr(jobs, "compare_rows", compare_and_count)
+    tracks = [{"track_id": str(n % 100), "track_genre": "pop", "popularity": n} for n in range(110)]
+    feed = records(
+        "update_id track_id track_genre fetched_at popularity removed",
+        *[(1, "1", "pop", at(), None, False)] * 2,
+        (2, "2", "pop", at(), 2, False),
+        (3, "3", "pop", at(), None, True),
+        (4, "4", "rock", at(), 4, False),
+        (5, "5", None, at(), 0, False),
+        (6, "unknown", "pop", at(), None, True),
+    )
+    folder = write_catalogue(tmp_path, tracks=[*tracks, {"track_id": "5"}], track_updates=feed)
+    assert tuples(jobs.compare_catalogue_versions(spark, folder)) == [
+        ("1", "pop", "changed", ["popularity"], 1, None),
+        ("3", "pop", "dropped", [], 3, None),
+        ("4", "rock", "added", [], None, 4),
+    ]
+    assert sizes == [3, 3]
+
+
+def test_each_run_gives_the_differences_of_its_whole_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MERGE_AT_LEAST", 3)
+    tables = awkward_tables(seed=3, size=200)
+    tracks, feed, output = tables["tracks"][:20], tables["track_updates"], tmp_path / "out"
+
+    def catalogue(end: int):
+        folder = write_catalogue(tmp_path / f"to{end}", tracks=tracks, track_updates=feed[:end])
+        merged = expected_rows(jobs.merge_track_updates, folder).select(LISTING_COLUMNS)
+        return folder, spark.createDataFrame(merged)
+
+    part_counts, (_, old) = [], catalogue(0)
+    for end in (60, 120, 200, 200):
+        folder, new = catalogue(end)
+        whole = compare_rows(old, new, LISTING_KEY).where("change_kind != 'same'")
+        shown = (*whole.columns[:4], "old.popularity", "new.popularity")
+        found = jobs.compare_catalogue_versions(spark, folder, output)
+        assert tuples(found) == tuples(whole.select(*shown).toDF(*found.columns))
+        part_counts.append(len(Table(spark, output).parts))
+        old = new
+    assert part_counts == [2, 3, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("store", "kinds"), [(Table.append, ["added"]), (Table.replace, ["added", "dropped"])]
+)
+def test_a_version_that_no_feed_made_is_compared_too(spark, tmp_path, monkeypatch, store, kinds):
+    def reload(table, _):
+        before = table.read()
+        store(table, starting_catalogue(listings(spark, [{"track_id": "a", "track_genre": "pop"}])))
+        return before, newest_versions(table.read())
+
+    monkeypatch.setattr(jobs, "_apply_feed", reload)
+    folder = write_catalogue(tmp_path, tracks=[{"track_id": "b", "track_genre": "pop"}])
+    found = jobs.compare_catalogue_versions(spark, folder)
+    assert tuples(found, "track_id", "change_kind") == list(zip("ab", kinds))
+
+
 def test_daily_summaries_outlive_their_feed_and_take_in_late_messages(spark, tmp_path):
     def weeks(name: str, *messages) -> list[tuple]:
         feed = records(
