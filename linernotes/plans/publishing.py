@@ -21,7 +21,7 @@ from linernotes.sources.catalogue import read_column_rules, read_genres, read_tr
 from linernotes.sources.files import fingerprint
 from linernotes.sources.outputs import Table
 from linernotes.sources.results import ResultFolder
-from linernotes.sources.scratch import checkpoint, output_folder, release, stage
+from linernotes.sources.scratch import measured, output_folder, release, stage
 
 # A first look at a few columns with a long ranking, and then the standard set.
 PREVIEW_THEN_FULL = (
@@ -34,6 +34,11 @@ SAME_WITHIN = 0.000001
 
 _PROFILE_JOB = "profile_all_columns"
 
+_IMPACT_SCHEMA = (
+    "report_name string, raw_rows long, clean_rows long, dropped_rows long, added_rows long, "
+    "changed_rows long, same_rows long, changed_columns array<string>"
+)
+
 
 class Published(NamedTuple):
     """What a run did at one ``path``: its ``status`` is created, replaced or kept."""
@@ -171,25 +176,25 @@ def cleaning_impact_on_reports(
         shared = {"per_genre": per_genre} if name in GENRE_REPORTS else {}
         return REPORTS[name](listings, **shared)
 
-    def compare(name: str) -> DataFrame:
+    def compare(name: str) -> dict:
         sides = report(name, raw, raw_genres), report(name, clean, clean_genres)
         rows = compare_rows(*sides, REPORT_KEYS[name], SAME_WITHIN)
-        rows = checkpoint(rows.withColumnsRenamed({"old": "raw", "new": "clean"}))
-        folder.write_records(f"{name}.json", rows.where(kind != "same"))
         changed_columns = F.array_distinct(F.flatten(F.collect_set("changed_columns")))
-        return rows.agg(
-            F.lit(name).alias("report_name"),
-            *[F.count(side).alias(f"{side}_rows") for side in ("raw", "clean")],
-            *[
-                F.count_if(kind == each).alias(f"{each}_rows")
+        _, summary = measured(
+            lambda rows: folder.write_records(f"{name}.json", rows.where(kind != "same")),
+            rows.withColumnsRenamed({"old": "raw", "new": "clean"}),
+            **{f"{side}_rows": F.count(side) for side in ("raw", "clean")},
+            **{
+                f"{each}_rows": F.count_if(kind == each)
                 for each in ("dropped", "added", "changed", "same")
-            ],
-            F.sort_array(changed_columns).alias("changed_columns"),
+            },
+            changed_columns=F.sort_array(changed_columns),
         )
+        return {"report_name": name, **summary}
 
     summaries = _side_by_side(spark, [partial(compare, name) for name in REPORTS])
     release(clean)
-    return reduce(DataFrame.union, summaries)
+    return spark.createDataFrame(pa.Table.from_pylist(summaries), _IMPACT_SCHEMA)
 
 
 def _side_by_side(spark: SparkSession, steps: Iterable[Callable]) -> list:

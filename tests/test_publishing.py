@@ -189,3 +189,13 @@ def test_a_report_from_shared_genre_figures_matches_its_sql(spark, awkward, tmp_
         tracks = read_tracks(spark, folder)
         report = REPORTS[name](tracks, per_genre=genre_figures(tracks))
         assert_same_rows(report.toArrow(), expected_rows(getattr(reporting, name), folder))
+
+
+def test_differences_are_counted_while_they_are_written(spark, tmp_path, capsys):
+    tracks = records("track_genre explicit popularity", *[(None, True, 5)] * 2, ("pop", None, None))
+    found = publishing.cleaning_impact_on_reports(spark, write_catalogue(tmp_path, tracks=tracks))
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    impact = {name: figures for name, *figures in found.collect()}
+    assert impact["explicit_effect_by_genre"] == [2, 2, 0, 0, 1, 1, ["explicit_count"]]
+    assert impact["top_collaborations"] == [0, 0, 0, 0, 0, 0, []]
