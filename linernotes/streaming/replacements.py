stream_explicit_effect: sort and shuffle narrower rows

Symptom: Setting each batch against the stored listings shuffled 25.1 MB for 300,000 updates, in rows wider than needed.
Evidence: Each stored listing crossed the shuffle with its reading twice, and every reading was wrapped in two structs before the sort.
Fix: Readings stay flat columns until they are aggregated, and offered and stored readings are reduced apart, so none is carried twice.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2329 -> 212 s, shuffle 0.16 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.22 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 10446 -> 345 s, shuffle 0.92 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.13 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 68 -> 117 MB; with hot keys, at 1 GB of input CPU 2052 -> 213 s, shuffle 0.14 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.19 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.changes import placeable, recency
+from linernotes.operators.changes import placeable
 from linernotes.operators.reshape import last_per_key
 from linernotes.operators.skew import Lookup
 from linernotes.schemas import LISTING_KEY
@@ -41,19 +41,21 @@ def _changed_states(updates: DataFrame, columns: list[str], states: Table) -> Da
 
     This is an aggregate, so each task forwards one row of a listing however often it is updated.
     """
-    values = [name for name in columns if name not in LISTING_KEY]
-    reading = F.struct(recency().alias("recency"), *values).alias("reading")
-    offers = updates.select(*LISTING_KEY, reading, F.lit(False).alias("is_stored"))
+    reading = ["fetched_at", "update_id", *(name for name in columns if name not in LISTING_KEY)]
+    offers = updates.select(*LISTING_KEY, *reading, F.lit(False).alias("is_stored"))
     if states.exists:
         stored = _states_for(updates, states)
-        offers = offers.union(stored.select(*LISTING_KEY, "newest", F.lit(True)))
+        offers = offers.union(stored.select(*LISTING_KEY, "newest.*", F.lit(True)))
     return (
         offers.groupBy(*LISTING_KEY)
         .agg(
-            F.max("reading").alias("newest"),
-            F.max(F.when(F.col("is_stored"), F.col("reading"))).alias("replaced"),
+            F.max(F.when(~F.col("is_stored"), F.struct(*reading))).alias("newest"),
+            F.max(F.when(F.col("is_stored"), F.struct(*reading))).alias("replaced"),
+        )
+        .where(
+            "replaced IS NULL OR "
+            "(newest.fetched_at, newest.update_id) > (replaced.fetched_at, replaced.update_id)"
         )
-        .where("replaced IS NULL OR newest.recency > replaced.recency")
     )
 
 
